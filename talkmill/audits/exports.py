@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.quoting import fields, first_field, records
 from talkmill.functions.values import is_valid
-from talkmill.operators.messages import computed_once
+from talkmill.operators.columns import computed_once
 from talkmill.sources.deliveries import data_deliveries, last_deliveries
 from talkmill.sources.manifest import declared_entities
 
@@ -17,11 +17,15 @@ def bad_records(deliveries: DataFrame, manifests: DataFrame) -> DataFrame:
     CSV reader pads and cuts records without saying so, hence they are split here in SQL.
     """
     in_force = "published_at < landed_at AND (superseded_at IS NULL OR landed_at <= superseded_at)"
-    numbered = (
-        last_deliveries(data_deliveries(deliveries))
+    # Files find their attributes without their bodies, which would crowd into a few entities.
+    expected = (
+        last_deliveries(data_deliveries(deliveries.drop("body")))
         .join(declared_entities(manifests).join(_revisions(manifests), "revision"), "entity")
         .where(in_force)
-        .selectExpr("file_path", "attributes", f"posexplode({records('body')}) AS (place, record)")
+        .select("delivery_id", "attributes")
+    )
+    numbered = deliveries.join(expected, "delivery_id").selectExpr(
+        "file_path", "attributes", f"posexplode({records('body')}) AS (place, record)"
     )
     invalid = f"""zip_with(fields, attributes, (value, attribute) -> IF(
         value = '' OR {is_valid("value", "attribute.spark_type")}, NULL, attribute))"""

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.text import is_blank, trimmed
+from talkmill.operators.columns import computed_once
 from talkmill.operators.messages import (
     AGENT_ROLE,
     USER_ROLE,
-    computed_once,
     message_rows,
     with_messages,
 )

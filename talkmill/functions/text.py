@@ -4,13 +4,15 @@ WHITE_SPACE = " \t\r\n"
 
 
 def quoted(name: str) -> str:
-    """``name`` as a SQL identifier, whatever characters it holds."""
+    """``name`` as a SQL identifier."""
+    if "${" in name:
+        raise ValueError(f"Spark would take part of the name {name!r} for a variable")
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a SQL string literal, safe also from Spark's ``${...}`` substitution."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def trimmed(text: str) -> str:

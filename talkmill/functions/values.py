@@ -9,6 +9,7 @@ from talkmill.functions.text import literal
 _WHOLE = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(\d++\.?\d*+|\.\d++)"
 _NUMBER = _DECIMAL + r"([eE][+-]?\d++)?"
+_SHORT_NUMBER = r"-?\d{1,20}+(\.\d++(E\d)?)?"
 _DATE = r"\d{4}-\d\d-\d\d"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
@@ -37,11 +38,12 @@ def typed(text: str, sql_type: str) -> str:
     if sql_type not in SHAPES:
         return f"CAST({text} AS {sql_type})"
     value = f"try_cast({_with_offset(text) if sql_type == 'timestamp' else text} AS {sql_type})"
+    well_formed = matches(text, SHAPES[sql_type])
     if sql_type in ("double", "float"):
-        # Overflow casts to infinity. Only a long number or one with an exponent can overflow.
-        small = f"octet_length({text}) < 39 AND {text} NOT RLIKE '[eE]'"
-        value = f"IF({small} OR abs({value}) < double('Infinity'), {value}, NULL)"
-    return f"IF({matches(text, SHAPES[sql_type])}, {value}, NULL)"
+        # Overflow casts to infinity. Most numbers are too short for that and skip the check.
+        fits = f"{well_formed} AND abs({value}) < double('Infinity')"
+        return f"IF({matches(text, _SHORT_NUMBER)} OR {fits}, {value}, NULL)"
+    return f"IF({well_formed}, {value}, NULL)"
 
 
 def is_valid(text: str, sql_type: str) -> str:

@@ -42,7 +42,7 @@ def forecast_volumes(
     agent, its_weekday = "(PARTITION BY agent_id)", "(PARTITION BY agent_id, weekday)"
     steps = {
         "usual": f"median(actual) OVER {its_weekday}",
-        "calm": "IF(actual IS NULL, NULL, least(actual, usual + 3 * sqrt(usual + 1)))",
+        "calm": f"IF(actual > usual + {_RUSH_DEVIATIONS} * sqrt(usual + 1), usual, actual)",
         "pooled": "avg(calm) OVER (PARTITION BY weekday)",
         "rhythm": f"avg(calm) OVER {its_weekday}"
         f" + {_POOLING_VOLUME} * try_divide(pooled, avg(pooled) OVER {agent})",

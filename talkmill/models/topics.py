@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.text import terms
 from talkmill.models.labels import split_by_start
-from talkmill.operators.messages import USER_ROLE, computed_once, with_messages
+from talkmill.operators.columns import computed_once
+from talkmill.operators.messages import USER_ROLE, with_messages
 from talkmill.plans.edits import cached
 
 VOCABULARY_SIZE = 20_000

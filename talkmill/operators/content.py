@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from talkmill.functions.documents import parsed_object, variant_object, with_number_quoted
 from talkmill.functions.quoting import is_wrapped, unwrapped
 from talkmill.functions.text import literal, quoted
-from talkmill.operators.messages import activity_type, computed_once
+from talkmill.operators.columns import computed_once
+from talkmill.operators.messages import activity_type
 from talkmill.operators.transcripts import AGENT_ID, AGENT_NAME, described
 
 METADATA = ("id", "conversation_starttime", "conversation_startdate", AGENT_NAME, AGENT_ID)

@@ -12,7 +12,8 @@ from talkmill.functions.documents import parsed_object
 from talkmill.functions.quoting import unwrapped
 from talkmill.functions.text import is_blank, normalized
 from talkmill.functions.times import whole_second
-from talkmill.functions.values import typed
+from talkmill.functions.values import matches, typed
+from talkmill.operators.columns import computed_once
 
 AGENT_ROLE = 0
 USER_ROLE = 1
@@ -30,10 +31,12 @@ JSON_PATHS = {
     "role": "from.role",
 }
 
+# The fields that are no text. The commonest spellings take a short cut past the general rule.
 _EPOCH = typed("activity.timestamp", "double")
 _TYPED_FIELDS = {
     "epoch": _EPOCH,
-    "second": whole_second(_EPOCH),
+    "second": f"""IF({matches("activity.timestamp", "[0-9]{1,11}+")},
+                  bigint(activity.timestamp), {whole_second(_EPOCH)})""",
     "role": f"""CASE activity.from.role WHEN '0' THEN 0L WHEN '1' THEN 1L
                 ELSE {typed("activity.from.role", "bigint")} END""",
 }
@@ -93,15 +96,6 @@ def opening_questions(conversations: DataFrame) -> DataFrame:
     )
 
 
-def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column behind a generator.
-
-    Spark copies a plain column's expression into every filter on it, and would so parse each
-    document several times. It pushes no filter through a generator's output.
-    """
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
 def _value(field: str) -> str:
     return _TYPED_FIELDS.get(field, f"activity.{JSON_PATHS[field]}")
 

@@ -6,6 +6,7 @@ it runs are neither half read nor skipped.
 """
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -75,6 +76,7 @@ def initial_load(
     transform = unique_gold_messages if deduplicate else gold_messages
     GoldTable(spark, target, table).overwrite(
         transform(silver.transcripts(), silver.users(), hour_offset),
+        build=uuid.uuid4().hex,
         hour_offset=hour_offset,
         deduplicated=deduplicate,
         **baseline_properties(silver, silver.table_version),

@@ -13,7 +13,7 @@ from talkmill.operators.users import (
     leaver_directory_ids,
     one_per_directory_id,
 )
-from talkmill.plans.edits import cached, replace_keys
+from talkmill.plans.edits import cached, replace_keys, stage_replacement
 from talkmill.plans.gold import GoldTable
 from talkmill.sources.scratch import materialize
 from talkmill.sources.tables import Commit
@@ -27,14 +27,14 @@ def backfill_senders(gold: GoldTable, users: DataFrame) -> None:
     A row without a user gets the current one with its directory id, and is marked in the added
     column ``sender_backfilled``. Rows that have a user keep theirs, and no row comes or goes.
     """
+    is_open = "userid IS NULL AND from_aadObjectId IS NOT NULL"
     with cached(one_per_directory_id(users)) as owners:
-        nameless = gold.read().where("userid IS NULL AND from_aadObjectId IS NOT NULL")
+        nameless = gold.read().where(is_open)
         known = F.expr(f"from_aadObjectId = {DIRECTORY_ID}")
         touched = gold.partitions_holding(nameless.join(owners, known, "left_semi"))
 
         # Only the nameless rows go through the join. All others are copied as they are read.
         stored = gold.read(touched)
-        is_open = "userid IS NULL AND from_aadObjectId IS NOT NULL"
         named = label_senders(match_users(stored.where(is_open).drop(*SENDER_COLUMNS), owners))
         marked = named.withColumn(BACKFILLED, F.expr("userid IS NOT NULL"))
         others = stored.where(f"NOT ({is_open})")
@@ -56,12 +56,27 @@ def archive_expired(gold: GoldTable, archive: GoldTable, as_of: date, keep_days:
         gold.register()
         return
     stored = gold.read(touched)
-    archived = archive.stage("append", stored.where(expired))
+    archived = _stage_archive(archive, stored.where(expired), gold.properties.get("build", ""))
     kept = f"start_month >= {storage_month(cutoff)} AND conversation_startdate >= {cutoff}"
     gold.rewrite(touched, stored.where(kept), archived={archive.name: vars(archived)})
     _publish_archived(gold, archive)
 
 
+def _stage_archive(archive: GoldTable, expired: DataFrame, build: str) -> Commit:
+    """Write expired rows, marked with the build of gold that they come from.
+
+    A rebuild brings conversations back into gold that the archive holds already. When they
+    expire again, they take the place of the copies from earlier builds.
+    """
+    earlier = [other for other in archive.properties.get("builds", []) if other != build]
+    marked = expired.withColumn("_build", F.lit(build))
+    if not earlier:
+        return archive.stage("append", marked, builds=[build])
+    keys = expired.select("id", "conversation_startdate").distinct()
+    superseded = keys.withColumn("_build", F.explode(F.lit(earlier)))
+    return stage_replacement(archive, superseded, marked, builds=[*earlier, build])
+
+
 def _publish_archived(gold: GoldTable, archive: GoldTable) -> None:
     decided = gold.properties.get("archived", {}).get(archive.name)
     if decided and decided["number"] > archive.last_commit.number:

@@ -41,7 +41,8 @@ def entity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine of exported records that do not fit their manifest."""
-    deliveries, manifests = (read_table(spark, data_dir, name) for name in (DELIVERIES, MANIFESTS))
+    deliveries = read_for_parsing(spark, data_dir, DELIVERIES, key="delivery_id")
+    manifests = read_table(spark, data_dir, MANIFESTS)
     target = scratch_namespace(spark, "quarantine")
     return quarantine_records(deliveries, manifests, target).drop("fields")
 

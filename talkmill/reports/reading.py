@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.text import literal, words
 from talkmill.functions.times import DEFAULT_HOUR_OFFSET, local_time
+from talkmill.operators.columns import computed_once
 from talkmill.operators.messages import (
     AGENT_ROLE,
     USER_ROLE,
-    computed_once,
     message_rows,
     with_messages,
 )

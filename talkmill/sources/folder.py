@@ -25,8 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.escape_glob(_location(data_dir, name)))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str = TRANSCRIPTS) -> DataFrame:
-    """A table whose JSON is about to be parsed.
+def read_for_parsing(
+    spark: SparkSession, data_dir: str, name: str = TRANSCRIPTS, key: str = "id"
+) -> DataFrame:
+    """A table whose text is about to be parsed.
 
     Spark sizes tasks by compressed bytes, so a table of a few megabytes gets one or two tasks
     although parsing it takes seconds. Only such a table is spread over the cores first.
@@ -37,7 +39,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str = TRANSCRIPTS
     if len(rows.inputFiles()) >= cores:
         return rows
     per_core = files.total_bytes(spark, _location(data_dir, name)) / cores
-    return rows.repartition(cores, "id") if least < per_core < most else rows
+    return rows.repartition(cores, key) if least < per_core < most else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

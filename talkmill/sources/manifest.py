@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.documents import parsed_object
 from talkmill.functions.text import WHITE_SPACE
+from talkmill.operators.columns import computed_once
 from talkmill.sources.files import escape_glob
 
 MANIFEST_FILE = "model.json"
@@ -56,16 +57,17 @@ def declared_entities(manifests: DataFrame) -> DataFrame:
     declarations of one name the last counts, and invalid JSON declares nothing.
     """
     cases = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, kind in SPARK_TYPES.items())
-    attributes = f"""
-        transform(coalesce(max_by(declaration.attributes, place), array()), a -> named_struct(
-            'attribute_name', a.name,
-            'cdm_type', a.dataType,
-            'spark_type', CASE lower(a.dataType) {cases} ELSE 'string' END))"""
-    entities = f"{parsed_object('body', _ENTITIES)}.entities"
+    attributes = f"""transform(coalesce(declaration.attributes, array()), a -> named_struct(
+        'attribute_name', a.name,
+        'cdm_type', a.dataType,
+        'spark_type', CASE lower(a.dataType) {cases} ELSE 'string' END))"""
+    last_first = f"reverse({parsed_object('body', _ENTITIES)}.entities)"
     return (
-        manifests.selectExpr("revision", f"posexplode({entities}) AS (place, declaration)")
-        .groupBy("revision", F.expr("coalesce(declaration.name, '') AS entity"))
-        .agg(F.expr(f"{attributes} AS attributes"))
+        computed_once(manifests, "declarations", last_first)
+        .selectExpr("*", "transform(declarations.name, name -> coalesce(name, '')) AS names")
+        .selectExpr("revision", "names", "posexplode(declarations) AS (place, declaration)")
+        .where("array_position(names, names[place]) = place + 1")
+        .selectExpr("revision", "names[place] AS entity", f"{attributes} AS attributes")
     )
 
 

@@ -19,7 +19,7 @@ from talkmill.sources.folder import (
     read_for_parsing,
     read_table,
 )
-from talkmill.sources.tables import Table
+from talkmill.sources.tables import MissingTableError, Table
 
 
 class SilverTable(Table):
@@ -70,7 +70,7 @@ class IngestedSilver:
         self._users = SilverTable(spark, namespace, USERS)
         self._commit = self._transcripts.last_commit
         if self._commit.number < 0:
-            raise LookupError(f"Ingest {TRANSCRIPTS} into {namespace} first")
+            raise MissingTableError(f"Ingest {TRANSCRIPTS} into {namespace} first")
         self.identity = self._commit.properties["generation"]
         self.table_version = self.latest_version = self._commit.number
 

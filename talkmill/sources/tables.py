@@ -26,6 +26,10 @@ from talkmill.sources import files
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTableError(LookupError):
+    """A table is read before any job has written it."""
+
+
 class Split(NamedTuple):
     """A partition column, the SQL that fills it (a date or an integer), and the order in files."""
 
@@ -95,7 +99,7 @@ class Table:
         """The committed rows, of all partitions or of the given ones."""
         commit = self.last_commit
         if commit.number < 0:
-            raise LookupError(f"Table {self.name} has not been written yet")
+            raise MissingTableError(f"Table {self.name} has not been written yet")
         partitions = commit.partitions if partitions is None else partitions
         if not partitions:
             return empty_frame(self.spark, commit.columns)
@@ -146,12 +150,18 @@ class Table:
 
     def set_properties(self, **properties: Any) -> None:
         """Store properties without changing a row."""
-        self.publish(self._next_commit("properties", {}, [], [], properties))
+        self.publish(self._follow(self.last_commit, "properties", {}, [], [], properties))
+
+    def add_columns(self, columns: dict[str, str]) -> None:
+        """Add those of the columns (name to type) that the table lacks, if any."""
+        last = self.last_commit
+        if self._widened(last.columns, columns) != last.columns:
+            self.publish(self._follow(last, "columns", columns, [], [], {}))
 
     def truncate(self, columns: dict[str, str], **properties: Any) -> None:
         """Leave the table empty, with the given columns (name to type) in place of its own."""
-        retired = self.last_commit.partitions
-        self.publish(self._next_commit("truncate", columns, [], retired, properties))
+        last = self.last_commit
+        self.publish(self._follow(last, "truncate", columns, [], last.partitions, properties))
 
     def stage(
         self, kind: str, rows: DataFrame, retired: Sequence[str] = (), **properties: Any
@@ -161,13 +171,14 @@ class Table:
             column, expression, order = self.split
             rows = rows.withColumn(column, F.expr(expression)).sortWithinPartitions(column, *order)
         rows = rows.drop(self.commit_column)
-        load = f"{self.commit_column}={self.last_commit.number + 1}"
+        last = self.last_commit
+        load = f"{self.commit_column}={last.number + 1}"
         folder = f"{self._data}/{load}"
         rows.write.parquet(folder, mode="overwrite", partitionBy=self.partition_columns[1:])
         added = [load]
         if self.split:
             added = [f"{load}/{name}" for name in files.subfolders(self.spark, folder)]
-        return self._next_commit(kind, column_types(rows.schema), added, retired, properties)
+        return self._follow(last, kind, column_types(rows.schema), added, retired, properties)
 
     def publish(self, commit: Commit) -> None:
         """Make a staged commit the table's state, then drop the partitions it retires."""
@@ -179,8 +190,7 @@ class Table:
         """Bring the session's catalog up to date with the table, as every commit does."""
         self._update_catalog(self.last_commit)
 
-    def _next_commit(self, kind, columns, added, retired, properties) -> Commit:
-        last = self.last_commit
+    def _follow(self, last: Commit, kind, columns, added, retired, properties) -> Commit:
         kept = Commit() if kind == "truncate" else last
         leaving = set(retired)
         # Partitions whose drop was interrupted stay on the list until they are gone.

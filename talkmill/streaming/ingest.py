@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from talkmill.audits.silver import row_counts
 from talkmill.sources import files
 from talkmill.sources.export import stream_entity, with_lineage
 from talkmill.sources.manifest import entity_columns
@@ -62,7 +63,9 @@ def start_ingest(
 ) -> StreamingQuery | None:
     """Start one entity's stream. An entity that has no folder yet only gets its empty table."""
     spark, entity = table.spark, table.entity
-    if not table.exists:
+    if table.exists:
+        table.add_columns(columns)
+    else:
         table.start_generation(columns)
     if not files.exists(spark, f"{export_root}/{entity}"):
         return None
@@ -97,6 +100,6 @@ def _load(tables, export_root, checkpoints, csv_options) -> dict[str, int]:
     finally:
         for stream in filter(None, streams):
             stream.stop()
-    totals = {table.entity: table.read().count() for table in tables}
+    totals = dict(row_counts({table.entity: table.read() for table in tables}).collect())
     _log.info("Rows in silver: %s", totals)
     return totals

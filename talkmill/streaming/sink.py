@@ -13,6 +13,8 @@ from talkmill.sources.tables import Table
 
 Progress = dict[str, Any]
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # State that never expires has to live on disk rather than on the executors' heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,7 +53,9 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    with _defaults(stream.sparkSession, _STATE_STORE):
+    # Spark would otherwise spend one task per file on looking up a batch's file sizes.
+    listing = {_LISTING_TASKS: str(stream.sparkSession.sparkContext.defaultParallelism)}
+    with _defaults(stream.sparkSession, _STATE_STORE | listing):
         return writer.trigger(**trigger).foreachBatch(write_once).start()
 
 
