@@ -24,7 +24,10 @@ def bad_records(deliveries: DataFrame, manifests: DataFrame) -> DataFrame:
         .where(in_force)
         .select("delivery_id", "attributes")
     )
-    numbered = deliveries.join(expected, "delivery_id").selectExpr(
+    # Bodies compress so well that Spark underrates them: they are spread, and never the side
+    # that is built into a hash table.
+    bodies = deliveries.repartition("delivery_id").join(expected.hint("shuffle_hash"), "delivery_id")
+    numbered = bodies.selectExpr(
         "file_path", "attributes", f"posexplode({records('body')}) AS (place, record)"
     )
     invalid = f"""zip_with(fields, attributes, (value, attribute) -> IF(

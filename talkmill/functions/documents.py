@@ -8,7 +8,9 @@ was exactly one value.
 
 from talkmill.functions.text import literal
 
-_MARKER = "_end_of_document"
+END_MARKER = "_end_of_document"
+
+_OBJECT_START = r"\A\s*\{"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'flawed')"
@@ -19,22 +21,26 @@ def parsed_object(text: str, fields: str) -> str:
     """The document as a struct of ``fields`` (DDL, as in ``"a: string, b: int"``).
 
     Keys are case-sensitive. A value that does not fit its field is null and leaves the other
-    fields intact. Keys that are not asked for are skipped without being decoded.
+    fields intact. Keys that are not asked for are skipped without being decoded. The struct has
+    one more field, named ``END_MARKER``, which means nothing.
     """
     # "flawed" is set by a type mismatch as well as by bad syntax. A second read that asks for
     # no field can only fail on syntax, and only the few flawed documents pay for it.
     sound = f"parse.flawed IS NULL OR {_read(text, '')}.flawed IS NULL"
-    whole = f"size(parse.pair) = 2 AND get(parse.pair, 1).{_MARKER}"
+    whole = f"size(parse.pair) = 2 AND get(parse.pair, 1).{END_MARKER}"
     document = f"IF({whole} AND ({sound}), parse.pair[0], NULL)"
     return f"transform(array({_read(text, fields)}), parse -> {document})[0]"
 
 
-def variant_object(text: str) -> str:
-    """The document as a variant, for work that does not know the keys beforehand."""
-    pair = f"try_cast(try_parse_json({_paired(text)}) AS array<variant>)"
-    whole = f"size(pair) = 2 AND try_variant_get(get(pair, 1), '$.{_MARKER}', 'boolean')"
-    is_object = f"{text} RLIKE {literal(r'\A\s*\{')}"
-    return f"transform(array({pair}), pair -> IF({whole} AND {is_object}, pair[0], NULL))[0]"
+def variant_object(text: str, sql_type: str = "variant") -> str:
+    """The document as a variant or cast from one, for work that does not know its keys or kinds."""
+    whole = (
+        f"try_variant_get(pair, '$[1].{END_MARKER}', 'boolean')"
+        " AND try_variant_get(pair, '$[2]') IS NULL"
+    )
+    is_object = f"{text} RLIKE {literal(_OBJECT_START)}"
+    document = f"IF({whole} AND {is_object}, try_variant_get(pair, '$[0]', {literal(sql_type)}), NULL)"
+    return f"transform(array(try_parse_json({_paired(text)})), pair -> {document})[0]"
 
 
 def with_number_quoted(text: str, key: str) -> str:
@@ -45,10 +51,10 @@ def with_number_quoted(text: str, key: str) -> str:
 
 
 def _paired(text: str) -> str:
-    return f"""concat('[', {text}, ',{{"{_MARKER}":true}}]')"""
+    return f"""concat('[', {text}, ',{{"{END_MARKER}":true}}]')"""
 
 
 def _read(text: str, fields: str) -> str:
-    element = ", ".join(filter(None, [fields, f"{_MARKER}: boolean"]))
+    element = ", ".join(filter(None, [fields, f"{END_MARKER}: boolean"]))
     schema = literal(f"struct<pair: array<struct<{element}>>, flawed: string>")
     return f"""from_json(concat('{{"pair":', {_paired(text)}, '}}'), {schema}, {_STRICT})"""

@@ -9,6 +9,9 @@ from talkmill.reports.traffic import daily_volumes
 
 HALF_LIFE_DAYS = 14
 
+# A rush day lies this many standard deviations of a Poisson count above its weekday's median.
+_RUSH_DEVIATIONS = 4
+
 # An agent's own weekly rhythm counts as much as everyone's at this many conversations a day.
 _POOLING_VOLUME = 10
 
@@ -18,8 +21,8 @@ def forecast_volumes(
 ) -> DataFrame:
     """The expected conversations per agent on the days after a history, both dates included.
 
-    A forecast is the agent's recent level times a weekday factor. Rush days are first cut back
-    to what chance allows on that weekday, and small agents borrow the rhythm of all agents.
+    A forecast is the agent's recent level times a weekday factor. Rush days count as usual
+    days of their weekday, and small agents borrow the rhythm of all agents.
     After the first count, all work is on one row per agent and day.
     """
     span = (last_date - first_date).days + 1

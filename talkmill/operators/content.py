@@ -2,14 +2,18 @@
 
 import json
 import re
-from collections import Counter
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from talkmill.functions.documents import parsed_object, variant_object, with_number_quoted
+from talkmill.functions.documents import (
+    END_MARKER,
+    parsed_object,
+    variant_object,
+    with_number_quoted,
+)
 from talkmill.functions.quoting import is_wrapped, unwrapped
 from talkmill.functions.text import literal, quoted
 from talkmill.operators.columns import computed_once
@@ -19,7 +23,7 @@ from talkmill.operators.transcripts import AGENT_ID, AGENT_NAME, described
 METADATA = ("id", "conversation_starttime", "conversation_startdate", AGENT_NAME, AGENT_ID)
 
 _JSON = unwrapped("content")
-_TOP_LEVEL = f"try_cast({variant_object(_JSON)} AS map<string, variant>)"
+_TOP_LEVEL = variant_object(_JSON, "map<string, variant>")
 
 # Inferred kinds that are no column types: fields of mixed kinds, or only ever null, become text.
 _COLUMN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
@@ -47,16 +51,19 @@ def flatten_known(transcripts: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(transcripts: DataFrame) -> StructType:
-    """One schema that fits all readable content. Every row counts, so no field is missed."""
+def infer_fields(transcripts: DataFrame) -> str:
+    """The top-level fields, as DDL, of one schema that fits all readable content.
+
+    Every row counts, so that no field is missed.
+    """
     merged = transcripts.selectExpr(f"schema_of_variant_agg({variant_object(_JSON)})")
     # Quoted names are passed over, and a word before a colon is a name rather than a kind.
-    ddl = re.sub(
+    schema = re.sub(
         r"`[^`]*`|\b(OBJECT|VARIANT|VOID)\b(?!:)",
         lambda match: _COLUMN_TYPES.get(match[1], match[0]),
         merged.collect()[0][0],
     )
-    return StructType.fromDDL(ddl) if ddl.startswith("STRUCT") else StructType()
+    return schema.partition("<")[2].removesuffix(">")
 
 
 def flatten_inferred(transcripts: DataFrame) -> DataFrame:
@@ -64,24 +71,27 @@ def flatten_inferred(transcripts: DataFrame) -> DataFrame:
 
     A field whose name is taken, case aside, gets the prefix ``content_``.
     """
-    taken = {name.lower() for name in METADATA}
-    promoted = []
-    for field in infer_schema(transcripts):
-        name = field.name
-        while name.lower() in taken:
+    document = parsed_object(_JSON, infer_fields(transcripts))
+    flat = described(transcripts).selectExpr(*METADATA, f"inline(array({document}))")
+    names: list[str] = []
+    for name in flat.columns:
+        while name.lower() in map(str.lower, names):
             name = f"content_{name}"
-        taken.add(name.lower())
-        value = F.try_element_at("top_level", F.lit(field.name))
-        promoted.append(value.try_cast(field.dataType).alias(name))
-    parsed = computed_once(described(transcripts), "top_level", _TOP_LEVEL)
-    return parsed.select(*map(quoted, METADATA), *promoted)
+        names.append(name)
+    return flat.toDF(*names).drop(END_MARKER)
 
 
 def first_array_name(transcripts: DataFrame) -> str | None:
     """The first, by code point, of the top-level keys that hold an array in any row."""
-    arrays = f"map_filter({_TOP_LEVEL}, (key, value) -> try_cast(value AS array<variant>) IS NOT NULL)"
-    names = transcripts.selectExpr(f"array_min(map_keys({arrays})) AS name")
-    return names.agg(F.min("name")).collect()[0][0]
+    is_array = "(key, value) -> try_cast(value AS array<boolean>) IS NOT NULL"
+    first = F.expr(f"explode(slice(sort_array(map_keys(map_filter({_TOP_LEVEL}, {is_array}))), 1, 1))")
+    # Any row's answer is a bound, and only rows with a key below it need a close look.
+    some = transcripts.select(first).take(1)
+    if not some:
+        return None
+    bound = literal(some[0][0])
+    rivals = transcripts.where(f"array_min(json_object_keys({_JSON})) < {bound}")
+    return rivals.select(first.alias("name")).selectExpr(f"least(min(name), {bound})").collect()[0][0]
 
 
 def explode_array(transcripts: DataFrame, array_name: str | None = None) -> DataFrame:
@@ -91,9 +101,13 @@ def explode_array(transcripts: DataFrame, array_name: str | None = None) -> Data
     """
     if array_name is None:
         array_name = first_array_name(transcripts)
-    name = "CAST(NULL AS string)" if array_name is None else literal(array_name)
-    element = activity_type("channel", "sender_id", "text")
-    activities = f"try_cast(try_element_at({_TOP_LEVEL}, {name}) AS array<{element}>)"
+    array_type = f"array<{activity_type('channel', 'sender_id', 'text')}>"
+    name, activities = "CAST(NULL AS string)", f"CAST(NULL AS {array_type})"
+    if array_name is not None:
+        name, key = literal(array_name), quoted(array_name)
+        # The quick parse gives up on an array that holds anything but objects and nulls.
+        quick = f"{parsed_object(_JSON, f'{key}: {array_type}')}.{key}"
+        activities = f"coalesce({quick}, try_cast(try_element_at({_TOP_LEVEL}, {name}) AS {array_type}))"
     return transcripts.selectExpr(
         "id", f"posexplode_outer({activities}) AS (activity_index, activity)"
     ).selectExpr(
@@ -122,60 +136,61 @@ def field_census(transcripts: DataFrame) -> DataFrame:
         bool: "boolean",
         type(None): "null",
     }
+    columns = {
+        "json_path": "string",
+        "json_kind": "string",
+        "value_count": "bigint",
+        "transcript_rows": "bigint",
+        "version": "bigint",
+    }
 
     # The helpers are nested so that executors receive them by value and need no install.
     def refuse(constant):
         raise ValueError(f"{constant} is not JSON")
 
-    def values_in(text, decoder):
-        try:
-            document = decoder.decode(text)
-        except (ValueError, RecursionError):
-            return []
-        found = []
-        pending = [("$", document)] if type(document) is dict else []
+    def kinds_in(document):
+        """Each path and kind in a document, with its number of values."""
+        pending = [("$", [document])]
         while pending:
-            parent, node = pending.pop()
-            if type(node) is dict:
-                children = [(f"{parent}.{key}", value) for key, value in node.items()]
-            else:
-                children = [(f"{parent}[]", value) for value in node]
-            for path, value in children:
-                kind = kinds[type(value)]
-                found.append((path, kind))
-                if kind in ("object", "array"):
-                    pending.append((path, value))
-        return found
+            path, nodes = pending.pop()
+            children = defaultdict(list)
+            for node in nodes:
+                if type(node) is dict:
+                    for key, value in node.items():
+                        children[key].append(value)
+                elif type(node) is list:
+                    children[None] += node
+            for key, values in children.items():
+                child = f"{path}[]" if key is None else f"{path}.{key}"
+                types = list(map(type, values))
+                for found in set(types):
+                    yield (child, kinds[found]), types.count(found)
+                if dict in types or list in types:
+                    pending.append((child, values))
 
     def tally(batches):
         decoder = json.JSONDecoder(parse_constant=refuse)
-        by_version = {}
-        for batch in batches:
-            for text, version in zip(batch[0], batch[1].to_pylist()):
-                found = values_in(text.as_py(), decoder)
-                values, holders = by_version.setdefault(version, (Counter(), Counter()))
-                values.update(found)
-                holders.update(set(found))
-        for version, (values, holders) in by_version.items():
-            if values:
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "json_path": [path.encode(errors="replace").decode() for path, _ in values],
-                        "json_kind": [kind for _, kind in values],
-                        "value_count": list(values.values()),
-                        "transcript_rows": [holders[found] for found in values],
-                        "version": [version] * len(values),
-                    }
-                )
-
-    tallies = (
-        transcripts.where("content IS NOT NULL")
-        .selectExpr(f"{_JSON} AS content", "_commit_version")
-        .mapInArrow(
-            tally,
-            "json_path string, json_kind string, value_count bigint, transcript_rows bigint,"
-            " version bigint",
-        )
+        # Per version, path and kind: the values, the rows holding one, and the last such row.
+        totals = defaultdict(lambda: defaultdict(lambda: [0, 0, None]))
+        texts = (pair for batch in batches for pair in zip(batch[0], batch[1].to_pylist()))
+        for row, (text, version) in enumerate(texts):
+            try:
+                document = decoder.decode(text.as_py())
+            except (ValueError, RecursionError):
+                continue
+            for field, values in kinds_in(document) if type(document) is dict else ():
+                total = totals[version][field]
+                total[:] = total[0] + values, total[1] + (total[2] != row), row
+        for version, fields in totals.items():
+            rows = [
+                (path.encode(errors="replace").decode(), kind, values, holders, version)
+                for (path, kind), (values, holders, _) in fields.items()
+            ]
+            yield pa.record_batch(list(zip(*rows)), names=list(columns))
+
+    texts = transcripts.where("content IS NOT NULL").selectExpr(_JSON, "_commit_version")
+    tallies = texts.toDF("content", "version").mapInArrow(
+        tally, ", ".join(map(" ".join, columns.items()))
     )
     return tallies.groupBy("json_path", "json_kind").agg(
         F.expr("sum(value_count) AS value_count"),

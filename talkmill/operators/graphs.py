@@ -4,6 +4,7 @@ Every pass is written to the shared scratch folder, so plans stay short and a lo
 repeats part of one pass at most.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +18,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component`` for every node but the least ones, which label themselves.
     This is the alternating large-star and small-star method of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014). It never adds edges, and a neighbourhood is only
-    ever reduced to its minimum, so a hub is never gathered in one task.
+    ever reduced to its minimum, so a hub is never gathered in one task. Between passes each
+    task also contracts the edges it happens to hold, which saves most passes on sparse graphs.
     """
     # Edges always point from the greater node to the lesser.
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        links = materialize(links.distinct(), "links")
+        links = materialize(_contract_locally(links.distinct()), "links")
         if _are_stars(links):
             return links.toDF("node", "component")
         links = _small_star(_large_star(links))
 
 
+def _contract_locally(links: DataFrame) -> DataFrame:
+    """Replace each partition's edges by stars around the least node of what they connect."""
+
+    # Nested so that executors receive it by value and need no install.
+    def contract(batches):
+        lesser = {}
+
+        def least(node):
+            while node in lesser:
+                lesser[node] = lesser.get(lesser[node], lesser[node])
+                node = lesser[node]
+            return node
+
+        for batch in batches:
+            for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
+                low, high = sorted(map(least, ends))
+                if low != high:
+                    lesser[high] = low
+        if lesser:
+            yield pa.record_batch({"high": list(lesser), "low": list(map(least, lesser))})
+
+    return links.mapInArrow(contract, "high string, low string")
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy(F.expr("high AS centre")).agg(F.expr("min(low) AS least"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talkmill.sources.scratch import materialize
 
-ROWS_PER_TASK = 2_000_000
+_MOST_LARGE_GROUPS = 1000
 
 
 def number_rows(
@@ -44,25 +44,26 @@ def number_rows(
     return numbered.withColumn(name, F.expr("_row + _shift")).drop("_run", "_slice", "_row", "_shift")
 
 
+def large_groups(rows: DataFrame, key: str, size: Column, threshold: int) -> list:
+    """The keys of the largest groups whose summed ``size`` exceeds the threshold.
+
+    The list is bounded, and any group left off it holds at most a thousandth of the total.
+    """
+    sizes = rows.groupBy(key).agg(F.sum(size).alias("_size")).where(F.col("_size") > threshold)
+    return [row[0] for row in sizes.orderBy(F.desc("_size")).take(_MOST_LARGE_GROUPS)]
+
+
 def number_within(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    name: str,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, key: str, order: Sequence[Column], name: str, large_keys: Sequence = ()
 ) -> DataFrame:
-    """Number the rows of each group: with a window, or in slices for groups too big for a task."""
-    # At most one key per ``rows_per_task`` rows is collected.
-    oversized = rows.groupBy(key).count().where(F.col("count") > rows_per_task).collect()
+    """Number the rows of each group: in slices for the ``large_keys``, else with a window."""
     number = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
-    if not oversized:
+    if not large_keys:
         return rows.withColumn(name, number)
-    keys = [row[0] for row in oversized]
-    is_hot = F.coalesce(F.col(key).isin([k for k in keys if k is not None]), F.lit(False))
-    if None in keys:
-        is_hot |= F.isnull(key)
-    ordinary = rows.where(~is_hot).withColumn(name, number)
-    return ordinary.unionByName(number_rows(rows.where(is_hot), order, name, within=[key]))
+    listed = F.col(key).isin([value for value in large_keys if value is not None])
+    is_large = F.when(F.isnull(key), None in large_keys).otherwise(listed)
+    ordinary = rows.where(~is_large).withColumn(name, number)
+    return ordinary.unionByName(number_rows(rows.where(is_large), order, name, within=[key]))
 
 
 def top_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], size: int) -> DataFrame:

@@ -30,20 +30,19 @@ def current_values(rows: DataFrame, *columns: str) -> DataFrame:
     columns are never read; if there are too many to list, every row carries its tie-breakers.
     """
     narrow = ["id", *RECENCY, *columns]
+    copy = F.xxhash64("id", *RECENCY)
+    values = F.xxhash64(*columns, *map(F.isnull, columns))
     contested = (
-        rows.select(*narrow)
-        .distinct()
-        .groupBy("id", *RECENCY)
-        .count()
-        .where("count > 1")
+        rows.groupBy(copy)
+        .agg((F.min(values) < F.max(values)).alias("disagree"))
+        .where("disagree")
         .take(_MOST_LISTED_IDS + 1)
     )
     tie_breaker = F.struct(*map(quoted, rows.columns))
     if not contested:
         tie_breaker = F.lit(0)
     elif len(contested) <= _MOST_LISTED_IDS:
-        ids = [row[0] for row in contested]
-        tie_breaker = F.when(F.isnull("id") | F.col("id").isin(ids), tie_breaker)
+        tie_breaker = F.when(copy.isin([row[0] for row in contested]), tie_breaker)
     candidates = rows.select(*narrow, tie_breaker.alias("_tie_breaker"))
     return _greatest(candidates, ["id"], [*RECENCY, "_tie_breaker"]).drop("_tie_breaker")
 

@@ -1,5 +1,6 @@
 """Row-level changes to a stored table, which rewrite only the partitions that they touch."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.text import quoted
-from talkmill.sources.tables import Commit, Table
+from talkmill.sources.tables import Commit, Table, split_of
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -75,21 +76,11 @@ def newer_wins(keys: Sequence[str]) -> Merge:
     return lambda stored, rows: without_keys(stored, rows.select(*keys)).unionByName(rows)
 
 
-def compact(table: Table) -> None:
-    """Fold the partitions that successive loads left in a split into files of a good size.
-
-    A split's oldest partition is left alone if it outweighs all its others together, so that
-    routine compaction does not rewrite a large first load again and again.
-    """
-    by_split: dict[str, list[str]] = {}
-    for partition in table.last_commit.partitions:
-        by_split.setdefault(partition.split("/")[-1], []).append(partition)
-    scattered = []
-    for partitions in by_split.values():
-        sizes = [table.size_of(partition) for partition in partitions]
-        small = partitions[1:] if sizes[0] > sum(sizes[1:]) else partitions
-        scattered += small if len(small) > 1 else []
-    if scattered:
+def compact(table: Table, small_bytes: int = 1 << 30) -> None:
+    """Fold the small partitions that successive loads left in a split into files of a good size."""
+    small = [p for p in table.last_commit.partitions if table.size_of(p) < small_bytes]
+    per_split = Counter(map(split_of, small))
+    if scattered := [partition for partition in small if per_split[split_of(partition)] > 1]:
         table.rewrite(scattered, _gathered(table, table.read(scattered)))
 
 

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkmill.operators.changes import pending_commits, table_as_of
+from talkmill.operators.changes import in_version_range, pending_commits, table_as_of
 from talkmill.operators.gold import senders_as_of
 from talkmill.operators.transcripts import AGENT_NAME, START, conversations
 from talkmill.plans.edits import compact
@@ -135,7 +135,8 @@ def silver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change rows between the table's own version and the last before ``LOOK_BACK_TO``."""
     silver = FolderSilver(spark, data_dir, LOOK_BACK_TO)
-    return silver.changes(after=silver.table_version).selectExpr(
+    changes = read_table(spark, data_dir, CHANGES)
+    return in_version_range(changes, silver.table_version, silver.latest_version).selectExpr(
         "id",
         START,
         AGENT_NAME,

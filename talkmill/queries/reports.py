@@ -51,7 +51,8 @@ def agent_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail page of every conversation: its messages in order, with sender and icon."""
-    return pages.conversation_lines(gold_view(spark, data_dir))
+    large_ids = pages.large_transcript_ids(read_table(spark, data_dir, TRANSCRIPTS))
+    return pages.conversation_lines(gold_view(spark, data_dir), large_ids=large_ids)
 
 
 def report_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:

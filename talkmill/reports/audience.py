@@ -101,27 +101,37 @@ def identity_groups(transcripts: DataFrame) -> DataFrame:
     A group with one directory id attributes its anonymous messages; one with several points to
     a shared device. Each sender id gets its group's least sender id and the group's sizes.
     """
-    # The prefixes keep the two kinds of id apart, and make a sender the least node of any group.
     pairs = materialize(
         message_rows(transcripts.select("content"), "role", "sender_id", "directory_id")
         .where(f"role = {USER_ROLE} AND sender_id <> ''")
-        .selectExpr("concat('1', sender_id) AS a", "concat('2', nullif(directory_id, '')) AS b")
+        .selectExpr("sender_id", "nullif(directory_id, '') AS directory_id")
         .distinct(),
         "identity-links",
     )
-    nodes = (
-        pairs.selectExpr("explode(array_compact(array(a, b))) AS node")
-        .distinct()
-        .join(connected_components(pairs), "node", "left")
-        .selectExpr(
-            "substring(node, 2) AS sender_id",
-            "substring(coalesce(component, node), 2) AS group_id",
-            "startswith(node, '1') AS is_sender",
+    # A sender is represented by its least directory id, its anchor. Only senders with a second
+    # one then make an edge, which leaves a small fraction of the links to iterate on.
+    anchors = pairs.groupBy(F.expr("sender_id AS sender")).agg(F.expr("min(directory_id) AS anchor"))
+    anchored = lookup(pairs, anchors, "sender_id", "sender", spread_by="directory_id")
+    merged = connected_components(anchored.selectExpr("directory_id AS a", "anchor AS b"))
+
+    members = materialize(
+        lookup(anchors, merged, "anchor", "node", spread_by="sender").selectExpr(
+            "sender AS sender_id", "coalesce(component, anchor) AS component"
+        ),
+        "identity-members",
+    )
+    groups = (
+        members.unionByName(merged, allowMissingColumns=True)
+        .groupBy(F.expr("component AS least_directory_id"))
+        .agg(
+            F.expr("min(sender_id) AS least_sender_id"),
+            F.expr("count(sender_id) AS senders"),
+            F.expr("count(node) + 1 AS people"),
         )
     )
-    sizes = nodes.groupBy(F.expr("group_id AS sized_group")).agg(
-        F.expr("count_if(is_sender) AS sender_ids"),
-        F.expr("count_if(NOT is_sender) AS directory_ids"),
+    return lookup(members, groups, "component", "least_directory_id", "sender_id").selectExpr(
+        "sender_id",
+        "coalesce(least_sender_id, sender_id) AS group_id",
+        "coalesce(senders, 1) AS sender_ids",
+        "coalesce(people, 0) AS directory_ids",
     )
-    grouped = lookup(nodes.where("is_sender"), sizes, "group_id", "sized_group", "sender_id")
-    return grouped.select("sender_id", "group_id", "sender_ids", "directory_ids")

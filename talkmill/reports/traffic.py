@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.times import DEFAULT_HOUR_OFFSET, local_time, utc_date
+from talkmill.operators.columns import computed_once
 from talkmill.operators.messages import AGENT_ROLE, USER_ROLE, message_rows, with_messages
 from talkmill.sources.scratch import materialize
 
@@ -70,12 +71,13 @@ def unusual_days(conversations: DataFrame, weeks: int = 4, threshold: float = 3.
 
 def load_by_hour(conversations: DataFrame, hour_offset: int = DEFAULT_HOUR_OFFSET) -> DataFrame:
     """User and agent messages per channel, local weekday (1 is Monday) and local hour."""
-    sent = local_time("timestamp_seconds(second)", hour_offset)
     cell = ("channel", "local_weekday", "local_hour")
+    turns = message_rows(conversations, "channel", "role", "second").where(
+        f"role IN ({AGENT_ROLE}, {USER_ROLE})"
+    )
     return (
-        message_rows(conversations, "channel", "role", "second")
-        .where(f"role IN ({AGENT_ROLE}, {USER_ROLE})")
-        .selectExpr("id", "channel", "role", f"{sent} AS sent")
+        computed_once(turns, "sent", local_time("timestamp_seconds(second)", hour_offset))
+        .where("sent IS NOT NULL")
         .selectExpr("*", "weekday(sent) + 1 AS local_weekday", "hour(sent) AS local_hour")
         .groupBy(*cell, "id")
         .agg(
@@ -88,7 +90,6 @@ def load_by_hour(conversations: DataFrame, hour_offset: int = DEFAULT_HOUR_OFFSE
             F.expr("sum(agent_messages) AS agent_messages"),
             F.expr("count(id) AS conversations"),
         )
-        .where("local_hour IS NOT NULL")
     )
 
 

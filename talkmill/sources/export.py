@@ -28,7 +28,9 @@ CSV_OPTIONS = {
     # Left to guess the line end, the reader misreads mixed files and rewrites quoted CRLFs.
     "lineSep": "\n",
     # JSON that lost its quotes spills into thousands of fields, which must not fail the file.
-    "maxColumns": "262144",
+    "maxColumns": "131072",
+    # The default buffer of two megabytes, allocated anew for each file, dwarfs most files.
+    "inputBufferSize": "65536",
     # Without this, a subfolder named like a partition would hide the files beside it.
     "recursiveFileLookup": "true",
     "pathGlobFilter": "*.csv",

@@ -18,12 +18,12 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders directly inside ``folder``."""
-    system, path = _open(spark, folder)
-    return sorted(
-        entry.getPath().getName() for entry in system.listStatus(path) if entry.isDirectory()
-    )
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob pattern, relative to it."""
+    system, path = _open(spark, f"{escape_glob(folder)}/{pattern}")
+    steps = pattern.count("/") + 1
+    found = (entry.getPath().toString() for entry in system.globStatus(path))
+    return ["/".join(location.split("/")[-steps:]) for location in found]
 
 
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:

@@ -114,7 +114,7 @@ class FolderSilver:
         return transcripts.where(f"_commit_version <= {self.table_version}")
 
     def changes(self, after: int) -> DataFrame:
-        changes = read_table(self._spark, self._data_dir, CHANGES)
+        changes = read_for_parsing(self._spark, self._data_dir, CHANGES)
         return in_version_range(changes, after, self.latest_version)
 
     def users(self) -> DataFrame:

@@ -23,6 +23,11 @@ from pyspark.sql.types import StructType
 from talkmill.functions.text import literal, quoted
 from talkmill.sources import files
 
+# A large load is cut into shards, each the output of this many tasks. That takes no shuffle and
+# adds no file, and it bounds how much has to be rewritten for one changed row.
+TASKS_PER_SHARD = 256
+
+_SHARD = "_shard"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -62,7 +67,7 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 class Table:
-    """The table ``namespace.name``, partitioned by commit and optionally by a ``split``."""
+    """The table ``namespace.name``, partitioned by commit, or by commit, ``split`` and shard."""
 
     commit_column = "_load"
 
@@ -93,7 +98,7 @@ class Table:
     @property
     def partition_columns(self) -> list[str]:
         """The columns that the table adds to the rows written to it."""
-        return [self.commit_column] + ([self.split.column] if self.split else [])
+        return [self.commit_column] + ([self.split.column, _SHARD] if self.split else [])
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of the given ones."""
@@ -134,7 +139,7 @@ class Table:
             return []
         label = _label(self.split.column, self.split.expression)
         labels = {row[0] for row in new_rows.selectExpr(label).distinct().collect()}
-        return [partition for partition in stored if partition.split("/")[-1] in labels]
+        return [partition for partition in stored if split_of(partition) in labels]
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add rows. New columns are accepted, and earlier rows read them as null."""
@@ -169,7 +174,9 @@ class Table:
         """Write the next commit's rows, which nobody sees until it is published."""
         if self.split:
             column, expression, order = self.split
-            rows = rows.withColumn(column, F.expr(expression)).sortWithinPartitions(column, *order)
+            shard = F.expr(f"spark_partition_id() DIV {TASKS_PER_SHARD}")
+            placed = rows.withColumns({column: F.expr(expression), _SHARD: shard})
+            rows = placed.sortWithinPartitions(column, _SHARD, *order)
         rows = rows.drop(self.commit_column)
         last = self.last_commit
         load = f"{self.commit_column}={last.number + 1}"
@@ -177,7 +184,7 @@ class Table:
         rows.write.parquet(folder, mode="overwrite", partitionBy=self.partition_columns[1:])
         added = [load]
         if self.split:
-            added = [f"{load}/{name}" for name in files.subfolders(self.spark, folder)]
+            added = [f"{load}/{path}" for path in files.matches(self.spark, folder, "*=*/*=*")]
         return self._follow(last, kind, column_types(rows.schema), added, retired, properties)
 
     def publish(self, commit: Commit) -> None:
@@ -247,6 +254,11 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} {action.format(specs)}")
 
 
+def split_of(partition: str) -> str:
+    """The step of a partition's path that names its split, such as ``start_month=2025-01-01``."""
+    return partition.split("/")[1]
+
+
 def column_types(schema: StructType) -> dict[str, str]:
     """Column name to SQL type, in order."""
     return {column.name: column.dataType.simpleString() for column in schema}

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from talkmill.audits.silver import row_counts
+from talkmill.session import default_settings
 from talkmill.sources import files
 from talkmill.sources.export import stream_entity, with_lineage
 from talkmill.sources.manifest import entity_columns
@@ -31,7 +33,8 @@ def ingest_entities(
     and tables gain the columns that the manifest has gained. The entities load side by side,
     and the job ends when no file is pending.
     """
-    return _load(_open_tables(spark, export_root, entities, target), export_root, checkpoints, csv_options)
+    tables = _open_tables(spark, export_root, entities, target)
+    return _load(tables, export_root, checkpoints, csv_options)
 
 
 def reingest_entities(
@@ -78,6 +81,12 @@ def start_ingest(
     )
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Look up a batch's file sizes with one task per core, where Spark would use one per file."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def _open_tables(spark, export_root, entities, target) -> dict[SilverTable, dict[str, str]]:
     declared = entity_columns(spark, export_root, entities)
     tables = {SilverTable(spark, target, entity): columns for entity, columns in declared.items()}
@@ -91,15 +100,16 @@ def _open_tables(spark, export_root, entities, target) -> dict[SilverTable, dict
 
 
 def _load(tables, export_root, checkpoints, csv_options) -> dict[str, int]:
-    streams = []
-    try:
+    if not tables:
+        return {}
+    with few_listing_tasks(next(iter(tables)).spark), ExitStack() as running:
+        streams = []
         for table, columns in tables.items():
-            streams.append(start_ingest(table, columns, export_root, checkpoints, **csv_options))
-        for stream in filter(None, streams):
+            if stream := start_ingest(table, columns, export_root, checkpoints, **csv_options):
+                running.callback(stream.stop)
+                streams.append(stream)
+        for stream in streams:
             stream.awaitTermination()
-    finally:
-        for stream in filter(None, streams):
-            stream.stop()
     totals = dict(row_counts({table.entity: table.read() for table in tables}).collect())
     _log.info("Rows in silver: %s", totals)
     return totals

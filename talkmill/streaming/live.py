@@ -14,7 +14,7 @@ from talkmill.functions.text import quoted
 from talkmill.functions.times import DEFAULT_HOUR_OFFSET, storage_month, utc_date
 from talkmill.operators.changes import inserts
 from talkmill.operators.gold import gold_messages
-from talkmill.operators.messages import USER_ROLE, message_rows
+from talkmill.operators.messages import USER_ROLE, message_rows, with_messages
 from talkmill.operators.transcripts import described
 from talkmill.operators.versions import current_rows
 from talkmill.plans.edits import newer_wins, upsert
@@ -88,13 +88,14 @@ def maintain_summary(
     is split by start month.
     """
     group = ("conversation_startdate", "agent_name", "channel")
+    contained = """array_distinct(flatten(transform(messages, m -> array(
+        (m.channel AS channel, 'conversations' AS measure, id AS member),
+        (m.channel AS channel, 'users' AS measure, m.directory_id AS member)))))"""
+    numbered = """transform(messages, m ->
+        (m.channel AS channel, 'messages' AS measure, concat(m.position, ':', id) AS member))"""
     members = (
-        message_rows(described(transcripts), "channel", "directory_id")
-        .selectExpr(
-            *group,
-            """stack(3, 'conversations', id, 'messages', concat(position, ':', id),
-                        'users', directory_id) AS (measure, member)""",
-        )
+        with_messages(described(transcripts), "channel", "directory_id")
+        .selectExpr(*group[:2], f"inline(concat({contained}, {numbered}))")
         .where("member IS NOT NULL")
     )
     counts = (

@@ -1,20 +1,18 @@
 """Write a stream to a stored table, each micro-batch exactly once."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from talkmill.session import default_settings
 from talkmill.sources import files
 from talkmill.sources.tables import Table
 
 Progress = dict[str, Any]
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 # State that never expires has to live on disk rather than on the executors' heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,9 +51,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    # Spark would otherwise spend one task per file on looking up a batch's file sizes.
-    listing = {_LISTING_TASKS: str(stream.sparkSession.sparkContext.defaultParallelism)}
-    with _defaults(stream.sparkSession, _STATE_STORE | listing):
+    with default_settings(stream.sparkSession, _STATE_STORE):
         return writer.trigger(**trigger).foreachBatch(write_once).start()
 
 
@@ -68,16 +64,3 @@ def holds_batch(table: Table, progress: Progress) -> bool:
             " load its rows again, so restore that checkpoint or start with an empty table."
         )
     return stored.get("batch", -1) >= progress["batch"]
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session has not chosen itself, while a stream starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from talkmill.operators.content import explode_array, flatten_inferred, flatten_known
 from talkmill.operators.graphs import connected_components, subtree_sums
 from talkmill.operators.joins import as_of
-from talkmill.operators.ranking import number_rows, number_within
+from talkmill.operators.ranking import large_groups, number_rows, number_within
 from talkmill.operators.versions import current_rows, current_values
 from tests.builders import START, frame, transcript, values, wrapped
 
@@ -41,7 +41,9 @@ def test_numbers_run_without_gaps_across_slices(lopsided, many_slices):
 
 def test_oversized_groups_are_numbered_like_any_other(lopsided, many_slices):
     order = [F.asc_nulls_last("rank")]
-    sliced = number_within(lopsided, "key", order, "place", rows_per_task=150)
+    large = large_groups(lopsided, "key", F.lit(1), threshold=150)
+    assert large == ["hot", None]
+    sliced = number_within(lopsided, "key", order, "place", large)
     windowed = number_within(lopsided, "key", order, "place")
     assert sliced.inputFiles() and not windowed.inputFiles()
     assert values(sliced, "key", "place", "rank") == values(windowed, "key", "place", "rank")

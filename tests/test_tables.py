@@ -53,10 +53,21 @@ def test_a_commit_is_refused_if_another_came_first(table, rows):
 def test_replacing_keys_rewrites_only_their_partitions(spark, table, rows, tmp_path):
     table.append(rows(("a", JANUARY), ("b", FEBRUARY), ("c", FEBRUARY), (None, None)))
     replace_keys(table, rows(("b", None), (None, None)).select("id"), rows(("d", FEBRUARY)))
-    assert table.last_commit.partitions == ["_load=0/month=2025-01-01", "_load=1/month=2025-02-01"]
+    assert table.last_commit.partitions == [
+        "_load=0/month=2025-01-01/_shard=0",
+        "_load=1/month=2025-02-01/_shard=0",
+    ]
     assert values(table.read(), "id") == ids_on_disk(spark, tmp_path) == ["a", "c", "d"]
 
 
+def test_a_change_to_a_large_load_rewrites_only_its_shard(spark, table, monkeypatch):
+    monkeypatch.setattr("talkmill.sources.tables.TASKS_PER_SHARD", 2)
+    table.append(spark.range(0, 60, numPartitions=6).selectExpr("id", "DATE '2025-01-05' AS day"))
+    replace_keys(table, spark.range(25, 26))
+    assert values(table.read().where("_load = 1"), "id") == [n for n in range(20, 40) if n != 25]
+    assert table.read().count() == spark.table(table.name).count() == 59
+
+
 def test_an_interrupted_drop_is_finished_by_the_next_commit(
     spark, table, rows, tmp_path, monkeypatch
 ):
@@ -83,7 +94,10 @@ def test_compaction_keeps_rows_and_properties(table, rows):
         table.append(rows((name, JANUARY)), baseline=name)
     table.append(rows(("d", FEBRUARY)))
     compact(table)
-    assert table.last_commit.partitions == ["_load=3/month=2025-02-01", "_load=4/month=2025-01-01"]
+    assert table.last_commit.partitions == [
+        "_load=3/month=2025-02-01/_shard=0",
+        "_load=4/month=2025-01-01/_shard=0",
+    ]
     assert values(table.read(), "id") == ["a", "b", "c", "d"]
     assert table.properties == {"baseline": "c"}
 
