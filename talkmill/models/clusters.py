@@ -1,28 +1,43 @@
 """Discover the subjects that users ask about, without labels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmill.functions.text import terms
+from talkmill.functions.text import literal, terms
+from talkmill.models.vocabulary import common_terms
 from talkmill.operators.messages import opening_questions
 from talkmill.sources.scratch import materialize
 
-VOCABULARY_SIZE = 1_000
+VOCABULARY_SIZE = 2_000
+
+# Rarer words are names and typing errors. Commoner ones say how a thing is asked, not what.
+_LEAST_SHARE, _MOST_SHARE = 0.001, 0.05
 
 
 def cluster_questions(conversations: DataFrame, clusters: int = 40, seed: int = 0) -> DataFrame:
-    """Each conversation's opening ``question`` with the ``cluster_id`` of its subject."""
+    """Each conversation's opening ``question`` with the ``cluster_id`` of its subject.
+
+    This is spherical k-means on the questions' subject words. Questions with the same words
+    are one weighted point. The last id is kept for those that have no such word.
+    """
     questions = materialize(opening_questions(conversations).select("id", "question"), "questions")
     worded = questions.selectExpr("*", f"{terms('question')} AS terms")
     total = questions.count()
-    counts = worded.selectExpr("explode(terms) AS term").groupBy("term").count()
-    telling = counts.where(F.col("count").between(max(2, 0.001 * total), 0.03 * total))
-    vocabulary = [row.term for row in telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+    least, most = max(2, _LEAST_SHARE * total), _MOST_SHARE * total
+    vocabulary = common_terms(worded, "terms", least, most, VOCABULARY_SIZE)
     if not vocabulary:
-        return questions.withColumn("cluster_id", F.lit(0))
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(worded)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    model = KMeans(k=clusters, seed=seed, maxIter=10, predictionCol="cluster_id").fit(vectors)
-    return model.transform(vectors).select("id", "question", "cluster_id")
+        return questions.withColumn("cluster_id", F.lit(clusters - 1))
+
+    # A vector of zeros has no direction, so a question without subject words gets an empty one.
+    known = f"sort_array(filter(terms, term -> term IN ({', '.join(map(literal, vocabulary))})))"
+    subjects = worded.withColumn("subject", F.expr(f"split(array_join({known}, ' '), ' ')"))
+    vectorizer = CountVectorizerModel.from_vocabulary([*vocabulary, ""], "subject", "features")
+    points = materialize(subjects.groupBy("subject").count(), "subjects").where("subject[0] <> ''")
+    model = KMeans(
+        k=clusters - 1, distanceMeasure="cosine", weightCol="count", maxIter=6, seed=seed
+    ).fit(vectorizer.transform(points))
+    return model.transform(vectorizer.transform(subjects)).selectExpr(
+        "id", "question", f"IF(subject[0] = '', {clusters - 1:d}, prediction) AS cluster_id"
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.text import terms
 from talkmill.models.labels import split_by_start
+from talkmill.models.vocabulary import common_terms
 from talkmill.operators.messages import AGENT_ROLE, USER_ROLE, with_messages
 from talkmill.plans.edits import cached
 
@@ -33,11 +34,13 @@ def predict_resolution(conversations: DataFrame, reviews: DataFrame, cutoff: dat
     labelled, new = split_by_start(examples, reviews, "resolved", cutoff)
     with cached(labelled):
         total, resolved = labelled.selectExpr("count(*)", "count_if(resolved)").collect()[0]
-        vocabulary = _common_signs(labelled, total) if 0 < resolved < total else []
-        if not vocabulary:
-            return new.select("id", F.lit((resolved + 1) / (total + 2)).alias("resolved_probability"))
+        least = max(_LEAST_COUNT, _LEAST_SHARE * total)
+        vocabulary = common_terms(labelled, "signs", least, total, VOCABULARY_SIZE)
+        if not vocabulary or resolved in (0, total):
+            prior = (resolved + 1) / (total + 2)
+            return new.select("id", F.lit(prior).alias("resolved_probability"))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "signs", "features")
-        training = vectorizer.transform(labelled).selectExpr("features", "double(resolved) AS label")
+        training = vectorizer.transform(labelled.selectExpr("signs", "double(resolved) AS label"))
         model = LogisticRegression(regParam=0.05, maxIter=15, tol=1e-3).fit(training)
     probability = vector_to_array(F.col("probability"))[1].alias("resolved_probability")
     return model.transform(vectorizer.transform(new)).select("id", probability)
@@ -56,9 +59,3 @@ def _signs() -> str:
         transform(activities.type, type -> concat('activity:', type)),
         transform({terms(f"try_element_at({user_texts}, -1)")}, t -> concat('user ends:', t)),
         transform({terms(f"array_join({agent_texts}, ' ')")}, t -> concat('agent says:', t)))))"""
-
-
-def _common_signs(labelled: DataFrame, total: int) -> list[str]:
-    counts = labelled.selectExpr("explode(signs) AS sign").groupBy("sign").count()
-    common = counts.where(F.col("count") >= max(_LEAST_COUNT, _LEAST_SHARE * total))
-    return [row.sign for row in common.orderBy(F.desc("count"), "sign").take(VOCABULARY_SIZE)]
