@@ -24,10 +24,10 @@ def bad_records(deliveries: DataFrame, manifests: DataFrame) -> DataFrame:
         .where(in_force)
         .select("delivery_id", "attributes")
     )
-    # Bodies compress so well that Spark underrates them: they are spread, and never the side
-    # that is built into a hash table.
-    bodies = deliveries.repartition("delivery_id").join(expected.hint("shuffle_hash"), "delivery_id")
-    numbered = bodies.selectExpr(
+    # Bodies compress so well that Spark underrates them: it would leave them to a few
+    # tasks, or even broadcast them.
+    bodies = deliveries.repartition("delivery_id")
+    numbered = bodies.join(expected.hint("merge"), "delivery_id").selectExpr(
         "file_path", "attributes", f"posexplode({records('body')}) AS (place, record)"
     )
     invalid = f"""zip_with(fields, attributes, (value, attribute) -> IF(
@@ -113,7 +113,7 @@ def rewritten_files(deliveries: DataFrame) -> DataFrame:
         "file_path",
         "deliveries",
         "end",
-        f"struct(sha2(body, 256) AS digest, bigint(size(records)) AS records, {ids} AS ids) AS body",
+        f"struct(sha2(body, 256) AS digest, size(records) AS records, {ids} AS ids) AS body",
     )
     return (
         digests.groupBy("file_path", "deliveries")
@@ -122,8 +122,8 @@ def rewritten_files(deliveries: DataFrame) -> DataFrame:
         .selectExpr(
             "file_path",
             "deliveries",
-            "first.records AS first_records",
-            "last.records AS last_records",
+            "bigint(first.records) AS first_records",
+            "bigint(last.records) AS last_records",
             "bigint(size(array_except(last.ids, first.ids))) AS ids_added",
             "bigint(size(array_except(first.ids, last.ids))) AS ids_removed",
         )

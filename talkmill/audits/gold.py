@@ -50,8 +50,8 @@ def reconcile(transcripts: DataFrame, users: DataFrame) -> DataFrame:
 def field_defects(transcripts: DataFrame) -> DataFrame:
     """Per agent and channel, the messages whose fields gold leaves null or shows out of order."""
     checked = """concat(
-        transform(timed, (m, i) -> named_struct('m', m, 'early', m.second < get(timed, i - 1).second)),
-        transform(filter(messages, m -> m.second IS NULL), m -> named_struct('m', m, 'early', false)))"""
+        transform(timed, (m, i) -> (m AS m, m.second < get(timed, i - 1).second AS early)),
+        transform(filter(messages, m -> m.second IS NULL), m -> (m AS m, false AS early)))"""
     parsed = with_messages(
         described(transcripts), "channel", "text", "role", "second", "directory_id"
     )

@@ -67,7 +67,9 @@ def _backfill(spark: SparkSession, silver: str, gold: str, table: str) -> None:
     upkeep.backfill_senders(GoldTable(spark, gold, table), SilverTable(spark, silver, USERS).read())
 
 
-def _archive(spark: SparkSession, gold: str, table: str, archive: str, keep_days: int, as_of) -> None:
+def _archive(
+    spark: SparkSession, gold: str, table: str, archive: str, keep_days: int, as_of: date | None
+) -> None:
     """Move conversations past the retention period to the archive."""
     tables = GoldTable(spark, gold, table), GoldTable(spark, gold, archive)
     upkeep.archive_expired(*tables, as_of or datetime.now(UTC).date(), keep_days)
@@ -84,10 +86,10 @@ def _compact(spark: SparkSession, gold: str, table: str) -> None:
     edits.compact(GoldTable(spark, gold, table))
 
 
-def _summary(spark: SparkSession, gold: str, table: str, first_date, last_date, **only) -> DataFrame:
+def _summary(spark: SparkSession, gold: str, table: str, **filters: date | str | None) -> DataFrame:
     """Show conversations, messages and users per day, agent and channel."""
-    messages = GoldTable(spark, gold, table).messages(first_date, last_date)
-    summary = pages.daily_summary(pages.filter_messages(messages, **only))
+    messages = GoldTable(spark, gold, table).messages(filters["first_date"], filters["last_date"])
+    summary = pages.daily_summary(pages.filter_messages(messages, **filters))
     return summary.orderBy("conversation_startdate", "agent_name", "channel")
 
 

@@ -39,7 +39,8 @@ def variant_object(text: str, sql_type: str = "variant") -> str:
         " AND try_variant_get(pair, '$[2]') IS NULL"
     )
     is_object = f"{text} RLIKE {literal(_OBJECT_START)}"
-    document = f"IF({whole} AND {is_object}, try_variant_get(pair, '$[0]', {literal(sql_type)}), NULL)"
+    value = f"try_variant_get(pair, '$[0]', {literal(sql_type)})"
+    document = f"IF({whole} AND {is_object}, {value}, NULL)"
     return f"transform(array(try_parse_json({_paired(text)})), pair -> {document})[0]"
 
 

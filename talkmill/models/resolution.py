@@ -12,7 +12,7 @@ from talkmill.functions.text import terms
 from talkmill.models.labels import split_by_start
 from talkmill.models.vocabulary import common_terms
 from talkmill.operators.messages import AGENT_ROLE, USER_ROLE, with_messages
-from talkmill.plans.edits import cached
+from talkmill.sources.scratch import cached
 
 VOCABULARY_SIZE = 5_000
 

@@ -11,7 +11,7 @@ from talkmill.functions.text import terms
 from talkmill.models.labels import split_by_start
 from talkmill.operators.columns import computed_once
 from talkmill.operators.messages import USER_ROLE, with_messages
-from talkmill.plans.edits import cached
+from talkmill.sources.scratch import cached
 
 VOCABULARY_SIZE = 20_000
 

@@ -84,14 +84,15 @@ def flatten_inferred(transcripts: DataFrame) -> DataFrame:
 def first_array_name(transcripts: DataFrame) -> str | None:
     """The first, by code point, of the top-level keys that hold an array in any row."""
     is_array = "(key, value) -> try_cast(value AS array<boolean>) IS NOT NULL"
-    first = F.expr(f"explode(slice(sort_array(map_keys(map_filter({_TOP_LEVEL}, {is_array}))), 1, 1))")
+    names = f"sort_array(map_keys(map_filter({_TOP_LEVEL}, {is_array})))"
+    first = f"explode(slice({names}, 1, 1)) AS name"
     # Any row's answer is a bound, and only rows with a key below it need a close look.
-    some = transcripts.select(first).take(1)
-    if not some:
+    some = transcripts.selectExpr(first).first()
+    if some is None:
         return None
-    bound = literal(some[0][0])
+    bound = literal(some.name)
     rivals = transcripts.where(f"array_min(json_object_keys({_JSON})) < {bound}")
-    return rivals.select(first.alias("name")).selectExpr(f"least(min(name), {bound})").collect()[0][0]
+    return rivals.selectExpr(first).selectExpr(f"least(min(name), {bound})").collect()[0][0]
 
 
 def explode_array(transcripts: DataFrame, array_name: str | None = None) -> DataFrame:
@@ -107,7 +108,8 @@ def explode_array(transcripts: DataFrame, array_name: str | None = None) -> Data
         name, key = literal(array_name), quoted(array_name)
         # The quick parse gives up on an array that holds anything but objects and nulls.
         quick = f"{parsed_object(_JSON, f'{key}: {array_type}')}.{key}"
-        activities = f"coalesce({quick}, try_cast(try_element_at({_TOP_LEVEL}, {name}) AS {array_type}))"
+        lenient = f"try_cast(try_element_at({_TOP_LEVEL}, {name}) AS {array_type})"
+        activities = f"coalesce({quick}, {lenient})"
     return transcripts.selectExpr(
         "id", f"posexplode_outer({activities}) AS (activity_index, activity)"
     ).selectExpr(

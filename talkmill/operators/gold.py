@@ -35,7 +35,9 @@ GOLD_COLUMNS = (
 )
 
 # How the detail page labels a message of each role.
-SENDER_NAME = f"CASE from_role WHEN {AGENT_ROLE} THEN {AGENT_NAME} WHEN {USER_ROLE} THEN userfullname END"
+SENDER_NAME = (
+    f"CASE from_role WHEN {AGENT_ROLE} THEN {AGENT_NAME} WHEN {USER_ROLE} THEN userfullname END"
+)
 SENDER_ICON = f"CASE from_role WHEN {AGENT_ROLE} THEN '🤖' WHEN {USER_ROLE} THEN '👤' ELSE '' END"
 
 

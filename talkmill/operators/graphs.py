@@ -19,22 +19,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating large-star and small-star method of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014). It never adds edges, and a neighbourhood is only
     ever reduced to its minimum, so a hub is never gathered in one task. Between passes each
-    task also contracts the edges it happens to hold, which saves most passes on sparse graphs.
+    task also collapses the edges it happens to hold, which saves most passes on sparse graphs.
     """
     # Edges always point from the greater node to the lesser.
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        links = materialize(_contract_locally(links.distinct()), "links")
+        links = materialize(_local_stars(links.distinct()), "links")
         if _are_stars(links):
             return links.toDF("node", "component")
         links = _small_star(_large_star(links))
 
 
-def _contract_locally(links: DataFrame) -> DataFrame:
+def _local_stars(links: DataFrame) -> DataFrame:
     """Replace each partition's edges by stars around the least node of what they connect."""
 
     # Nested so that executors receive it by value and need no install.
-    def contract(batches):
+    def to_stars(batches):
         lesser = {}
 
         def least(node):
@@ -51,7 +51,7 @@ def _contract_locally(links: DataFrame) -> DataFrame:
         if lesser:
             yield pa.record_batch({"high": list(lesser), "low": list(map(least, lesser))})
 
-    return links.mapInArrow(contract, "high string, low string")
+    return links.mapInArrow(to_stars, "high string, low string")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

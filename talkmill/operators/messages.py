@@ -49,20 +49,23 @@ def activity_type(*fields: str) -> str:
 
 def with_activities(transcripts: DataFrame, *fields: str) -> DataFrame:
     """Add the array ``activities``, and ``readable``: whether the content is a JSON object."""
-    schema = f"activities: array<{activity_type(*fields)}>"
-    parsed = computed_once(transcripts, "_document", parsed_object(unwrapped("content"), schema))
-    return parsed.selectExpr(
+    if _is_parsed(transcripts):
+        return transcripts
+    return computed_once(transcripts, "_document", _document(fields)).selectExpr(
         "* EXCEPT (_document)", "_document IS NOT NULL AS readable", "_document.activities"
     )
 
 
+def parsed(transcripts: DataFrame) -> DataFrame:
+    """The rows with activities in place of content, which the functions here take as they are."""
+    return with_activities(transcripts, *JSON_PATHS).drop("content")
+
+
 def activity_rows(transcripts: DataFrame, *fields: str) -> DataFrame:
     """One row per element of the activity array, as ``activity`` with its ``position``."""
-    schema = f"activities: array<{activity_type(*fields)}>"
-    activities = f"{parsed_object(unwrapped('content'), schema)}.activities"
-    return transcripts.selectExpr(
-        "* EXCEPT (content)", f"posexplode({activities}) AS (position, activity)"
-    )
+    activities = "activities" if _is_parsed(transcripts) else f"{_document(fields)}.activities"
+    exploded = transcripts.selectExpr("*", f"posexplode({activities}) AS (position, activity)")
+    return exploded.drop("content", "activities")
 
 
 def message_rows(transcripts: DataFrame, *fields: str) -> DataFrame:
@@ -96,6 +99,14 @@ def opening_questions(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _is_parsed(transcripts: DataFrame) -> bool:
+    return "content" not in map(str.lower, transcripts.columns)
+
+
+def _document(fields: Iterable[str]) -> str:
+    return parsed_object(unwrapped("content"), f"activities: array<{activity_type(*fields)}>")
+
+
 def _value(field: str) -> str:
     return _TYPED_FIELDS.get(field, f"activity.{JSON_PATHS[field]}")
 

@@ -40,8 +40,9 @@ def number_rows(
     )
     if not within:
         shifts = F.broadcast(shifts)  # One row per shuffle partition.
-    numbered = sliced.withColumn("_run", run).join(shifts, "_run")
-    return numbered.withColumn(name, F.expr("_row + _shift")).drop("_run", "_slice", "_row", "_shift")
+    shifted = sliced.withColumn("_run", run).join(shifts, "_run")
+    numbered = shifted.withColumn(name, F.expr("_row + _shift"))
+    return numbered.drop("_run", "_slice", "_row", "_shift")
 
 
 def large_groups(rows: DataFrame, key: str, size: Column, threshold: int) -> list:

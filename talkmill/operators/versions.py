@@ -30,19 +30,21 @@ def current_values(rows: DataFrame, *columns: str) -> DataFrame:
     columns are never read; if there are too many to list, every row carries its tie-breakers.
     """
     narrow = ["id", *RECENCY, *columns]
-    copy = F.xxhash64("id", *RECENCY)
+    # The search shuffles hashes only. Nulls are flagged because the hash passes over them.
     values = F.xxhash64(*columns, *map(F.isnull, columns))
     contested = (
-        rows.groupBy(copy)
+        rows.groupBy(F.xxhash64("id").alias("id_hash"), F.xxhash64(*RECENCY))
         .agg((F.min(values) < F.max(values)).alias("disagree"))
         .where("disagree")
+        .select("id_hash")
+        .distinct()
         .take(_MOST_LISTED_IDS + 1)
     )
     tie_breaker = F.struct(*map(quoted, rows.columns))
     if not contested:
         tie_breaker = F.lit(0)
     elif len(contested) <= _MOST_LISTED_IDS:
-        tie_breaker = F.when(copy.isin([row[0] for row in contested]), tie_breaker)
+        tie_breaker = F.when(F.xxhash64("id").isin([row.id_hash for row in contested]), tie_breaker)
     candidates = rows.select(*narrow, tie_breaker.alias("_tie_breaker"))
     return _greatest(candidates, ["id"], [*RECENCY, "_tie_breaker"]).drop("_tie_breaker")
 

@@ -1,28 +1,19 @@
 """Row-level changes to a stored table, which rewrite only the partitions that they touch."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.text import quoted
+from talkmill.sources.scratch import cached
 from talkmill.sources.tables import Commit, Table, split_of
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for several actions. Their lineage stays, so lost blocks are rebuilt."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def with_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows that equal some row of ``keys`` in all its columns, null equalling null."""
     renamed = keys.toDF(*(f"_key_{place}" for place in range(len(keys.columns))))

@@ -16,7 +16,8 @@ from talkmill.functions.times import DEFAULT_HOUR_OFFSET, storage_month
 from talkmill.operators.changes import count_changes, inserts, net_changes
 from talkmill.operators.gold import GOLD_COLUMNS, gold_messages, unique_gold_messages
 from talkmill.plans.baselines import baseline_properties, load_baseline
-from talkmill.plans.edits import cached, replace_keys
+from talkmill.plans.edits import replace_keys
+from talkmill.sources.scratch import cached
 from talkmill.sources.silver import Silver, open_silver
 from talkmill.sources.tables import Split, Table
 

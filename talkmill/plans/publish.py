@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from talkmill.audits.exports import bad_records
 from talkmill.audits.silver import messageless_transcripts
+from talkmill.operators.messages import parsed
 from talkmill.operators.transcripts import conversations
 from talkmill.operators.users import identity_periods
 from talkmill.reports.reading import conversation_texts
@@ -16,14 +17,25 @@ def quarantine_records(
     deliveries: DataFrame, manifests: DataFrame, target: str, table: str = "csv_quarantine"
 ) -> DataFrame:
     """Store the exported records that ingest would misread, and return the stored table."""
-    return _store(bad_records(deliveries, manifests), target, table)
+    return _store(bad_records(deliveries, manifests).hint("rebalance"), target, table)
 
 
 def quarantine_content(
     transcripts: DataFrame, target: str, table: str = "content_quarantine"
 ) -> DataFrame:
     """Store the transcripts that give gold no row, and return the stored table."""
-    return _store(messageless_transcripts(transcripts), target, table)
+    return _store(messageless_transcripts(transcripts).hint("rebalance"), target, table)
+
+
+def store_conversations(
+    transcripts: DataFrame, target: str, table: str = "parsed_conversations"
+) -> DataFrame:
+    """Store each transcript's current copy with its content parsed, and return the stored table.
+
+    Every report and model that takes conversations takes this table too. Choosing copies and
+    parsing JSON is most of their work, so it pays as soon as two of them run on the same data.
+    """
+    return _store(parsed(conversations(transcripts)), target, table)
 
 
 def store_user_history(users: DataFrame, target: str, table: str = "user_history") -> DataFrame:
@@ -51,5 +63,5 @@ def export_texts(transcripts: DataFrame, export_root: str) -> DataFrame:
 
 def _store(rows: DataFrame, target: str, name: str) -> DataFrame:
     table = Table(rows.sparkSession, target, name)
-    table.overwrite(rows.hint("rebalance"))
+    table.overwrite(rows)
     return table.rows()

@@ -13,9 +13,9 @@ from talkmill.operators.users import (
     leaver_directory_ids,
     one_per_directory_id,
 )
-from talkmill.plans.edits import cached, replace_keys, stage_replacement
+from talkmill.plans.edits import replace_keys, stage_replacement
 from talkmill.plans.gold import GoldTable
-from talkmill.sources.scratch import materialize
+from talkmill.sources.scratch import cached, materialize
 from talkmill.sources.tables import Commit
 
 BACKFILLED = "sender_backfilled"

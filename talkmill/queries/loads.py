@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmill.operators.changes import in_version_range, pending_commits, table_as_of
-from talkmill.operators.gold import senders_as_of
+from talkmill.operators.gold import GOLD_COLUMNS, senders_as_of
 from talkmill.operators.transcripts import AGENT_NAME, START, conversations
 from talkmill.plans.edits import compact
 from talkmill.plans.gold import GoldTable, incremental_load, initial_load, merge_changes
@@ -33,12 +33,34 @@ def gold_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_gold(spark, FolderSilver(spark, data_dir)).messages()
 
 
-def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after a full load and then an append of the transcripts inserted since."""
+def gold_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message times in gold once a second full load, in UTC, has replaced the first."""
     silver = FolderSilver(spark, data_dir)
     gold = new_gold(spark, silver)
-    incremental_load(spark, silver, gold.namespace)
-    return gold.messages()
+    initial_load(spark, silver, gold.namespace, hour_offset=0)
+    return gold.messages().select("id", "message_index", "conversation_part_starttime")
+
+
+def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after a full load and then an append of the transcripts inserted since."""
+    return _incremented_gold(spark, data_dir, None).messages()
+
+
+def gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the rows that an incremental load added, for consumers that follow gold."""
+    gold = _incremented_gold(spark, data_dir, None)
+    return gold.read(gold.last_commit.partitions_after(0)).select(*GOLD_COLUMNS)
+
+
+def load_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a full load and two increments: the baseline and added rows of each."""
+    gold = _incremented_gold(spark, data_dir, LOOK_BACK_TO, None)
+    added = gold.read().groupBy(F.col(gold.commit_column).alias("commit_version")).count()
+    return (
+        gold.history()
+        .join(added, "commit_version", "left")
+        .selectExpr("bigint(properties.baseline) AS baseline", "coalesce(count, 0) AS added_rows")
+    )
 
 
 def gold_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +113,7 @@ def gold_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and conversations per month in gold, after two increments have been compacted."""
-    gold = new_gold(spark, FolderSilver(spark, data_dir))
-    for before in (LOOK_BACK_TO, None):
-        incremental_load(spark, FolderSilver(spark, data_dir, before), gold.namespace)
+    gold = _incremented_gold(spark, data_dir, LOOK_BACK_TO, None)
     compact(gold)
     month = F.expr("trunc(conversation_startdate, 'month') AS start_month")
     sizes = F.expr("count(*) AS gold_rows"), F.expr("count(DISTINCT id) AS conversations")
@@ -159,3 +179,11 @@ def new_gold(spark: SparkSession, silver: str | Silver, deduplicate: bool = Fals
     target = scratch_namespace(spark, "gold")
     initial_load(spark, silver, target, deduplicate=deduplicate)
     return GoldTable(spark, target)
+
+
+def _incremented_gold(spark: SparkSession, data_dir: str, *moments: datetime | None) -> GoldTable:
+    """New gold after one incremental load per moment, where none stands for the present."""
+    gold = new_gold(spark, FolderSilver(spark, data_dir))
+    for moment in moments:
+        incremental_load(spark, FolderSilver(spark, data_dir, moment), gold.namespace)
+    return gold

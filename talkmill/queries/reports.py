@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.operators.transcripts import conversation_headers, conversations
-from talkmill.plans.publish import export_texts, store_user_sketches
+from talkmill.plans.publish import export_texts, store_conversations, store_user_sketches
 from talkmill.queries.stages import gold_view
 from talkmill.reports import audience, dialogue, pages, reading, sketches, traffic
+from talkmill.reports.scorecard import agent_scorecards
 from talkmill.sources.folder import (
     REVIEWS,
     SAVED_VIEWS,
@@ -136,6 +137,12 @@ def agent_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialogue.switches(_conversations(spark, data_dir))
 
 
+def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's key figures, from conversations that are parsed and stored once for all."""
+    target = scratch_namespace(spark, "parsed")
+    return agent_scorecards(store_conversations(read_for_parsing(spark, data_dir), target))
+
+
 def top_users_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's ten most active signed-in users."""
     return audience.top_users(_conversations(spark, data_dir), read_table(spark, data_dir, USERS))

@@ -110,7 +110,8 @@ def identity_groups(transcripts: DataFrame) -> DataFrame:
     )
     # A sender is represented by its least directory id, its anchor. Only senders with a second
     # one then make an edge, which leaves a small fraction of the links to iterate on.
-    anchors = pairs.groupBy(F.expr("sender_id AS sender")).agg(F.expr("min(directory_id) AS anchor"))
+    anchor = F.expr("min(directory_id) AS anchor")
+    anchors = pairs.groupBy(F.expr("sender_id AS sender")).agg(anchor)
     anchored = lookup(pairs, anchors, "sender_id", "sender", spread_by="directory_id")
     merged = connected_components(anchored.selectExpr("directory_id AS a", "anchor AS b"))
 

@@ -90,6 +90,7 @@ def switches(conversations: DataFrame, within_seconds: int = 3600) -> DataFrame:
     return (
         with_handovers.selectExpr("*", f"lag(visit) {in_order} AS before")
         .where(f"visit.agent_id <> before.agent_id AND visit.moment - before.moment <= {limit}")
-        .groupBy(F.expr("before.agent_id AS from_agent_id"), F.expr("visit.agent_id AS to_agent_id"))
+        .selectExpr("visitor", "before.agent_id AS from_agent_id", "visit.agent_id AS to_agent_id")
+        .groupBy("from_agent_id", "to_agent_id")
         .agg(F.expr("count(*) AS switches"), F.expr("count(DISTINCT visitor) AS users"))
     )

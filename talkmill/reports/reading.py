@@ -27,7 +27,8 @@ def transcripts_by_recency(transcripts: DataFrame) -> DataFrame:
         F.desc_nulls_last("conversation_starttime"),
         *map(F.asc_nulls_last, ("id", "agent_name", "agent_id")),
     ]
-    return number_rows(described(transcripts).select(*shown), order, "place").select("place", *shown)
+    listed = described(transcripts).select(*shown)
+    return number_rows(listed, order, "place").select("place", *shown)
 
 
 def messages_by_recency(
@@ -101,7 +102,7 @@ def threaded_messages(conversations: DataFrame) -> DataFrame:
         named_struct('key', m.reply_to, 'index', i, 'is_own_id', false),
         named_struct('key', m.activity_id, 'index', i, 'is_own_id', true)))),
         link -> link.key IS NOT NULL OR NOT link.is_own_id))"""
-    replies = """filter(transform(links, (link, place) -> named_struct('link', link, 'place', place)),
+    replies = """filter(transform(links, (link, place) -> (link AS link, place AS place)),
         entry -> NOT entry.link.is_own_id)"""
     nearest = "get(own_ids, reply.place - earlier - 1)"
     parents = f"""sort_array(transform({replies}, (reply, earlier) -> named_struct(

@@ -94,5 +94,6 @@ def _typed_records(spark, reader, export_root, entity, columns, options) -> Data
 def _field(place: int) -> str:
     """A field without the CR that a CRLF leaves on a record's last field if that is unquoted."""
     text = f"_{place}"
-    left_over = rf"""endswith({text}, '\r') AND _{place + 1} IS NULL AND {text} NOT RLIKE '[",\n]'"""
+    needs_no_quotes = rf"""{text} NOT RLIKE '[",\n]'"""
+    left_over = rf"endswith({text}, '\r') AND _{place + 1} IS NULL AND {needs_no_quotes}"
     return f"IF({left_over}, nullif(left({text}, length({text}) - 1), ''), {text})"

@@ -124,7 +124,8 @@ def entity_columns(
     columns = {}
     for name in names:
         attributes = declared[name]
-        if len({a.attribute_name.lower() for a in attributes if a.attribute_name}) < len(attributes):
+        distinct = {a.attribute_name.lower() for a in attributes if a.attribute_name}
+        if len(distinct) < len(attributes):
             raise ValueError(f"The attributes of {name} need names that differ by more than case")
         columns[name] = {a.attribute_name: a.spark_type for a in attributes}
     return columns

@@ -2,16 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talkmill.sources.catalog import create_namespace
 from talkmill.sources.files import escape_glob
-from talkmill.sources.tables import create_namespace
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under ``spark.checkpoint.dir``."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/talkmill/{label}-{uuid.uuid4().hex}"
+    return f"{_checkpoint_root(spark).rstrip('/')}/talkmill-scratch/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_namespace(spark: SparkSession, label: str) -> str:
@@ -32,6 +34,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for several actions. Their lineage stays, so lost blocks are rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -18,17 +18,16 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from talkmill.functions.text import literal, quoted
 from talkmill.sources import files
+from talkmill.sources.catalog import NULL_PARTITION, CatalogEntry, column_list, namespace_location
 
 # A large load is cut into shards, each the output of this many tasks. That takes no shuffle and
 # adds no file, and it bounds how much has to be rewritten for one changed row.
 TASKS_PER_SHARD = 256
 
 _SHARD = "_shard"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
@@ -60,12 +59,6 @@ class Commit:
         return [p for p in self.partitions if int(re.split("[=/]", p)[1]) > number]
 
 
-def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
-    """Create a namespace unless it exists; by default in the session's warehouse folder."""
-    place = f" LOCATION {literal(location)}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)}{place}")
-
-
 class Table:
     """The table ``namespace.name``, partitioned by commit, or by commit, ``split`` and shard."""
 
@@ -74,10 +67,11 @@ class Table:
     def __init__(self, spark: SparkSession, namespace: str, name: str, split: Split | None = None):
         self.spark = spark
         self.namespace = namespace
-        self.name = f"{_identifier(namespace)}.{_identifier(name)}"
         self.split = split
-        home = f"{_namespace_location(spark, namespace)}/{name.lower()}"
+        home = f"{namespace_location(spark, namespace)}/{name.lower()}"
         self._data, self._records = f"{home}.data", f"{home}.commits"
+        self._entry = CatalogEntry(spark, namespace, name, self._data)
+        self.name = self._entry.name
 
     @property
     def last_commit(self) -> Commit:
@@ -109,7 +103,7 @@ class Table:
         if not partitions:
             return empty_frame(self.spark, commit.columns)
         folders = [files.escape_glob(f"{self._data}/{partition}") for partition in partitions]
-        reader = self.spark.read.schema(_ddl(commit.columns)).option("basePath", self._data)
+        reader = self.spark.read.schema(column_list(commit.columns)).option("basePath", self._data)
         return reader.parquet(*folders)
 
     def rows(self) -> DataFrame:
@@ -117,10 +111,11 @@ class Table:
         return self.read().drop(*self.partition_columns)
 
     def history(self) -> DataFrame:
-        """One row per commit: its version, time and kind."""
-        reader = self.spark.read.schema("number bigint, committed_at timestamp, kind string")
-        records = reader.json(files.escape_glob(self._records), pathGlobFilter="*.json")
-        return records.toDF("commit_version", "committed_at", "commit_kind")
+        """One row per commit: its version, time and kind, and the properties it left, as text."""
+        schema = "number bigint, committed_at timestamp, kind string, properties map<string,string>"
+        reader = self.spark.read.schema(schema).option("pathGlobFilter", "*.json")
+        records = reader.json(files.escape_glob(self._records))
+        return records.toDF("commit_version", "committed_at", "commit_kind", "properties")
 
     def size_of(self, partition: str) -> int:
         """A partition's size in bytes."""
@@ -155,18 +150,18 @@ class Table:
 
     def set_properties(self, **properties: Any) -> None:
         """Store properties without changing a row."""
-        self.publish(self._follow(self.last_commit, "properties", {}, [], [], properties))
+        self.publish(self._follow(self.last_commit, "properties", {}, properties))
 
     def add_columns(self, columns: dict[str, str]) -> None:
         """Add those of the columns (name to type) that the table lacks, if any."""
         last = self.last_commit
         if self._widened(last.columns, columns) != last.columns:
-            self.publish(self._follow(last, "columns", columns, [], [], {}))
+            self.publish(self._follow(last, "columns", columns, {}))
 
     def truncate(self, columns: dict[str, str], **properties: Any) -> None:
         """Leave the table empty, with the given columns (name to type) in place of its own."""
         last = self.last_commit
-        self.publish(self._follow(last, "truncate", columns, [], last.partitions, properties))
+        self.publish(self._follow(last, "truncate", columns, properties, retired=last.partitions))
 
     def stage(
         self, kind: str, rows: DataFrame, retired: Sequence[str] = (), **properties: Any
@@ -185,19 +180,29 @@ class Table:
         added = [load]
         if self.split:
             added = [f"{load}/{path}" for path in files.matches(self.spark, folder, "*=*/*=*")]
-        return self._follow(last, kind, column_types(rows.schema), added, retired, properties)
+        return self._follow(last, kind, dict(rows.dtypes), properties, added, retired)
 
     def publish(self, commit: Commit) -> None:
         """Make a staged commit the table's state, then drop the partitions it retires."""
+        registered = self._declare(commit.columns)
         record = json.dumps({**asdict(commit), "committed_at": datetime.now(UTC).isoformat()})
         files.create_text(self.spark, f"{self._records}/{commit.number:012d}.json", record)
-        self._update_catalog(commit)
+        self._update_catalog(commit, registered)
 
     def register(self) -> None:
         """Bring the session's catalog up to date with the table, as every commit does."""
-        self._update_catalog(self.last_commit)
-
-    def _follow(self, last: Commit, kind, columns, added, retired, properties) -> Commit:
+        commit = self.last_commit
+        self._update_catalog(commit, self._declare(commit.columns))
+
+    def _follow(
+        self,
+        last: Commit,
+        kind: str,
+        columns: dict[str, str],
+        properties: dict[str, Any],
+        added: Sequence[str] = (),
+        retired: Sequence[str] = (),
+    ) -> Commit:
         kept = Commit() if kind == "truncate" else last
         leaving = set(retired)
         # Partitions whose drop was interrupted stay on the list until they are gone.
@@ -206,7 +211,7 @@ class Table:
             number=last.number + 1,
             kind=kind,
             columns=self._widened(kept.columns, {**columns, self.commit_column: "bigint"}),
-            partitions=[p for p in last.partitions if p not in leaving] + added,
+            partitions=[*(p for p in last.partitions if p not in leaving), *added],
             retired=[*left_over, *retired],
             properties={**kept.properties, **properties},
         )
@@ -220,80 +225,30 @@ class Table:
                 )
         return stored | {name: kind for name, kind in written.items() if name.lower() not in known}
 
-    def _update_catalog(self, commit: Commit) -> None:
-        registered = self._declare(commit.columns)
-        live = set(commit.partitions)
-        self._alter_partitions("ADD IF NOT EXISTS {}", " ", {*live, *commit.retired} - registered)
-        self._alter_partitions("DROP IF EXISTS {} PURGE", ",", {*registered, *commit.retired} - live)
+    def _declare(self, columns: dict[str, str]) -> set[str]:
+        return self._entry.declare(columns, self.partition_columns)
+
+    def _update_catalog(self, commit: Commit, registered: set[str]) -> None:
+        live, retired = set(commit.partitions), set(commit.retired)
+        # A new session's catalog has to learn of a retired partition before it can drop it.
+        self._entry.add_partitions((live | retired) - registered)
+        self._entry.drop_partitions((registered | retired) - live)
         if commit.kind == "truncate" and commit.number > 0:
             # The table is empty now, and declaring it afresh is the way to change a type.
-            self.spark.sql(f"DROP TABLE {self.name}")
+            self._entry.drop()
             self._declare(commit.columns)
 
-    def _declare(self, columns: dict[str, str]) -> set[str]:
-        """Create or widen the catalog's table, and return the partitions it knows."""
-        sql = self.spark.sql
-        if not self.spark.catalog.tableExists(self.name):
-            create_namespace(self.spark, self.namespace)
-            layout = f"PARTITIONED BY ({', '.join(map(quoted, self.partition_columns))})"
-            sql(f"CREATE TABLE {self.name} ({_ddl(columns)}) USING parquet {layout}")
-            # A managed table cannot be created over existing files, but can be pointed at them.
-            sql(f"ALTER TABLE {self.name} SET LOCATION {literal(self._data)}")
-            return set()
-        described = json.loads(sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
-        if not described.get("location", "").endswith(self._data.rsplit("/", 1)[-1]):
-            raise ValueError(f"{self.name} is taken by a table that this library did not create")
-        known = {column["name"].lower() for column in described["columns"]}
-        if new := {name: kind for name, kind in columns.items() if name.lower() not in known}:
-            sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(new)})")
-        return {row[0] for row in sql(f"SHOW PARTITIONS {self.name}").collect()}
-
-    def _alter_partitions(self, action: str, separator: str, partitions: set[str]) -> None:
-        if partitions:
-            specs = separator.join(map(_partition_spec, sorted(partitions)))
-            self.spark.sql(f"ALTER TABLE {self.name} {action.format(specs)}")
-
 
 def split_of(partition: str) -> str:
     """The step of a partition's path that names its split, such as ``start_month=2025-01-01``."""
     return partition.split("/")[1]
 
 
-def column_types(schema: StructType) -> dict[str, str]:
-    """Column name to SQL type, in order."""
-    return {column.name: column.dataType.simpleString() for column in schema}
-
-
 def empty_frame(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     """No rows, with the given columns (name to SQL type)."""
     nulls = (f"CAST(NULL AS {sql_type}) AS {quoted(name)}" for name, sql_type in columns.items())
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
-        raise ValueError(f"Names hold only letters, digits and underscores, unlike {name!r}")
-    return quoted(name)
-
-
-def _namespace_location(spark: SparkSession, namespace: str) -> str:
-    if spark.catalog.databaseExists(_identifier(namespace)):
-        return spark.catalog.getDatabase(_identifier(namespace)).locationUri.rstrip("/")
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace.lower()}.db"
-
-
-def _ddl(columns: dict[str, str]) -> str:
-    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
-
-
 def _label(column: str, value: str) -> str:
-    return f"concat({literal(column)}, '=', coalesce(string({value}), '{_NULL_PARTITION}'))"
-
-
-def _partition_spec(partition: str) -> str:
-    steps = (step.split("=") for step in partition.split("/"))
-    values = (
-        f"{quoted(column)} = {'NULL' if value == _NULL_PARTITION else literal(value)}"
-        for column, value in steps
-    )
-    return f"PARTITION ({', '.join(values)})"
+    return f"concat({literal(column)}, '=', coalesce(string({value}), '{NULL_PARTITION}'))"

@@ -83,8 +83,8 @@ def start_ingest(
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Look up a batch's file sizes with one task per core, where Spark would use one per file."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
 
 
 def _open_tables(spark, export_root, entities, target) -> dict[SilverTable, dict[str, str]]:

@@ -23,7 +23,7 @@ from talkmill.sources.tables import Split, Table
 from talkmill.streaming.sink import Progress, start_stream
 
 DELIVERY_COLUMNS = ("_ingested_at", "_source_file", "_commit_version")
-BY_WINDOW_MONTH = Split("window_month", storage_month(utc_date("window_start")))
+BY_WINDOW_MONTH = Split("window_month", storage_month(utc_date("window_start")), ("window_start",))
 
 
 def by_id_bucket(buckets: int) -> Split:
@@ -118,7 +118,10 @@ def count_message_windows(
     counts = (
         message_rows(transcripts.select("content"), "channel", "role", "second")
         .groupBy(F.window(F.timestamp_seconds("second"), length, slide), "channel")
-        .agg(F.expr("count(*) AS messages"), F.expr(f"count_if(role = {USER_ROLE}) AS user_messages"))
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr(f"count_if(role = {USER_ROLE}) AS user_messages"),
+        )
         .selectExpr("window.start AS window_start", "channel", "messages", "user_messages")
     )
     return _upsert_changed_groups(counts, ("window_start", "channel"), table, checkpoint, interval)

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from talkmill.functions.times import storage_month, utc_date
 from talkmill.operators.sessions import SESSION_GAP_SECONDS, sessionize, slot_of, user_events
-from talkmill.plans.edits import cached, replace_keys
+from talkmill.plans.edits import replace_keys
+from talkmill.sources.scratch import cached
 from talkmill.sources.tables import Split, Table
 from talkmill.streaming.sink import Progress, holds_batch, start_stream
 

@@ -56,16 +56,18 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     dice = _Dice(seed)
     pick = dice.choice
     transcripts = dice.with_repeats([dice.transcript(dice.randrange(6)) for _ in range(170)])
+    kinds = ["insert"] * 3 + ["update_preimage", "update_postimage", "delete"]
     changes = [
         dice.transcript(dice.randrange(4, 15))
-        | {
-            "_change_type": pick(["insert"] * 3 + ["update_preimage", "update_postimage", "delete"]),
-            "_commit_timestamp": NEW_YEAR,
-        }
+        | {"_change_type": pick(kinds), "_commit_timestamp": NEW_YEAR}
         for _ in range(140)
     ]
     history = [
-        {"commit_version": n, "committed_at": NEW_YEAR + timedelta(79 + 3 * n), "commit_kind": "append"}
+        {
+            "commit_version": n,
+            "committed_at": NEW_YEAR + timedelta(79 + 3 * n),
+            "commit_kind": "append",
+        }
         for n in range(14)
         if n != 8
     ]
@@ -81,7 +83,11 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         for n in range(30)
     ]
     reviews = [
-        {"transcript_id": key, "topic": pick(["a", "b", None]), "resolved": pick([True, False, None])}
+        {
+            "transcript_id": key,
+            "topic": pick(["a", "b", None]),
+            "resolved": pick([True, False, None]),
+        }
         for key in dice.sample(IDS, 30) + ["unknown"]
     ]
     return write_tables(

@@ -6,9 +6,12 @@ import uuid
 import pytest
 
 from talkmill import build_session
-from talkmill.sources.tables import create_namespace
+from talkmill.sources.catalog import create_namespace
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
+# Tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, which the quick JIT tier serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -79,7 +79,8 @@ def test_readable_means_what_a_strict_json_parser_says(spark):
 
 
 def test_unwrapping_happens_once_and_only_between_two_quotes(spark):
-    expected = {'"a""b"': 'a"b', '"""""a"""': '""a"', '""': "", '"': '"', '"a': '"a', ' "a"': ' "a"'}
+    expected = {'"a""b"': 'a"b', '"""""a"""': '""a"', '""': ""}
+    expected |= {text: text for text in ('"', '"a', ' "a"')}
     assert evaluate(spark, unwrapped("x"), list(expected)) == expected
 
 

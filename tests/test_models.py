@@ -51,7 +51,8 @@ def test_topics_follow_earlier_labels_and_ignore_later_ones(spark):
 
 @pytest.mark.parametrize("only_topic", [None, "pay"])
 def test_too_few_labels_give_a_plain_answer(spark, only_topic):
-    table = chats(spark, [transcript("old", message()), transcript("new", message(None), start=LATER)])
+    rows = [transcript("old", message()), transcript("new", message(None), start=LATER)]
+    table = chats(spark, rows)
     topics = predict_topics(table, reviews(spark, "topic", {"old": only_topic}), CUTOFF)
     assert topics.collect() == [("new", only_topic)]
     labels = reviews(spark, "resolved", {"old": only_topic and True, "new": False})

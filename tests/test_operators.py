@@ -63,18 +63,14 @@ def test_narrow_current_values_break_ties_by_the_wide_columns(spark, contested_i
 def test_as_of_takes_the_last_version_at_or_before_each_fact(spark):
     dice = random.Random(2)
 
-    def moment(step):
-        return None if step is None else START + timedelta(minutes=20 * step)
+    def timeline(points, step_name, time_name):
+        rows = [(k, n, None if n is None else START + timedelta(minutes=20 * n)) for k, n in points]
+        return spark.createDataFrame(rows, f"key string, {step_name} int, {time_name} timestamp")
 
     versions = [(key, step) for key in ("a", "b", None) for step in dice.sample(range(60), 9)]
     facts = [(key, step) for key in ("a", "b", "c", None) for step in [None, *range(-2, 65)]] * 2
-    joined = as_of(
-        spark.createDataFrame([(k, s, moment(s)) for k, s in facts], "key string, n int, at timestamp"),
-        spark.createDataFrame([(k, s, moment(s)) for k, s in versions], "key string, v int, since timestamp"),
-        "key",
-        at="at",
-        since="since",
-    )
+    both = timeline(facts, "n", "at"), timeline(versions, "v", "since")
+    joined = as_of(*both, "key", at="at", since="since")
     assert joined.count() == len(facts)
     for key, step, found in values(joined, "key", "n", "v"):
         earlier = [s for k, s in versions if None not in (key, step) and k == key and s <= step]
@@ -160,4 +156,5 @@ def test_the_array_is_found_or_named(spark):
     shown = ("id", "array_name", "activity_index", "text")
     found = [("t0", "b", None, None), ("t1", "b", 0, "b"), ("t1", "b", 1, None)]
     assert values(explode_array(table), *shown) == found
-    assert values(explode_array(table, "z"), *shown) == [("t0", "z", 0, "z"), ("t1", "z", None, None)]
+    named = [("t0", "z", 0, "z"), ("t1", "z", None, None)]
+    assert values(explode_array(table, "z"), *shown) == named

@@ -85,7 +85,8 @@ def test_copies_and_leaders_are_thinned_before_their_shuffle(plan_of):
 
 def test_messages_without_a_directory_id_spread_over_the_join(spark, shuffled_joins):
     # Made-up chats of guests only.
-    guests = frame(spark, "conversationtranscript", (transcript(f"t{n}", message()) for n in range(400)))
+    chats = (transcript(f"t{n}", message()) for n in range(400))
+    guests = frame(spark, "conversationtranscript", chats)
     users = spark.range(9).selectExpr(
         "string(id) AS id",
         "string(id) AS azureactivedirectoryobjectid",

@@ -6,11 +6,11 @@ import pytest
 
 from talkmill.operators.gold import gold_messages
 from talkmill.operators.transcripts import conversations
-from talkmill.reports import pages, reading
+from talkmill.plans.publish import store_conversations
+from talkmill.reports import pages, reading, traffic
+from talkmill.sources.folder import TRANSCRIPTS, read_table
 from tests.builders import EPOCH, START, frame, message, transcript, values
 
-TRANSCRIPTS = "conversationtranscript"
-
 
 @pytest.fixture(scope="module")
 def gold(spark):
@@ -57,3 +57,15 @@ def test_search_takes_any_words_and_reads_texts_to_their_end(spark):
     hits = reading.search_messages(chat, ["οδος", "ÉTÉ", "it's"])
     assert values(hits, "message_index", "matches") == [(0, 1), (2, 1)]
     assert reading.search_messages(chat, []).count() == 0
+
+
+@pytest.mark.parametrize("report", [reading.threaded_messages, traffic.load_by_hour])
+def test_stored_conversations_serve_a_report_without_parsing(
+    spark, namespace, awkward_data, report, capsys
+):
+    transcripts = read_table(spark, awkward_data, TRANSCRIPTS)
+    from_stored = report(store_conversations(transcripts, namespace))
+    assert from_stored.exceptAll(report(conversations(transcripts))).isEmpty()
+    assert from_stored.count() == report(conversations(transcripts)).count() > 0
+    from_stored.explain()
+    assert "from_json" not in capsys.readouterr().out

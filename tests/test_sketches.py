@@ -30,9 +30,10 @@ def exactly(statement, data_dir):
 
 def test_distinct_users_are_within_five_percent(spark, data_dir):
     periods = f"SELECT *, unnest([strftime(started, '%Y-%m'), 'all']) AS period {SIGNED_IN}"
-    statement = f"SELECT agent_id, period, count(DISTINCT directory_id) FROM ({periods}) GROUP BY ALL"
-    estimates = {row[:2]: row[2] for row in reports.approx_distinct_users(spark, data_dir).collect()}
-    assert estimates == pytest.approx(exactly(statement, data_dir), rel=0.05)
+    users = f"SELECT agent_id, period, count(DISTINCT directory_id) FROM ({periods}) GROUP BY ALL"
+    rows = reports.approx_distinct_users(spark, data_dir).collect()
+    estimates = {row[:2]: row.users_estimate for row in rows}
+    assert estimates == pytest.approx(exactly(users, data_dir), rel=0.05)
 
 
 def test_daily_sketches_answer_any_period(spark, awkward_data):

@@ -74,7 +74,7 @@ def test_summary(spark, namespace, replay, check):
 
 def test_message_windows(spark, namespace, replay, check):
     table = Table(spark, namespace, "result", live.BY_WINDOW_MONTH)
-    replay(TRANSCRIPTS, lambda stream, progress: live.count_message_windows(stream, table, progress))
+    replay(TRANSCRIPTS, lambda rows, progress: live.count_message_windows(rows, table, progress))
     check(table.rows(), "stream_message_windows")
 
 
@@ -114,7 +114,9 @@ def test_a_late_message_unites_two_sessions(spark, namespace, tmp_path):
 
 def test_a_lost_checkpoint_is_refused_rather_than_loaded_again(spark, namespace, tmp_path):
     table = Table(spark, namespace, "result")
-    inbox = Inbox(spark, tmp_path, TRANSCRIPTS, lambda s, done: live.drop_redeliveries(s, table, done))
+    inbox = Inbox(
+        spark, tmp_path, TRANSCRIPTS, lambda rows, done: live.drop_redeliveries(rows, table, done)
+    )
     inbox.deliver(arrow_table(TRANSCRIPTS, [transcript("t1")]))
     inbox.checkpoint += "-new"
     with pytest.raises(StreamingQueryException, match="another checkpoint"):

@@ -40,7 +40,8 @@ def test_staged_rows_are_invisible_and_a_retry_replaces_them(spark, table, rows)
 
     table.append(rows(("b", None)), baseline=3)
     assert values(table.read(), "id") == values(spark.table(table.name), "id") == ["a", "b"]
-    assert values(table.history(), "commit_version", "commit_kind") == [(0, "append"), (1, "append")]
+    history = values(table.history(), "commit_version", "commit_kind")
+    assert history == [(0, "append"), (1, "append")]
 
 
 def test_a_commit_is_refused_if_another_came_first(table, rows):

@@ -16,7 +16,8 @@ TODAY = date(2025, 3, 17)
 
 def chat(transcript_id, month, day, directory_id):
     start = month and datetime(2025, month, day, tzinfo=UTC)
-    return transcript(transcript_id, message("hi", 1, directory_id), message("hello", 0), start=start)
+    turns = message("hi", 1, directory_id), message("hello", 0)
+    return transcript(transcript_id, *turns, start=start)
 
 
 @pytest.fixture
@@ -28,7 +29,8 @@ def silver(spark, tmp_path):
         chat("undated", None, None, None),
     ]
     users = [user("u1", "ada", "Ada")]
-    return FolderSilver(spark, write_tables(tmp_path / "in", conversationtranscript=chats, systemuser=users))
+    data_dir = write_tables(tmp_path / "silver", conversationtranscript=chats, systemuser=users)
+    return FolderSilver(spark, data_dir)
 
 
 @pytest.fixture
