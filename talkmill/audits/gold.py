@@ -78,7 +78,7 @@ def broken_matches(transcripts: DataFrame, users: DataFrame) -> DataFrame:
     ``near_match`` is an unknown id that a user has, but for case or surrounding white space.
     """
     used = (
-        message_rows(transcripts.select("id", "content"), "directory_id")
+        message_rows(transcripts, "directory_id")
         .where("directory_id IS NOT NULL")
         .groupBy("directory_id")
         .agg(F.expr("count(*) AS messages"), F.expr("count(DISTINCT id) AS conversations"))

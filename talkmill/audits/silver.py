@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from talkmill.functions.text import is_blank, quoted
 from talkmill.functions.times import utc_date
 from talkmill.operators.messages import with_activities
-from talkmill.operators.ranking import exact_percentiles, top_per_group
+from talkmill.operators.ranking import histogram, percentile, top_per_group
 from talkmill.operators.transcripts import START
-
-_ADDED_BY_INGEST = ("_ingested_at", "_source_file", "_commit_version")
+from talkmill.sources.silver import DELIVERY_COLUMNS
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,7 +44,7 @@ def file_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per loaded file: its rows, distinct ids and null cells, lineage aside."""
 
     def profile(rows: DataFrame) -> DataFrame:
-        declared = [column for column in rows.columns if column not in _ADDED_BY_INGEST]
+        declared = [column for column in rows.columns if column not in DELIVERY_COLUMNS]
         flags = ", ".join(f"{quoted(column)} IS NULL" for column in declared)
         return rows.groupBy("_source_file").agg(
             F.expr("count(*) AS row_count"),
@@ -63,14 +62,18 @@ def arrival_lags(transcripts: DataFrame, late_after_seconds: int = 172_800) -> D
         F.expr(f"{utc_date(f'min({START})')} AS conversation_startdate"),
         F.expr(f"unix_seconds(timestamp_micros({micros})) AS lag"),
     )
-    return exact_percentiles(
-        lags.where("lag IS NOT NULL"),
-        "conversation_startdate",
-        "lag",
-        {"median_lag": 50, "p95_lag": 95, "max_lag": 100},
-        "sum(occurrences) AS conversations",
-        f"sum(IF(lag > {late_after_seconds:d}, occurrences, 0)) AS late_conversations",
-    ).selectExpr("* EXCEPT (late_conversations)", "late_conversations")
+    late = f"sum(IF(lag > {late_after_seconds:d}, occurrences, 0)) AS late_conversations"
+    return (
+        histogram(lags.where("lag IS NOT NULL"), "conversation_startdate", "lag")
+        .groupBy("conversation_startdate")
+        .agg(
+            F.expr("sum(occurrences) AS conversations"),
+            percentile("lag", 50).alias("median_lag"),
+            percentile("lag", 95).alias("p95_lag"),
+            F.expr("max(lag) AS max_lag"),
+            F.expr(late),
+        )
+    )
 
 
 def messageless_transcripts(transcripts: DataFrame) -> DataFrame:

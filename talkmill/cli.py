@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.audits.silver import newest_rows
 from talkmill.functions.times import DEFAULT_HOUR_OFFSET
-from talkmill.plans import edits, upkeep
+from talkmill.plans import edits, publish, upkeep
 from talkmill.plans.baselines import BaselineError
 from talkmill.plans.gold import (
     DEFAULT_TABLE,
@@ -22,9 +22,10 @@ from talkmill.plans.gold import (
 from talkmill.plans.refresh import refresh
 from talkmill.reports import pages
 from talkmill.session import build_session
+from talkmill.sources.deliveries import folder_deliveries
 from talkmill.sources.export import sample_records
 from talkmill.sources.folder import TRANSCRIPTS, USERS
-from talkmill.sources.manifest import UndeclaredEntityError, entity_names
+from talkmill.sources.manifest import UndeclaredEntityError, entity_names, read_manifest
 from talkmill.sources.silver import SilverTable
 from talkmill.sources.tables import MissingTableError
 from talkmill.streaming.ingest import ingest_entities, reingest_entities
@@ -62,6 +63,15 @@ def _newest(spark: SparkSession, silver: str, entities: str, size: int) -> DataF
     return newest_rows(tables, size).orderBy("table_name", "place")
 
 
+def _quarantine(spark: SparkSession, export_root: str, silver: str, target: str) -> DataFrame:
+    """Set aside the records that ingest misreads and the transcripts that give gold nothing."""
+    export = folder_deliveries(spark, export_root), read_manifest(spark, export_root)
+    records = publish.quarantine_records(*export, target)
+    transcripts = publish.quarantine_content(SilverTable(spark, silver, TRANSCRIPTS).read(), target)
+    reasons = records.select("reason").union(transcripts.select("reason"))
+    return reasons.groupBy("reason").count().orderBy("reason")
+
+
 def _backfill(spark: SparkSession, silver: str, gold: str, table: str) -> None:
     """Name the senders who reached silver only after their messages."""
     upkeep.backfill_senders(GoldTable(spark, gold, table), SilverTable(spark, silver, USERS).read())
@@ -107,6 +117,7 @@ _COMMANDS = {
     "incremental-load": (incremental_load, "source target table hour_offset"),
     "merge": (merge_changes, "source target table hour_offset"),
     "refresh": (refresh, "export_root entities silver checkpoints target table hour_offset"),
+    "quarantine": (_quarantine, "export_root silver target"),
     "backfill": (_backfill, "silver gold table"),
     "archive": (_archive, "gold table archive keep_days as_of"),
     "erase": (_erase, "silver gold table archive"),

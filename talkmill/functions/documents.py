@@ -28,8 +28,8 @@ def parsed_object(text: str, fields: str) -> str:
     # no field can only fail on syntax, and only the few flawed documents pay for it.
     sound = f"parse.flawed IS NULL OR {_read(text, '')}.flawed IS NULL"
     whole = f"size(parse.pair) = 2 AND get(parse.pair, 1).{END_MARKER}"
-    document = f"IF({whole} AND ({sound}), parse.pair[0], NULL)"
-    return f"transform(array({_read(text, fields)}), parse -> {document})[0]"
+    accepted = _if_it_passes(_read(text, fields), f"parse -> {whole} AND ({sound})")
+    return f"{accepted}.pair[0]"
 
 
 def variant_object(text: str, sql_type: str = "variant") -> str:
@@ -39,9 +39,8 @@ def variant_object(text: str, sql_type: str = "variant") -> str:
         " AND try_variant_get(pair, '$[2]') IS NULL"
     )
     is_object = f"{text} RLIKE {literal(_OBJECT_START)}"
-    value = f"try_variant_get(pair, '$[0]', {literal(sql_type)})"
-    document = f"IF({whole} AND {is_object}, {value}, NULL)"
-    return f"transform(array(try_parse_json({_paired(text)})), pair -> {document})[0]"
+    accepted = _if_it_passes(f"try_parse_json({_paired(text)})", f"pair -> {whole} AND {is_object}")
+    return f"try_variant_get({accepted}, '$[0]', {literal(sql_type)})"
 
 
 def with_number_quoted(text: str, key: str) -> str:
@@ -51,6 +50,11 @@ def with_number_quoted(text: str, key: str) -> str:
     return f"""regexp_replace({text}, {pattern}, '$1"$2"')"""
 
 
+def _if_it_passes(value: str, test: str) -> str:
+    """The value or null, computed once however often the lambda ``test`` refers to it."""
+    return f"get(filter(array({value}), {test}), 0)"
+
+
 def _paired(text: str) -> str:
     return f"""concat('[', {text}, ',{{"{END_MARKER}":true}}]')"""
 

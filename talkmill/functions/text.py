@@ -15,6 +15,11 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def decoded_path(path: str) -> str:
+    """A file path without the URL encoding of Spark's file metadata. A plus stays a plus."""
+    return f"url_decode(replace({path}, '+', '%2B'))"
+
+
 def trimmed(text: str) -> str:
     """The text without leading and trailing white space."""
     return f"btrim({text}, {literal(WHITE_SPACE)})"

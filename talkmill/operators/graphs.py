@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from talkmill.operators.joins import lookup
 from talkmill.sources.scratch import materialize
 
+_NODES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label nodes by the least node of their component, given undirected ``(a, b)`` edges.
@@ -43,13 +45,20 @@ def _local_stars(links: DataFrame) -> DataFrame:
                 node = lesser[node]
             return node
 
+        def flushed():
+            stars = pa.record_batch({"high": list(lesser), "low": list(map(least, lesser))})
+            lesser.clear()
+            return stars
+
         for batch in batches:
             for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
                 low, high = sorted(map(least, ends))
                 if low != high:
                     lesser[high] = low
+            if len(lesser) > _NODES_PER_TASK:
+                yield flushed()
         if lesser:
-            yield pa.record_batch({"high": list(lesser), "low": list(map(least, lesser))})
+            yield flushed()
 
     return links.mapInArrow(to_stars, "high string, low string")
 
@@ -132,8 +141,9 @@ def _with_cycle_totals(state: DataFrame, own: DataFrame, measures: tuple[str, ..
     totals = (
         own.join(state.select("node", "ancestor").dropna(), "node")
         .join(cycles, F.expr("ancestor = member"))
-        .groupBy("cycle")
+        .groupBy(F.expr("cycle AS summed_cycle"))
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    on_cycles = cycles.join(totals, "cycle").selectExpr("member AS node", *measures)
+    shared = lookup(cycles, totals, "cycle", "summed_cycle", spread_by="member")
+    on_cycles = shared.selectExpr("member AS node", *measures)
     return state.where("NOT is_target").select("node", *measures).unionByName(on_cycles)

@@ -1,6 +1,6 @@
 """Numbering, top lists and percentiles that never send a whole table or group to one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,22 +77,20 @@ def top_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], size
     return rows.withColumn("place", place).where(f"place <= {size:d}")
 
 
-def exact_percentiles(
-    rows: DataFrame, key: str, value: str, percents: Mapping[str, int], *totals: str
-) -> DataFrame:
-    """Per key, the smallest whole value that each given percentage of its values doesn't exceed.
+def histogram(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per key and value, with its ``occurrences`` and what :func:`percentile` needs.
 
-    Equal values are counted first, so a key's task sees a histogram rather than its rows.
-    ``totals`` are further SQL aggregates over that histogram, whose counts are ``occurrences``.
+    Equal values are counted before they are ordered, so a key's task sees only its distinct
+    values. That suits whole seconds and counts.
     """
-    histogram = rows.groupBy(key, value).agg(F.expr("count(*) AS occurrences"))
-    cumulative = histogram.selectExpr(
+    counted = rows.groupBy(key, value).agg(F.expr("count(*) AS occurrences"))
+    return counted.selectExpr(
         "*",
         f"sum(occurrences) OVER (PARTITION BY {key} ORDER BY {value}) AS _reached",
         f"sum(occurrences) OVER (PARTITION BY {key}) AS _all",
     )
-    percentiles = (
-        f"min({value}) FILTER (WHERE _reached * 100 >= _all * {percent:d}) AS {name}"
-        for name, percent in percents.items()
-    )
-    return cumulative.groupBy(key).agg(*map(F.expr, [*totals, *percentiles]))
+
+
+def percentile(value: str, percent: int) -> Column:
+    """Over a :func:`histogram`, the smallest value that ``percent`` of the values don't exceed."""
+    return F.expr(f"min({value}) FILTER (WHERE _reached * 100 >= _all * {percent:d})")

@@ -20,7 +20,7 @@ def slot_of(second: str, gap: int) -> str:
 
 def user_events(transcripts: DataFrame) -> DataFrame:
     """The distinct user messages that have a ``directory_id`` and a time, as ``second``."""
-    messages = message_rows(transcripts.select("id", "content"), "role", "directory_id", "second")
+    messages = message_rows(transcripts, "role", "directory_id", "second")
     signed_in = f"role = {USER_ROLE} AND directory_id IS NOT NULL AND second IS NOT NULL"
     return messages.where(signed_in).select("directory_id", "second", "id", "position").distinct()
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from talkmill.functions.times import utc_date
 from talkmill.operators.versions import current_rows
 
 DIRECTORY_ID = "azureactivedirectoryobjectid"
@@ -36,23 +37,31 @@ def leaver_directory_ids(users: DataFrame) -> DataFrame:
 def identity_periods(users: DataFrame) -> DataFrame:
     """One row per stretch of time in which a user's identity stayed the same.
 
-    Rows count from their ``modifiedon``, whenever they arrived. Unchanged copies are dropped
-    within each day before a user's days meet in one task, so that a record which is touched
-    constantly costs little more than its real changes.
+    Rows count from their ``modifiedon``, whenever they arrived. Periods are found within each
+    day, and only the rows at a day's edges then meet the user's other days, so that a record
+    with any number of versions spreads over many tasks.
     """
     versions = current_rows(users.where("modifiedon IS NOT NULL"), "id", "modifiedon").selectExpr(
         "id AS userid",
         "modifiedon AS valid_from",
+        f"{utc_date('modifiedon')} AS day",
         f"""named_struct('userentraid', {DIRECTORY_ID}, 'userfullname', fullname,
             'useremailaddress', internalemailaddress, 'isdisabled', isdisabled) AS identity""",
     )
-    for scope in ("userid, unix_seconds(valid_from) DIV 86400", "userid"):
-        before = f"lag(identity) OVER (PARTITION BY {scope} ORDER BY valid_from)"
-        marked = versions.selectExpr("*", f"identity <=> {before} AS unchanged")
-        versions = marked.where("NOT unchanged").drop("unchanged")
-    return versions.selectExpr(
-        "userid",
-        "valid_from",
-        "lead(valid_from) OVER (PARTITION BY userid ORDER BY valid_from) AS valid_to",
-        "identity.*",
+    in_day = "OVER (PARTITION BY userid, day ORDER BY valid_from)"
+    across_days = "OVER (PARTITION BY userid, inner_day ORDER BY valid_from)"
+    return (
+        versions.selectExpr("*", f"identity <=> lag(identity) {in_day} AS repeats")
+        .where("NOT repeats")
+        .selectExpr("*", f"row_number() {in_day} AS place", f"lead(valid_from) {in_day} AS next")
+        # A day's second row is an edge too: it ends a period that the first row only continues.
+        .selectExpr("*", "IF(place <= 2 OR next IS NULL, NULL, day) AS inner_day")
+        .selectExpr("*", f"place = 1 AND identity <=> lag(identity) {across_days} AS continues")
+        .where("NOT continues")
+        .selectExpr(
+            "userid",
+            "valid_from",
+            f"coalesce(next, lead(valid_from) {across_days}) AS valid_to",
+            "identity.*",
+        )
     )

@@ -69,6 +69,8 @@ def newer_wins(keys: Sequence[str]) -> Merge:
 
 def compact(table: Table, small_bytes: int = 1 << 30) -> None:
     """Fold the small partitions that successive loads left in a split into files of a good size."""
+    if not table.split:
+        raise ValueError(f"The partitions of {table.name} are its versions, and must stay apart")
     small = [p for p in table.last_commit.partitions if table.size_of(p) < small_bytes]
     per_split = Counter(map(split_of, small))
     if scattered := [partition for partition in small if per_split[split_of(partition)] > 1]:

@@ -1,6 +1,7 @@
 """Upkeep of a stored gold table. None of these jobs moves its baseline."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from talkmill.operators.users import (
 )
 from talkmill.plans.edits import replace_keys, stage_replacement
 from talkmill.plans.gold import GoldTable
-from talkmill.sources.scratch import cached, materialize
+from talkmill.sources.scratch import materialize
 from talkmill.sources.tables import Commit
 
 BACKFILLED = "sender_backfilled"
@@ -27,18 +28,17 @@ def backfill_senders(gold: GoldTable, users: DataFrame) -> None:
     A row without a user gets the current one with its directory id, and is marked in the added
     column ``sender_backfilled``. Rows that have a user keep theirs, and no row comes or goes.
     """
-    is_open = "userid IS NULL AND from_aadObjectId IS NOT NULL"
-    with cached(one_per_directory_id(users)) as owners:
-        nameless = gold.read().where(is_open)
-        known = F.expr(f"from_aadObjectId = {DIRECTORY_ID}")
-        touched = gold.partitions_holding(nameless.join(owners, known, "left_semi"))
+    is_open = "userentraid IS NULL AND from_aadObjectId IS NOT NULL"
+    owners = materialize(one_per_directory_id(users), "owners")
+    known = F.expr(f"from_aadObjectId = {DIRECTORY_ID}")
+    touched = gold.partitions_holding(gold.read().where(is_open).join(owners, known, "left_semi"))
 
-        # Only the nameless rows go through the join. All others are copied as they are read.
-        stored = gold.read(touched)
-        named = label_senders(match_users(stored.where(is_open).drop(*SENDER_COLUMNS), owners))
-        marked = named.withColumn(BACKFILLED, F.expr("userid IS NOT NULL"))
-        others = stored.where(f"NOT ({is_open})")
-        gold.rewrite(touched, others.unionByName(marked, allowMissingColumns=True))
+    # Only the nameless rows go through the join. All others are copied as they are read.
+    stored = gold.read(touched)
+    named = label_senders(match_users(stored.where(is_open).drop(*SENDER_COLUMNS), owners))
+    marked = named.withColumn(BACKFILLED, F.expr("userentraid IS NOT NULL"))
+    others = stored.where(f"NOT ({is_open})")
+    gold.rewrite(touched, others.unionByName(marked, allowMissingColumns=True))
 
 
 def archive_expired(gold: GoldTable, archive: GoldTable, as_of: date, keep_days: int) -> None:
@@ -93,10 +93,10 @@ def erase_leavers(gold: GoldTable, users: DataFrame, archive: GoldTable | None =
     if archive:
         _publish_archived(gold, archive)
         tables += [archive] if archive.exists else []
-    leavers = leaver_directory_ids(users)
-    messages = gold.read().select("id", "from_aadObjectId")
-    for other in tables[1:]:
-        messages = messages.union(other.read().select("id", "from_aadObjectId"))
+    # Written out, both lists have a true size, so gold's keys are shuffled only if they are long.
+    leavers = materialize(leaver_directory_ids(users), "leavers")
+    senders = (table.read().select("id", "from_aadObjectId") for table in tables)
+    messages = reduce(DataFrame.union, senders)
     theirs = messages.join(leavers, F.expr("from_aadObjectId = directory_id"), "left_semi")
     doomed = materialize(theirs.select("id").distinct(), "erased-ids")
     for table in tables:

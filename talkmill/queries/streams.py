@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.operators.transcripts import AGENT_ID, START
-from talkmill.plans.gold import BY_START_MONTH, GoldTable
 from talkmill.sources.export import LINEAGE_COLUMNS
 from talkmill.sources.folder import CHANGES, TRANSCRIPTS, USERS, read_table, stream_table
 from talkmill.sources.scratch import scratch_folder, scratch_namespace
-from talkmill.sources.tables import Split, Table
 from talkmill.streaming import live
-from talkmill.streaming.sessions import SessionTables, maintain_sessions
+from talkmill.streaming.sessions import maintain_sessions
 
 
 def stream_gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, filled from the inserts of the change feed as they arrive."""
-    gold = GoldTable(spark, scratch_namespace(spark, "live"))
     changes, users = stream_table(spark, data_dir, CHANGES), read_table(spark, data_dir, USERS)
-    live.append_gold(changes, users, gold, _checkpoint(spark)).awaitTermination()
-    return gold.messages().select(
+    gold = live.append_gold(changes, users, *_fresh_start(spark)).drained()
+    return gold.rows().select(
         "id",
         "_commit_version",
         "message_index",
@@ -31,49 +28,37 @@ def stream_gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live summary per day, agent and channel, in which redelivered messages count once."""
-    table = _new_table(spark, "summary", BY_START_MONTH)
     transcripts = stream_table(spark, data_dir, TRANSCRIPTS)
-    live.maintain_summary(transcripts, table, _checkpoint(spark)).awaitTermination()
-    return table.rows()
+    return live.maintain_summary(transcripts, *_fresh_start(spark)).drained().rows()
 
 
 def stream_message_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's messages in hour-long windows that begin every quarter of an hour."""
-    table = _new_table(spark, "message_windows", live.BY_WINDOW_MONTH)
     transcripts = stream_table(spark, data_dir, TRANSCRIPTS)
-    live.count_message_windows(transcripts, table, _checkpoint(spark)).awaitTermination()
-    return table.rows()
+    return live.count_message_windows(transcripts, *_fresh_start(spark)).drained().rows()
 
 
 def stream_transcript_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct transcript record once, however often it was delivered."""
-    table = _new_table(spark, "distinct_transcripts")
     transcripts = stream_table(spark, data_dir, TRANSCRIPTS)
-    live.drop_redeliveries(transcripts, table, _checkpoint(spark)).awaitTermination()
-    return table.rows().selectExpr(
+    distinct = live.drop_redeliveries(transcripts, *_fresh_start(spark)).drained()
+    return distinct.rows().selectExpr(
         "id", "versionnumber", START, f"{AGENT_ID} AS agent_id", "length(content) AS content_chars"
     )
 
 
 def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per user, kept up as copies arrive."""
-    table = _new_table(spark, "users", live.by_id_bucket(spark.sparkContext.defaultParallelism))
     users = stream_table(spark, data_dir, USERS)
-    live.upsert_users(users, table, _checkpoint(spark)).awaitTermination()
-    return table.rows().drop(*LINEAGE_COLUMNS)
+    return live.upsert_users(users, *_fresh_start(spark)).drained().rows().drop(*LINEAGE_COLUMNS)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signed-in user's visits, which half an hour of silence ends."""
-    tables = SessionTables(spark, scratch_namespace(spark, "live"))
     transcripts = stream_table(spark, data_dir, TRANSCRIPTS)
-    maintain_sessions(transcripts, tables, _checkpoint(spark)).awaitTermination()
-    return tables.sessions.rows()
+    return maintain_sessions(transcripts, *_fresh_start(spark)).drained().rows()
 
 
-def _new_table(spark: SparkSession, name: str, split: Split | None = None) -> Table:
-    return Table(spark, scratch_namespace(spark, "live"), name, split)
-
-
-def _checkpoint(spark: SparkSession) -> str:
-    return scratch_folder(spark, "stream")
+def _fresh_start(spark: SparkSession) -> tuple[str, str]:
+    """A new target namespace and checkpoint."""
+    return scratch_namespace(spark, "live"), scratch_folder(spark, "stream")

@@ -102,7 +102,7 @@ def identity_groups(transcripts: DataFrame) -> DataFrame:
     a shared device. Each sender id gets its group's least sender id and the group's sizes.
     """
     pairs = materialize(
-        message_rows(transcripts.select("content"), "role", "sender_id", "directory_id")
+        message_rows(transcripts, "role", "sender_id", "directory_id")
         .where(f"role = {USER_ROLE} AND sender_id <> ''")
         .selectExpr("sender_id", "nullif(directory_id, '') AS directory_id")
         .distinct(),

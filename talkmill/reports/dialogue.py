@@ -10,7 +10,7 @@ from talkmill.operators.messages import (
     opening_questions,
     with_messages,
 )
-from talkmill.operators.ranking import exact_percentiles, top_per_group
+from talkmill.operators.ranking import histogram, percentile, top_per_group
 
 _TURNS = f"filter(messages, m -> m.role IN ({AGENT_ROLE}, {USER_ROLE}))"
 
@@ -25,13 +25,16 @@ def response_times(conversations: DataFrame) -> DataFrame:
         .selectExpr("agent_id", f"explode({waits}) AS wait")
         .where("wait >= 0")
     )
-    return exact_percentiles(
-        responses,
-        "agent_id",
-        "wait",
-        {"median_wait": 50, "p90_wait": 90, "p99_wait": 99},
-        "sum(occurrences) AS responses",
-        "sum(IF(wait <= 5, occurrences, 0)) AS within_5s",
+    return (
+        histogram(responses, "agent_id", "wait")
+        .groupBy("agent_id")
+        .agg(
+            F.expr("sum(occurrences) AS responses"),
+            F.expr("sum(IF(wait <= 5, occurrences, 0)) AS within_5s"),
+            percentile("wait", 50).alias("median_wait"),
+            percentile("wait", 90).alias("p90_wait"),
+            percentile("wait", 99).alias("p99_wait"),
+        )
     )
 
 

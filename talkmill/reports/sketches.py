@@ -75,7 +75,7 @@ def frequent_phrases(transcripts: DataFrame, share: float = 0.002) -> DataFrame:
         F.expr("sum(messages) AS messages"),
     ]
     return (
-        message_rows(transcripts.select("content"), "role", "text")
+        message_rows(transcripts, "role", "text")
         .where(f"role IN ({AGENT_ROLE}, {USER_ROLE}) AND NOT {is_blank('text')}")
         .selectExpr(
             "role AS from_role",

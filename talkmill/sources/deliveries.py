@@ -4,13 +4,29 @@ Its columns are ``delivery_id``, ``file_path`` (relative to the export root), ``
 ``body``. A path that was rewritten in place has several deliveries.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from talkmill.functions.text import decoded_path, literal
 from talkmill.functions.values import matches
+from talkmill.sources import files
 from talkmill.sources.export import DATA_FILE_NAME
 
 
+def folder_deliveries(spark: SparkSession, export_root: str) -> DataFrame:
+    """The CSV files now in an export folder, as one delivery each, for sites without an archive."""
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
+    root = literal(f"{files.encoded_path(spark, export_root)}/")
+    path = "_metadata.file_path"
+    relative = decoded_path(f"substring({path}, instr({path}, {root}) + length({root}))")
+    return reader.text(files.escape_glob(export_root), wholetext=True).selectExpr(
+        f"{relative} AS delivery_id",
+        f"{relative} AS file_path",
+        "_metadata.file_modification_time AS landed_at",
+        "value AS body",
+    )
+
+
 def data_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that ingest would read, with the ``entity`` whose folder they lie in."""
     data_files = deliveries.where(matches("file_path", f"[^/]+/{DATA_FILE_NAME}"))

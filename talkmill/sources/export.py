@@ -6,9 +6,10 @@ afterwards, field by field, so that a bad value never costs a record its other f
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from talkmill.functions.text import literal, quoted
+from talkmill.functions.text import decoded_path, literal, quoted
 from talkmill.functions.values import matches, typed
 from talkmill.sources import files
 from talkmill.sources.folder import FILE_STREAM_OPTIONS, batch_bytes
@@ -49,9 +50,18 @@ def scan_entity(spark: SparkSession, export_root: str, entity: str, **options: s
 
 
 def stream_entity(
-    spark: SparkSession, export_root: str, entity: str, columns: dict[str, str], **options: str
+    spark: SparkSession,
+    export_root: str,
+    entity: str,
+    columns: dict[str, str] | None = None,
+    **options: str,
 ) -> DataFrame:
-    """The same records as a stream that reads each path once, even if it is rewritten later."""
+    """The same records as a stream that reads each path once, even if it is rewritten later.
+
+    The ``columns`` are looked up in the manifest unless the caller has done so.
+    """
+    if columns is None:
+        columns = entity_columns(spark, export_root, [entity])[entity]
     limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": batch_bytes(spark)}
     options = {**FILE_STREAM_OPTIONS, **limit, **options}
     return _typed_records(spark, spark.readStream, export_root, entity, columns, options)
@@ -71,7 +81,14 @@ def sample_records(
     return scan_entity(spark, export_root, entity).select(*map(quoted, columns)).limit(size)
 
 
-def _typed_records(spark, reader, export_root, entity, columns, options) -> DataFrame:
+def _typed_records(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    export_root: str,
+    entity: str,
+    columns: dict[str, str],
+    options: dict[str, str],
+) -> DataFrame:
     folder = f"{export_root}/{entity}"
     # One field more than declared shows whether the last declared one ends the record.
     schema = ", ".join(f"_{place} string" for place in range(max(len(columns), 1) + 1))
@@ -85,7 +102,7 @@ def _typed_records(spark, reader, export_root, entity, columns, options) -> Data
         f"{typed(_field(place), sql_type)} AS {quoted(column)}"
         for place, (column, sql_type) in enumerate(columns.items())
     )
-    source_file = f"concat({literal(entity)}, '/', url_decode(replace({name}, '+', '%2B')))"
+    source_file = f"concat({literal(entity)}, '/', {decoded_path(name)})"
     return raw.where(f"{is_data_file} AND NOT ({is_empty_line})").selectExpr(
         *values, f"{source_file} AS _source_file"
     )

@@ -45,9 +45,13 @@ class UndeclaredEntityError(ValueError):
 
 
 def read_manifest(spark: SparkSession, export_root: str) -> DataFrame:
-    """The manifest of an export folder, as revision 0."""
+    """The manifest of an export folder, as revision 0, in force for all files beside it."""
     text = spark.read.text(escape_glob(f"{export_root}/{MANIFEST_FILE}"), wholetext=True)
-    return text.selectExpr("0L AS revision", r"trim(LEADING '\uFEFF' FROM value) AS body")
+    return text.selectExpr(
+        "0L AS revision",
+        "timestamp_seconds(-1) AS published_at",
+        r"trim(LEADING '\uFEFF' FROM value) AS body",
+    )
 
 
 def declared_entities(manifests: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ from talkmill.sources.folder import (
 )
 from talkmill.sources.tables import MissingTableError, Table
 
+# The columns that say how and when a record reached silver, and nothing about the record.
+DELIVERY_COLUMNS = (*LINEAGE_COLUMNS, "_commit_version")
+
 
 class SilverTable(Table):
     """One entity's ingested records. Each commit is a partition, readable by its version."""

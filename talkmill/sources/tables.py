@@ -49,6 +49,7 @@ class Commit:
     number: int = -1
     kind: str = ""
     committed_at: str = ""
+    split: str | None = None
     columns: dict[str, str] = field(default_factory=dict)
     partitions: list[str] = field(default_factory=list)
     retired: list[str] = field(default_factory=list)
@@ -167,13 +168,15 @@ class Table:
         self, kind: str, rows: DataFrame, retired: Sequence[str] = (), **properties: Any
     ) -> Commit:
         """Write the next commit's rows, which nobody sees until it is published."""
+        last = self.last_commit
+        if last.number >= 0 and last.split != (self.split and self.split.expression):
+            raise ValueError(f"{self.name} is split by {last.split}, and that cannot be changed")
         if self.split:
             column, expression, order = self.split
             shard = F.expr(f"spark_partition_id() DIV {TASKS_PER_SHARD}")
             placed = rows.withColumns({column: F.expr(expression), _SHARD: shard})
             rows = placed.sortWithinPartitions(column, _SHARD, *order)
         rows = rows.drop(self.commit_column)
-        last = self.last_commit
         load = f"{self.commit_column}={last.number + 1}"
         folder = f"{self._data}/{load}"
         rows.write.parquet(folder, mode="overwrite", partitionBy=self.partition_columns[1:])
@@ -210,6 +213,7 @@ class Table:
         return Commit(
             number=last.number + 1,
             kind=kind,
+            split=self.split and self.split.expression,
             columns=self._widened(kept.columns, {**columns, self.commit_column: "bigint"}),
             partitions=[*(p for p in last.partitions if p not in leaving), *added],
             retired=[*left_over, *retired],

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, ExitStack
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from talkmill.audits.silver import row_counts
@@ -13,7 +13,10 @@ from talkmill.sources import files
 from talkmill.sources.export import stream_entity, with_lineage
 from talkmill.sources.manifest import entity_columns
 from talkmill.sources.silver import SilverTable
-from talkmill.streaming.sink import start_stream
+from talkmill.streaming.sink import Progress, start_stream
+
+# Each silver table with the columns that the manifest gives it.
+_Targets = dict[SilverTable, dict[str, str]]
 
 _log = logging.getLogger(__name__)
 
@@ -72,13 +75,13 @@ def start_ingest(
         table.start_generation(columns)
     if not files.exists(spark, f"{export_root}/{entity}"):
         return None
-    return start_stream(
-        with_lineage(stream_entity(spark, export_root, entity, columns, **csv_options)),
-        table,
-        f"{checkpoints}/{entity}/{table.properties['generation']}",
-        lambda batch, progress: table.append(batch, **progress),
-        interval=interval,
-    )
+
+    def write(batch: DataFrame, progress: Progress) -> None:
+        table.append(batch, **progress)
+
+    records = with_lineage(stream_entity(spark, export_root, entity, columns, **csv_options))
+    checkpoint = f"{checkpoints}/{entity}/{table.properties['generation']}"
+    return start_stream(records, table, checkpoint, write, interval).query
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -87,7 +90,9 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
 
 
-def _open_tables(spark, export_root, entities, target) -> dict[SilverTable, dict[str, str]]:
+def _open_tables(
+    spark: SparkSession, export_root: str, entities: str | Sequence[str], target: str
+) -> _Targets:
     declared = entity_columns(spark, export_root, entities)
     tables = {SilverTable(spark, target, entity): columns for entity, columns in declared.items()}
     # Entity names are case-sensitive, but table names are not.
@@ -99,7 +104,9 @@ def _open_tables(spark, export_root, entities, target) -> dict[SilverTable, dict
     return tables
 
 
-def _load(tables, export_root, checkpoints, csv_options) -> dict[str, int]:
+def _load(
+    tables: _Targets, export_root: str, checkpoints: str, csv_options: dict[str, str]
+) -> dict[str, int]:
     if not tables:
         return {}
     with few_listing_tasks(next(iter(tables)).spark), ExitStack() as running:

@@ -1,14 +1,15 @@
-"""Tables that follow a stream of silver rows.
+"""Tables that follow a stream of transcript, change or user rows.
 
-Each function starts its stream and returns it; see :func:`talkmill.streaming.sink.start_stream`
-for ``interval``. Transcripts can arrive weeks late, so none of these streams has a watermark:
-results are exact whatever the arrival order, and state is kept small per key instead.
+Each function starts a stream into ``target.name``; see :func:`start_stream` for ``interval``.
+Transcripts can arrive weeks late, so none of the streams has a watermark: results are exact
+whatever the arrival order, and state is kept small per key instead.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from talkmill.functions.text import quoted
 from talkmill.functions.times import DEFAULT_HOUR_OFFSET, storage_month, utc_date
@@ -18,42 +19,48 @@ from talkmill.operators.messages import USER_ROLE, message_rows, with_messages
 from talkmill.operators.transcripts import described
 from talkmill.operators.versions import current_rows
 from talkmill.plans.edits import newer_wins, upsert
-from talkmill.plans.gold import GoldTable
+from talkmill.plans.gold import BY_START_MONTH, DEFAULT_TABLE, GoldTable
+from talkmill.sources.silver import DELIVERY_COLUMNS
 from talkmill.sources.tables import Split, Table
-from talkmill.streaming.sink import Progress, start_stream
-
-DELIVERY_COLUMNS = ("_ingested_at", "_source_file", "_commit_version")
-BY_WINDOW_MONTH = Split("window_month", storage_month(utc_date("window_start")), ("window_start",))
+from talkmill.streaming.sink import LiveTable, Progress, start_stream
 
-
-def by_id_bucket(buckets: int) -> Split:
-    """The split of a table keyed by ``id``. A table keeps its number of buckets for life."""
-    return Split("id_bucket", f"pmod(hash(id), {buckets:d})")
+_DIGESTS_PER_TASK = 500_000
 
 
 def append_gold(
     changes: DataFrame,
     users: DataFrame,
-    gold: GoldTable,
+    target: str,
     checkpoint: str,
+    name: str = DEFAULT_TABLE,
     hour_offset: int = DEFAULT_HOUR_OFFSET,
     interval: str | None = None,
-) -> StreamingQuery:
+) -> LiveTable:
     """Turn a change feed's inserts into named messages and append them to gold."""
+    gold = GoldTable(changes.sparkSession, target, name)
+    if "baseline" in gold.properties:
+        raise ValueError(f"{gold.name} is kept by batch loads, whose rows a stream would repeat")
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        gold.append(gold_messages(inserts(batch), users, hour_offset), **progress)
+        gold.append(gold_messages(batch, users, hour_offset), **progress)
 
-    return start_stream(changes, gold, checkpoint, write, interval=interval)
+    return start_stream(inserts(changes), gold, checkpoint, write, interval)
 
 
 def upsert_users(
-    users: DataFrame, table: Table, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep one current row per user in a table split :func:`by_id_bucket`.
+    users: DataFrame,
+    target: str,
+    checkpoint: str,
+    name: str = "current_users",
+    buckets: int = 16,
+    interval: str | None = None,
+) -> LiveTable:
+    """Keep one current row per user. A batch rewrites the ``buckets`` that its ids fall into.
 
     Stored and arriving rows compete on equal terms, so a stale version never wins by being late.
     """
+    by_bucket = Split("id_bucket", f"pmod(xxhash64(id), {buckets:d})")
+    table = Table(users.sparkSession, target, name, by_bucket)
 
     def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return current_rows(stored.unionByName(arrived, allowMissingColumns=True), "id")
@@ -61,62 +68,72 @@ def upsert_users(
     def write(batch: DataFrame, progress: Progress) -> None:
         upsert(table, current_rows(batch, "id"), merge, **progress)
 
-    return start_stream(users, table, checkpoint, write, interval=interval)
+    return start_stream(users, table, checkpoint, write, interval)
 
 
 def drop_redeliveries(
-    transcripts: DataFrame, table: Table, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+    transcripts: DataFrame,
+    target: str,
+    checkpoint: str,
+    name: str = "distinct_transcripts",
+    interval: str | None = None,
+) -> LiveTable:
     """Append each distinct record once. Copies differ only in how and when they were delivered."""
+    table = Table(transcripts.sparkSession, target, name)
     record = [column for column in transcripts.columns if column not in DELIVERY_COLUMNS]
 
     def write(batch: DataFrame, progress: Progress) -> None:
         table.append(batch, **progress)
 
-    return start_stream(
-        _first_sightings(transcripts, record), table, checkpoint, write, interval=interval
-    )
+    return start_stream(_first_sightings(transcripts, record), table, checkpoint, write, interval)
 
 
 def maintain_summary(
-    transcripts: DataFrame, table: Table, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+    transcripts: DataFrame,
+    target: str,
+    checkpoint: str,
+    name: str = "live_summary",
+    interval: str | None = None,
+) -> LiveTable:
     """Keep exact counts of conversations, messages and users per day, agent and channel.
 
-    A stream cannot count distinct values. So each message is turned into the things it makes
-    its group contain, those seen before are dropped, and the rest are simply counted. The table
-    is split by start month.
+    A stream cannot count distinct values. So each transcript is turned into the members it
+    gives its groups, those seen before are dropped, and the rest are simply counted.
     """
     group = ("conversation_startdate", "agent_name", "channel")
-    contained = """array_distinct(flatten(transform(messages, m -> array(
-        (m.channel AS channel, 'conversations' AS measure, id AS member),
-        (m.channel AS channel, 'users' AS measure, m.directory_id AS member)))))"""
-    numbered = """transform(messages, m ->
-        (m.channel AS channel, 'messages' AS measure, concat(m.position, ':', id) AS member))"""
+    member_of = {
+        "conversations": "id",
+        "messages": "concat(m.position, ':', id)",
+        "users": "m.directory_id",
+    }
+    conversations, messages, users = (
+        f"transform(messages, m -> (m.channel AS channel, '{measure}' AS measure, {key} AS member))"
+        for measure, key in member_of.items()
+    )
+    given = f"concat(array_distinct({conversations}), {messages}, array_distinct({users}))"
     members = (
         with_messages(described(transcripts), "channel", "directory_id")
-        .selectExpr(*group[:2], f"inline(concat({contained}, {numbered}))")
+        .selectExpr("conversation_startdate", "agent_name", f"inline({given})")
         .where("member IS NOT NULL")
     )
-    counts = (
-        F.expr(f"count_if(measure = '{measure}') AS {measure}")
-        for measure in ("conversations", "messages", "users")
-    )
+    counts = (F.expr(f"count_if(measure = '{measure}') AS {measure}") for measure in member_of)
     summary = _first_sightings(members, members.columns).groupBy(*group).agg(*counts)
+    table = Table(transcripts.sparkSession, target, name, BY_START_MONTH)
     return _upsert_changed_groups(summary, group, table, checkpoint, interval)
 
 
 def count_message_windows(
     transcripts: DataFrame,
-    table: Table,
+    target: str,
     checkpoint: str,
+    name: str = "message_windows",
     length: str = "1 hour",
     slide: str = "15 minutes",
     interval: str | None = None,
-) -> StreamingQuery:
-    """Count each channel's messages in sliding windows, in a table split ``BY_WINDOW_MONTH``."""
+) -> LiveTable:
+    """Count each channel's messages, and its user messages, in sliding windows of message time."""
     counts = (
-        message_rows(transcripts.select("content"), "channel", "role", "second")
+        message_rows(transcripts, "channel", "role", "second")
         .groupBy(F.window(F.timestamp_seconds("second"), length, slide), "channel")
         .agg(
             F.expr("count(*) AS messages"),
@@ -124,28 +141,34 @@ def count_message_windows(
         )
         .selectExpr("window.start AS window_start", "channel", "messages", "user_messages")
     )
+    by_month = Split("window_month", storage_month(utc_date("window_start")), ("window_start",))
+    table = Table(transcripts.sparkSession, target, name, by_month)
     return _upsert_changed_groups(counts, ("window_start", "channel"), table, checkpoint, interval)
 
 
-def _upsert_changed_groups(totals, keys, table, checkpoint, interval) -> StreamingQuery:
+def _upsert_changed_groups(
+    totals: DataFrame, keys: Sequence[str], table: Table, checkpoint: str, interval: str | None
+) -> LiveTable:
     def write(batch: DataFrame, progress: Progress) -> None:
         upsert(table, batch, newer_wins(keys), **progress)
 
-    return start_stream(totals, table, checkpoint, write, output_mode="update", interval=interval)
+    return start_stream(totals, table, checkpoint, write, interval, output_mode="update")
 
 
-def _first_sightings(stream: DataFrame, columns: list[str]) -> DataFrame:
+def _first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pass a row only the first time its values in ``columns`` are seen.
 
     The state holds one SHA-256 digest per distinct row. Spark's streaming deduplication has no
-    map-side step, so each task first drops its own repeats: however many copies a record has,
-    the task that owns its digest gets at most one from each input partition.
+    map-side step, so each task first drops repeats of what it has passed lately. The task that
+    owns a digest then gets a few copies per input partition, however many the record has.
     """
 
     # Nested so that executors receive it by value and need no install.
     def drop_repeats(batches):
         seen = set()
         for batch in batches:
+            if len(seen) > _DIGESTS_PER_TASK:
+                seen.clear()
             fresh = []
             for digest in batch["_digest"].to_numpy(zero_copy_only=False):
                 fresh.append(digest not in seen)

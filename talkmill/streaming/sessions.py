@@ -2,71 +2,84 @@
 
 Spark's session windows need a watermark and drop what is older, and they cannot count distinct
 messages when a late one unites two sessions. So the job keeps a narrow table of events beside
-the sessions, and recomputes from it just the sessions that a batch comes near.
+the sessions, and recomputes from it just the sessions that a batch comes near. Both tables are
+split by month, and a batch opens only the months that it concerns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
 from talkmill.functions.times import storage_month, utc_date
 from talkmill.operators.sessions import SESSION_GAP_SECONDS, sessionize, slot_of, user_events
-from talkmill.plans.edits import replace_keys
+from talkmill.plans.edits import without_keys
 from talkmill.sources.scratch import cached
 from talkmill.sources.tables import Split, Table
-from talkmill.streaming.sink import Progress, holds_batch, start_stream
+from talkmill.streaming.sink import LiveTable, Progress, holds_batch, start_stream
 
 _SLOT = ["directory_id", "slot"]
 
-
-class SessionTables:
-    """The table of sessions ``namespace.name``, and the events behind it."""
-
-    def __init__(self, spark: SparkSession, namespace: str, name: str = "user_sessions"):
-        started = storage_month(utc_date("session_start"))
-        sent = storage_month(utc_date("timestamp_seconds(second)"))
-        self.sessions = Table(spark, namespace, name, Split("start_month", started))
-        self.events = Table(spark, namespace, f"{name}_events", Split("month", sent, ("second",)))
+# The few sessions that run from one month into another share the null month.
+_OPENED, _CLOSED = (storage_month(utc_date(end)) for end in ("session_start", "session_end"))
+_BY_SESSION_MONTH = Split("month", f"IF({_OPENED} = {_CLOSED}, {_OPENED}, NULL)")
+_BY_EVENT_MONTH = Split("month", storage_month(utc_date("timestamp_seconds(second)")), ("second",))
 
 
 def maintain_sessions(
     transcripts: DataFrame,
-    tables: SessionTables,
+    target: str,
     checkpoint: str,
+    name: str = "user_sessions",
     gap: int = SESSION_GAP_SECONDS,
     interval: str | None = None,
-) -> StreamingQuery:
-    """Start the stream. Sessions that are still open are in the table too."""
-    sessions, events = tables.sessions, tables.events
+) -> LiveTable:
+    """Start a stream into ``target.name``. Sessions that are still open are in the table too."""
+    sessions = Table(transcripts.sparkSession, target, name, _BY_SESSION_MONTH)
+    events = Table(transcripts.sparkSession, target, f"{name}_events", _BY_EVENT_MONTH)
 
     def write(batch: DataFrame, progress: Progress) -> None:
         if not holds_batch(events, progress):
             events.append(user_events(batch), **progress)
         commit = events.last_commit
         arrived = events.read(commit.partitions_after(commit.number - 1))
-        if not sessions.exists:
+        if sessions.exists:
+            _extend_sessions(sessions, events, arrived, gap, progress)
+        else:
             sessions.append(sessionize(arrived, gap), **progress)
-            return
-        with cached(_sessions_near(arrived, sessions.read(), gap)) as reopened:
-            spans = _slots(reopened, gap)
-            edges = f"explode(array(slot * {gap:d}, (slot + 1) * {gap:d} - 1)) AS second"
-            nearby = events.read(events.partitions_beside(spans.selectExpr(edges)))
-            slotted = nearby.selectExpr("*", f"{slot_of('second', gap)} AS slot")
-            earlier = slotted.join(spans, _SLOT, "left_semi").drop("slot")
-            keys = reopened.select("directory_id", "session_start")
-            replace_keys(sessions, keys, sessionize(earlier.unionByName(arrived), gap), **progress)
 
-    return start_stream(transcripts, sessions, checkpoint, write, interval=interval)
+    return start_stream(transcripts, sessions, checkpoint, write, interval)
 
 
-def _slots(sessions: DataFrame, gap: int) -> DataFrame:
-    """One row per session and slot it spans. Each such slot holds one of its messages."""
-    first, last = (slot_of(f"unix_seconds({end})", gap) for end in ("session_start", "session_end"))
-    return sessions.selectExpr("*", f"explode(sequence({first}, {last})) AS slot")
+def _extend_sessions(
+    sessions: Table, events: Table, arrived: DataFrame, gap: int, progress: Progress
+) -> None:
+    with cached(_sessions_near(arrived, sessions, gap)) as reopened:
+        spans = _slots(reopened, gap)
+        edges = f"explode(array(slot * {gap:d}, (slot + 1) * {gap:d} - 1)) AS second"
+        nearby = events.read(events.partitions_beside(spans.selectExpr(edges)))
+        slotted = nearby.selectExpr("*", f"{slot_of('second', gap)} AS slot")
+        earlier = slotted.join(spans, _SLOT, "left_semi").drop("slot")
+
+        touched = sessions.partitions_holding(reopened)
+        keys = reopened.select("directory_id", "session_start")
+        kept = without_keys(sessions.read(touched), keys)
+        redone = sessionize(earlier.unionByName(arrived), gap)
+        sessions.rewrite(touched, kept.select(*redone.columns).union(redone), **progress)
 
 
-def _sessions_near(arrived: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
-    """The stored sessions that lie in or next to the slot of an arriving message."""
+def _sessions_near(arrived: DataFrame, sessions: Table, gap: int) -> DataFrame:
+    """The stored sessions that an arriving message may join: those in or next to its slot."""
+    # Such a session lies in a month within reach of the message, or in the null month.
+    moments = f"array(second - {gap:d}, second, second + {gap:d}, NULL)"
+    probes = arrived.selectExpr(f"explode({moments}) AS moment").selectExpr(
+        "timestamp_seconds(moment) AS session_start", "timestamp_seconds(moment) AS session_end"
+    )
+    candidates = sessions.read(sessions.partitions_beside(probes))
     slot = slot_of("second", gap)
     reach = arrived.selectExpr("directory_id", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
-    near = _slots(sessions, gap).join(reach.distinct(), _SLOT, "left_semi")
-    return near.select("directory_id", "session_start", "session_end").distinct()
+    near = _slots(candidates, gap).join(reach.distinct(), _SLOT, "left_semi")
+    return near.drop("slot").distinct()
+
+
+def _slots(sessions: DataFrame, gap: int) -> DataFrame:
+    """One row per session and slot it spans. Each such slot holds one of its messages."""
+    first, last = (slot_of(f"unix_seconds({end})", gap) for end in ("session_start", "session_end"))
+    return sessions.selectExpr("*", f"explode(sequence({first}, {last})) AS slot")

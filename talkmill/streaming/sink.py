@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -23,21 +23,33 @@ _STATE_STORE = {
 }
 
 
+class LiveTable(NamedTuple):
+    """A table and the running stream that keeps it."""
+
+    table: Table
+    query: StreamingQuery
+
+    def drained(self) -> Table:
+        """Wait for the stream to end, and return the table."""
+        self.query.awaitTermination()
+        return self.table
+
+
 def start_stream(
     stream: DataFrame,
     table: Table,
     checkpoint: str,
     write: Callable[[DataFrame, Progress], None],
-    *,
-    output_mode: str = "append",
     interval: str | None = None,
-) -> StreamingQuery:
+    output_mode: str = "append",
+) -> LiveTable:
     """Start handing micro-batches to ``write``, which commits each with the given properties.
 
     Spark replays the last batch if it stopped before noting it in the checkpoint. The table
     knows by those properties whether it holds that batch already.
 
-    The stream stops when nothing is pending, unless it is given an ``interval`` to poll at.
+    The stream stops when nothing is pending, unless it is given an ``interval`` to poll at,
+    such as ``"5 minutes"``.
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +64,7 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     with default_settings(stream.sparkSession, _STATE_STORE):
-        return writer.trigger(**trigger).foreachBatch(write_once).start()
+        return LiveTable(table, writer.trigger(**trigger).foreachBatch(write_once).start())
 
 
 def holds_batch(table: Table, progress: Progress) -> bool:

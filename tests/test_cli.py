@@ -33,7 +33,8 @@ def test_every_command_runs(spark, namespace, tmp_path, capsys, monkeypatch):
 
     export = Export(tmp_path / "export")
     export.add_transcript("t1", message("good morning", 1, "d1"))
-    ingest = f"--export-root {export.root} --checkpoints {tmp_path}/progress --target {namespace}"
+    folders = f"--export-root {export.root} --target {namespace}"
+    ingest = f"{folders} --checkpoints {tmp_path}/progress"
     load, gold = f"--source {namespace} --target {namespace}", f"--gold {namespace}"
 
     assert "t1" in run(f"sample --export-root {export.root} --columns Id content")
@@ -44,6 +45,7 @@ def test_every_command_runs(spark, namespace, tmp_path, capsys, monkeypatch):
     export.add_user("u1", "d1", "Ada")
     run(f"ingest {ingest} --entities systemuser")
     assert "systemuser/u1.csv" in run(f"newest --silver {namespace}")
+    assert "|too_few_fields|1 " in run(f"quarantine {folders} --silver {namespace}")
     for job in ("backfill", "erase"):
         run(f"{job} {gold} --silver {namespace}")
     run(f"compact {gold}")

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from talkmill.operators.content import explode_array, flatten_inferred, flatten_
 from talkmill.operators.graphs import connected_components, subtree_sums
 from talkmill.operators.joins import as_of
 from talkmill.operators.ranking import large_groups, number_rows, number_within
+from talkmill.operators.users import identity_periods
 from talkmill.operators.versions import current_rows, current_values
-from tests.builders import START, frame, transcript, values, wrapped
+from tests.builders import EPOCH, START, frame, transcript, user, values, wrapped
 
 TRANSCRIPTS = "conversationtranscript"
 
@@ -77,6 +79,20 @@ def test_as_of_takes_the_last_version_at_or_before_each_fact(spark):
         assert found == max(earlier, default=None)
 
 
+def test_identity_periods_run_across_days_of_many_and_of_few_changes(spark):
+    dice = random.Random(6)
+    hours = sorted(dice.sample(range(1500), 300))
+    names = [dice.choice(["Ada", "Ada", "Ada", "Bo", None]) for _ in hours]
+    times = (START + timedelta(hours=hour) for hour in hours)
+    rows = [user("u", "d", name, modifiedon=time) for time, name in zip(times, names)]
+    openings = [next(run) for _, run in groupby(zip(hours, names), key=lambda pair: pair[1])]
+    ends = [hour for hour, _ in openings[1:]] + [None]
+    periods = identity_periods(frame(spark, "systemuser", rows))
+    bounds = [(F.unix_seconds(end) - EPOCH) / 3600 for end in ("valid_from", "valid_to")]
+    expected = [(hour, end, name) for (hour, name), end in zip(openings, ends)]
+    assert values(periods, *bounds, "userfullname") == expected
+
+
 def test_components_span_long_chains_and_hubs(spark):
     names = [f"{n:03d}" for n in random.Random(3).sample(range(400), 400)]
     chain, hub, ring = names[:200], names[200:390], names[390:]

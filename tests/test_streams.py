@@ -1,4 +1,7 @@
-"""Streams give the batch answer whatever the arrival order, batch boundaries and stops."""
+"""Streams give the batch answer whatever the arrival order, batch boundaries and stops.
+
+The hand-built chats are made up for the tests.
+"""
 
 import random
 
@@ -6,46 +9,43 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from talkmill.plans.gold import BY_START_MONTH, GoldTable
 from talkmill.queries.definitions import sql_definition
+from talkmill.sources.export import stream_entity
 from talkmill.sources.folder import CHANGES, TRANSCRIPTS, USERS, read_table, stream_table
-from talkmill.sources.tables import Table
 from talkmill.streaming import live
-from talkmill.streaming.sessions import SessionTables, maintain_sessions
-from tests.builders import EPOCH, arrow_table, message, transcript, values
+from talkmill.streaming.sessions import maintain_sessions
+from tests.builders import EPOCH, Export, arrow_table, message, transcript, values
 from tests.comparison import assert_matches_sql, run_sql
 from tests.stops import stopping
 
 
-class Inbox:
-    """A table that grows file by file, and a stream job that is run on it after each."""
+@pytest.fixture
+def deliver(spark, namespace, tmp_path):
+    """Add a file to a table, run a stream job on that table, and return what the job keeps."""
 
-    def __init__(self, spark, folder, name, start):
-        self.spark, self.folder, self.name, self.start = spark, folder, name, start
-        self.checkpoint = str(folder / "progress")
-        self.files = folder / f"{name}.parquet"
-        self.files.mkdir()
+    def run(table, rows, job, checkpoint="progress"):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+        stream = stream_table(spark, str(tmp_path), table)
+        return job(stream, namespace, str(tmp_path / checkpoint), "result").drained().rows()
 
-    def deliver(self, rows):
-        pq.write_table(rows, self.files / f"{len(list(self.files.iterdir()))}.parquet")
-        stream = stream_table(self.spark, str(self.folder), self.name)
-        self.start(stream, self.checkpoint).awaitTermination()
+    return run
 
 
 @pytest.fixture
-def replay(spark, tmp_path, awkward_data):
+def replay(deliver, awkward_data):
     """Deliver a table shuffled, in four parts, with a stop before one commit and after another."""
 
-    def run(name, start):
-        rows = pq.read_table(f"{awkward_data}/{name}.parquet")
+    def run(table, job):
+        rows = pq.read_table(f"{awkward_data}/{table}.parquet")
         order = random.Random(5).sample(range(len(rows)), len(rows))
         parts = [rows.take(order[part::4]) for part in range(4)]
-        inbox = Inbox(spark, tmp_path, name, start)
-        inbox.deliver(parts[0])
+        deliver(table, parts[0], job)
         for when, part in zip(("before", "after"), parts[1:]):
             with stopping(when, "result"), pytest.raises(StreamingQueryException, match="Stop"):
-                inbox.deliver(part)
-        inbox.deliver(parts[3])
+                deliver(table, part, job)
+        return deliver(table, parts[3], job)
 
     return run
 
@@ -60,65 +60,61 @@ def check(awkward_data):
     return run
 
 
-def test_gold_append(spark, namespace, awkward_data, replay, check):
-    gold, users = GoldTable(spark, namespace, "result"), read_table(spark, awkward_data, USERS)
-    replay(CHANGES, lambda stream, progress: live.append_gold(stream, users, gold, progress))
-    check(gold.messages(), "stream_gold_append")
-
-
-def test_summary(spark, namespace, replay, check):
-    table = Table(spark, namespace, "result", BY_START_MONTH)
-    replay(TRANSCRIPTS, lambda stream, progress: live.maintain_summary(stream, table, progress))
-    check(table.rows(), "stream_summary")
+@pytest.mark.parametrize(
+    ("table", "job", "query"),
+    [
+        (TRANSCRIPTS, live.maintain_summary, "stream_summary"),
+        (TRANSCRIPTS, live.count_message_windows, "stream_message_windows"),
+        (TRANSCRIPTS, maintain_sessions, "stream_user_sessions"),
+        (USERS, live.upsert_users, "stream_user_upsert"),
+    ],
+)
+def test_updated_tables_end_up_right(replay, check, table, job, query):
+    check(replay(table, job), query)
 
 
-def test_message_windows(spark, namespace, replay, check):
-    table = Table(spark, namespace, "result", live.BY_WINDOW_MONTH)
-    replay(TRANSCRIPTS, lambda rows, progress: live.count_message_windows(rows, table, progress))
-    check(table.rows(), "stream_message_windows")
+def test_gold_gets_each_insert_once(spark, awkward_data, replay, check):
+    users = read_table(spark, awkward_data, USERS)
+    gold = replay(CHANGES, lambda changes, *place: live.append_gold(changes, users, *place))
+    check(gold, "stream_gold_append")
 
 
-def test_transcript_dedup(spark, namespace, replay, check):
-    table = Table(spark, namespace, "result")
-    replay(TRANSCRIPTS, lambda stream, progress: live.drop_redeliveries(stream, table, progress))
+def test_redeliveries_are_recognized_across_restarts(replay, check):
     derived = ("bot_conversationtranscriptid AS agent_id", "length(content) AS content_chars")
-    check(table.rows().selectExpr("*", *derived), "stream_transcript_dedup")
-
-
-def test_user_upsert(spark, namespace, replay, check):
-    table = Table(spark, namespace, "result", live.by_id_bucket(7))
-    replay(USERS, lambda stream, progress: live.upsert_users(stream, table, progress))
-    check(table.rows(), "stream_user_upsert")
-
-
-def test_user_sessions(spark, namespace, replay, check):
-    tables = SessionTables(spark, namespace, "result")
-    replay(TRANSCRIPTS, lambda stream, progress: maintain_sessions(stream, tables, progress))
-    check(tables.sessions.rows(), "stream_user_sessions")
-
+    distinct = replay(TRANSCRIPTS, live.drop_redeliveries)
+    check(distinct.selectExpr("*", *derived), "stream_transcript_dedup")
 
-def test_a_late_message_unites_two_sessions(spark, namespace, tmp_path):
-    tables = SessionTables(spark, namespace)
-    inbox = Inbox(spark, tmp_path, TRANSCRIPTS, lambda s, done: maintain_sessions(s, tables, done))
 
-    # Made-up chats of one user, sent this many seconds after ten to midnight on New Year's Eve.
-    def chats(*sent):
+def test_late_messages_unite_sessions_across_the_turn_of_a_month(deliver):
+    # One user's chats, sent this many seconds after ten to midnight on New Year's Eve.
+    def sessions_after(*sent):
         rows = (transcript(name, message("hi", 1, "ada", EPOCH - 7800 + at)) for name, at in sent)
-        return arrow_table(TRANSCRIPTS, rows)
+        sessions = deliver(TRANSCRIPTS, arrow_table(TRANSCRIPTS, rows), maintain_sessions)
+        return values(sessions, "messages", "conversations")
 
-    inbox.deliver(chats(("t1", 0), ("t1", 3600), ("t2", 5401)))
-    assert values(tables.sessions.rows(), "messages", "conversations") == [(1, 1)] * 3
-    inbox.deliver(chats(("t3", 1800)))
-    assert values(tables.sessions.rows(), "messages", "conversations") == [(1, 1), (2, 2)]
+    assert sessions_after(("t1", 0), ("t1", 3600), ("t2", 5401)) == [(1, 1)] * 3
+    assert sessions_after(("t3", 1800)) == [(1, 1), (2, 2)]
+    assert sessions_after(("t4", 3601)) == [(4, 4)]
 
 
-def test_a_lost_checkpoint_is_refused_rather_than_loaded_again(spark, namespace, tmp_path):
-    table = Table(spark, namespace, "result")
-    inbox = Inbox(
-        spark, tmp_path, TRANSCRIPTS, lambda rows, done: live.drop_redeliveries(rows, table, done)
-    )
-    inbox.deliver(arrow_table(TRANSCRIPTS, [transcript("t1")]))
-    inbox.checkpoint += "-new"
+def test_a_lost_checkpoint_is_refused_rather_than_loaded_again(spark, namespace, deliver):
+    rows = arrow_table(TRANSCRIPTS, [transcript("t1")])
+    deliver(TRANSCRIPTS, rows, live.drop_redeliveries)
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        inbox.deliver(arrow_table(TRANSCRIPTS, [transcript("t2")]))
-    assert values(table.rows(), "id") == ["t1"]
+        deliver(TRANSCRIPTS, rows, live.drop_redeliveries, checkpoint="new")
+    assert values(spark.table(f"{namespace}.result"), "id") == ["t1"]
+
+
+def test_a_polling_stream_follows_the_export(spark, namespace, tmp_path):
+    export = Export(tmp_path / "export")
+    export.add_transcript("t1", message())
+    stream = stream_entity(spark, export.root, TRANSCRIPTS)
+    progress = str(tmp_path / "progress")
+    summary = live.maintain_summary(stream, namespace, progress, interval="1 second")
+    try:
+        summary.query.processAllAvailable()
+        export.add_transcript("t2", message(), message())
+        summary.query.processAllAvailable()
+        assert values(summary.table.rows(), "conversations", "messages") == [(2, 3)]
+    finally:
+        summary.query.stop()

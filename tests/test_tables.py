@@ -90,6 +90,12 @@ def test_columns_can_be_added_but_not_retyped(spark, table, rows):
     assert values(table.read(), "id") == ["a", "b"]
 
 
+def test_a_table_keeps_its_split(spark, namespace, table, rows):
+    table.append(rows(("a", JANUARY)))
+    with pytest.raises(ValueError, match="cannot be changed"):
+        Table(spark, namespace, "order").append(rows(("b", JANUARY)))
+
+
 def test_compaction_keeps_rows_and_properties(table, rows):
     for name in "abc":
         table.append(rows((name, JANUARY)), baseline=name)
