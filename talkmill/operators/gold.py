@@ -1,5 +1,7 @@
 """The transform from silver to gold: one row per message, in local time, with its sender."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ GOLD_COLUMNS = (
     "_commit_version",
 )
 
+# The message fields that gold holds, and its name for each.
+_MESSAGE_COLUMNS = {
+    "channel": "channelId",
+    "text": "text",
+    "epoch": "conversation_part_timestamp",
+    "directory_id": "from_aadObjectId",
+    "sender_id": "from_id",
+    "role": "from_role",
+}
+
 # How the detail page labels a message of each role.
 SENDER_NAME = (
     f"CASE from_role WHEN {AGENT_ROLE} THEN {AGENT_NAME} WHEN {USER_ROLE} THEN userfullname END"
@@ -61,7 +73,25 @@ def unique_gold_messages(
     return gold_messages(current_rows(transcripts, "id"), owners, hour_offset)
 
 
-def timed_messages(transcripts: DataFrame, hour_offset: int = DEFAULT_HOUR_OFFSET) -> DataFrame:
+def counted_messages(
+    transcripts: DataFrame, users: DataFrame, *fields: str, hour_offset: int = DEFAULT_HOUR_OFFSET
+) -> DataFrame:
+    """A stand-in for gold where its rows are only counted, and no gold table is at hand.
+
+    It has one row per message, with just the given message fields, and with the number of
+    ``copies`` that the user match would make instead of those copies.
+    """
+    matches = senders(users).groupBy("userentraid").count()
+    messages = timed_messages(transcripts, hour_offset, ["directory_id", *fields])
+    matched = lookup(messages, matches, "from_aadObjectId", "userentraid", spread_by="id")
+    return matched.selectExpr("* EXCEPT (userentraid, count)", "coalesce(count, 1) AS copies")
+
+
+def timed_messages(
+    transcripts: DataFrame,
+    hour_offset: int = DEFAULT_HOUR_OFFSET,
+    fields: Collection[str] = _MESSAGE_COLUMNS,
+) -> DataFrame:
     """The columns of gold that come from the transcript alone.
 
     Times are shifted by the offset. The start date is not: it stays the UTC date.
@@ -75,21 +105,11 @@ def timed_messages(transcripts: DataFrame, hour_offset: int = DEFAULT_HOUR_OFFSE
         "_commit_version",
         "content",
     )
-    sent = f"timestamp_seconds({whole_second('epoch')})"
-    return (
-        message_rows(headers, "channel", "text", "epoch", "directory_id", "sender_id", "role")
-        .withColumn("conversation_part_starttime", F.expr(local_time(sent, hour_offset)))
-        .withColumnsRenamed(
-            {
-                "position": "message_index",
-                "channel": "channelId",
-                "epoch": "conversation_part_timestamp",
-                "directory_id": "from_aadObjectId",
-                "sender_id": "from_id",
-                "role": "from_role",
-            }
-        )
-    )
+    messages = message_rows(headers, *fields)
+    if "epoch" in fields:
+        sent = local_time(f"timestamp_seconds({whole_second('epoch')})", hour_offset)
+        messages = messages.withColumn("conversation_part_starttime", F.expr(sent))
+    return messages.withColumnsRenamed({"position": "message_index", **_MESSAGE_COLUMNS})
 
 
 def match_users(messages: DataFrame, users: DataFrame) -> DataFrame:

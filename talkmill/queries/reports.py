@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talkmill.operators.gold import counted_messages
 from talkmill.operators.transcripts import conversation_headers, conversations
 from talkmill.plans.publish import export_texts, store_conversations, store_user_sketches
 from talkmill.queries.stages import gold_view
@@ -30,7 +31,7 @@ SEARCH_WORDS = ("refund", "password")
 
 def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary page: conversations, messages and users per day, agent and channel."""
-    return pages.daily_summary(gold_view(spark, data_dir))
+    return pages.daily_summary(_counted(spark, data_dir, "channel"))
 
 
 def report_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def report_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every agent's conversations, with their first time, last time and message count."""
-    return pages.agent_conversations(gold_view(spark, data_dir))
+    return pages.agent_conversations(_counted(spark, data_dir, "epoch"))
 
 
 def conversation_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +59,13 @@ def conversation_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every saved view."""
-    return pages.view_totals(gold_view(spark, data_dir), read_table(spark, data_dir, SAVED_VIEWS))
+    views = read_table(spark, data_dir, SAVED_VIEWS)
+    return pages.view_totals(_counted(spark, data_dir, "channel"), views)
 
 
 def summary_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact totals for every mix of month, agent and channel."""
-    return pages.subtotals(gold_view(spark, data_dir))
+    return pages.subtotals(_counted(spark, data_dir, "channel"))
 
 
 def transcripts_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,5 +186,10 @@ def approx_frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_phrases(read_for_parsing(spark, data_dir))
 
 
+def _counted(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
+    users = read_table(spark, data_dir, USERS)
+    return counted_messages(read_for_parsing(spark, data_dir), users, field)
+
+
 def _conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations(read_for_parsing(spark, data_dir))

@@ -1,7 +1,8 @@
 """The data behind the summary and detail pages, computed from gold rows.
 
 Conversations are distinct transcript ids, messages are gold rows, and users are distinct
-directory ids on those rows. Null is a group of its own throughout.
+directory ids on those rows. Null is a group of its own throughout. The functions that only count
+also take :func:`talkmill.operators.gold.counted_messages` in place of gold.
 """
 
 from collections.abc import Sequence
@@ -102,7 +103,7 @@ def agent_conversations(gold: DataFrame, agent: str | None = None) -> DataFrame:
         .agg(
             F.expr("min(conversation_part_starttime) AS first_time"),
             F.expr("max(conversation_part_starttime) AS last_time"),
-            F.expr("count(*) AS messages"),
+            F.expr(f"sum({_copies(gold)}) AS messages"),
         )
     )
 
@@ -139,8 +140,14 @@ def _members(gold: DataFrame, *group: str) -> DataFrame:
     group is too large for it.
     """
     member = "stack(2, false, id, true, from_aadObjectId) AS (is_user, member)"
-    stacked = gold.selectExpr(*group, member).where("member IS NOT NULL OR NOT is_user")
-    return stacked.groupBy(*stacked.columns).agg(F.expr("count(*) AS gold_rows"))
+    stacked = gold.selectExpr(f"{_copies(gold)} AS copies", *group, member)
+    present = stacked.where("member IS NOT NULL OR NOT is_user")
+    return present.groupBy(*stacked.columns[1:]).agg(F.expr("sum(copies) AS gold_rows"))
+
+
+def _copies(gold: DataFrame) -> str:
+    """SQL for the number of gold rows that a row stands for."""
+    return "copies" if "copies" in gold.columns else "1"
 
 
 def _count_members(members: DataFrame, *group: str) -> DataFrame:

@@ -7,9 +7,12 @@ import pytest
 from talkmill.operators.gold import gold_messages
 from talkmill.operators.transcripts import conversations
 from talkmill.plans.publish import store_conversations
+from talkmill.queries.definitions import sql_definition
+from talkmill.queries.stages import gold_view
 from talkmill.reports import pages, reading, traffic
 from talkmill.sources.folder import TRANSCRIPTS, read_table
 from tests.builders import EPOCH, START, frame, message, transcript, values
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +72,14 @@ def test_stored_conversations_serve_a_report_without_parsing(
     assert from_stored.count() == report(conversations(transcripts)).count() > 0
     from_stored.explain()
     assert "from_json" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("page", "query"),
+    [
+        (pages.daily_summary, "conversation_summary"),
+        (pages.agent_conversations, "agent_drillthrough"),
+    ],
+)
+def test_pages_count_real_gold_rows_alike(spark, awkward_data, page, query):
+    assert_matches_sql(page(gold_view(spark, awkward_data)), sql_definition(query), awkward_data)
