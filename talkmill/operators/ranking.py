@@ -20,9 +20,11 @@ def number_rows(
     bounds come from a sample, so computing them twice could give two different numberings.
     """
     # Equal rows are told apart by their input partition, so that they too can fill many slices.
+    # They compress to nearly nothing, so the number of slices must not be left to their bytes.
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*within, *order, "_origin")
+        .repartitionByRange(slices, *within, *order, "_origin")
         .sortWithinPartitions(*within, *order)
         .selectExpr(
             "* EXCEPT (_origin)",

@@ -19,7 +19,7 @@ from talkmill.plans.baselines import baseline_properties, load_baseline
 from talkmill.plans.edits import replace_keys
 from talkmill.sources.scratch import cached
 from talkmill.sources.silver import Silver, open_silver
-from talkmill.sources.tables import Split, Table
+from talkmill.sources.tables import Commit, Split, Table
 
 DEFAULT_TABLE = "conversations"
 
@@ -97,22 +97,30 @@ def incremental_load(
 
     Updates and deletes are ignored, and earlier rows are left alone.
     """
-    return append_inserts(open_silver(spark, source), GoldTable(spark, target, table), hour_offset)
+    gold = GoldTable(spark, target, table)
+    staged, report = stage_increment(open_silver(spark, source), gold, hour_offset)
+    if staged:
+        gold.publish(staged)
+    return report
 
 
-def append_inserts(
+def stage_increment(
     silver: Silver, gold: GoldTable, hour_offset: int = DEFAULT_HOUR_OFFSET
-) -> LoadReport:
-    """:func:`incremental_load` for a source and a table that are already open."""
+) -> tuple[Commit | None, LoadReport]:
+    """The first half of an incremental load: write the new messages, but store no baseline yet.
+
+    There is nothing to publish if the source has no newer version.
+    """
     if gold.properties.get("deduplicated"):
         raise ValueError(f"Appending would repeat messages in {gold.name}; merge changes instead")
     changes, report = _pending_changes(silver, gold, hour_offset)
-    if report.inserts:
-        messages = gold_messages(inserts(changes), silver.users(), hour_offset)
-        gold.append(messages, **baseline_properties(silver, report.baseline))
-    elif changes is not None:
-        gold.set_properties(**baseline_properties(silver, report.baseline))
-    return report
+    if changes is None:
+        return None, report
+    reached = baseline_properties(silver, report.baseline)
+    if not report.inserts:
+        return gold.stage_properties(**reached), report
+    messages = gold_messages(inserts(changes), silver.users(), hour_offset)
+    return gold.stage("append", messages, **reached), report
 
 
 def merge_changes(
@@ -136,7 +144,7 @@ def merge_changes(
             messages = transform(written, silver.users(), hour_offset)
             replace_keys(gold, decided.selectExpr("id AS id"), messages, **reached)
     elif changes is not None:
-        gold.set_properties(**reached)
+        gold.publish(gold.stage_properties(**reached))
     return report
 
 

@@ -9,7 +9,13 @@ from talkmill.operators.changes import in_version_range, pending_commits, table_
 from talkmill.operators.gold import GOLD_COLUMNS, senders_as_of
 from talkmill.operators.transcripts import AGENT_NAME, START, conversations
 from talkmill.plans.edits import compact
-from talkmill.plans.gold import GoldTable, incremental_load, initial_load, merge_changes
+from talkmill.plans.gold import (
+    GoldTable,
+    incremental_load,
+    initial_load,
+    merge_changes,
+    stage_increment,
+)
 from talkmill.plans.publish import store_user_history
 from talkmill.plans.summary import SUMMARY_COLUMNS, build_summary, update_summary
 from talkmill.plans.upkeep import archive_expired, erase_leavers
@@ -24,6 +30,7 @@ from talkmill.sources.folder import (
 from talkmill.sources.scratch import materialize, scratch_namespace
 from talkmill.sources.silver import FolderSilver, Silver, UnloggedFolderSilver
 
+FIRST_INCREMENT = datetime(2025, 4, 8, tzinfo=UTC)
 LOOK_BACK_TO = datetime(2025, 4, 20, tzinfo=UTC)
 RETENTION_DATE, RETENTION_DAYS = date(2025, 4, 1), 60
 
@@ -46,6 +53,24 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _incremented_gold(spark, data_dir, None).messages()
 
 
+def gold_incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A restart drill: gold's baseline and size after a full load and each of four increments.
+
+    The second increment finds nothing new. The third is first abandoned between writing its
+    rows and storing its baseline, as a lost cluster would leave it, and then run again.
+    """
+    gold = new_gold(spark, FolderSilver(spark, data_dir))
+    states = [_stored_state(gold, 0)]
+    for run, moment in enumerate([FIRST_INCREMENT, FIRST_INCREMENT, LOOK_BACK_TO, None], start=1):
+        silver = FolderSilver(spark, data_dir, moment)
+        if moment == LOOK_BACK_TO:
+            stage_increment(silver, gold)
+        incremental_load(spark, silver, gold.namespace)
+        states.append(_stored_state(gold, run))
+    columns = "run_number, baseline_version, gold_rows, conversations"
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(states)} AS runs ({columns})")
+
+
 def gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the rows that an incremental load added, for consumers that follow gold."""
     gold = _incremented_gold(spark, data_dir, None)
@@ -187,3 +212,9 @@ def _incremented_gold(spark: SparkSession, data_dir: str, *moments: datetime | N
     for moment in moments:
         incremental_load(spark, FolderSilver(spark, data_dir, moment), gold.namespace)
     return gold
+
+
+def _stored_state(gold: GoldTable, run: int) -> str:
+    """A SQL row of what storage holds right now."""
+    rows, ids = gold.read().selectExpr("count(*)", "count(DISTINCT id)").collect()[0]
+    return f"({run}, {gold.properties['baseline']}L, {rows}L, {ids}L)"

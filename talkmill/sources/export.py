@@ -26,6 +26,8 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
+    # Unset, this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     # Left to guess the line end, the reader misreads mixed files and rewrites quoted CRLFs.
     "lineSep": "\n",
     # JSON that lost its quotes spills into thousands of fields, which must not fail the file.
@@ -109,7 +111,11 @@ def _typed_records(
 
 
 def _field(place: int) -> str:
-    """A field without the CR that a CRLF leaves on a record's last field if that is unquoted."""
+    """A field without the CR that a CRLF leaves on a record's last field if that is unquoted.
+
+    The reader does not say whether a field was quoted. So a quoted field also loses a final CR
+    if it had no other need of quotes and the field after it is empty or missing.
+    """
     text = f"_{place}"
     needs_no_quotes = rf"""{text} NOT RLIKE '[",\n]'"""
     left_over = rf"endswith({text}, '\r') AND _{place + 1} IS NULL AND {needs_no_quotes}"

@@ -149,10 +149,6 @@ class Table:
         """Replace the given partitions by ``rows``, which may be computed from them."""
         self.publish(self.stage("rewrite", rows, partitions, **properties))
 
-    def set_properties(self, **properties: Any) -> None:
-        """Store properties without changing a row."""
-        self.publish(self._follow(self.last_commit, "properties", {}, properties))
-
     def add_columns(self, columns: dict[str, str]) -> None:
         """Add those of the columns (name to type) that the table lacks, if any."""
         last = self.last_commit
@@ -185,6 +181,10 @@ class Table:
             added = [f"{load}/{path}" for path in files.matches(self.spark, folder, "*=*/*=*")]
         return self._follow(last, kind, dict(rows.dtypes), properties, added, retired)
 
+    def stage_properties(self, **properties: Any) -> Commit:
+        """A next commit that changes properties but no row."""
+        return self._follow(self.last_commit, "properties", {}, properties)
+
     def publish(self, commit: Commit) -> None:
         """Make a staged commit the table's state, then drop the partitions it retires."""
         registered = self._declare(commit.columns)

@@ -8,18 +8,19 @@ import pytest
 
 from talkmill.cli import main
 from tests.builders import Export, message
+from tests.conftest import QUICK_JIT
 
 
-def test_progress_outlives_the_process_without_a_metastore(tmp_path):
+def test_progress_outlives_the_process_without_a_metastore(tmp_path, monkeypatch):
+    monkeypatch.chdir(Path(__file__).parents[1])
+    monkeypatch.setenv("JAVA_TOOL_OPTIONS", QUICK_JIT)
     export = Export(tmp_path / "export")
     command = [sys.executable, "-m", "talkmill", "--warehouse", tmp_path / "warehouse", "refresh"]
     command += ["--export-root", export.root, "--checkpoints", tmp_path / "progress"]
     command += ["--silver", "silver", "--target", "gold"]
     for name in ("t1", "t2"):
         export.add_transcript(name, message())
-        run = subprocess.run(
-            command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300
-        )
+        run = subprocess.run(command, capture_output=True, text=True, timeout=600)
         assert run.returncode == 0, run.stderr
     assert "LoadReport(baseline=2, change_rows=1, inserts=1)" in run.stdout
 

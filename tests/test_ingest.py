@@ -38,7 +38,7 @@ def notes(spark, namespace):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_any_text_survives_the_csv_dialect(spark, export, line_end):
     texts = ['a,"b"', '""', "x\r\ny\nz\r\n", "back\\", '\\"', " padded ", "#hash", "null", "😀" * 9]
-    texts.append('{"long": "a,b"}\n' * 100_000)
+    texts += ['\0"a,\0', '{"long": "a,b"}\n' * 100_000]
     export.write("note/a.csv", csv_text(*([text, text] for text in texts), line_end=line_end))
     records = scan_entity(spark, export.root, "note")
     assert values(records, "Id", "text") == sorted((text, text) for text in texts)

@@ -1,4 +1,7 @@
-"""The general operators against brute force, on inputs that take their large-data paths."""
+"""The general operators against brute force, on inputs that take their large-data paths.
+
+All users and transcripts are made up for the tests, and the broken JSON is broken on purpose.
+"""
 
 import random
 from datetime import timedelta
@@ -13,20 +16,12 @@ from talkmill.operators.joins import as_of
 from talkmill.operators.ranking import large_groups, number_rows, number_within
 from talkmill.operators.users import identity_periods
 from talkmill.operators.versions import current_rows, current_values
+from talkmill.queries.stages import content_flatten, content_flatten_inferred
 from tests.builders import EPOCH, START, frame, transcript, user, values, wrapped
 
 TRANSCRIPTS = "conversationtranscript"
 
 
-@pytest.fixture
-def many_slices(spark):
-    """Keep Spark from merging the tiny partitions of a test into one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 @pytest.fixture
 def lopsided(spark):
     dice = random.Random(1)
@@ -35,13 +30,13 @@ def lopsided(spark):
     return spark.createDataFrame(rows, "key string, rank int")
 
 
-def test_numbers_run_without_gaps_across_slices(lopsided, many_slices):
+def test_numbers_run_without_gaps_across_slices(lopsided):
     numbered = number_rows(lopsided, [F.asc_nulls_last("rank")], "place")
     assert len(numbered.inputFiles()) > 4
     assert values(numbered, "place", "rank") == list(enumerate(values(lopsided, "rank"), start=1))
 
 
-def test_oversized_groups_are_numbered_like_any_other(lopsided, many_slices):
+def test_oversized_groups_are_numbered_like_any_other(lopsided):
     order = [F.asc_nulls_last("rank")]
     large = large_groups(lopsided, "key", F.lit(1), threshold=150)
     assert large == ["hot", None]
@@ -163,6 +158,14 @@ def test_inference_sees_every_row_and_keeps_clashing_names_apart(spark):
     assert {unreadable[name] for name in promoted} == {None}
 
 
+def test_inferred_fields_agree_with_the_known_ones(spark, awkward_data):
+    inferred = content_flatten_inferred(spark, awkward_data)
+    known = content_flatten(spark, awkward_data)
+    assert {"activities", "turns", "deep"} <= set(inferred.columns)
+    shared = ("id", "conversation_startdate", "locale", F.to_json("tags"))
+    assert values(inferred, *shared, "schemaVersion") == values(known, *shared, "schema_version")
+
+
 def test_without_readable_content_only_the_metadata_is_left(spark):
     assert len(flatten_inferred(contents(spark, None, "[]")).columns) == 5
 

@@ -77,7 +77,7 @@ def test_an_interrupted_drop_is_finished_by_the_next_commit(
         patch.setattr(Table, "_update_catalog", lambda *_: None)
         table.overwrite(rows(("new", JANUARY)))
     assert values(table.read(), "id") == ["new"]
-    table.set_properties(note="later")
+    table.publish(table.stage_properties(note="later"))
     assert ids_on_disk(spark, tmp_path) == ["new"]
 
 
