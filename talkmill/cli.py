@@ -136,7 +136,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(settings={"spark.sql.warehouse.dir": warehouse} if warehouse else None)
     try:
         result = job(spark, **options)
-    except (BaselineError, MissingTableError, UndeclaredEntityError) as refusal:
+    except (BaselineError, FileNotFoundError, MissingTableError, UndeclaredEntityError) as refusal:
         sys.exit(f"talkmill: {refusal}")
     if isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=False)

@@ -1,10 +1,7 @@
 """Explore transcript content: repair it, flatten it, and find its shape from all rows."""
 
-import json
 import re
-from collections import defaultdict
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,9 +107,8 @@ def explode_array(transcripts: DataFrame, array_name: str | None = None) -> Data
         quick = f"{parsed_object(_JSON, f'{key}: {array_type}')}.{key}"
         lenient = f"try_cast(try_element_at({_TOP_LEVEL}, {name}) AS {array_type})"
         activities = f"coalesce({quick}, {lenient})"
-    return transcripts.selectExpr(
-        "id", f"posexplode_outer({activities}) AS (activity_index, activity)"
-    ).selectExpr(
+    exploded = f"posexplode_outer({activities}) AS (activity_index, activity)"
+    return transcripts.selectExpr("id", exploded).selectExpr(
         "id",
         f"{name} AS array_name",
         "activity_index",
@@ -121,82 +117,3 @@ def explode_array(transcripts: DataFrame, array_name: str | None = None) -> Data
         "activity.from.id AS sender_id",
         "activity.text",
     )
-
-
-def field_census(transcripts: DataFrame) -> DataFrame:
-    """Every path and kind of value in readable content: how common, and in which versions.
-
-    No SQL function descends to an unknown depth, so each task walks its documents in Python
-    and hands on one row per path and kind. Only those tallies are shuffled.
-    """
-    kinds = {
-        dict: "object",
-        list: "array",
-        str: "string",
-        int: "number",
-        float: "number",
-        bool: "boolean",
-        type(None): "null",
-    }
-    columns = {
-        "json_path": "string",
-        "json_kind": "string",
-        "value_count": "bigint",
-        "transcript_rows": "bigint",
-        "version": "bigint",
-    }
-
-    # The helpers are nested so that executors receive them by value and need no install.
-    def refuse(constant):
-        raise ValueError(f"{constant} is not JSON")
-
-    def kinds_in(document):
-        """Each path and kind in a document, with its number of values."""
-        pending = [("$", [document])]
-        while pending:
-            path, nodes = pending.pop()
-            children = defaultdict(list)
-            for node in nodes:
-                if type(node) is dict:
-                    for key, value in node.items():
-                        children[key].append(value)
-                elif type(node) is list:
-                    children[None] += node
-            for key, values in children.items():
-                child = f"{path}[]" if key is None else f"{path}.{key}"
-                types = list(map(type, values))
-                for found in set(types):
-                    yield (child, kinds[found]), types.count(found)
-                if dict in types or list in types:
-                    pending.append((child, values))
-
-    def tally(batches):
-        decoder = json.JSONDecoder(parse_constant=refuse)
-        # Per version, path and kind: the values, the rows holding one, and the last such row.
-        totals = defaultdict(lambda: defaultdict(lambda: [0, 0, None]))
-        texts = (pair for batch in batches for pair in zip(batch[0], batch[1].to_pylist()))
-        for row, (text, version) in enumerate(texts):
-            try:
-                document = decoder.decode(text.as_py())
-            except (ValueError, RecursionError):
-                continue
-            for field, values in kinds_in(document) if type(document) is dict else ():
-                total = totals[version][field]
-                total[:] = total[0] + values, total[1] + (total[2] != row), row
-        for version, fields in totals.items():
-            rows = [
-                (path.encode(errors="replace").decode(), kind, values, holders, version)
-                for (path, kind), (values, holders, _) in fields.items()
-            ]
-            yield pa.record_batch(list(zip(*rows)), names=list(columns))
-
-    texts = transcripts.where("content IS NOT NULL").selectExpr(_JSON, "_commit_version")
-    tallies = texts.toDF("content", "version").mapInArrow(
-        tally, ", ".join(map(" ".join, columns.items()))
-    )
-    return tallies.groupBy("json_path", "json_kind").agg(
-        F.expr("sum(value_count) AS value_count"),
-        F.expr("sum(transcript_rows) AS transcript_rows"),
-        F.expr("min(version) AS first_version"),
-        F.expr("max(version) AS last_version"),
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.text import quoted
 from talkmill.sources.scratch import cached
-from talkmill.sources.tables import Commit, Table, split_of
+from talkmill.sources.tables import Table, split_of
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -33,18 +33,11 @@ def replace_keys(
 
     The rows are found by reading the key columns alone. ``keys`` is read twice.
     """
-    table.publish(stage_replacement(table, keys, replacement, **properties))
-
-
-def stage_replacement(
-    table: Table, keys: DataFrame, replacement: DataFrame | None = None, **properties: Any
-) -> Commit:
-    """Do the writing of :func:`replace_keys`, and leave it to the caller to publish."""
     touched = table.partitions_holding(with_keys(table.read(), keys))
     rows = without_keys(table.read(touched), keys)
     if replacement is not None:
         rows = rows.unionByName(replacement, allowMissingColumns=True)
-    return table.stage("rewrite", rows, touched, **properties)
+    table.rewrite(touched, rows, **properties)
 
 
 def upsert(table: Table, rows: DataFrame, merge: Merge, **properties: Any) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talkmill.functions.times import DEFAULT_HOUR_OFFSET, storage_month
 from talkmill.operators.changes import count_changes, inserts, net_changes
 from talkmill.operators.gold import GOLD_COLUMNS, gold_messages, unique_gold_messages
-from talkmill.plans.baselines import baseline_properties, load_baseline
+from talkmill.plans.baselines import BaselineError, baseline_properties, load_baseline
 from talkmill.plans.edits import replace_keys
 from talkmill.sources.scratch import cached
 from talkmill.sources.silver import Silver, open_silver
@@ -117,9 +117,10 @@ def stage_increment(
     if changes is None:
         return None, report
     reached = baseline_properties(silver, report.baseline)
-    if not report.inserts:
-        return gold.stage_properties(**reached), report
-    messages = gold_messages(inserts(changes), silver.users(), hour_offset)
+    if report.inserts:
+        messages = gold_messages(inserts(changes), silver.users(), hour_offset)
+    else:
+        messages = gold.read(partitions=[])
     return gold.stage("append", messages, **reached), report
 
 
@@ -144,7 +145,7 @@ def merge_changes(
             messages = transform(written, silver.users(), hour_offset)
             replace_keys(gold, decided.selectExpr("id AS id"), messages, **reached)
     elif changes is not None:
-        gold.publish(gold.stage_properties(**reached))
+        gold.append(gold.read(partitions=[]), **reached)
     return report
 
 
@@ -154,9 +155,10 @@ def _pending_changes(
     """The changes above gold's baseline, or none if the source has no newer version."""
     baseline = load_baseline(gold, silver)
     if (stored_offset := gold.properties["hour_offset"]) != hour_offset:
-        raise ValueError(f"{gold.name} holds times at offset {stored_offset}, not {hour_offset}")
+        raise BaselineError(f"{gold.name} holds times at offset {stored_offset}, not {hour_offset}")
     if silver.latest_version <= baseline:
         _log.info("%s is current at version %d", gold.name, baseline)
+        gold.register()
         return None, LoadReport(baseline)
     changes = silver.changes(after=baseline)
     report = LoadReport(silver.latest_version, *count_changes(changes).collect()[0])

@@ -1,5 +1,6 @@
 """Upkeep of a stored gold table. None of these jobs moves its baseline."""
 
+import uuid
 from datetime import date, timedelta
 from functools import reduce
 
@@ -14,10 +15,9 @@ from talkmill.operators.users import (
     leaver_directory_ids,
     one_per_directory_id,
 )
-from talkmill.plans.edits import replace_keys, stage_replacement
+from talkmill.plans.edits import replace_keys
 from talkmill.plans.gold import GoldTable
 from talkmill.sources.scratch import materialize
-from talkmill.sources.tables import Commit
 
 BACKFILLED = "sender_backfilled"
 
@@ -44,43 +44,46 @@ def backfill_senders(gold: GoldTable, users: DataFrame) -> None:
 def archive_expired(gold: GoldTable, archive: GoldTable, as_of: date, keep_days: int) -> None:
     """Move conversations that started over ``keep_days`` before ``as_of`` to the archive.
 
-    Rows without a start date stay. The expired rows are first written to the archive. Gold's
-    commit then removes them and records the archive's commit, which is published last, or by
-    the next run if this one stops. So a row is never lost, and never shows in both tables.
+    Rows without a start date stay. The archive takes the expired rows before gold gives them
+    up, and both commits record the same move id. If a run stops between the two, the next one
+    sees that the ids differ, takes that move back and starts over.
     """
-    _publish_archived(gold, archive)
+    build, last_move = gold.properties.get("build", ""), f"last move to {archive.name}"
+    _take_back_unfinished_move(archive, build, gold.properties.get(last_move))
     cutoff = f"DATE '{(as_of - timedelta(days=keep_days)).isoformat()}'"
     expired = f"start_month <= {storage_month(cutoff)} AND conversation_startdate < {cutoff}"
+    kept = f"start_month >= {storage_month(cutoff)} AND conversation_startdate >= {cutoff}"
     touched = gold.partitions_holding(gold.read().where(expired))
     if not touched:
         gold.register()
         return
-    stored = gold.read(touched)
-    archived = _stage_archive(archive, stored.where(expired), gold.properties.get("build", ""))
-    kept = f"start_month >= {storage_month(cutoff)} AND conversation_startdate >= {cutoff}"
-    gold.rewrite(touched, stored.where(kept), archived={archive.name: vars(archived)})
-    _publish_archived(gold, archive)
+    stored, move = gold.read(touched), uuid.uuid4().hex
+    _add_to_archive(archive, stored.where(expired), build, move)
+    gold.rewrite(touched, stored.where(kept), **{last_move: move})
 
 
-def _stage_archive(archive: GoldTable, expired: DataFrame, build: str) -> Commit:
-    """Write expired rows, marked with the build of gold that they come from.
+def _add_to_archive(archive: GoldTable, expired: DataFrame, build: str, move: str) -> None:
+    """Store expired rows, marked with their move and the build of gold that they come from.
 
     A rebuild brings conversations back into gold that the archive holds already. When they
     expire again, they take the place of the copies from earlier builds.
     """
+    marked = expired.withColumns({"_build": F.lit(build), "_move": F.lit(move)})
     earlier = [other for other in archive.properties.get("builds", []) if other != build]
-    marked = expired.withColumn("_build", F.lit(build))
-    if not earlier:
-        return archive.stage("append", marked, builds=[build])
-    keys = expired.select("id", "conversation_startdate").distinct()
-    superseded = keys.withColumn("_build", F.explode(F.lit(earlier)))
-    return stage_replacement(archive, superseded, marked, builds=[*earlier, build])
+    if earlier:
+        keys = expired.select("id", "conversation_startdate").distinct()
+        superseded = keys.withColumn("_build", F.explode(F.lit(earlier)))
+        replace_keys(archive, superseded, marked, builds=[*earlier, build], move=move)
+    else:
+        archive.append(marked, builds=[build], move=move)
 
 
-def _publish_archived(gold: GoldTable, archive: GoldTable) -> None:
-    decided = gold.properties.get("archived", {}).get(archive.name)
-    if decided and decided["number"] > archive.last_commit.number:
-        archive.publish(Commit(**decided))
+def _take_back_unfinished_move(archive: GoldTable, build: str, finished: str | None) -> None:
+    """Remove the archive's last move if this build of gold still holds its rows."""
+    stored = archive.properties
+    if stored.get("move", finished) != finished and stored["builds"][-1] == build:
+        unfinished = archive.spark.range(1).select(F.lit(stored["move"]).alias("_move"))
+        replace_keys(archive, unfinished, move=finished)
 
 
 def erase_leavers(gold: GoldTable, users: DataFrame, archive: GoldTable | None = None) -> None:
@@ -89,10 +92,7 @@ def erase_leavers(gold: GoldTable, users: DataFrame, archive: GoldTable | None =
     A conversation goes as a whole, the agent's side included, if any message in any copy of it
     carries a directory id that a leaver ever had.
     """
-    tables = [gold]
-    if archive:
-        _publish_archived(gold, archive)
-        tables += [archive] if archive.exists else []
+    tables = [gold, archive] if archive and archive.exists else [gold]
     # Written out, both lists have a true size, so gold's keys are shuffled only if they are long.
     leavers = materialize(leaver_directory_ids(users), "leavers")
     senders = (table.read().select("id", "from_aadObjectId") for table in tables)

@@ -19,14 +19,7 @@ from talkmill.plans.gold import (
 from talkmill.plans.publish import store_user_history
 from talkmill.plans.summary import SUMMARY_COLUMNS, build_summary, update_summary
 from talkmill.plans.upkeep import archive_expired, erase_leavers
-from talkmill.sources.folder import (
-    CHANGES,
-    HISTORY,
-    TRANSCRIPTS,
-    USERS,
-    read_for_parsing,
-    read_table,
-)
+from talkmill.sources.folder import CHANGES, HISTORY, TRANSCRIPTS, USERS, read_table
 from talkmill.sources.scratch import materialize, scratch_namespace
 from talkmill.sources.silver import FolderSilver, Silver, UnloggedFolderSilver
 
@@ -147,7 +140,7 @@ def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_sender_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user message with its sender's name at the time it was sent."""
-    current = conversations(read_for_parsing(spark, data_dir))
+    current = conversations(read_table(spark, data_dir, TRANSCRIPTS))
     return senders_as_of(current, read_table(spark, data_dir, USERS))
 
 

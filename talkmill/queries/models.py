@@ -9,7 +9,7 @@ from talkmill.models.forecast import forecast_volumes
 from talkmill.models.resolution import predict_resolution
 from talkmill.models.topics import predict_topics
 from talkmill.operators.transcripts import conversation_headers, conversations
-from talkmill.sources.folder import REVIEWS, TRANSCRIPTS, read_for_parsing, read_table
+from talkmill.sources.folder import REVIEWS, TRANSCRIPTS, read_table
 
 PREDICT_FROM = date(2025, 3, 1)
 FORECAST_HISTORY = (date(2025, 1, 1), date(2025, 3, 9))
@@ -17,13 +17,13 @@ FORECAST_HISTORY = (date(2025, 1, 1), date(2025, 3, 9))
 
 def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic for each conversation from ``PREDICT_FROM`` on, learned from earlier labels."""
-    current = conversations(read_for_parsing(spark, data_dir))
+    current = conversations(read_table(spark, data_dir, TRANSCRIPTS))
     return predict_topics(current, read_table(spark, data_dir, REVIEWS), PREDICT_FROM)
 
 
 def resolution_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each conversation from ``PREDICT_FROM`` on met the user's need."""
-    current = conversations(read_for_parsing(spark, data_dir))
+    current = conversations(read_table(spark, data_dir, TRANSCRIPTS))
     return predict_resolution(current, read_table(spark, data_dir, REVIEWS), PREDICT_FROM)
 
 
@@ -35,4 +35,4 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation's opening question, in one of up to forty clusters."""
-    return cluster_questions(conversations(read_for_parsing(spark, data_dir)))
+    return cluster_questions(conversations(read_table(spark, data_dir, TRANSCRIPTS)))

@@ -80,7 +80,7 @@ def messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as one readable text, as read back from the export."""
-    return export_texts(read_for_parsing(spark, data_dir), scratch_folder(spark, "texts"))
+    return export_texts(read_table(spark, data_dir, TRANSCRIPTS), scratch_folder(spark, "texts"))
 
 
 def message_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def agent_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's key figures, from conversations that are parsed and stored once for all."""
     target = scratch_namespace(spark, "parsed")
-    return agent_scorecards(store_conversations(read_for_parsing(spark, data_dir), target))
+    return agent_scorecards(store_conversations(read_table(spark, data_dir, TRANSCRIPTS), target))
 
 
 def top_users_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,4 +192,4 @@ def _counted(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
 
 
 def _conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conversations(read_for_parsing(spark, data_dir))
+    return conversations(read_table(spark, data_dir, TRANSCRIPTS))

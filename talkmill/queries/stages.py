@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.functions.times import DEFAULT_HOUR_OFFSET, local_time
 from talkmill.operators import content
+from talkmill.operators.census import field_census
 from talkmill.operators.changes import NO_VERSION, inserts
 from talkmill.operators.gold import gold_messages, match_users, timed_messages
 from talkmill.operators.messages import message_rows, with_activities
@@ -56,7 +57,7 @@ def content_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and kind found in any content, with how common and how old it is."""
-    return content.field_census(read_for_parsing(spark, data_dir))
+    return field_census(read_for_parsing(spark, data_dir))
 
 
 def content_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from talkmill.operators.messages import (
 )
 from talkmill.operators.ranking import number_rows, top_per_group
 from talkmill.operators.transcripts import described
+from talkmill.sources.scratch import cached
 
 _SAMPLE_SHARDS = 1024
 
@@ -49,7 +50,9 @@ def messages_by_recency(
         F.asc_nulls_last("from_role"),
         F.asc_nulls_last("text"),
     ]
-    return number_rows(messages, order, "place").select("place", *messages.columns)
+    # Sorting reads its input twice, first for a sample, and parsing is the costly part.
+    with cached(messages):
+        return number_rows(messages, order, "place").select("place", *messages.columns)
 
 
 def conversation_texts(conversations: DataFrame) -> DataFrame:

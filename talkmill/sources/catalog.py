@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import SparkSession
 
 from talkmill.functions.text import literal, quoted
+from talkmill.sources.files import make_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,6 +49,7 @@ class CatalogEntry:
         sql = self._spark.sql
         if not self._spark.catalog.tableExists(self.name):
             create_namespace(self._spark, self._namespace)
+            make_folder(self._spark, self._location)
             layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_columns))})"
             sql(f"CREATE TABLE {self.name} ({column_list(columns)}) USING parquet {layout}")
             # A managed table cannot be created over existing files, but can be pointed at them.

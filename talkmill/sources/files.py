@@ -12,6 +12,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    system, path = _open(spark, location)
+    system.mkdirs(path)
+
+
 def total_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, path = _open(spark, location)

@@ -17,7 +17,7 @@ REVIEWS = "transcript_reviews"
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
 _BATCH_BYTES_PER_CORE = 512 << 20
-_SPREAD_BYTES_PER_CORE = (128 << 10, 2 << 20)
+_SPREAD_BYTES_PER_CORE = (128 << 10, 4 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,16 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str = TRANSCRIPTS) -> DataFrame:
-    """A table whose JSON is about to be parsed.
-
-    Spark sizes tasks by compressed bytes, so a table of a few megabytes gets one or two tasks
-    although parsing it takes seconds. Only such a table is spread over the cores first.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    least, most = _SPREAD_BYTES_PER_CORE
-    rows = read_table(spark, data_dir, name)
-    per_core = files.total_bytes(spark, _location(data_dir, name)) / cores
-    return rows.repartition(cores, "id") if least < per_core < most else rows
+    """A table whose JSON is parsed before any shuffle, in enough pieces for all cores."""
+    return _spread_if_small(read_table(spark, data_dir, name), _location(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,7 +35,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     reader = reader.options(**FILE_STREAM_OPTIONS, maxBytesPerTrigger=batch_bytes(spark))
     # As a glob, the path may name a single file as well as a directory.
-    return reader.parquet(f"{files.escape_glob(data_dir)}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{files.escape_glob(data_dir)}/{{{name}.parquet}}")
+    return _spread_if_small(stream, _location(data_dir, name))
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -51,5 +44,17 @@ def batch_bytes(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def _spread_if_small(rows: DataFrame, location: str) -> DataFrame:
+    """Shuffle a table only if it is too small for Spark to give each core a piece.
+
+    Spark sizes tasks by compressed bytes, so a few megabytes get one or two tasks although
+    parsing them takes seconds.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    least, most = _SPREAD_BYTES_PER_CORE
+    per_core = files.total_bytes(rows.sparkSession, location) / cores
+    return rows.repartition(cores) if least < per_core < most else rows
+
+
 def _location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from talkmill.functions.documents import parsed_object
 from talkmill.functions.text import WHITE_SPACE
 from talkmill.operators.columns import computed_once
-from talkmill.sources.files import escape_glob
+from talkmill.sources import files
 
 MANIFEST_FILE = "model.json"
 
@@ -46,7 +46,10 @@ class UndeclaredEntityError(ValueError):
 
 def read_manifest(spark: SparkSession, export_root: str) -> DataFrame:
     """The manifest of an export folder, as revision 0, in force for all files beside it."""
-    text = spark.read.text(escape_glob(f"{export_root}/{MANIFEST_FILE}"), wholetext=True)
+    location = f"{export_root}/{MANIFEST_FILE}"
+    if not files.exists(spark, location):
+        raise FileNotFoundError(f"There is no {MANIFEST_FILE} in {export_root}")
+    text = spark.read.text(files.escape_glob(location), wholetext=True)
     return text.selectExpr(
         "0L AS revision",
         "timestamp_seconds(-1) AS published_at",

@@ -163,7 +163,10 @@ class Table:
     def stage(
         self, kind: str, rows: DataFrame, retired: Sequence[str] = (), **properties: Any
     ) -> Commit:
-        """Write the next commit's rows, which nobody sees until it is published."""
+        """Write the next commit's rows, which nobody sees until it is published.
+
+        They take the place of whatever an abandoned attempt at that commit has written.
+        """
         last = self.last_commit
         if last.number >= 0 and last.split != (self.split and self.split.expression):
             raise ValueError(f"{self.name} is split by {last.split}, and that cannot be changed")
@@ -181,10 +184,6 @@ class Table:
             added = [f"{load}/{path}" for path in files.matches(self.spark, folder, "*=*/*=*")]
         return self._follow(last, kind, dict(rows.dtypes), properties, added, retired)
 
-    def stage_properties(self, **properties: Any) -> Commit:
-        """A next commit that changes properties but no row."""
-        return self._follow(self.last_commit, "properties", {}, properties)
-
     def publish(self, commit: Commit) -> None:
         """Make a staged commit the table's state, then drop the partitions it retires."""
         registered = self._declare(commit.columns)
@@ -193,9 +192,16 @@ class Table:
         self._update_catalog(commit, registered)
 
     def register(self) -> None:
-        """Bring the session's catalog up to date with the table, as every commit does."""
+        """For a job with nothing to commit: enter the table in a new session's catalog.
+
+        This also finishes a drop of partitions that the last job was stopped in.
+        """
         commit = self.last_commit
-        self._update_catalog(commit, self._declare(commit.columns))
+        if self._undropped(commit) or not self.spark.catalog.tableExists(self.name):
+            self._update_catalog(commit, self._declare(commit.columns))
+
+    def _undropped(self, commit: Commit) -> list[str]:
+        return [p for p in commit.retired if files.exists(self.spark, f"{self._data}/{p}")]
 
     def _follow(
         self,
@@ -208,15 +214,13 @@ class Table:
     ) -> Commit:
         kept = Commit() if kind == "truncate" else last
         leaving = set(retired)
-        # Partitions whose drop was interrupted stay on the list until they are gone.
-        left_over = [p for p in last.retired if files.exists(self.spark, f"{self._data}/{p}")]
         return Commit(
             number=last.number + 1,
             kind=kind,
             split=self.split and self.split.expression,
             columns=self._widened(kept.columns, {**columns, self.commit_column: "bigint"}),
             partitions=[*(p for p in last.partitions if p not in leaving), *added],
-            retired=[*left_over, *retired],
+            retired=[*self._undropped(last), *retired],
             properties={**kept.properties, **properties},
         )
 

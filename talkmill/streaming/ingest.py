@@ -70,6 +70,7 @@ def start_ingest(
     """Start one entity's stream. An entity that has no folder yet only gets its empty table."""
     spark, entity = table.spark, table.entity
     if table.exists:
+        table.register()
         table.add_columns(columns)
     else:
         table.start_generation(columns)

@@ -6,23 +6,31 @@ from pathlib import Path
 
 import pytest
 
+from talkmill import refresh
 from talkmill.cli import main
-from tests.builders import Export, message
+from talkmill.plans.gold import LoadReport
+from talkmill.sources.catalog import create_namespace
+from tests.builders import Export, message, values
 from tests.conftest import QUICK_JIT
 
 
-def test_progress_outlives_the_process_without_a_metastore(tmp_path, monkeypatch):
+def test_progress_outlives_the_process_without_a_metastore(spark, tmp_path, monkeypatch):
     monkeypatch.chdir(Path(__file__).parents[1])
     monkeypatch.setenv("JAVA_TOOL_OPTIONS", QUICK_JIT)
-    export = Export(tmp_path / "export")
-    command = [sys.executable, "-m", "talkmill", "--warehouse", tmp_path / "warehouse", "refresh"]
-    command += ["--export-root", export.root, "--checkpoints", tmp_path / "progress"]
-    command += ["--silver", "silver", "--target", "gold"]
-    for name in ("t1", "t2"):
-        export.add_transcript(name, message())
-        run = subprocess.run(command, capture_output=True, text=True, timeout=600)
-        assert run.returncode == 0, run.stderr
-    assert "LoadReport(baseline=2, change_rows=1, inserts=1)" in run.stdout
+    export, progress = Export(tmp_path / "export"), str(tmp_path / "progress")
+    export.add_transcript("t1", message())
+    command = [sys.executable, "-m", "talkmill", "--warehouse", tmp_path, "refresh"]
+    command += ["--export-root", export.root, "--checkpoints", progress]
+    command += ["--silver", "handed_over", "--target", "handed_over"]
+    run = subprocess.run(command, capture_output=True, text=True, timeout=600)
+    assert run.returncode == 0, run.stderr
+
+    create_namespace(spark, "handed_over", str(tmp_path / "handed_over.db"))
+    again = (spark, export.root, "handed_over", progress, "handed_over")
+    assert refresh(*again) == LoadReport(baseline=1)
+    assert values(spark.table("handed_over.conversations"), "id") == ["t1"]
+    export.add_transcript("t2", message())
+    assert refresh(*again) == LoadReport(baseline=2, change_rows=1, inserts=1)
 
 
 def test_every_command_runs(spark, namespace, tmp_path, capsys, monkeypatch):

@@ -184,7 +184,7 @@ class TestChangeFeed:
         with pytest.raises(BaselineError, match="initial load"):
             incremental_load(spark, self.upto(4), namespace)
         initial_load(spark, self.upto(1), namespace, hour_offset=2)
-        with pytest.raises(ValueError, match="offset 2"):
+        with pytest.raises(BaselineError, match="offset 2"):
             incremental_load(spark, self.upto(4), namespace)
 
     @pytest.mark.parametrize("when", ["before", "after"])
@@ -197,6 +197,13 @@ class TestChangeFeed:
         assert incremental_load(spark, self.upto(2), namespace).baseline == 4
         assert values(self.gold.messages(), "text") == ["inserted", "stored", "stored"]
 
+    def test_a_load_without_inserts_leaves_no_abandoned_files(self, spark, namespace, tmp_path):
+        initial_load(spark, self.upto(1), namespace)
+        stored = set((tmp_path / "tables").rglob("*.parquet"))
+        self.gold.stage("rewrite", self.gold.read())
+        incremental_load(spark, self.upto(2), namespace)
+        assert set((tmp_path / "tables").rglob("*.parquet")) == stored
+
     def test_a_deduplicated_table_is_merged_into_and_never_appended_to(self, spark, namespace):
         initial_load(spark, self.upto(1), namespace, deduplicate=True)
         with pytest.raises(ValueError, match="merge"):

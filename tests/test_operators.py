@@ -17,6 +17,7 @@ from talkmill.operators.ranking import large_groups, number_rows, number_within
 from talkmill.operators.users import identity_periods
 from talkmill.operators.versions import current_rows, current_values
 from talkmill.queries.stages import content_flatten, content_flatten_inferred
+from talkmill.session import default_settings
 from tests.builders import EPOCH, START, frame, transcript, user, values, wrapped
 
 TRANSCRIPTS = "conversationtranscript"
@@ -88,12 +89,14 @@ def test_identity_periods_run_across_days_of_many_and_of_few_changes(spark):
     assert values(periods, *bounds, "userfullname") == expected
 
 
-def test_components_span_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_components_span_long_chains_and_hubs(spark, in_one_task):
     names = [f"{n:03d}" for n in random.Random(3).sample(range(400), 400)]
     chain, hub, ring = names[:200], names[200:390], names[390:]
     edges = [*zip(chain, chain[1:]), *((hub[0], node) for node in hub), (chain[0], None)]
     edges += [*zip(ring, ring[1:] + ring[:1])] * 2
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+        found = connected_components(spark.createDataFrame(edges, "a string, b string"))
     expected = [(n, min(group)) for group in (chain, hub, ring) for n in group if n != min(group)]
     assert values(found, "node", "component") == sorted(expected)
 
@@ -162,6 +165,8 @@ def test_inferred_fields_agree_with_the_known_ones(spark, awkward_data):
     inferred = content_flatten_inferred(spark, awkward_data)
     known = content_flatten(spark, awkward_data)
     assert {"activities", "turns", "deep"} <= set(inferred.columns)
+    # Some rows have a string for their tags, so the inferred column is JSON text.
+    inferred = inferred.withColumn("tags", F.from_json("tags", "array<string>"))
     shared = ("id", "conversation_startdate", "locale", F.to_json("tags"))
     assert values(inferred, *shared, "schemaVersion") == values(known, *shared, "schema_version")
 

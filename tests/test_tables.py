@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from talkmill.plans.edits import compact, replace_keys
+from talkmill.sources.catalog import create_namespace
 from talkmill.sources.scratch import materialize, scratch_folder
 from talkmill.sources.tables import MissingTableError, Split, Table
 from tests.builders import values
@@ -77,10 +78,21 @@ def test_an_interrupted_drop_is_finished_by_the_next_commit(
         patch.setattr(Table, "_update_catalog", lambda *_: None)
         table.overwrite(rows(("new", JANUARY)))
     assert values(table.read(), "id") == ["new"]
-    table.publish(table.stage_properties(note="later"))
+    table.append(table.read(partitions=[]))
     assert ids_on_disk(spark, tmp_path) == ["new"]
 
 
+def test_a_catalog_that_has_forgotten_the_table_picks_it_up_again(
+    spark, namespace, table, rows, tmp_path
+):
+    table.append(rows(("a", JANUARY), ("b", FEBRUARY)), baseline=7)
+    create_namespace(spark, f"{namespace}_again", str(tmp_path / "tables"))
+    reopened = Table(spark, f"{namespace}_again", "order", table.split)
+    assert reopened.properties == {"baseline": 7}
+    replace_keys(reopened, rows(("b", None)).select("id"))
+    assert values(spark.table(reopened.name), "id") == ids_on_disk(spark, tmp_path) == ["a"]
+
+
 def test_columns_can_be_added_but_not_retyped(spark, table, rows):
     table.append(rows(("a", JANUARY)))
     table.append(rows(("b", JANUARY)).selectExpr("id AS ID", "day", "7 AS extra"))

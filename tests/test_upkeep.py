@@ -72,9 +72,11 @@ def test_backfill_names_only_the_nameless(spark, gold):
     assert gold.properties["baseline"] == 0
 
 
-@pytest.mark.parametrize("victim", ["conversations", "archive"])
-def test_retention_survives_a_stop_at_either_commit(gold, archive, victim):
-    with stopping("before", victim), pytest.raises(Stop):
+@pytest.mark.parametrize(
+    ("when", "victim"), [("before", "archive"), ("after", "archive"), ("after", "conversations")]
+)
+def test_retention_survives_a_stop_around_either_commit(gold, archive, when, victim):
+    with stopping(when, victim), pytest.raises(Stop):
         archive_expired(gold, archive, TODAY, 30)
     for _ in range(2):
         archive_expired(gold, archive, TODAY, 30)
