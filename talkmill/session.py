@@ -32,6 +32,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """For a while, apply those of the settings that the session has not chosen itself."""

@@ -4,10 +4,10 @@ import json
 from collections.abc import Callable
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from talkmill.session import default_settings
+from talkmill.session import default_settings, is_local
 from talkmill.sources import files
 from talkmill.sources.tables import Table
 
@@ -63,7 +63,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    with default_settings(stream.sparkSession, _STATE_STORE):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return LiveTable(table, writer.trigger(**trigger).foreachBatch(write_once).start())
 
 
@@ -76,3 +76,11 @@ def holds_batch(table: Table, progress: Progress) -> bool:
             " load its rows again, so restore that checkpoint or start with an empty table."
         )
     return stored.get("batch", -1) >= progress["batch"]
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """A stream opens one state store per shuffle partition; one machine needs one per core."""
+    if not is_local(spark):
+        return _STATE_STORE
+    cores = spark.sparkContext.defaultParallelism
+    return _STATE_STORE | {"spark.sql.shuffle.partitions": str(cores)}
