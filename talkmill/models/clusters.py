@@ -1,43 +1,47 @@
 """Discover the subjects that users ask about, without labels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmill.functions.text import literal, terms
-from talkmill.models.vocabulary import common_terms
+from talkmill.functions.text import terms
+from talkmill.models.vocabulary import UNTIL_CONVERGED
 from talkmill.operators.messages import opening_questions
 from talkmill.sources.scratch import materialize
 
-VOCABULARY_SIZE = 2_000
-
-# Rarer words are names and typing errors. Commoner ones say how a thing is asked, not what.
-_LEAST_SHARE, _MOST_SHARE = 0.001, 0.05
+# Cluster centres are dense, so their terms get fewer buckets than those of the other models.
+_TERM_BUCKETS = 1 << 13
+# The fit ends once no centre moves by more than this cosine distance.
+_TOLERANCE = 0.01
 
 
 def cluster_questions(conversations: DataFrame, clusters: int = 40, seed: int = 0) -> DataFrame:
     """Each conversation's opening ``question`` with the ``cluster_id`` of its subject.
 
-    This is spherical k-means on the questions' subject words. Questions with the same words
-    are one weighted point. The last id is kept for those that have no such word.
+    This is spherical k-means on all the questions' words, hashed and weighted by their rarity.
+    Questions with the same words are one weighted point.
     """
     questions = materialize(opening_questions(conversations).select("id", "question"), "questions")
-    worded = questions.selectExpr("*", f"{terms('question')} AS terms")
-    total = questions.count()
-    least, most = max(2, _LEAST_SHARE * total), _MOST_SHARE * total
-    vocabulary = common_terms(worded, "terms", least, most, VOCABULARY_SIZE)
-    if not vocabulary:
-        return questions.withColumn("cluster_id", F.lit(clusters - 1))
-
-    # A vector of zeros has no direction, so a question without subject words gets an empty one.
-    known = f"sort_array(filter(terms, term -> term IN ({', '.join(map(literal, vocabulary))})))"
-    subjects = worded.withColumn("subject", F.expr(f"split(array_join({known}, ' '), ' ')"))
-    vectorizer = CountVectorizerModel.from_vocabulary([*vocabulary, ""], "subject", "features")
-    points = materialize(subjects.groupBy("subject").count(), "subjects").where("subject[0] <> ''")
+    if questions.isEmpty():
+        return questions.withColumn("cluster_id", F.lit(0))
+
+    # A vector of zeros has no direction, so a question without words gets the empty one.
+    subject = f"split(array_join(sort_array({terms('question')}), ' '), ' ') AS subject"
+    subjects = questions.selectExpr("*", subject)
+    points = materialize(subjects.groupBy("subject").count(), "subjects")
+    hashing = HashingTF(inputCol="subject", outputCol="counts", numFeatures=_TERM_BUCKETS)
+    # Beside one point without any term, even a word that every question has keeps some weight.
+    blank = points.sparkSession.range(1).selectExpr("array() AS subject", "id AS count")
+    counted = hashing.transform(points.union(blank))
+    rarity = IDF(inputCol="counts", outputCol="features").fit(counted)
     model = KMeans(
-        k=clusters - 1, distanceMeasure="cosine", weightCol="count", maxIter=6, seed=seed
-    ).fit(vectorizer.transform(points))
-    return model.transform(vectorizer.transform(subjects)).selectExpr(
-        "id", "question", f"IF(subject[0] = '', {clusters - 1:d}, prediction) AS cluster_id"
-    )
+        k=clusters,
+        distanceMeasure="cosine",
+        weightCol="count",
+        maxIter=UNTIL_CONVERGED,
+        tol=_TOLERANCE,
+        seed=seed,
+    ).fit(rarity.transform(hashing.transform(points)))
+    clustered = model.transform(rarity.transform(hashing.transform(subjects)))
+    return clustered.selectExpr("id", "question", "prediction AS cluster_id")

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.text import terms
 from talkmill.models.labels import split_by_start
-from talkmill.models.vocabulary import common_terms
+from talkmill.models.vocabulary import UNTIL_CONVERGED, common_terms, hashed
 from talkmill.operators.messages import AGENT_ROLE, USER_ROLE, with_messages
 from talkmill.sources.scratch import cached
 
-VOCABULARY_SIZE = 5_000
-
 # A sign must be this common, in number and as a share of the examples, to be learned from.
 _LEAST_COUNT, _LEAST_SHARE = 3, 0.005
 
@@ -29,19 +27,19 @@ def predict_resolution(conversations: DataFrame, reviews: DataFrame, cutoff: dat
     examples = (
         with_messages(conversations, "role", "text")
         .where("size(messages) > 0")
-        .selectExpr("id", "conversation_startdate", f"{_signs()} AS signs")
+        .selectExpr("id", "conversation_startdate", f"{hashed(_signs())} AS signs")
     )
     labelled, new = split_by_start(examples, reviews, "resolved", cutoff)
     with cached(labelled):
         total, resolved = labelled.selectExpr("count(*)", "count_if(resolved)").collect()[0]
         least = max(_LEAST_COUNT, _LEAST_SHARE * total)
-        vocabulary = common_terms(labelled, "signs", least, total, VOCABULARY_SIZE)
+        vocabulary = common_terms(labelled, "signs", least)
         if not vocabulary or resolved in (0, total):
             prior = (resolved + 1) / (total + 2)
             return new.select("id", F.lit(prior).alias("resolved_probability"))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "signs", "features")
         training = vectorizer.transform(labelled.selectExpr("signs", "double(resolved) AS label"))
-        model = LogisticRegression(regParam=0.05, maxIter=15, tol=1e-3).fit(training)
+        model = LogisticRegression(regParam=0.05, maxIter=UNTIL_CONVERGED, tol=1e-3).fit(training)
     probability = vector_to_array(F.col("probability"))[1].alias("resolved_probability")
     return model.transform(vectorizer.transform(new)).select("id", probability)
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.text import terms
 from talkmill.models.labels import split_by_start
+from talkmill.models.vocabulary import hashed
 from talkmill.operators.columns import computed_once
 from talkmill.operators.messages import USER_ROLE, with_messages
 from talkmill.sources.scratch import cached
 
-VOCABULARY_SIZE = 20_000
-
 # How many standard deviations a term's chi-square must lie above that of chance.
 _SIGNIFICANCE = 5
 
@@ -26,10 +25,11 @@ def predict_topics(conversations: DataFrame, reviews: DataFrame, cutoff: date) -
     apart, so that names and pasted logs, however long, do not drown the few words that matter.
     """
     spoken = f"filter(messages, m -> m.role = {USER_ROLE}).text"
+    features = hashed(terms("array_join(spoken, ' ')"))
     examples = (
         computed_once(with_messages(conversations, "role", "text"), "spoken", spoken)
         .where("size(spoken) > 0")
-        .selectExpr("id", "conversation_startdate", f"{terms("array_join(spoken, ' ')")} AS terms")
+        .selectExpr("id", "conversation_startdate", f"{features} AS terms")
     )
     labelled, new = split_by_start(examples, reviews, "topic", cutoff)
     with cached(labelled):
@@ -46,7 +46,7 @@ def predict_topics(conversations: DataFrame, reviews: DataFrame, cutoff: date) -
 
 
 def _telling_terms(labelled: DataFrame, topic_sizes: dict[str, int]) -> list[str]:
-    """The terms whose spread over the topics is least likely to be chance."""
+    """All hashed terms whose spread over the topics is too uneven to be chance."""
     total, freedom = sum(topic_sizes.values()), len(topic_sizes) - 1
     shares = F.map_from_arrays(
         F.lit(list(topic_sizes)), F.lit([size / total for size in topic_sizes.values()])
@@ -60,4 +60,4 @@ def _telling_terms(labelled: DataFrame, topic_sizes: dict[str, int]) -> list[str
         .agg(F.expr("sum(seen * seen / share) / sum(seen) - sum(seen) AS chi_square"))
         .where(F.col("chi_square") > freedom + _SIGNIFICANCE * (2 * freedom) ** 0.5)
     )
-    return [row.term for row in scored.orderBy(F.desc("chi_square"), "term").take(VOCABULARY_SIZE)]
+    return sorted(row.term for row in scored.collect())

@@ -1,11 +1,20 @@
-"""Choose the terms that a model takes as features. A vocabulary is bounded, and so is the model."""
+"""What the models share. Terms are hashed, so a model is bounded without leaving any term out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TERM_BUCKETS = 1 << 18
 
-def common_terms(rows: DataFrame, column: str, least: float, most: float, size: int) -> list[str]:
-    """The ``size`` commonest terms in an array column that ``least`` to ``most`` rows hold."""
+# Spark's learners need an iteration limit. This one leaves the decision to their tolerance.
+UNTIL_CONVERGED = 2**31 - 1
+
+
+def hashed(terms: str) -> str:
+    """SQL for the distinct hash buckets of an array of terms, as text."""
+    return f"array_distinct(transform({terms}, term -> string(pmod(hash(term), {TERM_BUCKETS}))))"
+
+
+def common_terms(rows: DataFrame, column: str, least: float) -> list[str]:
+    """All the :func:`hashed` terms in an array column that at least so many rows hold."""
     counts = rows.select(F.explode(column).alias("term")).groupBy("term").count()
-    eligible = counts.where(F.col("count").between(least, most))
-    return [row.term for row in eligible.orderBy(F.desc("count"), "term").take(size)]
+    return sorted(row.term for row in counts.where(F.col("count") >= least).collect())
