@@ -27,9 +27,11 @@ def records(body: str) -> str:
     return f"regexp_extract_all({body}, {literal(_RECORD)}, 0)"
 
 
-def fields(record: str) -> str:
-    """All fields of a record, unquoted, empty ones included."""
+def fields(record: str, count: int | None = None) -> str:
+    """The fields of a record, or its first ``count``, unquoted and with empty ones included."""
     raw = f"regexp_extract_all(concat({record}, ','), {literal(_FIELD)}, 1)"
+    if count is not None:
+        raw = f"slice({raw}, 1, {count:d})"
     return f"transform({raw}, field -> {unwrapped('field')})"
 
 

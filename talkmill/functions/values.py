@@ -4,6 +4,8 @@ Spark's casts are generous: they trim, read ``1`` as true, ``2025`` as a date an
 number. Here a value must first have the right shape, and anything else becomes null.
 """
 
+import re
+
 from talkmill.functions.text import literal
 
 _WHOLE = r"[+-]?\d++"
@@ -46,6 +48,15 @@ def typed(text: str, sql_type: str) -> str:
     return f"IF({well_formed}, {value}, NULL)"
 
 
+def formatted(text: str, sql_type: str, pattern: str) -> str:
+    """A date or timestamp by a Spark datetime pattern, or null. Without a zone it is in UTC."""
+    if sql_type == "date":
+        return f"try_to_date({text}, {literal(pattern)})"
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        text, pattern = f"concat({text}, '|Z')", f"{pattern}|X"
+    return f"try_to_timestamp({text}, {literal(pattern)})"
+
+
 def is_valid(text: str, sql_type: str) -> str:
     """True if the text converts to the type named by the expression ``sql_type``."""
     checks = " ".join(f"WHEN '{name}' THEN {typed(text, name)} IS NOT NULL" for name in SHAPES)

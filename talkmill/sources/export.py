@@ -1,7 +1,7 @@
 """The raw export: a folder of headerless CSV files per entity, read in a batch or as a stream.
 
-Spark's CSV reader splits the records and hands every field over as text. Typing happens
-afterwards, field by field, so that a bad value never costs a record its other fields.
+Each file is split into records and fields by the export's own quoting rules, within one task.
+Typing happens afterwards, field by field, so that a bad value never costs a record its others.
 """
 
 from collections.abc import Sequence
@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from talkmill.functions import quoting
 from talkmill.functions.text import decoded_path, literal, quoted
-from talkmill.functions.values import matches, typed
+from talkmill.functions.values import formatted, matches, typed
+from talkmill.operators.columns import computed_once
 from talkmill.sources import files
 from talkmill.sources.folder import FILE_STREAM_OPTIONS, batch_bytes
 from talkmill.sources.manifest import entity_columns
@@ -19,7 +21,13 @@ from talkmill.sources.tables import empty_frame
 DATA_FILE_NAME = r"[^/_.][^/]*\.csv"
 LINEAGE_COLUMNS = {"_ingested_at": "timestamp", "_source_file": "string"}
 
-CSV_OPTIONS = {
+# The option that names the format of each type, where the export does not use ISO 8601.
+_FORMAT_OPTIONS = {"timestamp": "timestampFormat", "date": "dateFormat"}
+_STREAM_OPTIONS = {*FILE_STREAM_OPTIONS, "maxFilesPerTrigger", "maxBytesPerTrigger"}
+# Without the first, a subfolder named like a partition would hide the files beside it.
+_LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
+_CSV_OPTIONS = {
     # The dialect: no header, quoted fields may span lines, and inner quotes are doubled.
     "header": "false",
     "multiLine": "true",
@@ -30,20 +38,18 @@ CSV_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     # Left to guess the line end, the reader misreads mixed files and rewrites quoted CRLFs.
     "lineSep": "\n",
-    # JSON that lost its quotes spills into thousands of fields, which must not fail the file.
-    "maxColumns": "131072",
-    # The default buffer of two megabytes, allocated anew for each file, dwarfs most files.
-    "inputBufferSize": "65536",
-    # Without this, a subfolder named like a partition would hide the files beside it.
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.csv",
+    # JSON that lost its quotes spills into many fields. These are more than two megabytes hold.
+    "maxColumns": str(3 << 20),
 }
 
 
 def scan_entity(spark: SparkSession, export_root: str, entity: str, **options: str) -> DataFrame:
     """Every record of an entity's data files, typed by the manifest, with ``_source_file``.
 
-    ``options`` go to Spark's CSV reader, for exports that differ from the usual dialect.
+    The ``options`` ``timestampFormat`` and ``dateFormat`` replace ISO 8601 by a Spark datetime
+    pattern. Any option of Spark's CSV reader, such as ``sep`` or just ``multiLine``, has that
+    reader split the files. It serves other dialects, and files too large for a task to hold at
+    several times their size. But it cannot tell every quoted final CR from that of a line end.
     """
     columns = entity_columns(spark, export_root, [entity])[entity]
     if not files.exists(spark, f"{export_root}/{entity}"):
@@ -77,10 +83,16 @@ def with_lineage(records: DataFrame) -> DataFrame:
 
 
 def sample_records(
-    spark: SparkSession, export_root: str, entity: str, columns: Sequence[str], size: int = 5
+    spark: SparkSession,
+    export_root: str,
+    entity: str,
+    columns: Sequence[str],
+    size: int = 5,
+    **options: str,
 ) -> DataFrame:
     """A few records as ingest would read them, to see that no field spills into the next."""
-    return scan_entity(spark, export_root, entity).select(*map(quoted, columns)).limit(size)
+    records = scan_entity(spark, export_root, entity, **options)
+    return records.select(*map(quoted, columns)).limit(size)
 
 
 def _typed_records(
@@ -91,32 +103,53 @@ def _typed_records(
     columns: dict[str, str],
     options: dict[str, str],
 ) -> DataFrame:
-    folder = f"{export_root}/{entity}"
-    # One field more than declared shows whether the last declared one ends the record.
-    schema = ", ".join(f"_{place} string" for place in range(max(len(columns), 1) + 1))
-    raw = reader.schema(schema).options(**CSV_OPTIONS | options).csv(files.escape_glob(folder))
-
-    name = "_metadata.file_name"
+    folder, name = f"{export_root}/{entity}", "_metadata.file_name"
     own_path = f"concat({literal(files.encoded_path(spark, folder))}, '/', {name})"
     is_data_file = f"endswith(_metadata.file_path, {own_path}) AND {matches(name, DATA_FILE_NAME)}"
-    is_empty_line = r"_0 <=> '\r' AND _1 IS NULL"
-    values = (
-        f"{typed(_field(place), sql_type)} AS {quoted(column)}"
-        for place, (column, sql_type) in enumerate(columns.items())
-    )
+    csv_options = options.keys() - _STREAM_OPTIONS - set(_FORMAT_OPTIONS.values())
+    split = _split_by_csv_reader if csv_options else _split_by_quoting
+    records = split(reader, files.escape_glob(folder), len(columns), _LISTING_OPTIONS | options)
+
+    values = []
+    for place, (column, sql_type) in enumerate(columns.items()):
+        text, pattern = f"get(fields, {place})", options.get(_FORMAT_OPTIONS.get(sql_type))
+        value = formatted(text, sql_type, pattern) if pattern else typed(text, sql_type)
+        values.append(f"{value} AS {quoted(column)}")
     source_file = f"concat({literal(entity)}, '/', {decoded_path(name)})"
-    return raw.where(f"{is_data_file} AND NOT ({is_empty_line})").selectExpr(
-        *values, f"{source_file} AS _source_file"
-    )
+    return records.where(is_data_file).selectExpr(*values, f"{source_file} AS _source_file")
+
+
+def _split_by_quoting(
+    reader: DataFrameReader | DataStreamReader, folder: str, width: int, options: dict[str, str]
+) -> DataFrame:
+    """Each record's first ``fields``, empty ones as null, and the ``_metadata`` of its file."""
+    bodies = reader.options(**options).text(folder, wholetext=True)
+    records = bodies.selectExpr("_metadata", f"explode({quoting.records('value')}) AS record")
+    fields = f"transform({quoting.fields('record', width)}, field -> IF(field = '', NULL, field))"
+    return computed_once(records, "fields", fields)
+
+
+def _split_by_csv_reader(
+    reader: DataFrameReader | DataStreamReader, folder: str, width: int, options: dict[str, str]
+) -> DataFrame:
+    """The same from Spark's CSV reader, which holds only a record at a time."""
+    places = range(max(width, 1))
+    # One field more than declared shows whether the last declared one ends the record.
+    schema = ", ".join(f"_{place} string" for place in range(len(places) + 1))
+    raw = reader.schema(schema).options(**_CSV_OPTIONS | options).csv(folder)
+    is_empty_line = r"_0 <=> '\r' AND _1 IS NULL"
+    separator = options.get("sep", options.get("delimiter", ","))
+    fields = f"array({', '.join(_field(place, separator) for place in places)}) AS fields"
+    return raw.where(f"NOT ({is_empty_line})").selectExpr("_metadata", fields)
 
 
-def _field(place: int) -> str:
+def _field(place: int, separator: str) -> str:
     """A field without the CR that a CRLF leaves on a record's last field if that is unquoted.
 
     The reader does not say whether a field was quoted. So a quoted field also loses a final CR
     if it had no other need of quotes and the field after it is empty or missing.
     """
     text = f"_{place}"
-    needs_no_quotes = rf"""{text} NOT RLIKE '[",\n]'"""
-    left_over = rf"endswith({text}, '\r') AND _{place + 1} IS NULL AND {needs_no_quotes}"
+    is_plain = rf"""{text} NOT RLIKE '["\n]' AND NOT contains({text}, {literal(separator)})"""
+    left_over = rf"endswith({text}, '\r') AND _{place + 1} IS NULL AND {is_plain}"
     return f"IF({left_over}, nullif(left({text}, length({text}) - 1), ''), {text})"
