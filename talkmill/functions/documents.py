@@ -6,15 +6,19 @@ of an array that ends with a marker: the marker arrives as the second element on
 was exactly one value.
 """
 
+import secrets
+
 from talkmill.functions.text import literal
 
-END_MARKER = "_end_of_document"
+# Drawn anew in each process, so that no content can bring its own marker.
+END_MARKER = f"_end_of_document_{secrets.token_hex(16)}"
 
 _OBJECT_START = r"\A\s*\{"
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'flawed')"
-)
+_NO_LIMIT = 2**31 - 1
+_STRICT = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxNumLen', '{_NO_LIMIT}', 'maxNestingDepth', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}',
+    'columnNameOfCorruptRecord', 'flawed')"""
 
 
 def parsed_object(text: str, fields: str) -> str:

@@ -1,35 +1,29 @@
 """Count every field that occurs anywhere in transcript content.
 
-No SQL function descends to an unknown depth, so each task walks its documents in Python and
-hands on one tally per version, path and kind. Only those tallies are shuffled.
+Each document is taken apart level by level within its own row, in the JVM, until no object or
+array is left. It stays text throughout, so no number is too long and no nesting too deep. Only
+one tally per task, path and kind is shuffled.
 """
 
-import json
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkmill.functions.documents import parsed_object
 from talkmill.functions.quoting import unwrapped
+from talkmill.functions.text import literal
+from talkmill.operators.columns import computed_once
 
-# Executors receive the helpers below by value, and so need no install of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# The characters that each kind of JSON value starts with. Any other starts a number.
+JSON_KINDS = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n"}
 
-JSON_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_STRING_BODY}"'
+_OPENING, _CLOSING = r"{\[", r"}\]"
+_NO_BRACKETS = f'{_STRING}|[^"{_OPENING}{_CLOSING}]++'
+_NO_TEXTS = "CAST(array() AS array<string>)"
 
-_TALLY = "json_path string, json_kind string, found bigint, holders bigint, version bigint"
+# How many levels of brackets one regular expression passes over.
+_MATCHED_DEPTH = 12
 
 
 def field_census(transcripts: DataFrame) -> DataFrame:
@@ -37,73 +31,98 @@ def field_census(transcripts: DataFrame) -> DataFrame:
 
     A path reads like ``$.activities[].from.role``. Conflicting kinds give a row each.
     """
+    documents = computed_once(transcripts, "document", unwrapped("content"))
+    readable = documents.where(f"{parsed_object('document', '')} IS NOT NULL")
+    skeletons = computed_once(readable, "skeleton", _skeleton("document"))
     return (
-        transcripts.where("content IS NOT NULL")
-        .selectExpr(f"{unwrapped('content')} AS content", "_commit_version")
-        .mapInArrow(_tally, _TALLY)
-        .groupBy("json_path", "json_kind")
+        computed_once(skeletons, "fields", _fields("skeleton"))
+        .selectExpr(
+            "_commit_version",
+            "stack(2, false, fields, true, array_distinct(fields)) AS (once_per_row, listed)",
+        )
+        .selectExpr("_commit_version", "once_per_row", "explode(listed) AS field")
+        .groupBy("field")
         .agg(
-            F.expr("sum(found) AS value_count"),
-            F.expr("sum(holders) AS transcript_rows"),
-            F.expr("min(version) AS first_version"),
-            F.expr("max(version) AS last_version"),
+            F.expr("substring(field, instr(field, '$')) AS json_path"),
+            F.expr("substring_index(field, '$', 1) AS json_kind"),
+            F.expr("count_if(NOT once_per_row) AS value_count"),
+            F.expr("count_if(once_per_row) AS transcript_rows"),
+            F.expr("min(_commit_version) AS first_version"),
+            F.expr("max(_commit_version) AS last_version"),
         )
+        .drop("field")
     )
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_constant=_refuse)
-    found, holders = defaultdict(Counter), defaultdict(Counter)
-    for batch in batches:
-        for text, version in zip(batch["content"], batch["_commit_version"].to_pylist()):
-            try:
-                document = decoder.decode(text.as_py())
-            except (ValueError, RecursionError):
-                continue
-            if document and isinstance(document, dict):
-                counts = _count_values(document)
-                found[version].update(counts)
-                holders[version].update(counts.keys())
-    for version, counts in found.items():
-        yield pa.record_batch(
-            {
-                # A JSON key may hold half a surrogate pair, which UTF-8 cannot.
-                "json_path": [path.encode(errors="replace").decode() for path, _ in counts],
-                "json_kind": [kind for _, kind in counts],
-                "found": list(counts.values()),
-                "holders": [holders[version][field] for field in counts],
-                "version": [version] * len(counts),
-            }
-        )
-
-
-def _count_values(document: dict) -> dict[tuple[str, str], int]:
-    """The number of values per path and kind. All nodes of one path are handled together."""
-    counts = defaultdict(int)
-    pending = [("$", [document])]
-    while pending:
-        parent, nodes = pending.pop()
-        for key, values in _children(nodes).items():
-            path = f"{parent}[]" if key is None else f"{parent}.{key}"
-            types = list(map(type, values))
-            for value_type in set(types):
-                counts[path, JSON_KINDS[value_type]] += types.count(value_type)
-            if dict in types or list in types:
-                pending.append((path, values))
-    return counts
-
-
-def _children(nodes: list) -> dict[str | None, list]:
-    """The values in some nodes by key, with the elements of arrays under none."""
-    children = defaultdict(list)
-    for node in nodes:
-        if isinstance(node, dict):
-            for key, value in node.items():
-                children[key].append(value)
-        elif isinstance(node, list):
-            children[None] += node
-    return children
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def _skeleton(document: str) -> str:
+    """Valid JSON without white space, and with every string but the keys emptied."""
+    pattern = literal(rf'({_STRING})(?=\s*+:)|("){_STRING_BODY}(")|\s++')
+    return f"regexp_replace({document}, {pattern}, '$1$2$3')"
+
+
+def _fields(skeleton: str) -> str:
+    """For every value below the top of a document, its kind followed by its path."""
+    kinds = (f"WHEN '{c}' THEN '{kind}'" for kind, starts in JSON_KINDS.items() for c in starts)
+    field = f"CASE child.start {' '.join(kinds)} ELSE 'number' END || child.path"
+    members = f"""IF(levels_left <= {_MATCHED_DEPTH},
+        {_matched_members("node.json")}, {_counted_members("node.json")})"""
+    children = f"""flatten(transform(walk.unopened,
+        node -> transform({members}, member -> {_child("node.path", "member")})))"""
+    # As the argument of a function, the children are worked out once for both of their uses.
+    deeper = f"""transform(array({children}), level -> named_struct(
+        'unopened', filter(level, child -> child.start IN ('{{', '[')),
+        'seen', concat(walk.seen, transform(level, child -> {field}))))[0]"""
+    top = f"array(named_struct('path', '$', 'start', '{{', 'json', {skeleton}))"
+    return f"""aggregate(
+        sequence({_depth(skeleton)}, 1),
+        named_struct('unopened', {top}, 'seen', {_NO_TEXTS}),
+        (walk, levels_left) -> {deeper}).seen"""
+
+
+def _depth(skeleton: str) -> str:
+    """The most brackets that are open at once."""
+    return f"""aggregate(
+        split(regexp_replace({skeleton}, {literal(f"(?:{_NO_BRACKETS})++")}, ''), ''),
+        named_struct('now', 0, 'most', 0),
+        (open, bracket) -> named_struct(
+            'now', open.now + IF(bracket IN ('{{', '['), 1, -1),
+            'most', greatest(open.most, open.now))).most"""
+
+
+def _child(parent_path: str, member: str) -> str:
+    """The ``path``, first character and ``json`` of a member, which may have a key in front."""
+    key = f"regexp_extract({member}, {literal(f'^{_STRING}:')}, 0)"
+    step = r"""CASE
+        WHEN key = '' THEN '[]'
+        WHEN NOT contains(key, '\\') THEN '.' || substring(key, 2, length(key) - 3)
+        ELSE '.' || json_object_keys('{' || key || '0}')[0] END"""
+    return f"""transform(array({key}), key -> named_struct(
+        'path', {parent_path} || {step},
+        'start', substring({member}, length(key) + 1, 1),
+        'json', substring({member}, length(key) + 1)))[0]"""
+
+
+def _matched_members(container: str) -> str:
+    """The members of an object or array whose nesting is within ``_MATCHED_DEPTH``."""
+    nested = "(?!)"
+    for _ in range(_MATCHED_DEPTH):
+        nested = f"[{_OPENING}](?:{_NO_BRACKETS}|{nested})*+[{_CLOSING}]"
+    member = f'[{_OPENING},]((?:{_STRING}|[^",{_OPENING}{_CLOSING}]++|{nested})++)'
+    return f"regexp_extract_all({container}, {literal(member)}, 1)"
+
+
+def _counted_members(container: str) -> str:
+    """The same at any depth: the parts between commas, joined again while a bracket is open."""
+    inner = f"substring({container}, 2, length({container}) - 2)"
+    up_to_comma = literal(f'(?:{_STRING}|[^",]++)++')
+    opened, closed = (
+        f"length(regexp_replace(part, {literal(f'{_STRING}|[^{brackets}]')}, ''))"
+        for brackets in (_OPENING, _CLOSING)
+    )
+    rejoined = "array_prepend(slice(done.texts, 2, size(done.texts)), done.texts[0] || ',' || part)"
+    return f"""aggregate(
+        regexp_extract_all({inner}, {up_to_comma}, 0),
+        named_struct('depth', 0, 'texts', {_NO_TEXTS}),
+        (done, part) -> named_struct(
+            'depth', done.depth + {opened} - {closed},
+            'texts', IF(done.depth = 0, array_prepend(done.texts, part), {rejoined}))).texts"""
