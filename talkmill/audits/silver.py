@@ -14,11 +14,6 @@ from talkmill.operators.transcripts import START
 from talkmill.sources.silver import DELIVERY_COLUMNS
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named table with its number of rows, which Parquet's footers suffice for."""
-    return _per_table(tables, lambda rows: rows.selectExpr("count(*) AS row_count"))
-
-
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table: its rows, distinct ids, source files and last load time."""
     return _per_table(

@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from talkmill.sources.scratch import materialize
 
-_MOST_LARGE_GROUPS = 1000
-
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column], name: str, within: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    within: Sequence[str] = (),
+    slices: int | None = None,
 ) -> DataFrame:
     """Number the rows 1, 2, 3 in the given order, over the whole table or ``within`` groups.
 
     The rows are sorted into range slices, each slice numbers its own rows, and the sizes of
     earlier slices shift those numbers into place. The slices are written out first: their
     bounds come from a sample, so computing them twice could give two different numberings.
+    There are as many ``slices`` as shuffle partitions unless a number is given.
     """
     # Equal rows are told apart by their input partition, so that they too can fill many slices.
     # They compress to nearly nothing, so the number of slices must not be left to their bytes.
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(slices, *within, *order, "_origin")
@@ -47,28 +50,6 @@ def number_rows(
     return numbered.drop("_run", "_slice", "_row", "_shift")
 
 
-def large_groups(rows: DataFrame, key: str, size: Column, threshold: int) -> list:
-    """The keys of the largest groups whose summed ``size`` exceeds the threshold.
-
-    The list is bounded, and any group left off it holds at most a thousandth of the total.
-    """
-    sizes = rows.groupBy(key).agg(F.sum(size).alias("_size")).where(F.col("_size") > threshold)
-    return [row[0] for row in sizes.orderBy(F.desc("_size")).take(_MOST_LARGE_GROUPS)]
-
-
-def number_within(
-    rows: DataFrame, key: str, order: Sequence[Column], name: str, large_keys: Sequence = ()
-) -> DataFrame:
-    """Number the rows of each group: in slices for the ``large_keys``, else with a window."""
-    number = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
-    if not large_keys:
-        return rows.withColumn(name, number)
-    listed = F.col(key).isin([value for value in large_keys if value is not None])
-    is_large = F.when(F.isnull(key), None in large_keys).otherwise(listed)
-    ordinary = rows.where(~is_large).withColumn(name, number)
-    return ordinary.unionByName(number_rows(rows.where(is_large), order, name, within=[key]))
-
-
 def top_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], size: int) -> DataFrame:
     """Each group's first ``size`` rows, with their ``place``.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from talkmill.functions.times import utc_date
+from talkmill.operators.messages import with_activities
 from talkmill.operators.versions import current_rows, current_values
 
 START = "conversationstarttime"
@@ -29,3 +30,12 @@ def conversations(transcripts: DataFrame) -> DataFrame:
 def conversation_headers(transcripts: DataFrame) -> DataFrame:
     """The same conversations without their content, at a fraction of the cost."""
     return described(current_values(transcripts, START, AGENT_NAME, AGENT_ID))
+
+
+def conversation_outlines(transcripts: DataFrame, *fields: str) -> DataFrame:
+    """The same conversations with just the given message fields in place of their content.
+
+    Content is parsed where it lies, so only those fields are shuffled to choose the current copy.
+    """
+    outline = (START, AGENT_NAME, AGENT_ID, "readable", "activities")
+    return described(current_values(with_activities(transcripts, *fields), *outline))

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.text import quoted
+from talkmill.sources.scratch import materialize
 
 RECENCY = ("versionnumber", "_ingested_at")
 
-_MOST_LISTED_IDS = 1000
-
 
 def current_rows(rows: DataFrame, *keys: str, first: Sequence[str] = ()) -> DataFrame:
     """The current row per key. Greater values of the ``first`` expressions outrank all else."""
@@ -25,28 +24,23 @@ def current_rows(rows: DataFrame, *keys: str, first: Sequence[str] = ()) -> Data
 def current_values(rows: DataFrame, *columns: str) -> DataFrame:
     """Some narrow columns of each id's current row, without shuffling the wide ones.
 
-    The other columns matter only as tie-breakers, and only for ids whose equally recent copies
-    disagree on ``columns``. Those ids are looked up first. Normally there are none and the wide
-    columns are never read; if there are too many to list, every row carries its tie-breakers.
+    The other columns matter only as tie-breakers, for ids whose most recent copies disagree on
+    ``columns``. One pass over the narrow columns settles all other ids, and just the rows of the
+    contested ones are read whole. Normally there are none, and Spark drops that scan.
     """
-    narrow = ["id", *RECENCY, *columns]
-    # The search shuffles hashes only. Nulls are flagged because the hash passes over them.
-    values = F.xxhash64(*columns, *map(F.isnull, columns))
-    contested = (
-        rows.groupBy(F.xxhash64("id").alias("id_hash"), F.xxhash64(*RECENCY))
-        .agg((F.min(values) < F.max(values)).alias("disagree"))
-        .where("disagree")
-        .select("id_hash")
-        .distinct()
-        .take(_MOST_LISTED_IDS + 1)
-    )
-    tie_breaker = F.struct(*map(quoted, rows.columns))
-    if not contested:
-        tie_breaker = F.lit(0)
-    elif len(contested) <= _MOST_LISTED_IDS:
-        tie_breaker = F.when(F.xxhash64("id").isin([row.id_hash for row in contested]), tie_breaker)
-    candidates = rows.select(*narrow, tie_breaker.alias("_tie_breaker"))
-    return _greatest(candidates, ["id"], [*RECENCY, "_tie_breaker"]).drop("_tie_breaker")
+    narrow = [*RECENCY, *columns]
+    # The hash passes over nulls, which the JSON makes up for.
+    digest = F.xxhash64(*columns, F.to_json(F.struct(*columns)))
+    highest = F.max(F.struct(*RECENCY, "_digest", *columns))
+    lowest = F.max(F.struct(*RECENCY, F.expr("~_digest AS _inverted")))
+    disagree = highest["_digest"] != F.bitwise_not(lowest["_inverted"])
+    values = (highest[name].alias(name) for name in narrow)
+    by_id = rows.withColumn("_digest", digest).groupBy("id")
+    latest = materialize(by_id.agg(*values, disagree.alias("_contested")), "latest")
+    # Stored, so that Spark knows how few they are before it would shuffle the wide rows.
+    contested = materialize(latest.where("_contested").selectExpr("id AS _id"), "contested")
+    decided = current_rows(rows.join(contested, F.expr("id <=> _id"), "left_semi"), "id")
+    return latest.where("NOT _contested").drop("_contested").union(decided.select("id", *narrow))
 
 
 def _greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

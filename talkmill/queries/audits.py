@@ -9,8 +9,8 @@ from talkmill.sources.folder import (
     MANIFESTS,
     TRANSCRIPTS,
     USERS,
-    read_for_parsing,
     read_table,
+    read_transcripts,
 )
 from talkmill.sources.manifest import check_request, declared_attributes, latest_manifest
 from talkmill.sources.scratch import scratch_namespace
@@ -63,30 +63,30 @@ def latest_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's conversations reached silver."""
-    return silver.arrival_lags(read_table(spark, data_dir, TRANSCRIPTS))
+    return silver.arrival_lags(read_transcripts(spark, data_dir))
 
 
 def content_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine of transcripts that give gold no row."""
     target = scratch_namespace(spark, "quarantine")
-    rejected = quarantine_content(read_for_parsing(spark, data_dir), target)
+    rejected = quarantine_content(read_transcripts(spark, data_dir), target)
     return rejected.select("id", "_source_file", "_commit_version", "reason", "content")
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per silver commit, an account of every row on its way to gold."""
-    return gold.reconcile(read_for_parsing(spark, data_dir), read_table(spark, data_dir, USERS))
+    return gold.reconcile(read_transcripts(spark, data_dir), read_table(spark, data_dir, USERS))
 
 
 def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agent and channel, the messages with missing or implausible fields."""
-    return gold.field_defects(read_for_parsing(spark, data_dir))
+    return gold.field_defects(read_transcripts(spark, data_dir))
 
 
 def sender_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory ids that match no user row, or several."""
     users = read_table(spark, data_dir, USERS)
-    return gold.broken_matches(read_for_parsing(spark, data_dir), users)
+    return gold.broken_matches(read_transcripts(spark, data_dir), users)
 
 
 def _silver_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -5,7 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.operators.gold import counted_messages
-from talkmill.operators.transcripts import conversation_headers, conversations
+from talkmill.operators.transcripts import (
+    conversation_headers,
+    conversation_outlines,
+    conversations,
+)
 from talkmill.plans.publish import export_texts, store_conversations, store_user_sketches
 from talkmill.queries.stages import gold_view
 from talkmill.reports import audience, dialogue, pages, reading, sketches, traffic
@@ -13,10 +17,9 @@ from talkmill.reports.scorecard import agent_scorecards
 from talkmill.sources.folder import (
     REVIEWS,
     SAVED_VIEWS,
-    TRANSCRIPTS,
     USERS,
-    read_for_parsing,
     read_table,
+    read_transcripts,
 )
 from talkmill.sources.scratch import scratch_folder, scratch_namespace
 
@@ -28,6 +31,8 @@ PAGE_FILTER = {
 }
 SEARCH_WORDS = ("refund", "password")
 
+_SENDER = ("role", "directory_id")
+
 
 def conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary page: conversations, messages and users per day, agent and channel."""
@@ -53,8 +58,7 @@ def agent_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail page of every conversation: its messages in order, with sender and icon."""
-    large_ids = pages.large_transcript_ids(read_table(spark, data_dir, TRANSCRIPTS))
-    return pages.conversation_lines(gold_view(spark, data_dir), large_ids=large_ids)
+    return pages.conversation_lines(gold_view(spark, data_dir))
 
 
 def report_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +74,17 @@ def summary_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcripts_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transcript rows, numbered from newest to oldest for paging."""
-    return reading.transcripts_by_recency(read_table(spark, data_dir, TRANSCRIPTS))
+    return reading.transcripts_by_recency(read_transcripts(spark, data_dir))
 
 
 def messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages, numbered from newest to oldest for paging."""
-    return reading.messages_by_recency(read_for_parsing(spark, data_dir))
+    return reading.messages_by_recency(read_transcripts(spark, data_dir))
 
 
 def conversation_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as one readable text, as read back from the export."""
-    return export_texts(read_table(spark, data_dir, TRANSCRIPTS), scratch_folder(spark, "texts"))
+    return export_texts(read_transcripts(spark, data_dir), scratch_folder(spark, "texts"))
 
 
 def message_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,32 +105,32 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_agent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's weekly conversations, share of the week and growth."""
-    return traffic.weekly_trend(conversation_headers(read_table(spark, data_dir, TRANSCRIPTS)))
+    return traffic.weekly_trend(conversation_headers(read_transcripts(spark, data_dir)))
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's daily conversations against the same weekday of the four weeks before."""
-    return traffic.unusual_days(conversation_headers(read_table(spark, data_dir, TRANSCRIPTS)))
+    return traffic.unusual_days(conversation_headers(read_transcripts(spark, data_dir)))
 
 
 def hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and conversations per channel, local weekday and hour."""
-    return traffic.load_by_hour(_conversations(spark, data_dir))
+    return traffic.load_by_hour(_outlines(spark, data_dir, "channel", "role", "second"))
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's daily peak of simultaneous conversations."""
-    return traffic.daily_peaks(_conversations(spark, data_dir))
+    return traffic.daily_peaks(_outlines(spark, data_dir, "second"))
 
 
 def agent_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long users wait for each agent's replies, in exact percentiles."""
-    return dialogue.response_times(_conversations(spark, data_dir))
+    return dialogue.response_times(_outlines(spark, data_dir, "role", "second"))
 
 
 def conversation_endings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each agent's conversations end."""
-    return dialogue.endings(_conversations(spark, data_dir))
+    return dialogue.endings(_outlines(spark, data_dir, "role"))
 
 
 def top_opening_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,60 +140,66 @@ def top_opening_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users go from one agent to another within an hour."""
-    return dialogue.switches(_conversations(spark, data_dir))
+    return dialogue.switches(_outlines(spark, data_dir, *_SENDER))
 
 
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's key figures, from conversations that are parsed and stored once for all."""
     target = scratch_namespace(spark, "parsed")
-    return agent_scorecards(store_conversations(read_table(spark, data_dir, TRANSCRIPTS), target))
+    return agent_scorecards(store_conversations(read_transcripts(spark, data_dir), target))
 
 
 def top_users_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's ten most active signed-in users."""
-    return audience.top_users(_conversations(spark, data_dir), read_table(spark, data_dir, USERS))
+    users = read_table(spark, data_dir, USERS)
+    return audience.top_users(_outlines(spark, data_dir, *_SENDER), users)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, 7-day and 28-day active users."""
-    return audience.active_users(_conversations(spark, data_dir))
+    return audience.active_users(_outlines(spark, data_dir, *_SENDER))
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each agent's new users come back in later weeks."""
-    return audience.weekly_retention(_conversations(spark, data_dir))
+    return audience.weekly_retention(_outlines(spark, data_dir, *_SENDER))
 
 
 def manager_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent use in each user's whole organization."""
-    return audience.team_usage(_conversations(spark, data_dir), read_table(spark, data_dir, USERS))
+    users = read_table(spark, data_dir, USERS)
+    return audience.team_usage(_outlines(spark, data_dir, *_SENDER), users)
 
 
 def sender_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel sender id with the group of ids that it is linked to."""
-    return audience.identity_groups(read_for_parsing(spark, data_dir))
+    return audience.identity_groups(read_transcripts(spark, data_dir))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's users per month and in all, estimated from stored daily sketches."""
     target = scratch_namespace(spark, "sketches")
-    return sketches.users_per_month(store_user_sketches(read_for_parsing(spark, data_dir), target))
+    return sketches.users_per_month(store_user_sketches(read_transcripts(spark, data_dir), target))
 
 
 def approx_conversation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each agent's conversation lengths and durations."""
-    return sketches.conversation_percentiles(read_for_parsing(spark, data_dir))
+    return sketches.conversation_percentiles(read_transcripts(spark, data_dir))
 
 
 def approx_frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent user phrases and canned agent replies, with estimated counts."""
-    return sketches.frequent_phrases(read_for_parsing(spark, data_dir))
+    return sketches.frequent_phrases(read_transcripts(spark, data_dir))
 
 
 def _counted(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     users = read_table(spark, data_dir, USERS)
-    return counted_messages(read_for_parsing(spark, data_dir), users, field)
+    return counted_messages(read_transcripts(spark, data_dir), users, field)
 
 
 def _conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conversations(read_table(spark, data_dir, TRANSCRIPTS))
+    return conversations(read_transcripts(spark, data_dir))
+
+
+def _outlines(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return conversation_outlines(read_transcripts(spark, data_dir), *fields)

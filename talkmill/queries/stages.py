@@ -10,14 +10,14 @@ from talkmill.operators.gold import gold_messages, match_users, timed_messages
 from talkmill.operators.messages import message_rows, with_activities
 from talkmill.operators.transcripts import START, described
 from talkmill.operators.users import SENDER_COLUMNS, senders
-from talkmill.sources.folder import CHANGES, TRANSCRIPTS, USERS, read_for_parsing, read_table
+from talkmill.sources.folder import CHANGES, USERS, read_table, read_transcripts
 
 _MESSAGE = ("id", "message_index")
 
 
 def transcript_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the load reads of each transcript row."""
-    return described(read_table(spark, data_dir, TRANSCRIPTS)).select(*content.METADATA, "content")
+    return described(read_transcripts(spark, data_dir)).select(*content.METADATA, "content")
 
 
 def user_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def user_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version that a full load would store as its baseline."""
     greatest = f"coalesce(max(_commit_version), {NO_VERSION}) AS version"
-    return read_table(spark, data_dir, TRANSCRIPTS).selectExpr(greatest)
+    return read_transcripts(spark, data_dir).selectExpr(greatest)
 
 
 def insert_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,71 +39,71 @@ def insert_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcript row's start beside its UTC date."""
-    transcripts = described(read_table(spark, data_dir, TRANSCRIPTS))
+    transcripts = described(read_transcripts(spark, data_dir))
     return transcripts.select("id", START, "conversation_startdate")
 
 
 def local_start_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcript row's start beside its local time."""
     local = f"{local_time(START, DEFAULT_HOUR_OFFSET)} AS conversation_starttime"
-    return read_table(spark, data_dir, TRANSCRIPTS).selectExpr("id", START, local)
+    return read_transcripts(spark, data_dir).selectExpr("id", START, local)
 
 
 def content_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcript row's content, freed of left-over CSV quoting."""
-    repaired = content.unwrap_content(read_table(spark, data_dir, TRANSCRIPTS))
+    repaired = content.unwrap_content(read_transcripts(spark, data_dir))
     return repaired.select("id", "versionnumber", "was_wrapped", "content")
 
 
 def content_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and kind found in any content, with how common and how old it is."""
-    return field_census(read_for_parsing(spark, data_dir))
+    return field_census(read_transcripts(spark, data_dir))
 
 
 def content_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row's content can be read, and the types of its activities in order."""
-    return with_activities(read_for_parsing(spark, data_dir)).selectExpr(
+    return with_activities(read_transcripts(spark, data_dir)).selectExpr(
         "id", "versionnumber", "readable", "array_join(activities.type, ',', '') AS activity_types"
     )
 
 
 def content_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcript row's metadata beside the known top-level fields of its content."""
-    return content.flatten_known(read_for_parsing(spark, data_dir))
+    return content.flatten_known(read_transcripts(spark, data_dir))
 
 
 def content_flatten_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transcript row's metadata beside all top-level fields that any content has."""
-    return content.flatten_inferred(read_for_parsing(spark, data_dir))
+    return content.flatten_inferred(read_transcripts(spark, data_dir))
 
 
 def activity_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per activity of any type, from an array that is found without being named."""
-    return content.explode_array(read_for_parsing(spark, data_dir))
+    return content.explode_array(read_transcripts(spark, data_dir))
 
 
 def message_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities that are messages, by transcript and position."""
-    messages = message_rows(read_for_parsing(spark, data_dir), "activity_id")
+    messages = message_rows(read_transcripts(spark, data_dir), "activity_id")
     return messages.selectExpr("id", "position AS message_index", "activity_id")
 
 
 def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's channel, text, epoch and sender, typed."""
     sender = ("from_aadObjectId", "from_id", "from_role")
-    messages = timed_messages(read_for_parsing(spark, data_dir))
+    messages = timed_messages(read_transcripts(spark, data_dir))
     return messages.select(*_MESSAGE, "channelId", "text", "conversation_part_timestamp", *sender)
 
 
 def local_message_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's epoch beside its local time in whole seconds."""
-    messages = timed_messages(read_for_parsing(spark, data_dir))
+    messages = timed_messages(read_transcripts(spark, data_dir))
     return messages.select(*_MESSAGE, "conversation_part_timestamp", "conversation_part_starttime")
 
 
 def user_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message beside every user row that has its sender's directory id."""
-    messages = timed_messages(read_for_parsing(spark, data_dir))
+    messages = timed_messages(read_transcripts(spark, data_dir))
     matched = match_users(messages, read_table(spark, data_dir, USERS))
     return matched.select(*_MESSAGE, "from_aadObjectId", *SENDER_COLUMNS)
 
@@ -120,4 +120,4 @@ def sender_icon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a full load would write, computed on the fly."""
-    return gold_messages(read_for_parsing(spark, data_dir), read_table(spark, data_dir, USERS))
+    return gold_messages(read_transcripts(spark, data_dir), read_table(spark, data_dir, USERS))

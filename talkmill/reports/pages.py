@@ -5,19 +5,16 @@ directory ids on those rows. Null is a group of its own throughout. The function
 also take :func:`talkmill.operators.gold.counted_messages` in place of gold.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmill.operators.ranking import large_groups, number_within
+from talkmill.operators.ranking import number_rows
 from talkmill.operators.transcripts import AGENT_NAME
+from talkmill.sources.scratch import cached
 
-LINES_PER_TASK = 100_000
-
-_BYTES_PER_MESSAGE = 100
 _AGENT = f"{AGENT_NAME} AS agent_name"
 _CHANNEL = "channelId AS channel"
 _MEASURES = ("conversations", "messages", "users")
@@ -108,29 +105,23 @@ def agent_conversations(gold: DataFrame, agent: str | None = None) -> DataFrame:
     )
 
 
-def conversation_lines(
-    gold: DataFrame, transcript_id: str | None = None, large_ids: Sequence[str] | None = None
-) -> DataFrame:
+def conversation_lines(gold: DataFrame, transcript_id: str | None = None) -> DataFrame:
     """The messages of one conversation, or of all, numbered in the order they are shown.
 
-    An id that was exported very many times is numbered by many tasks. Such ``large_ids`` are
-    found by counting gold's rows, unless the caller has a cheaper way to know them.
+    They are numbered in range slices, so an id that was exported very often fills many tasks.
     """
-    if transcript_id is not None:
-        gold = gold.where(F.col("id") == transcript_id)
-    if large_ids is None:
-        large_ids = large_groups(gold, "id", F.lit(1), LINES_PER_TASK)
     shown = ("conversation_part_starttime", "message_index", "from", "from_icon", "text")
     order = [F.asc_nulls_last(name) for name in (*shown[:2], "text", "from", "from_icon")]
-    numbered = number_within(gold.select("id", *shown), "id", order, "line_number", large_ids)
-    lines = numbered.select("id", F.expr("int(line_number) AS line_number"), *shown)
-    return lines if transcript_id is None else lines.orderBy("line_number")
 
+    def numbered(messages: DataFrame) -> DataFrame:
+        lines = number_rows(messages, order, "line_number", within=["id"])
+        return lines.select("id", F.expr("int(line_number) AS line_number"), *shown)
 
-def large_transcript_ids(transcripts: DataFrame) -> list[str]:
-    """The ``large_ids`` of :func:`conversation_lines`, judged from silver without parsing it."""
-    lines = F.octet_length("content") / _BYTES_PER_MESSAGE
-    return large_groups(transcripts, "id", lines, LINES_PER_TASK)
+    if transcript_id is None:
+        return numbered(gold.select("id", *shown))
+    # Slicing reads its input twice, and one search through gold is enough.
+    with cached(gold.where(F.col("id") == transcript_id).select("id", *shown)) as conversation:
+        return numbered(conversation).orderBy("line_number")
 
 
 def _members(gold: DataFrame, *group: str) -> DataFrame:

@@ -16,7 +16,6 @@ from talkmill.operators.messages import (
 )
 from talkmill.operators.ranking import number_rows, top_per_group
 from talkmill.operators.transcripts import described
-from talkmill.sources.scratch import cached
 
 _SAMPLE_SHARDS = 1024
 
@@ -33,9 +32,12 @@ def transcripts_by_recency(transcripts: DataFrame) -> DataFrame:
 
 
 def messages_by_recency(
-    transcripts: DataFrame, hour_offset: int = DEFAULT_HOUR_OFFSET
+    transcripts: DataFrame, hour_offset: int = DEFAULT_HOUR_OFFSET, slices: int | None = None
 ) -> DataFrame:
-    """Every message of every transcript row with its ``place``, from the newest to the oldest."""
+    """Every message of every transcript row with its ``place``, from the newest to the oldest.
+
+    They are sorted in so many ``slices``, by default one per shuffle partition.
+    """
     messages = message_rows(transcripts, "second", "role", "text").selectExpr(
         "id",
         "position AS message_index",
@@ -50,9 +52,7 @@ def messages_by_recency(
         F.asc_nulls_last("from_role"),
         F.asc_nulls_last("text"),
     ]
-    # Sorting reads its input twice, first for a sample, and parsing is the costly part.
-    with cached(messages):
-        return number_rows(messages, order, "place").select("place", *messages.columns)
+    return number_rows(messages, order, "place", slices=slices).select("place", *messages.columns)
 
 
 def conversation_texts(conversations: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import SparkSession
 
 from talkmill.functions.text import literal, quoted
+from talkmill.session import is_local
 from talkmill.sources.files import make_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -19,6 +20,11 @@ def identifier(name: str) -> str:
     return quoted(name)
 
 
+def qualified(namespace: str) -> str:
+    """A namespace, quoted part by part. It may be preceded by its catalog and a dot."""
+    return ".".join(map(identifier, namespace.split(".", 1)))
+
+
 def column_list(columns: dict[str, str]) -> str:
     """Columns (name to SQL type) as DDL."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
@@ -27,21 +33,24 @@ def column_list(columns: dict[str, str]) -> str:
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a namespace unless it exists; by default in the session's warehouse folder."""
     place = f" LOCATION {literal(location)}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(namespace)}{place}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified(namespace)}{place}")
 
 
 def namespace_location(spark: SparkSession, namespace: str) -> str:
     """The folder that a namespace has, or will have once it is created."""
-    if spark.catalog.databaseExists(identifier(namespace)):
-        return spark.catalog.getDatabase(identifier(namespace)).locationUri.rstrip("/")
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace.lower()}.db"
+    if spark.catalog.databaseExists(qualified(namespace)):
+        return spark.catalog.getDatabase(qualified(namespace)).locationUri.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not is_local(spark) and re.fullmatch("file:.*/spark-warehouse", warehouse):
+        raise RuntimeError("Set spark.sql.warehouse.dir to a folder that all executors share")
+    return f"{warehouse}/{namespace.rpartition('.')[2].lower()}.db"
 
 
 class CatalogEntry:
     """A managed, partitioned Parquet table. Partitions go by their paths, as in ``a=1/b=2``."""
 
     def __init__(self, spark: SparkSession, namespace: str, name: str, location: str):
-        self.name = f"{identifier(namespace)}.{identifier(name)}"
+        self.name = f"{qualified(namespace)}.{identifier(name)}"
         self._spark, self._namespace, self._location = spark, namespace, location
 
     def declare(self, columns: dict[str, str], partition_columns: Sequence[str]) -> set[str]:

@@ -17,7 +17,6 @@ REVIEWS = "transcript_reviews"
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
 _BATCH_BYTES_PER_CORE = 512 << 20
-_SPREAD_BYTES_PER_CORE = (128 << 10, 4 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,9 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.escape_glob(_location(data_dir, name)))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str = TRANSCRIPTS) -> DataFrame:
-    """A table whose JSON is parsed before any shuffle, in enough pieces for all cores."""
-    return _spread_if_small(read_table(spark, data_dir, name), _location(data_dir, name))
+def read_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transcript rows of a data folder."""
+    return read_table(spark, data_dir, TRANSCRIPTS)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,8 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     reader = reader.options(**FILE_STREAM_OPTIONS, maxBytesPerTrigger=batch_bytes(spark))
     # As a glob, the path may name a single file as well as a directory.
-    stream = reader.parquet(f"{files.escape_glob(data_dir)}/{{{name}.parquet}}")
-    return _spread_if_small(stream, _location(data_dir, name))
+    return reader.parquet(f"{files.escape_glob(data_dir)}/{{{name}.parquet}}")
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -44,17 +42,5 @@ def batch_bytes(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def _spread_if_small(rows: DataFrame, location: str) -> DataFrame:
-    """Shuffle a table only if it is too small for Spark to give each core a piece.
-
-    Spark sizes tasks by compressed bytes, so a few megabytes get one or two tasks although
-    parsing them takes seconds.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    least, most = _SPREAD_BYTES_PER_CORE
-    per_core = files.total_bytes(rows.sparkSession, location) / cores
-    return rows.repartition(cores) if least < per_core < most else rows
-
-
 def _location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

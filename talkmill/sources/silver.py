@@ -1,23 +1,25 @@
 """Silver: typed, append-only tables of exported records, and the change feed read from them."""
 
 import uuid
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmill.operators.changes import greatest_version, in_version_range
 from talkmill.sources import files
+from talkmill.sources.catalog import qualified
 from talkmill.sources.export import LINEAGE_COLUMNS
 from talkmill.sources.folder import (
     CHANGES,
     HISTORY,
     TRANSCRIPTS,
     USERS,
-    read_for_parsing,
     read_table,
+    read_transcripts,
 )
 from talkmill.sources.tables import MissingTableError, Table
 
@@ -40,7 +42,20 @@ class SilverTable(Table):
         Ingest progress and gold baselines belong to one generation, so both lapse in the same
         commit that discards the rows.
         """
-        self.truncate(columns | LINEAGE_COLUMNS, entity=self.entity, generation=uuid.uuid4().hex)
+        generation = uuid.uuid4().hex
+        self.truncate(columns | LINEAGE_COLUMNS, entity=self.entity, generation=generation, rows=0)
+
+    @property
+    def row_count(self) -> int:
+        """The number of rows, which the last commit knows unless it predates such totals."""
+        stored = self.properties
+        return stored["rows"] if "rows" in stored else self.read().count()
+
+    def append(self, rows: DataFrame, **properties: Any) -> None:
+        """Add rows, and commit the new total with them. Only the new files' footers are read."""
+        staged = self.stage("append", rows, **properties)
+        total = self.row_count + self.read(staged.partitions_after(staged.number - 1)).count()
+        self.publish(replace(staged, properties=staged.properties | {"rows": total}))
 
 
 class Silver(Protocol):
@@ -81,14 +96,51 @@ class IngestedSilver:
         return self._transcripts.read(self._commit.partitions)
 
     def changes(self, after: int) -> DataFrame:
-        return self._transcripts.read(self._commit.partitions_after(after)).selectExpr(
-            "*", "'insert' AS _change_type", "_ingested_at AS _commit_timestamp"
-        )
+        return _as_inserts(self._transcripts.read(self._commit.partitions_after(after)))
 
     def users(self) -> DataFrame:
         return self._users.read()
 
 
+class UnversionedSourceError(RuntimeError):
+    """An increment is asked of a table that does not say which rows are new."""
+
+
+class CatalogSilver:
+    """Silver kept by another system as ordinary tables of a namespace.
+
+    If the transcripts have a ``_commit_version``, the table is taken to be append-only, and rows
+    above a baseline are its inserts. Without one it serves full loads only.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        names = [f"{qualified(namespace)}.{table}" for table in (TRANSCRIPTS, USERS)]
+        if missing := [name for name in names if not spark.catalog.tableExists(name)]:
+            raise MissingTableError(f"Ingest or create {' and '.join(missing)} first")
+        self._transcripts, self._users = map(spark.table, names)
+        self._is_versioned = "_commit_version" in self._transcripts.columns
+        self.identity = spark.catalog.getDatabase(qualified(namespace)).locationUri
+
+    @cached_property
+    def table_version(self) -> int:
+        return greatest_version(self._transcripts, "_commit_version") if self._is_versioned else 0
+
+    @property
+    def latest_version(self) -> int:
+        if not self._is_versioned:
+            raise UnversionedSourceError(f"{TRANSCRIPTS} has no _commit_version. Run a full load.")
+        return self.table_version
+
+    def transcripts(self) -> DataFrame:
+        return _completed(self._transcripts).where(f"_commit_version <= {self.table_version}")
+
+    def changes(self, after: int) -> DataFrame:
+        return _as_inserts(in_version_range(self.transcripts(), after, self.latest_version))
+
+    def users(self) -> DataFrame:
+        return _completed(self._users)
+
+
 class FolderSilver:
     """Silver kept by another system and handed over as a data folder.
 
@@ -113,11 +165,11 @@ class FolderSilver:
         return greatest_version(history, "commit_version")
 
     def transcripts(self) -> DataFrame:
-        transcripts = read_for_parsing(self._spark, self._data_dir)
+        transcripts = read_transcripts(self._spark, self._data_dir)
         return transcripts.where(f"_commit_version <= {self.table_version}")
 
     def changes(self, after: int) -> DataFrame:
-        changes = read_for_parsing(self._spark, self._data_dir, CHANGES)
+        changes = read_table(self._spark, self._data_dir, CHANGES)
         return in_version_range(changes, after, self.latest_version)
 
     def users(self) -> DataFrame:
@@ -136,5 +188,19 @@ class UnloggedFolderSilver(FolderSilver):
 
 
 def open_silver(spark: SparkSession, source: str | Silver) -> Silver:
-    """The source itself, or the ingested namespace of that name as it stands now."""
-    return IngestedSilver(spark, source) if isinstance(source, str) else source
+    """The source itself, or the namespace of that name as it stands now, whoever filled it."""
+    if not isinstance(source, str):
+        return source
+    is_ingested = SilverTable(spark, source, TRANSCRIPTS).exists
+    return IngestedSilver(spark, source) if is_ingested else CatalogSilver(spark, source)
+
+
+def _as_inserts(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "'insert' AS _change_type", "_ingested_at AS _commit_timestamp")
+
+
+def _completed(rows: DataFrame) -> DataFrame:
+    """The rows with the delivery columns that loads read, if the table has none of its own."""
+    defaults = {"_ingested_at": "timestamp(NULL)", "_commit_version": "0L"}
+    lacking = (f"{value} AS {name}" for name, value in defaults.items() if name not in rows.columns)
+    return rows.selectExpr("*", *lacking)

@@ -7,7 +7,6 @@ from contextlib import AbstractContextManager, ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from talkmill.audits.silver import row_counts
 from talkmill.session import default_settings
 from talkmill.sources import files
 from talkmill.sources.export import stream_entity, with_lineage
@@ -34,7 +33,7 @@ def ingest_entities(
     ``entities`` is a list or a comma-separated text. The manifest is read afresh on every run,
     and nothing is written if it lacks one of them. Namespace and tables are created as needed,
     and tables gain the columns that the manifest has gained. The entities load side by side,
-    and the job ends when no file is pending.
+    and the job ends when no file is pending. For ``csv_options``, see ``export.scan_entity``.
     """
     tables = _open_tables(spark, export_root, entities, target)
     return _load(tables, export_root, checkpoints, csv_options)
@@ -118,6 +117,6 @@ def _load(
                 streams.append(stream)
         for stream in streams:
             stream.awaitTermination()
-    totals = dict(row_counts({table.entity: table.read() for table in tables}).collect())
+    totals = {table.entity: table.row_count for table in tables}
     _log.info("Rows in silver: %s", totals)
     return totals

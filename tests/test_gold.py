@@ -22,7 +22,12 @@ from talkmill.plans.gold import LoadReport
 from talkmill.plans.summary import build_summary, update_summary
 from talkmill.queries.definitions import sql_definition
 from talkmill.sources.export import scan_entity
-from talkmill.sources.silver import FolderSilver, IngestedSilver, UnloggedFolderSilver
+from talkmill.sources.silver import (
+    FolderSilver,
+    IngestedSilver,
+    UnloggedFolderSilver,
+    UnversionedSourceError,
+)
 from tests.builders import (
     EPOCH,
     START,
@@ -239,3 +244,25 @@ def test_the_summary_counts_each_commit_once_across_steps_and_stops(spark, names
     for silver in steps:
         update_summary(spark, silver, namespace)
     assert_matches_sql(summary.rows(), sql_definition("summary_incremental"), awkward_data)
+
+
+@pytest.mark.parametrize("versioned", [True, False])
+def test_gold_loads_from_ordinary_tables_under_qualified_names(spark, namespace, versioned):
+    def save(table, row):
+        lacking = [] if versioned else ["_commit_version", "_ingested_at", "_source_file"]
+        rows = frame(spark, table, [row]).drop(*lacking)
+        rows.write.saveAsTable(f"{namespace}.{table}", mode="append")
+
+    qualified = f"spark_catalog.{namespace}"
+    save("conversationtranscript", transcript("t1", message("hi", 1, "d1")))
+    save("systemuser", user("u1", "d1", "Ada"))
+    initial_load(spark, qualified, qualified, deduplicate=not versioned)
+    assert values(spark.table(f"{qualified}.conversations"), "id", "from") == [("t1", "Ada")]
+
+    save("conversationtranscript", transcript("t2", message(), commit=4))
+    if versioned:
+        assert incremental_load(spark, namespace, namespace) == LoadReport(4, 1, 1)
+        assert values(GoldTable(spark, qualified).messages(), "id") == ["t1", "t2"]
+    else:
+        with pytest.raises(UnversionedSourceError, match="full load"):
+            incremental_load(spark, namespace, namespace)

@@ -1,6 +1,7 @@
 """From export files to silver. All records are made up for the tests."""
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from talkmill import ingest_entities, reingest_entities
 from talkmill.sources.export import sample_records, scan_entity
 from talkmill.sources.manifest import UndeclaredEntityError
 from talkmill.sources.silver import IngestedSilver, SilverTable
-from tests.builders import Export, csv_text, message, values
+from tests.builders import EPOCH, Export, csv_text, message, values
 from tests.stops import stopping
 
 NOTE = {"Id": "guid", "text": "string"}
@@ -49,6 +50,59 @@ def test_json_without_its_quotes_spills_but_does_not_fail_the_file(spark, export
     assert values(scan_entity(spark, export.root, "note"), "text") == ["whole", "x"]
 
 
+@pytest.fixture(params=["batch", "stream"])
+def read_notes(request, spark, export, ingest, notes):
+    def read(**options):
+        if request.param == "batch":
+            return scan_entity(spark, export.root, "note", **options)
+        ingest(**options)
+        return notes.read()
+
+    return read
+
+
+@pytest.mark.parametrize("options", [{}, {"multiLine": "true"}])
+def test_two_megabytes_of_commas_are_one_record_among_the_others(export, read_notes, options):
+    export.write("note/a.csv", "1,before\n2,wide" + "," * (2 << 20) + "\n3,after\r\n\r\n")
+    export.write("note/empty.csv", "")
+    assert values(read_notes(**options), "text") == ["after", "before", "wide"]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quoted_field_keeps_its_final_carriage_return(export, read_notes, line_end):
+    lines = ['1,"ab\r",', '2,"ab\r"', '3,"\r",', "4,ab", "5,", '"\r"', ""]
+    export.write("note/a.csv", line_end.join(lines))
+    expected = {"1": "ab\r", "2": "ab\r", "3": "\r", "4": "ab", "5": None, "\r": None}
+    assert values(read_notes(), "Id", "text") == sorted(expected.items())
+
+
+@pytest.mark.parametrize(
+    ("pattern", "written"),
+    [("yyyy-MM-dd HH:mm:ss", "2025-01-01 02:00:00"), ("d.M.y HH:mmXXX", "1.1.2025 04:00+02:00")],
+)
+def test_the_exports_time_formats_can_be_named(export, read_notes, pattern, written):
+    export.declare(note={"at": "dateTime", "day": "date"})
+    export.write("note/a.csv", f"{written},03/31/2025\nnever,2025-03-31")
+    typed = read_notes(timestampFormat=pattern, dateFormat="MM/dd/yyyy")
+    seconds = typed.selectExpr("unix_seconds(at) AS at", "day")
+    assert values(seconds, "at", "day") == [(EPOCH, date(2025, 3, 31)), (None, None)]
+
+
+def test_another_dialect_goes_to_the_csv_reader(export, read_notes):
+    export.write("note/a.csv", '1;"a;b"\r\n2;c,d\r\n')
+    assert values(read_notes(sep=";"), "text") == ["a;b", "c,d"]
+
+
+def test_totals_need_no_file_of_an_earlier_run(ingest, export, tmp_path):
+    export.write("note/a.csv", "1,one\n2,two")
+    ingest()
+    for stored in (tmp_path / "tables").rglob("*.parquet"):
+        stored.write_text("corrupted on purpose, so that opening it fails")
+    assert ingest() == {"note": 2}
+    export.write("note/b.csv", "3,three")
+    assert ingest() == {"note": 3}
+
+
 def test_a_sample_takes_entity_columns_and_size(spark, export):
     assert sample_records(spark, export.root, "note", ["text"]).count() == 0
     export.write("note/a.csv", csv_text(*([n, "same"] for n in range(9))))
@@ -94,7 +148,7 @@ def test_a_stop_around_the_commit_loses_and_doubles_nothing(ingest, export, note
     with stopping(when), pytest.raises(StreamingQueryException):
         ingest()
     export.write("note/c.csv", "3,three")
-    ingest()
+    assert ingest() == {"note": 3}
     assert values(notes.read(), "Id") == ["1", "2", "3"]
 
 

@@ -8,12 +8,14 @@ from datetime import timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from talkmill.operators.census import field_census
 from talkmill.operators.content import explode_array, flatten_inferred, flatten_known
 from talkmill.operators.graphs import connected_components, subtree_sums
 from talkmill.operators.joins import as_of
-from talkmill.operators.ranking import large_groups, number_rows, number_within
+from talkmill.operators.ranking import number_rows
 from talkmill.operators.users import identity_periods
 from talkmill.operators.versions import current_rows, current_values
 from talkmill.queries.stages import content_flatten, content_flatten_inferred
@@ -39,11 +41,10 @@ def test_numbers_run_without_gaps_across_slices(lopsided):
 
 def test_oversized_groups_are_numbered_like_any_other(lopsided):
     order = [F.asc_nulls_last("rank")]
-    large = large_groups(lopsided, "key", F.lit(1), threshold=150)
-    assert large == ["hot", None]
-    sliced = number_within(lopsided, "key", order, "place", large)
-    windowed = number_within(lopsided, "key", order, "place")
-    assert sliced.inputFiles() and not windowed.inputFiles()
+    sliced = number_rows(lopsided, order, "place", within=["key"], slices=12)
+    number = F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    windowed = lopsided.withColumn("place", number)
+    assert len(sliced.inputFiles()) > 8
     assert values(sliced, "key", "place", "rank") == values(windowed, "key", "place", "rank")
 
 
@@ -171,6 +172,30 @@ def test_inferred_fields_agree_with_the_known_ones(spark, awkward_data):
     assert values(inferred, *shared, "schemaVersion") == values(known, *shared, "schema_version")
 
 
+def test_the_census_skips_no_readable_document(spark):
+    depth = 1100
+    census = field_census(
+        contents(
+            spark,
+            f'{{"n": {"9" * 5000}, "a,\\"[": [1.{"0" * 5000}, {{"k": "]", "l": [ ]}}, null]}}',
+            '{"n": 1, "n": "twice", "\\u006e" : false}',
+            f'{{"deep": {"[" * depth}{"]" * depth}}}',
+            '{"cut": "off"',
+        )
+    )
+    found = set(values(census, "json_path", "json_kind", "value_count", "transcript_rows"))
+    once = [("$.n", "string"), ("$.n", "boolean"), ('$.a,"[', "array")]
+    once += [('$.a,"[[]', kind) for kind in ("number", "object", "null")]
+    once += [('$.a,"[[].k', "string"), ('$.a,"[[].l', "array")]
+    once += [("$.deep" + "[]" * level, "array") for level in range(depth)]
+    assert found == {("$.n", "number", 2, 2), *((path, kind, 1, 1) for path, kind in once)}
+
+
+def test_content_cannot_fake_the_end_of_its_document(spark):
+    forged = '{"locale": "en"},{"_end_of_document":true}]} junk'
+    assert values(flatten_known(contents(spark, forged)), "locale") == [None]
+
+
 def test_without_readable_content_only_the_metadata_is_left(spark):
     assert len(flatten_inferred(contents(spark, None, "[]")).columns) == 5
 

@@ -6,6 +6,7 @@ import pytest
 
 from talkmill.operators.gold import gold_messages
 from talkmill.queries import audits, loads, reports, stages
+from talkmill.session import default_settings
 from tests.builders import frame, message, transcript
 
 
@@ -33,6 +34,12 @@ def shuffled_joins(spark):
         spark.conf.unset(key)
 
 
+def executed_plan(result):
+    """The plan that adaptive execution ends up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
 def test_the_gold_transform_neither_sorts_nor_leaves_the_jvm(plan_of):
     assert not re.search(r"Sort|Python|Arrow|hashpartitioning", plan_of(stages.gold_view))
 
@@ -68,8 +75,22 @@ def test_content_is_parsed_once_and_nothing_funnels_into_one_task(plan_of, query
 
 
 @pytest.mark.parametrize("query", [reports.weekly_agent_trend, audits.ingest_lag])
-def test_reports_on_metadata_do_not_read_content(plan_of, query):
-    assert "content:string" not in plan_of(query)
+def test_reports_on_metadata_do_not_read_content(spark, small_data, query):
+    scans = re.findall(r"FileScan parquet \[.*?\]", executed_plan(query(spark, small_data)))
+    assert scans and not any("content#" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "query", [stages.gold_view, reports.conversation_detail, reports.weekly_agent_trend]
+)
+def test_the_same_shuffles_serve_every_size(spark, small_data, large_data, shuffled_joins, query):
+    planned = (query(spark, data)._jdf.queryExecution() for data in (small_data, large_data))
+    small, large = (re.findall(r"Exchange (\w+)", p.executedPlan().toString()) for p in planned)
+    assert small == large and "RoundRobinPartitioning" not in small
+
+
+def test_the_field_census_stays_in_the_jvm(plan_of):
+    assert not re.search("Python|Arrow", plan_of(stages.content_schema))
 
 
 def test_filters_reach_the_scan(plan_of):
@@ -83,15 +104,33 @@ def test_copies_and_leaders_are_thinned_before_their_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan
 
 
-def test_messages_without_a_directory_id_spread_over_the_join(spark, shuffled_joins):
-    # Made-up chats of guests only.
-    chats = (transcript(f"t{n}", message()) for n in range(400))
-    guests = frame(spark, "conversationtranscript", chats)
-    users = spark.range(9).selectExpr(
+@pytest.fixture
+def users(spark):
+    return spark.range(9).selectExpr(
         "string(id) AS id",
         "string(id) AS azureactivedirectoryobjectid",
         "'' AS fullname",
         "'' AS internalemailaddress",
     )
+
+
+def test_messages_without_a_directory_id_spread_over_the_join(spark, users, shuffled_joins):
+    # Made-up chats of guests only.
+    chats = (transcript(f"t{n}", message()) for n in range(400))
+    guests = frame(spark, "conversationtranscript", chats)
     tasks = gold_messages(guests, users).selectExpr("spark_partition_id() AS task", "userid")
     assert tasks.toPandas().task.value_counts().max() < 100
+
+
+def test_the_messages_of_a_hot_directory_id_are_split(spark, users, shuffled_joins):
+    # Made-up chats, all of one service account.
+    chats = (transcript(f"t{n}", message(f"hello {n}", 1, "7")) for n in range(2000))
+    table = frame(spark, "conversationtranscript", chats).repartition(8)
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with default_settings(spark, small_limits):
+        gold = gold_messages(table, users).selectExpr("*", "spark_partition_id() AS task")
+        tasks = gold.toPandas()
+    assert set(tasks.userid) == {"7"} and tasks.task.value_counts().max() < 500
