@@ -1,11 +1,15 @@
 """Dates and local times, computed from the instant so that the session's zone never matters."""
 
+from datetime import date
+
 DEFAULT_HOUR_OFFSET = -4
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
+_FIRST_MONTH, _LAST_MONTH = date(2000, 1, 1), date(2099, 12, 1)
+
 
 def utc_date(instant: str) -> str:
     """The UTC calendar date of a timestamp."""
@@ -32,7 +36,13 @@ def storage_month(day: str) -> str:
     Dates outside this century share its first or last month, so that corrupt times cannot
     scatter a table over thousands of folders. Order is kept, so date ranges still prune.
     """
+    first, last = f"DATE '{_FIRST_MONTH}'", f"DATE '{_LAST_MONTH}'"
     return (
-        f"CASE WHEN {day} < DATE '2000-01-01' THEN DATE '2000-01-01'"
-        f" WHEN {day} > DATE '2099-12-01' THEN DATE '2099-12-01' ELSE trunc({day}, 'month') END"
+        f"CASE WHEN {day} < {first} THEN {first} WHEN {day} > {last} THEN {last}"
+        f" ELSE trunc({day}, 'month') END"
     )
+
+
+def stored_under(day: date) -> date:
+    """The :func:`storage_month` of a given date."""
+    return min(max(day.replace(day=1), _FIRST_MONTH), _LAST_MONTH)

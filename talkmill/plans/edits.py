@@ -34,6 +34,9 @@ def replace_keys(
     The rows are found by reading the key columns alone. ``keys`` is read twice.
     """
     touched = table.partitions_holding(with_keys(table.read(), keys))
+    if not touched and replacement is None and not properties:
+        table.register()
+        return
     rows = without_keys(table.read(touched), keys)
     if replacement is not None:
         rows = rows.unionByName(replacement, allowMissingColumns=True)

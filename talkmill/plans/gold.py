@@ -12,17 +12,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talkmill.functions.times import DEFAULT_HOUR_OFFSET, storage_month
+from talkmill.functions.times import DEFAULT_HOUR_OFFSET, storage_month, stored_under
 from talkmill.operators.changes import count_changes, inserts, net_changes
 from talkmill.operators.gold import GOLD_COLUMNS, gold_messages, unique_gold_messages
 from talkmill.plans.baselines import BaselineError, baseline_properties, load_baseline
 from talkmill.plans.edits import replace_keys
 from talkmill.sources.scratch import cached
 from talkmill.sources.silver import Silver, open_silver
-from talkmill.sources.tables import Commit, Split, Table
+from talkmill.sources.tables import Commit, Split, Table, split_of
 
 DEFAULT_TABLE = "conversations"
 
+# Followed by an archive's name, the property in which gold notes its last move there.
+LAST_MOVE = "last move to "
+
 # Silver arrives roughly in time order, so a task writes to few months and no shuffle is needed.
 # Within a month, sorted files let Parquet statistics skip the days that a report leaves out.
 BY_START_MONTH = Split(
@@ -44,12 +47,22 @@ class LoadReport:
 class GoldTable(Table):
     """A stored table of gold rows."""
 
+    # Files are sorted by date, so only a Bloom filter lets the search for one id skip them.
+    parquet_options = {
+        "parquet.bloom.filter.enabled#id": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+
     def __init__(self, spark: SparkSession, namespace: str, name: str = DEFAULT_TABLE):
         super().__init__(spark, namespace, name, BY_START_MONTH)
 
     def messages(self, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
-        """The gold rows, optionally of a period of start dates. Other months are not opened."""
-        rows = self.read()
+        """The gold rows, optionally of a period of start dates. Other months are not listed."""
+        if not first_date and not last_date:
+            return self.read().select(*GOLD_COLUMNS)
+        bounds = first_date or date.min, last_date or date.max
+        first, last = (f"{self.split.column}={stored_under(bound)}" for bound in bounds)
+        rows = self.read([p for p in self.last_commit.partitions if first <= split_of(p) <= last])
         for comparison, bound in ((">=", first_date), ("<=", last_date)):
             if bound:
                 day = f"DATE '{bound.isoformat()}'"
@@ -59,6 +72,12 @@ class GoldTable(Table):
                 )
         return rows.select(*GOLD_COLUMNS)
 
+    def archives(self) -> list["GoldTable"]:
+        """The tables that conversations have been moved to from this one."""
+        moves = (key for key in self.properties if key.startswith(LAST_MOVE))
+        names = (move.removeprefix(LAST_MOVE).replace("`", "") for move in moves)
+        return [GoldTable(self.spark, *name.rsplit(".", 1)) for name in names]
+
 
 def initial_load(
     spark: SparkSession,
@@ -134,6 +153,7 @@ def merge_changes(
     """Apply all changes since the baseline, and advance it.
 
     An inserted or updated transcript replaces all messages of its id; a deleted one loses them.
+    That includes archived messages. They go first, so a stop leaves the changes pending.
     """
     silver, gold = open_silver(spark, source), GoldTable(spark, target, table)
     changes, report = _pending_changes(silver, gold, hour_offset)
@@ -143,7 +163,10 @@ def merge_changes(
         with cached(net_changes(changes)) as decided:
             written = decided.where("_change_type <> 'delete'")
             messages = transform(written, silver.users(), hour_offset)
-            replace_keys(gold, decided.selectExpr("id AS id"), messages, **reached)
+            ids = decided.selectExpr("id AS id")
+            for archive in gold.archives():
+                replace_keys(archive, ids)
+            replace_keys(gold, ids, messages, **reached)
     elif changes is not None:
         gold.append(gold.read(partitions=[]), **reached)
     return report

@@ -16,8 +16,9 @@ from talkmill.operators.users import (
     one_per_directory_id,
 )
 from talkmill.plans.edits import replace_keys
-from talkmill.plans.gold import GoldTable
+from talkmill.plans.gold import LAST_MOVE, GoldTable
 from talkmill.sources.scratch import materialize
+from talkmill.sources.tables import Table
 
 BACKFILLED = "sender_backfilled"
 
@@ -48,7 +49,7 @@ def archive_expired(gold: GoldTable, archive: GoldTable, as_of: date, keep_days:
     up, and both commits record the same move id. If a run stops between the two, the next one
     sees that the ids differ, takes that move back and starts over.
     """
-    build, last_move = gold.properties.get("build", ""), f"last move to {archive.name}"
+    build, last_move = gold.properties.get("build", ""), LAST_MOVE + archive.name
     _take_back_unfinished_move(archive, build, gold.properties.get(last_move))
     cutoff = f"DATE '{(as_of - timedelta(days=keep_days)).isoformat()}'"
     expired = f"start_month <= {storage_month(cutoff)} AND conversation_startdate < {cutoff}"
@@ -90,14 +91,19 @@ def erase_leavers(gold: GoldTable, users: DataFrame, archive: GoldTable | None =
     """Erase, from the tables and their files, every conversation of people who have left.
 
     A conversation goes as a whole, the agent's side included, if any message in any copy of it
-    carries a directory id that a leaver ever had.
+    carries a directory id that a leaver ever had. That covers the given ``archive`` and all that
+    gold has moved rows to. The ids are stored before anything is erased, since the message that
+    gave one away may be gone by the time that a stopped run starts again.
     """
-    tables = [gold, archive] if archive and archive.exists else [gold]
+    known = [gold, *gold.archives(), *([archive] if archive and archive.exists else [])]
+    tables = {table.name.lower(): table for table in known}.values()
     # Written out, both lists have a true size, so gold's keys are shuffled only if they are long.
     leavers = materialize(leaver_directory_ids(users), "leavers")
     senders = (table.read().select("id", "from_aadObjectId") for table in tables)
     messages = reduce(DataFrame.union, senders)
     theirs = messages.join(leavers, F.expr("from_aadObjectId = directory_id"), "left_semi")
-    doomed = materialize(theirs.select("id").distinct(), "erased-ids")
+    pending = Table(gold.spark, gold.namespace, f"{gold.short_name}_pending_erasures")
+    pending.append(theirs.select("id").distinct())
     for table in tables:
-        replace_keys(table, doomed)
+        replace_keys(table, pending.rows())
+    pending.truncate({"id": "string"})

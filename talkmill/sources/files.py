@@ -32,13 +32,6 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(location.split("/")[-steps:]) for location in found]
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The path in ``folder`` that sorts last among those matching a glob pattern."""
-    system, path = _open(spark, f"{escape_glob(folder)}/{pattern}")
-    entries = system.globStatus(path)
-    return entries[len(entries) - 1].getPath().toString() if entries else None
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _open(spark, location)

@@ -11,7 +11,7 @@ commit also brings the catalog up to date, for SQL users. A table has one writer
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
@@ -24,8 +24,8 @@ from talkmill.sources import files
 from talkmill.sources.catalog import NULL_PARTITION, CatalogEntry, column_list, namespace_location
 
 # A large load is cut into shards, each the output of this many tasks. That takes no shuffle and
-# adds no file, and it bounds how much has to be rewritten for one changed row.
-TASKS_PER_SHARD = 256
+# adds no file, and one changed row then rewrites what came of about a gigabyte of input.
+TASKS_PER_SHARD = 8
 
 _SHARD = "_shard"
 
@@ -64,21 +64,35 @@ class Table:
     """The table ``namespace.name``, partitioned by commit, or by commit, ``split`` and shard."""
 
     commit_column = "_load"
+    parquet_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, namespace: str, name: str, split: Split | None = None):
         self.spark = spark
-        self.namespace = namespace
+        self.namespace, self.short_name = namespace, name
         self.split = split
         home = f"{namespace_location(spark, namespace)}/{name.lower()}"
         self._data, self._records = f"{home}.data", f"{home}.commits"
         self._entry = CatalogEntry(spark, namespace, name, self._data)
         self.name = self._entry.name
+        self._last_seen = Commit()
 
     @property
     def last_commit(self) -> Commit:
-        """The table's current state, read from storage."""
-        record = files.last_match(self.spark, self._records, "*.json")
-        return Commit(**json.loads(files.read_text(self.spark, record))) if record else Commit()
+        """The table's current state, read from storage.
+
+        Records are numbered without gaps, so the last is found by steps that double while they
+        succeed, without listing the history.
+        """
+        number, step = self._last_seen.number, 1
+        while step:
+            if files.exists(self.spark, self._record(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._last_seen.number:
+            record = files.read_text(self.spark, self._record(number))
+            self._last_seen = Commit(**json.loads(record))
+        return self._last_seen
 
     @property
     def exists(self) -> bool:
@@ -178,7 +192,8 @@ class Table:
         rows = rows.drop(self.commit_column)
         load = f"{self.commit_column}={last.number + 1}"
         folder = f"{self._data}/{load}"
-        rows.write.parquet(folder, mode="overwrite", partitionBy=self.partition_columns[1:])
+        writer = rows.write.options(**self.parquet_options)
+        writer.parquet(folder, mode="overwrite", partitionBy=self.partition_columns[1:])
         added = [load]
         if self.split:
             added = [f"{load}/{path}" for path in files.matches(self.spark, folder, "*=*/*=*")]
@@ -188,7 +203,7 @@ class Table:
         """Make a staged commit the table's state, then drop the partitions it retires."""
         registered = self._declare(commit.columns)
         record = json.dumps({**asdict(commit), "committed_at": datetime.now(UTC).isoformat()})
-        files.create_text(self.spark, f"{self._records}/{commit.number:012d}.json", record)
+        files.create_text(self.spark, self._record(commit.number), record)
         self._update_catalog(commit, registered)
 
     def register(self) -> None:
@@ -200,6 +215,9 @@ class Table:
         if self._undropped(commit) or not self.spark.catalog.tableExists(self.name):
             self._update_catalog(commit, self._declare(commit.columns))
 
+    def _record(self, number: int) -> str:
+        return f"{self._records}/{number:012d}.json"
+
     def _undropped(self, commit: Commit) -> list[str]:
         return [p for p in commit.retired if files.exists(self.spark, f"{self._data}/{p}")]
 

@@ -62,12 +62,20 @@ def test_replacing_keys_rewrites_only_their_partitions(spark, table, rows, tmp_p
     assert values(table.read(), "id") == ids_on_disk(spark, tmp_path) == ["a", "c", "d"]
 
 
-def test_a_change_to_a_large_load_rewrites_only_its_shard(spark, table, monkeypatch):
-    monkeypatch.setattr("talkmill.sources.tables.TASKS_PER_SHARD", 2)
-    table.append(spark.range(0, 60, numPartitions=6).selectExpr("id", "DATE '2025-01-05' AS day"))
-    replace_keys(table, spark.range(25, 26))
-    assert values(table.read().where("_load = 1"), "id") == [n for n in range(20, 40) if n != 25]
-    assert table.read().count() == spark.table(table.name).count() == 59
+def test_a_change_to_a_large_load_rewrites_only_its_shard(spark, table):
+    table.append(spark.range(0, 640, numPartitions=64).selectExpr("id", "DATE '2025-01-05' AS day"))
+    replace_keys(table, spark.range(95, 96))
+    assert values(table.read().where("_load = 1"), "id") == [n for n in range(80, 160) if n != 95]
+    assert table.read().count() == spark.table(table.name).count() == 639
+
+
+def test_the_last_commit_is_found_by_old_and_new_handles(spark, namespace, table):
+    for number in range(12):
+        writer = Table(spark, namespace, "order", table.split)
+        assert writer.last_commit.number == number - 1
+        writer.add_columns({f"c{number}": "int", "month": "date", "_shard": "bigint"})
+        if number % 5 == 0:
+            assert table.last_commit == writer.last_commit
 
 
 def test_an_interrupted_drop_is_finished_by_the_next_commit(

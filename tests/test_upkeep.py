@@ -2,11 +2,12 @@
 
 from datetime import UTC, date, datetime
 
+import duckdb
 import pytest
 
-from talkmill import GoldTable, initial_load
+from talkmill import GoldTable, initial_load, merge_changes
 from talkmill.plans.upkeep import archive_expired, backfill_senders, erase_leavers
-from talkmill.sources.silver import FolderSilver
+from talkmill.sources.silver import FolderSilver, UnloggedFolderSilver
 from tests.builders import frame, message, transcript, user, values, write_tables
 from tests.stops import Stop, stopping
 
@@ -52,6 +53,18 @@ def test_a_period_opens_only_its_months(gold):
     period = gold.messages(date(2025, 2, 15), date(2025, 3, 1))
     assert values(period, "id") == ["boundary"] * 2
     assert "PartitionFilters: [isnotnull(start_month" in period._jdf.queryExecution().toString()
+    assert all("start_month=2025-02-01" in file for file in period.inputFiles())
+    assert set(values(gold.messages(last_date=date(2025, 2, 14)), "id")) == {"january", "expired"}
+
+
+def test_gold_files_carry_a_bloom_filter_of_their_ids(spark, archive, tmp_path):
+    # Parquet leaves the filter out where a dictionary lists all ids, so these are all different.
+    columns = ("string(id) AS id", "current_date() AS conversation_startdate")
+    archive.append(spark.range(999).selectExpr(*columns))
+    probe = "SELECT bool_and(bloom_filter_excludes) FROM parquet_bloom_probe(?, 'id', ?)"
+    for transcript_id, excluded in (("500", False), ("500 and a half", True)):
+        answer = duckdb.execute(probe, [f"{tmp_path}/tables/**/*.parquet", transcript_id])
+        assert answer.fetchall() == [(excluded,)]
 
 
 def test_backfill_names_only_the_nameless(spark, gold):
@@ -107,3 +120,41 @@ def test_erasure_reaches_the_archive_and_the_files(spark, gold, archive, tmp_pat
     on_disk = spark.read.parquet(*map(str, (tmp_path / "tables").rglob("*.parquet")))
     assert set(values(on_disk, "id")) == {"expired", "undated"}
     assert gold.properties["baseline"] == 0
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+@pytest.mark.parametrize("victim", ["erasures", "conversations", "archive"])
+def test_erasure_survives_a_stop_around_any_commit(
+    spark, namespace, archive, tmp_path, when, victim
+):
+    # Only the copy that stays in gold gives the leaver away.
+    chats = [chat("split", 1, 5, None), chat("split", 3, 5, "ada"), chat("other", 1, 6, "bo")]
+    users = [user("u1", "ada", "Ada", isdisabled=True)]
+    data_dir = write_tables(tmp_path / "silver", conversationtranscript=chats, systemuser=users)
+    silver, gold = FolderSilver(spark, data_dir), GoldTable(spark, namespace)
+    initial_load(spark, silver, namespace)
+    archive_expired(gold, archive, TODAY, 30)
+    with stopping(when, victim), pytest.raises(Stop):
+        erase_leavers(gold, silver.users())
+    erase_leavers(gold, silver.users())
+    assert (conversations_in(gold), conversations_in(archive)) == ([], ["other"])
+    files = map(str, (tmp_path / "tables").rglob("*.parquet"))
+    assert set(values(spark.read.schema("id string").parquet(*files), "id")) == {"other"}
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_a_merge_leaves_no_stale_version_in_the_archive(spark, gold, archive, tmp_path, when):
+    archive_expired(gold, archive, TODAY, 30)
+    newer = transcript("january", message("newer"), versionnumber=2, commit=1)
+    changes = [
+        newer | {"_change_type": "update_postimage"},
+        chat("expired", 2, 14, "bo") | {"_change_type": "delete", "_commit_version": 1},
+    ]
+    data_dir = write_tables(tmp_path / "silver", transcript_changes=changes)
+    silver = UnloggedFolderSilver(spark, data_dir)
+    with stopping(when, "archive"), pytest.raises(Stop):
+        merge_changes(spark, silver, gold.namespace)
+    merge_changes(spark, silver, gold.namespace)
+    archive_expired(gold, archive, TODAY, 30)
+    assert values(archive.messages(), "id", "text") == [("january", "newer")]
+    assert conversations_in(gold) == ["boundary", "undated"]
