@@ -2,12 +2,10 @@
 
 Each function starts a stream into ``target.name``; see :func:`start_stream` for ``interval``.
 Transcripts can arrive weeks late, so none of the streams has a watermark: results are exact
-whatever the arrival order, and state is kept small per key instead.
+whatever the arrival order. What they remember lies in stored tables, where a batch reads only the
+months that it touches. Only the window counts use Spark's state store.
 """
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +13,21 @@ from talkmill.functions.text import quoted
 from talkmill.functions.times import DEFAULT_HOUR_OFFSET, storage_month, utc_date
 from talkmill.operators.changes import inserts
 from talkmill.operators.gold import gold_messages
-from talkmill.operators.messages import USER_ROLE, message_rows, with_messages
-from talkmill.operators.transcripts import described
+from talkmill.operators.messages import USER_ROLE, message_rows
+from talkmill.operators.transcripts import START, described
 from talkmill.operators.versions import current_rows
-from talkmill.plans.edits import newer_wins, upsert
+from talkmill.plans.edits import newer_wins, upsert, with_keys, without_keys
 from talkmill.plans.gold import BY_START_MONTH, DEFAULT_TABLE, GoldTable
+from talkmill.sources.scratch import cached
 from talkmill.sources.silver import DELIVERY_COLUMNS
 from talkmill.sources.tables import Split, Table
-from talkmill.streaming.sink import LiveTable, Progress, start_stream
+from talkmill.streaming.sink import LiveTable, Progress, holds_batch, start_stream
+
+RECORD_DIGEST = "_record_digest"
 
-_DIGESTS_PER_TASK = 500_000
+_SUMMARY_GROUP = ("conversation_startdate", "agent_name", "channel")
+_SUMMARY_COUNTS = ("conversations", "messages", "users")
+_MEMBER = (*_SUMMARY_GROUP, "is_user", "member", "block")
 
 
 def append_gold(
@@ -52,10 +55,10 @@ def upsert_users(
     target: str,
     checkpoint: str,
     name: str = "current_users",
-    buckets: int = 16,
+    buckets: int = 256,
     interval: str | None = None,
 ) -> LiveTable:
-    """Keep one current row per user. A batch rewrites the ``buckets`` that its ids fall into.
+    """Keep one current row per user. A batch rewrites the ``buckets`` in which it changes a user.
 
     Stored and arriving rows compete on equal terms, so a stale version never wins by being late.
     """
@@ -66,7 +69,14 @@ def upsert_users(
         return current_rows(stored.unionByName(arrived, allowMissingColumns=True), "id")
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        upsert(table, current_rows(batch, "id"), merge, **progress)
+        with cached(current_rows(batch, "id")) as changed:
+            if table.exists:
+                nearby = table.read(table.partitions_beside(changed)).drop(*table.partition_columns)
+                stored = with_keys(nearby, changed.select("id"))
+                winners = merge(stored, changed)
+                unchanged = winners.limit(0).unionByName(stored, allowMissingColumns=True)
+                changed = without_keys(winners, unchanged)
+            upsert(table, changed, merge, **progress)
 
     return start_stream(users, table, checkpoint, write, interval)
 
@@ -78,14 +88,26 @@ def drop_redeliveries(
     name: str = "distinct_transcripts",
     interval: str | None = None,
 ) -> LiveTable:
-    """Append each distinct record once. Copies differ only in how and when they were delivered."""
-    table = Table(transcripts.sparkSession, target, name)
-    record = [column for column in transcripts.columns if column not in DELIVERY_COLUMNS]
+    """Append each distinct record once. Copies differ only in how and when they were delivered.
+
+    Each record is stored with its SHA-256 digest, by which later batches recognize it. Copies
+    within a batch are thinned before they are shuffled.
+    """
+    by_month = Split("start_month", storage_month(utc_date(START)))
+    table = Table(transcripts.sparkSession, target, name, by_month)
+    record = (quoted(column) for column in transcripts.columns if column not in DELIVERY_COLUMNS)
+    # JSON tells null from empty and one column from the next; the options keep times exact.
+    exact_times = "map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+    digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(record)}), {exact_times}), 256))")
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        table.append(batch, **progress)
+        with cached(batch.withColumn(RECORD_DIGEST, digest).dropDuplicates([RECORD_DIGEST])) as new:
+            if table.exists:
+                stored = table.read(table.partitions_beside(new)).select(RECORD_DIGEST)
+                new = without_keys(new, with_keys(stored, new.select(RECORD_DIGEST)))
+            table.append(new, **progress)
 
-    return start_stream(_first_sightings(transcripts, record), table, checkpoint, write, interval)
+    return start_stream(transcripts, table, checkpoint, write, interval)
 
 
 def maintain_summary(
@@ -97,29 +119,25 @@ def maintain_summary(
 ) -> LiveTable:
     """Keep exact counts of conversations, messages and users per day, agent and channel.
 
-    A stream cannot count distinct values. So each transcript is turned into the members it
-    gives its groups, those seen before are dropped, and the rest are simply counted.
+    Distinct counts cannot be added up. So the table ``<name>_members`` notes what each group has
+    counted, and a batch adds only what is new there. Each table commits a batch once.
     """
-    group = ("conversation_startdate", "agent_name", "channel")
-    member_of = {
-        "conversations": "id",
-        "messages": "concat(m.position, ':', id)",
-        "users": "m.directory_id",
-    }
-    conversations, messages, users = (
-        f"transform(messages, m -> (m.channel AS channel, '{measure}' AS measure, {key} AS member))"
-        for measure, key in member_of.items()
-    )
-    given = f"concat(array_distinct({conversations}), {messages}, array_distinct({users}))"
-    members = (
-        with_messages(described(transcripts), "channel", "directory_id")
-        .selectExpr("conversation_startdate", "agent_name", f"inline({given})")
-        .where("member IS NOT NULL")
-    )
-    counts = (F.expr(f"count_if(measure = '{measure}') AS {measure}") for measure in member_of)
-    summary = _first_sightings(members, members.columns).groupBy(*group).agg(*counts)
-    table = Table(transcripts.sparkSession, target, name, BY_START_MONTH)
-    return _upsert_changed_groups(summary, group, table, checkpoint, interval)
+    summary = Table(transcripts.sparkSession, target, name, BY_START_MONTH)
+    counted = Table(transcripts.sparkSession, target, f"{name}_members", BY_START_MONTH)
+
+    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+        sums = (F.sum(count).alias(count) for count in _SUMMARY_COUNTS)
+        return stored.unionByName(added).groupBy(*_SUMMARY_GROUP).agg(*sums)
+
+    def write(batch: DataFrame, progress: Progress) -> None:
+        if not holds_batch(counted, progress):
+            with cached(_group_members(batch)) as members:
+                counted.append(_not_yet_counted(members, counted), **progress)
+        commit = counted.last_commit
+        new = counted.read(commit.partitions_after(commit.number - 1))
+        upsert(summary, _count_members(new), add_up, **progress)
+
+    return start_stream(transcripts, summary, checkpoint, write, interval)
 
 
 def count_message_windows(
@@ -143,41 +161,48 @@ def count_message_windows(
     )
     by_month = Split("window_month", storage_month(utc_date("window_start")), ("window_start",))
     table = Table(transcripts.sparkSession, target, name, by_month)
-    return _upsert_changed_groups(counts, ("window_start", "channel"), table, checkpoint, interval)
-
 
-def _upsert_changed_groups(
-    totals: DataFrame, keys: Sequence[str], table: Table, checkpoint: str, interval: str | None
-) -> LiveTable:
     def write(batch: DataFrame, progress: Progress) -> None:
-        upsert(table, batch, newer_wins(keys), **progress)
+        upsert(table, batch, newer_wins(["window_start", "channel"]), **progress)
 
-    return start_stream(totals, table, checkpoint, write, interval, output_mode="update")
+    return start_stream(counts, table, checkpoint, write, interval, output_mode="update")
 
 
-def _first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pass a row only the first time its values in ``columns`` are seen.
+def _group_members(transcripts: DataFrame) -> DataFrame:
+    """One row per summary group and conversation or user in it, with a set of ``marks``.
 
-    The state holds one SHA-256 digest per distinct row. Spark's streaming deduplication has no
-    map-side step, so each task first drops repeats of what it has passed lately. The task that
-    owns a digest then gets a few copies per input partition, however many the record has.
+    Mark 0 stands for the member itself, and mark n + 1 for a conversation's message at position
+    n. They are bits, and a long conversation has a further row per ``block`` of 64.
     """
+    marks = """stack(3, false, id, 0, false, id, position + 1, true, directory_id, 0)
+        AS (is_user, member, mark)"""
+    return (
+        message_rows(described(transcripts), "channel", "directory_id")
+        .selectExpr(*_SUMMARY_GROUP, marks)
+        .where("member IS NOT NULL")
+        .withColumn("block", F.expr("mark DIV 64"))
+        .groupBy(*_MEMBER)
+        .agg(F.expr("bit_or(shiftleft(1L, mark % 64)) AS marks"))
+    )
 
-    # Nested so that executors receive it by value and need no install.
-    def drop_repeats(batches):
-        seen = set()
-        for batch in batches:
-            if len(seen) > _DIGESTS_PER_TASK:
-                seen.clear()
-            fresh = []
-            for digest in batch["_digest"].to_numpy(zero_copy_only=False):
-                fresh.append(digest not in seen)
-                seen.add(digest)
-            yield batch.filter(pa.array(fresh, pa.bool_()))
 
-    # JSON tells null from empty and one column from the next; the options keep times exact.
-    exact_times = "map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    values = f"to_json(struct({', '.join(map(quoted, columns))}), {exact_times})"
-    digested = stream.selectExpr("*", f"unhex(sha2({values}, 256)) AS _digest")
-    thinned = digested.mapInArrow(drop_repeats, digested.schema)
-    return thinned.dropDuplicates(["_digest"]).drop("_digest")
+def _not_yet_counted(members: DataFrame, counted: Table) -> DataFrame:
+    if not counted.exists:
+        return members
+    nearby = counted.read(counted.partitions_beside(members))
+    known = with_keys(nearby, members.select(*_MEMBER)).selectExpr(*_MEMBER, "marks AS known")
+    return (
+        members.unionByName(known, allowMissingColumns=True)
+        .groupBy(*_MEMBER)
+        .agg(F.expr("bit_or(marks) & ~coalesce(bit_or(known), 0) AS marks"))
+        .where("marks <> 0")
+    )
+
+
+def _count_members(members: DataFrame) -> DataFrame:
+    is_new = "block = 0 AND marks & 1 = 1"
+    return members.groupBy(*_SUMMARY_GROUP).agg(
+        F.expr(f"count_if({is_new} AND NOT is_user) AS conversations"),
+        F.expr(f"sum(bit_count(marks)) - count_if({is_new}) AS messages"),
+        F.expr("count_if(is_user) AS users"),
+    )

@@ -14,7 +14,7 @@ from talkmill.sources.export import stream_entity
 from talkmill.sources.folder import CHANGES, TRANSCRIPTS, USERS, read_table, stream_table
 from talkmill.streaming import live
 from talkmill.streaming.sessions import maintain_sessions
-from tests.builders import EPOCH, Export, arrow_table, message, transcript, values
+from tests.builders import EPOCH, Export, arrow_table, message, transcript, user, values
 from tests.comparison import assert_matches_sql, run_sql
 from tests.stops import stopping
 
@@ -97,6 +97,28 @@ def test_late_messages_unite_sessions_across_the_turn_of_a_month(deliver):
     assert sessions_after(("t4", 3601)) == [(4, 4)]
 
 
+def test_the_summary_remembers_conversations_rather_than_messages(spark, namespace, deliver):
+    def counts_after(length):
+        copies = [transcript("t1", *[message("hi", 1, "ada")] * length)] * 20
+        summary = deliver(TRANSCRIPTS, arrow_table(TRANSCRIPTS, copies), live.maintain_summary)
+        return values(summary, "conversations", "messages", "users")
+
+    assert counts_after(50) == counts_after(20) == [(1, 50, 1)]
+    assert spark.table(f"{namespace}.result_members").count() == 2
+    assert counts_after(200) == [(1, 200, 1)]
+
+
+def test_only_users_who_change_have_their_bucket_rewritten(deliver):
+    def files_after(*users):
+        return set(deliver(USERS, arrow_table(USERS, users), live.upsert_users).inputFiles())
+
+    current = [user(f"u{n}", f"d{n}", "Ada", versionnumber=2) for n in range(20)]
+    stale = [row | {"versionnumber": 1} for row in current]
+    before = files_after(*current)
+    assert files_after(*stale, *current[:5]) == before
+    assert len(before - files_after(*stale, current[0] | {"versionnumber": 3})) == 1
+
+
 def test_a_lost_checkpoint_is_refused_rather_than_loaded_again(spark, namespace, deliver):
     rows = arrow_table(TRANSCRIPTS, [transcript("t1")])
     deliver(TRANSCRIPTS, rows, live.drop_redeliveries)
