@@ -1,6 +1,7 @@
 """Run the library's jobs from a shell or a scheduler."""
 
 import argparse
+import csv
 import logging
 import sys
 from collections.abc import Sequence
@@ -26,11 +27,17 @@ from talkmill.sources.deliveries import folder_deliveries
 from talkmill.sources.export import sample_records
 from talkmill.sources.folder import TRANSCRIPTS, USERS
 from talkmill.sources.manifest import UndeclaredEntityError, entity_names, read_manifest
-from talkmill.sources.silver import SilverTable
+from talkmill.sources.silver import SilverTable, UnversionedSourceError
 from talkmill.sources.tables import MissingTableError
 from talkmill.streaming.ingest import ingest_entities, reingest_entities
 
-_SHOWN_ROWS = 1000
+_REFUSALS = (
+    BaselineError,
+    FileNotFoundError,
+    MissingTableError,
+    UndeclaredEntityError,
+    UnversionedSourceError,
+)
 
 _OPTIONS = {
     "export_root": {"required": True, "help": "folder with model.json and a folder per entity"},
@@ -54,6 +61,13 @@ _OPTIONS = {
     "agent": {"help": "agent name"},
     "channel": {},
     "transcript_id": {"required": True},
+    "csv_option": {
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("NAME", "VALUE"),
+        "help": "timestampFormat, dateFormat or an option of Spark's CSV reader; may be repeated",
+    },
+    "output": {"help": "new folder to write the result to as Parquet, instead of printing it"},
 }
 
 
@@ -103,27 +117,40 @@ def _summary(spark: SparkSession, gold: str, table: str, **filters: date | str |
     return summary.orderBy("conversation_startdate", "agent_name", "channel")
 
 
+def _drillthrough(
+    spark: SparkSession, gold: str, table: str, **filters: date | str | None
+) -> DataFrame:
+    """Show an agent's conversations, with their time span and message count."""
+    messages = GoldTable(spark, gold, table).messages(filters["first_date"], filters["last_date"])
+    conversations = pages.agent_conversations(pages.filter_messages(messages, **filters))
+    return conversations.orderBy("agent_name", "first_time", "id")
+
+
 def _detail(spark: SparkSession, gold: str, table: str, transcript_id: str) -> DataFrame:
     """Show one conversation."""
     return pages.conversation_lines(GoldTable(spark, gold, table).messages(), transcript_id)
 
 
 _COMMANDS = {
-    "sample": (sample_records, "export_root entity columns size"),
-    "ingest": (ingest_entities, "export_root entities target checkpoints"),
-    "reingest": (reingest_entities, "export_root entities target checkpoints"),
+    "sample": (sample_records, "export_root entity columns size csv_option"),
+    "ingest": (ingest_entities, "export_root entities target checkpoints csv_option"),
+    "reingest": (reingest_entities, "export_root entities target checkpoints csv_option"),
     "newest": (_newest, "silver entities size"),
     "initial-load": (initial_load, "source target table hour_offset deduplicate"),
     "incremental-load": (incremental_load, "source target table hour_offset"),
     "merge": (merge_changes, "source target table hour_offset"),
-    "refresh": (refresh, "export_root entities silver checkpoints target table hour_offset"),
+    "refresh": (
+        refresh,
+        "export_root entities silver checkpoints target table hour_offset csv_option",
+    ),
     "quarantine": (_quarantine, "export_root silver target"),
     "backfill": (_backfill, "silver gold table"),
     "archive": (_archive, "gold table archive keep_days as_of"),
     "erase": (_erase, "silver gold table archive"),
     "compact": (_compact, "gold table"),
-    "summary": (_summary, "gold table first_date last_date agent channel"),
-    "detail": (_detail, "gold table transcript_id"),
+    "summary": (_summary, "gold table first_date last_date agent channel output"),
+    "drillthrough": (_drillthrough, "gold table first_date last_date agent channel output"),
+    "detail": (_detail, "gold table transcript_id output"),
 }
 
 
@@ -131,19 +158,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the job it names."""
     options = vars(_parser().parse_args(arguments))
     job, warehouse = options.pop("job"), options.pop("warehouse")
+    output, csv_options = options.pop("output", None), dict(options.pop("csv_option", None) or ())
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("talkmill").setLevel(logging.INFO)
     spark = build_session(settings={"spark.sql.warehouse.dir": warehouse} if warehouse else None)
     try:
-        result = job(spark, **options)
-    except (BaselineError, FileNotFoundError, MissingTableError, UndeclaredEntityError) as refusal:
+        result = job(spark, **options, **csv_options)
+    except _REFUSALS as refusal:
         sys.exit(f"talkmill: {refusal}")
-    if isinstance(result, DataFrame):
-        result.show(_SHOWN_ROWS, truncate=False)
+    if output:
+        result.write.parquet(output)
+    elif isinstance(result, DataFrame):
+        _print_rows(result)
     elif result is not None:
         print(result)
 
 
+def _print_rows(rows: DataFrame) -> None:
+    """Print every row as CSV, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(rows.columns)
+    as_text = rows.select(*(rows[place].cast("string") for place in range(len(rows.columns))))
+    writer.writerows(as_text.toLocalIterator(prefetchPartitions=True))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="talkmill", description=__doc__)
     parser.add_argument("--warehouse", help="folder of the namespaces; by default Spark's setting")

@@ -19,12 +19,13 @@ def refresh(
     table: str = DEFAULT_TABLE,
     hour_offset: int = DEFAULT_HOUR_OFFSET,
     entities: str | Sequence[str] = (TRANSCRIPTS, USERS),
+    **csv_options: str,
 ) -> LoadReport:
     """Ingest new export files into the ``silver`` namespace, then bring gold up to date.
 
     A scheduler can call this as often as it likes. The first call builds gold and later ones
     append to it; a call that finds no new file changes nothing.
     """
-    ingest_entities(spark, export_root, entities, silver, checkpoints)
+    ingest_entities(spark, export_root, entities, silver, checkpoints, **csv_options)
     load = incremental_load if GoldTable(spark, target, table).exists else initial_load
     return load(spark, silver, target, table, hour_offset)

@@ -10,7 +10,7 @@ from talkmill import refresh
 from talkmill.cli import main
 from talkmill.plans.gold import LoadReport
 from talkmill.sources.catalog import create_namespace
-from tests.builders import Export, message, values
+from tests.builders import Export, content, csv_text, message, values
 from tests.conftest import QUICK_JIT
 
 
@@ -33,13 +33,31 @@ def test_progress_outlives_the_process_without_a_metastore(spark, tmp_path, monk
     assert refresh(*again) == LoadReport(baseline=2, change_rows=1, inserts=1)
 
 
-def test_every_command_runs(spark, namespace, tmp_path, capsys, monkeypatch):
+@pytest.fixture
+def run(spark, capsys, monkeypatch):
     monkeypatch.setattr("talkmill.cli.build_session", lambda settings: spark)
 
-    def run(line):
+    def output_of(line):
         main(line.split())
         return capsys.readouterr().out
 
+    return output_of
+
+
+def test_a_long_result_is_printed_or_written_whole(spark, namespace, tmp_path, run):
+    export = Export(tmp_path / "export")
+    record = ["t1", content(*[message()] * 1500), "31.01.2025", "", "Helper"]
+    export.write("conversationtranscript/a.csv", csv_text(record))
+    places = f"--checkpoints {tmp_path}/progress --silver {namespace} --target {namespace}"
+    run(f"refresh --export-root {export.root} {places} --csv-option timestampFormat dd.MM.yyyy")
+    assert "2025-01-31,Helper,webchat,1,1500,0" in run(f"summary --gold {namespace}")
+    detail = f"detail --gold {namespace} --transcript-id t1"
+    assert len(run(detail).splitlines()) == 1501
+    assert run(f"{detail} --output {tmp_path}/lines") == ""
+    assert spark.read.parquet(f"{tmp_path}/lines").count() == 1500
+
+
+def test_every_command_runs(namespace, tmp_path, run):
     export = Export(tmp_path / "export")
     export.add_transcript("t1", message("good morning", 1, "d1"))
     folders = f"--export-root {export.root} --target {namespace}"
@@ -54,11 +72,12 @@ def test_every_command_runs(spark, namespace, tmp_path, capsys, monkeypatch):
     export.add_user("u1", "d1", "Ada")
     run(f"ingest {ingest} --entities systemuser")
     assert "systemuser/u1.csv" in run(f"newest --silver {namespace}")
-    assert "|too_few_fields|1 " in run(f"quarantine {folders} --silver {namespace}")
+    assert "\ntoo_few_fields,1\n" in run(f"quarantine {folders} --silver {namespace}")
     for job in ("backfill", "erase"):
         run(f"{job} {gold} --silver {namespace}")
     run(f"compact {gold}")
     assert "Ada" in run(f"detail {gold} --transcript-id t1")
     assert "Helper" in run(f"summary {gold} --first-date 2025-01-01 --channel webchat")
+    assert "Helper,t1," in run(f"drillthrough {gold} --agent Helper")
     run(f"archive {gold} --keep-days 30 --as-of 2025-06-01")
     assert "Helper" not in run(f"summary {gold}")
