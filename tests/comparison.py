@@ -24,7 +24,7 @@ def row_counts(table: pa.Table) -> Counter:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the statement's columns and rows, in any row order."""
+    """The result has the statement's columns, types and rows, in any row order."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
     actual_rows, expected_rows = row_counts(actual), row_counts(expected)
@@ -34,6 +34,18 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
             f"{surplus.total()} surplus rows, such as {sorted(surplus, key=repr)[:2]!r:.900};"
             f" {missing.total()} missing rows, such as {sorted(missing, key=repr)[:2]!r:.900}"
         )
+    for ours, theirs in zip(actual.schema, expected.schema):
+        if _type_name(ours.type) != _type_name(theirs.type):
+            raise AssertionError(f"{ours.name} is {ours.type}, not {theirs.type}")
+
+
+def _type_name(arrow_type: pa.DataType) -> str:
+    """A type without offset widths and item names, and without the zone that the SQL drops."""
+    if pa.types.is_list(arrow_type):
+        return f"list of {_type_name(arrow_type.value_type)}"
+    if pa.types.is_timestamp(arrow_type):
+        return "timestamp"
+    return str(arrow_type).removeprefix("large_")
 
 
 def _comparable(value):
