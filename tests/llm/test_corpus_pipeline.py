@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from talkmill.sources.scratch import materialize
@@ -33,8 +32,8 @@ CORPUS = CLEAN | TOXIC | PLANTED
 
 
 def as_documents(spark, rows):
-    extra = {"lang": F.lit("xx"), "source": F.lit("test"), "n_chars": F.expr("bigint(length(text))")}
-    return frame(spark, rows).withColumns(extra)
+    extra = ("'xx' AS lang", "'test' AS source", "bigint(length(text)) AS n_chars")
+    return frame(spark, rows).selectExpr("*", *extra)
 
 
 @pytest.fixture(scope="module")

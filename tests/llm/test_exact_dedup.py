@@ -18,7 +18,6 @@ from tests.llm.corpora import (
     frame,
     physical_plan,
     random_words,
-    tally,
     with_clashing_columns,
 )
 

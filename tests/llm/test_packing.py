@@ -24,6 +24,7 @@ from tests.llm.corpora import (
 
 LENGTHS = st.lists(st.integers(1, 30), max_size=9)
 FRAGMENTS = [*"Aa.,'s 1!\n\v\x1c\x85\xa0\0ÉΣİJ東🙂", "̌", "The", "<|endoftext|>", "<|startoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 @cache
@@ -81,7 +82,7 @@ def test_a_plan_for_billions_of_pieces_is_small_and_tight():
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, texts):
     encoder, tokenizer = encoders(name)
     found = encoder.encode([text.encode() for text in texts])

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from talkmill.llm import definitions, queries
 from talkmill.llm.toxicity import grade_toxicity, train_severity_model
@@ -34,13 +35,14 @@ def test_toxic_documents_with_held_out_labels_are_caught(spark, large_data):
     grades = queries.toxicity_grades(spark, large_data)
     model = train_severity_model(documents, grades.where("doc_id % 4 > 0"))
     judged = grade_toxicity(documents.join(grades.where("doc_id % 4 = 0"), "doc_id"), model)
-    flagged = dict(judged.selectExpr("grade", "int(toxic) AS flag").groupBy("grade").avg("flag").collect())
+    flagged = dict(judged.groupBy("grade").agg(F.expr("avg(int(toxic))")).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
 def test_the_layout_needs_hardly_more_sequences_than_the_tokens_fill(spark, medium_data):
     layout = queries.best_fit_packing(spark, medium_data)
-    used, least = layout.selectExpr("count(DISTINCT sequence_id)", "ceil(sum(length) / 4096)").first()
+    sizes = layout.selectExpr("count(DISTINCT sequence_id)", "ceil(sum(length) / 4096)")
+    used, least = sizes.first()
     assert least <= used <= least + 1
 
 

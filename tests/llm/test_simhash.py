@@ -94,7 +94,8 @@ def test_dropping_leaves_one_row_per_group_with_its_columns(spark):
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, rows), "leader")).collect()
     prints = {plain_fingerprint(text) for _, text in rows}
     groups = groups_of(prints, close_pairs(prints, 4))
-    assert Counter(groups[plain_fingerprint(row.text)] for row in kept) == Counter({*groups.values()})
+    represented = [groups[plain_fingerprint(row.text)] for row in kept]
+    assert Counter(represented) == Counter(set(groups.values()))
     assert {row.doc_id for row in kept} == {component for _, _, component in brute_force(rows)}
     assert_extras_survive(kept)
 

@@ -74,8 +74,8 @@ def test_colliding_hashes_and_early_dispatch_change_nothing(spark, monkeypatch):
 
 def test_windows_of_a_frequent_minimiser_spread_over_the_buckets(spark):
     rng = random.Random(4)
-    boilerplate = random_words(rng, 32)
-    texts = [" ".join(random_words(rng, 2) + boilerplate + random_words(rng, 2)) for _ in range(900)]
+    notice = random_words(rng, 32)
+    texts = [" ".join(random_words(rng, 2) + notice + random_words(rng, 2)) for _ in range(900)]
     rows = list(enumerate(texts + texts[:50]))
     documents = frame(spark, rows)
     router = substring_dedup._balanced_router(documents, 35)
