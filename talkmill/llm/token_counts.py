@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from talkmill.llm.documents import with_fields
 from talkmill.llm.tasks import over_texts, share
-from talkmill.llm.vocabularies import BYTE_BPE, byte_encoding, vocabulary_file
+from talkmill.llm.vocabularies import BYTE_BPE, TokenCounter, vocabulary_file
 
 # No pre-token goes on from a visible character into white space, or looks across that point, so a
 # leaf ends at the first such point after 96 characters.
@@ -32,7 +32,7 @@ def with_token_trees(documents: DataFrame, vocabulary_path: str | None = None) -
     A null or empty text has no tokens. Each row is counted by its whole text alone, so ids may
     be null or repeated. No rows give no rows.
     """
-    build = partial(_build, _shared_encoding(documents, vocabulary_path))
+    build = partial(_build, _shared_counter(documents, vocabulary_path))
     return with_fields(documents, over_texts(build, _TREE))
 
 
@@ -47,7 +47,7 @@ def apply_edits(counted: DataFrame, edits: Column, vocabulary_path: str | None =
 
     Adds ``reencoded_chars``, the number of characters that the edits had encoded again.
     """
-    edit = partial(_edit, _shared_encoding(counted, vocabulary_path))
+    edit = partial(_edit, _shared_counter(counted, vocabulary_path))
     fields = f"text string, {_TREE}, reencoded_chars bigint"
     result = over_texts(edit, fields, F.isnull("text"), F.col("token_tree"), edits)
     return with_fields(counted, result)
@@ -130,26 +130,21 @@ def _heap_sums(leaves: list[int]) -> list[int]:
     return sums
 
 
-def _shared_encoding(documents: DataFrame, path: str | None) -> Broadcast:
-    return share(documents.sparkSession, byte_encoding(path or vocabulary_file(BYTE_BPE)))
+def _shared_counter(documents: DataFrame, path: str | None) -> Broadcast:
+    return share(documents.sparkSession, TokenCounter(path or vocabulary_file(BYTE_BPE)))
 
 
-def _tree(encoding: Broadcast, text: bytes, sums: dict | None = None) -> SegmentTree:
-    encode = encoding.value.encode_ordinary
-    return SegmentTree(text.decode(errors="replace"), lambda leaf: len(encode(leaf)), sums)
-
-
-def _build(encoding: Broadcast, texts: list[bytes]) -> Iterable[tuple]:
-    trees = (_tree(encoding, text) for text in texts)
+def _build(counter: Broadcast, texts: list[bytes]) -> Iterable[tuple]:
+    trees = (SegmentTree(text.decode(errors="replace"), counter.value) for text in texts)
     return zip(*(((tree.chars, tree.tokens), tree.total) for tree in trees))
 
 
 def _edit(
-    encoding: Broadcast, texts: list[bytes], nulls: list[bool], trees: list[dict], edits: list
+    counter: Broadcast, texts: list[bytes], nulls: list[bool], trees: list[dict], edits: list
 ) -> Iterable[tuple]:
     results = []
     for text, is_null, sums, changes in zip(texts, nulls, trees, edits):
-        tree = _tree(encoding, text, sums)
+        tree = SegmentTree(text.decode(errors="replace"), counter.value, sums)
         encoded = [
             tree.replace(change["start"], change["stop"] or 0, change["replacement"] or "")
             for change in changes or []

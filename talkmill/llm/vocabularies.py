@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from itertools import batched
 from pathlib import Path
 
@@ -19,6 +20,10 @@ BYTE_BPE = "byte_bpe_50k.tiktoken"
 # How the byte-level vocabularies split text into pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# All that the pattern's look-ahead does is to leave a run's last white space to what follows.
+_LOOK_AHEAD = r"\s+(?!\S)|"
+_BEFORE_LAST_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
+
 TOKEN_ID = np.dtype("<u4")
 
 # Shows whether a tokenizer ignores white space and case, and splits punctuation off words.
@@ -35,15 +40,29 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def byte_encoding(path: str) -> tiktoken.Encoding:
+def byte_encoding(path: str, pattern: str = PRE_TOKEN) -> tiktoken.Encoding:
     """A byte-level BPE without special tokens, from a file of ranks."""
     entries = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     return tiktoken.Encoding(
-        Path(path).stem, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
+        Path(path).stem, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
     )
 
 
+class TokenCounter:
+    """Counts a text's tokens under a :func:`byte_encoding`.
+
+    The pattern's look-ahead overflows the encoder's stack on very long runs of white space. So
+    it is left out, and the text is cut where it would have made a difference.
+    """
+
+    def __init__(self, path: str):
+        self.encoding = byte_encoding(path, PRE_TOKEN.replace(_LOOK_AHEAD, ""))
+
+    def __call__(self, text: str) -> int:
+        return sum(map(len, map(self.encoding.encode_ordinary, _BEFORE_LAST_SPACE.split(text))))
+
+
 class TextEncoder:
     """Gives the ids of a ``tokenizers`` file, without added special tokens, as packed bytes.
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from talkmill.llm.token_counts import SegmentTree, apply_edits, with_token_trees
-from talkmill.llm.vocabularies import BYTE_BPE, byte_encoding, vocabulary_file
+from talkmill.llm.vocabularies import BYTE_BPE, TokenCounter, byte_encoding, vocabulary_file
 from talkmill.sources.scratch import materialize
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -28,10 +28,20 @@ def count():
     return lambda text: len(encode(text))
 
 
+@pytest.fixture(scope="module")
+def counter():
+    return TokenCounter(vocabulary_file(BYTE_BPE))
+
+
+def test_millions_of_spaces_in_a_row_are_counted(count, counter):
+    # The vocabulary has no token of several spaces, so each further space is one more token.
+    assert SegmentTree(f"a{' ' * 2_000_000}b", counter).total == count("a b") + 1_999_999
+
+
 @settings(max_examples=400, deadline=None)
 @given(TEXTS, st.data())
-def test_every_sum_stays_right_through_any_edits(count, text, data):
-    tree = SegmentTree(text, count)
+def test_every_sum_stays_right_through_any_edits(count, counter, text, data):
+    tree = SegmentTree(text, counter)
     for _ in range(6):
         leaf_ends = [len("".join(tree.leaves[:number])) for number in range(len(tree.leaves) + 1)]
         places = st.integers(0, len(text)) | st.sampled_from(leaf_ends)
