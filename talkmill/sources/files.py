@@ -18,6 +18,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    system, path = _open(spark, own_folder)
+    system.deleteOnExit(path)
+
+
 def total_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, path = _open(spark, location)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.session import is_local
 from talkmill.sources.catalog import create_namespace
-from talkmill.sources.files import escape_glob
+from talkmill.sources.files import escape_glob, remove_at_exit
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -27,11 +27,13 @@ def scratch_namespace(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
-    This cuts their lineage and fixes their values, and it gives the optimizer a true size.
+    This cuts their lineage and fixes their values, and it gives the optimizer a true size. The
+    table lies in a folder that this call creates, and goes when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
