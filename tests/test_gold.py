@@ -265,4 +265,4 @@ def test_gold_loads_from_ordinary_tables_under_qualified_names(spark, namespace,
         assert values(GoldTable(spark, qualified).messages(), "id") == ["t1", "t2"]
     else:
         with pytest.raises(UnversionedSourceError, match="full load"):
-            incremental_load(spark, namespace, namespace)
+            merge_changes(spark, namespace, namespace)
