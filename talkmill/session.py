@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Up to this size Spark broadcasts the user table, and gold is built without a shuffle.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Parsing makes bytes costly, so even a small file's row groups deserve a task each.
+    "spark.sql.files.openCostInBytes": "1m",
     # Split a hot join key even where that costs a later stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column slows plan building severalfold.
