@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from talkmill.llm.documents import document_key, with_findings
 from talkmill.llm.skew import with_group_totals, with_sum_before
-from talkmill.llm.suffix_array import SuffixArray, common_prefixes, rank_block, sort_suffixes
+from talkmill.llm.suffix_array import SuffixArray, common_prefixes, sort_suffixes
 from talkmill.sources.scratch import materialize
 
 # About a short sentence. Shorter runs, such as a blank line or a heading, recur by chance.
@@ -159,9 +159,9 @@ def _intervals(starts: DataFrame, array: SuffixArray) -> DataFrame:
     depths = F.explode(F.sequence("least_depth", "most_depth")).alias("depth")
     members = ranks.join(common_prefixes(ranks, array), "rank")
     members = materialize(members.select("rank", "place", "remaining", "shared", depths), "depths")
-    ends = F.expr("int(shared < depth)")
+    ends, block = F.expr("int(shared < depth)"), F.expr(f"rank DIV {array.block_size}")
     return with_group_totals(
-        with_sum_before(members, "number", ends, ["depth"], rank_block("rank"), ["rank"]),
+        with_sum_before(members, "number", ends, ["depth"], block, ["rank"]),
         ["depth", "number"],
         "rank",
         source=("min", "place"),

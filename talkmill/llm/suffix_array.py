@@ -10,10 +10,11 @@ Equal prefixes are counted before they are ranked, and ranked in blocks. The joi
 ranks back read stored tables on both sides, so adaptive execution splits a frequent prefix.
 """
 
+import math
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.llm.skew import with_sum_before
@@ -30,11 +31,8 @@ class SuffixArray(NamedTuple):
     """The ``rank`` of each suffix, which its ``sequence`` and ``remaining`` symbols identify."""
     halves: dict[int, DataFrame]
     """By h, the ranks ``head`` and ``tail`` by h symbols that make up each ``rank`` by 2h."""
-
-
-def rank_block(rank: str) -> Column:
-    """A block number that keeps the order of ranks and stands for at most 65,536 of them."""
-    return F.shiftright(rank, 16)
+    block_size: int
+    """How many ranks a task may take at once. There are about as many such blocks."""
 
 
 def sort_suffixes(symbols: DataFrame) -> SuffixArray:
@@ -44,27 +42,27 @@ def sort_suffixes(symbols: DataFrame) -> SuffixArray:
     the end, itself included, and as its ``rank`` the number of rows with a smaller symbol.
     """
     ranked = symbols.select("sequence", "length", "remaining", "rank")
-    longest = ranked.selectExpr("coalesce(max(length), 0)").first()[0]
-    final, halves, step = [], {}, 1
+    total, longest = ranked.selectExpr("count(*)", "coalesce(max(length), 0)").first()
+    final, halves, step, block_size = [], {}, 1, math.isqrt(total) + 1
     while step < longest:
         ahead = f"lag(rank, {step}, {_END}) OVER (PARTITION BY sequence ORDER BY remaining)"
         pairs = materialize(ranked.selectExpr("*", f"{ahead} AS tail"), "suffixes")
         final.append(pairs.where(f"length < {step}").drop("tail"))
         live = pairs.where(f"length >= {step}").withColumnRenamed("rank", "head")
-        halves[step] = materialize(_ranked_pairs(live.where(f"remaining >= {step}")), "ranks")
+        unsettled = live.where(f"remaining >= {step}")
+        halves[step] = materialize(_ranked_pairs(unsettled, block_size), "ranks")
         ranked = live.join(halves[step], ["head", "tail"], "left").selectExpr(
             "sequence", "length", "remaining", "coalesce(rank, head) AS rank"
         )
         step *= 2
-    return SuffixArray(reduce(DataFrame.unionByName, final, ranked).drop("length"), halves)
+    suffixes = reduce(DataFrame.unionByName, final, ranked).drop("length")
+    return SuffixArray(suffixes, halves, block_size)
 
 
-def _ranked_pairs(pairs: DataFrame) -> DataFrame:
+def _ranked_pairs(pairs: DataFrame, block_size: int) -> DataFrame:
     """Order the suffixes of each head by their tails, within the places that the head has."""
-    counted = pairs.groupBy("head", "tail").count()
-    placed = with_sum_before(
-        counted, "smaller", F.col("count"), ["head"], rank_block("tail"), ["tail"]
-    )
+    counted, block = pairs.groupBy("head", "tail").count(), F.expr(f"tail DIV {block_size}")
+    placed = with_sum_before(counted, "smaller", F.col("count"), ["head"], block, ["tail"])
     return placed.selectExpr("head", "tail", "head + smaller AS rank")
 
 
