@@ -3,6 +3,7 @@
 import base64
 import os
 import re
+from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
@@ -71,14 +72,28 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.definition = Path(path).read_bytes()
         self.known: dict[bytes, bytes] = {}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer, which is built only in the processes that encode."""
+        tokenizer = Tokenizer.from_buffer(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def separator(self) -> bytes:
+        """A special token, which keeps the words of one call apart."""
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.separator = next((token.content.encode() for token in added), b"")
+        return next((token.content.encode() for token in added), b"")
+
+    @cached_property
+    def by_word(self) -> bool:
+        """Whether the tokenizer treats each word by itself."""
         probe = _PROBE.encode()
-        self.by_word = bool(self.separator) and self._by_word([probe]) == [self._whole(probe)]
+        return bool(self.separator) and self._by_word([probe]) == [self._whole(probe)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
