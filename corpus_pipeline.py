@@ -24,14 +24,15 @@ MAX_BENCHMARK_SHARE = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones finds toxic."""
     model = train_severity_model(docs, toxicity_grades(spark, sf_dir))
-    return grade_toxicity(_wrapped(docs), model).where("NOT toxic").select("original.*")
+    harmless = grade_toxicity(_wrapped(docs), model).where("NOT toxic")
+    return _unwrapped(harmless, "text", changed=F.lit(False))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and drop the documents that this leaves blank."""
     cut = remove_repeated_lines(_wrapped(docs))
     changed = F.col("n_removed") > 0
-    return _with_kept_text(cut.where(~changed | F.col("kept_text").rlike(r"\S")), changed)
+    return _unwrapped(cut.where(~changed | F.col("kept_text").rlike(r"\S")), "kept_text", changed)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of benchmark items, and drop the documents that mostly consist of them."""
     cut = remove_benchmark_passages(_wrapped(docs), read_table(spark, sf_dir, BENCHMARK))
     usable = cut.where(F.col("n_hit") <= MAX_BENCHMARK_SHARE * F.col("n_words"))
-    return _with_kept_text(usable, F.col("n_hit") > 0)
+    return _unwrapped(usable, "kept_text", changed=F.col("n_hit") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,14 +70,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Set the rows aside, so that no column of an operator can replace one of theirs."""
-    return docs.selectExpr("doc_id", "text", "struct(*) AS original")
+    """Set the other columns aside, so that no column of an operator can replace one of them."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest"))
 
 
-def _with_kept_text(cut: DataFrame, changed: Column) -> DataFrame:
-    row = F.col("original").withField("text", F.col("kept_text"))
-    fields = cut.schema["original"].dataType
+def _unwrapped(rows: DataFrame, text: str, changed: Column) -> DataFrame:
+    """The documents' own columns again, with the given text and its length if that changed."""
+    document, fields = F.col("rest").withField("text", F.col(text)), rows.schema["rest"].dataType
     if "n_chars" in fields.names:
-        length = F.length("kept_text").cast(fields["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("original.n_chars")))
-    return cut.select(row.alias("document")).select("document.*")
+        length = F.when(changed, F.length(text)).otherwise(F.col("rest.n_chars"))
+        document = document.withField("n_chars", length.cast(fields["n_chars"].dataType))
+    return rows.select(document.alias("document")).select("document.*")
