@@ -116,7 +116,7 @@ def train_language_identifier(
 
 
 def identify_language(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Add the ``best_lang``, its ``cross_entropy`` and ``confidence``, and the verdict.
+    """Add the ``best_lang``, its ``cross_entropy`` and ``confidence``, and the decision.
 
     The text is ``rejected`` if even that language fits it too badly, and ``language`` is then
     ``und``. A null text, one without a letter, and any text if nothing was learned, is rejected
@@ -198,7 +198,8 @@ def _kneser_ney(counts: DataFrame, order: int, slots: int) -> DataFrame:
     slot = f"PARTITION BY pmod(xxhash64(lang, gram), {slots:d}) ORDER BY count DESC, lang, gram"
     context = "PARTITION BY lang, left(gram, length - 1)"
     return (
-        grams.join(discounts, ["lang", "length"])
+        # There is one discount per language and length, and too few such keys to shuffle on.
+        grams.join(F.broadcast(discounts), ["lang", "length"])
         .selectExpr("*", f"row_number() OVER ({slot}) = 1 AS stored")
         .selectExpr("*", f"IF(stored, count - discount, 0) / sum(count) OVER ({context}) AS share")
         .selectExpr("lang", "gram", "share", f"1 - sum(share) OVER ({context}) AS leftover")
@@ -234,8 +235,8 @@ def _calibrate(
     means = measured.groupBy("lang").agg(F.expr("round(avg(own), 6) AS mean"))
     # Rounding leaves the exact percentile only a few thousand distinct values to hold.
     percentile = f"percentile(ceil((own - mean) * 100) / 100, {1 - rejection_rate:f})"
-    totals = measured.join(means, "lang").selectExpr(percentile, *map(_log_loss, _SHARPNESS_GRID))
-    margin, *losses = totals.first()
+    with_means = measured.join(F.broadcast(means), "lang")  # One row per learned language.
+    margin, *losses = with_means.selectExpr(percentile, *map(_log_loss, _SHARPNESS_GRID)).first()
     if margin is None:
         return {}, 1.0
     limits = {lang: mean + margin for lang, mean in means.collect()}
