@@ -11,6 +11,7 @@ from talkmill.llm.line_dedup import remove_repeated_lines
 from talkmill.llm.packing import pack_pieces, token_pieces
 from talkmill.llm.simhash import near_duplicate_groups
 from talkmill.llm.substring_dedup import remove_repeated_passages
+from talkmill.llm.tasks import use_small_batches
 from talkmill.llm.toxicity import grade_toxicity, train_severity_model
 from talkmill.sources.folder import read_table
 
@@ -28,13 +29,13 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeated passages of 35 words, and a digest of the rest."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS), window=35)
+    cut = remove_repeated_passages(_documents(spark, data_dir), window=35)
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from all but a held-out quarter of them."""
-    documents = read_table(spark, data_dir, DOCUMENTS)
+    documents = _documents(spark, data_dir)
     identifier = train_language_identifier(documents.where(f"NOT {_HELD_OUT}"))
     return identify_language(documents, identifier).selectExpr(
         "doc_id",
@@ -48,14 +49,14 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity, and whether it counts as toxic."""
-    documents = read_table(spark, data_dir, DOCUMENTS)
+    documents = _documents(spark, data_dir)
     model = train_severity_model(documents, toxicity_grades(spark, data_dir))
     return grade_toxicity(documents, model).select("doc_id", "severity", "toxic")
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    return packing_layout(read_table(spark, data_dir, DOCUMENTS))
+    return packing_layout(_documents(spark, data_dir))
 
 
 def packing_layout(documents: DataFrame) -> DataFrame:
@@ -66,18 +67,18 @@ def packing_layout(documents: DataFrame) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document states, and where."""
-    scanned = scan_licenses(read_table(spark, data_dir, DOCUMENTS))
+    scanned = scan_licenses(_documents(spark, data_dir))
     return scanned.select("doc_id", "license", "licenses")
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
-    return near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS))
+    return near_duplicate_groups(_documents(spark, data_dir))
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
-    documents, items = (read_table(spark, data_dir, name) for name in (DOCUMENTS, BENCHMARK))
+    documents, items = _documents(spark, data_dir), read_table(spark, data_dir, BENCHMARK)
     return remove_benchmark_passages(documents, items).selectExpr(
         "doc_id",
         "n_words",
@@ -90,10 +91,15 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the documents with the same text stays."""
-    return exact_duplicate_groups(read_table(spark, data_dir, DOCUMENTS))
+    return exact_duplicate_groups(_documents(spark, data_dir))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that occur earlier, and where those came from."""
-    cut = remove_repeated_lines(read_table(spark, data_dir, DOCUMENTS))
+    cut = remove_repeated_lines(_documents(spark, data_dir))
     return cut.selectExpr("doc_id", "n_lines", "n_removed", "removed_runs", "kept_text AS text")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, DOCUMENTS)

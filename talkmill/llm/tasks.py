@@ -15,6 +15,17 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    A task holds several copies of its batch outside the heap. Results do not depend on the size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices that hold ``size`` bytes of ``text``, plus at most one whole text."""
