@@ -20,7 +20,8 @@ def table(spark, namespace):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *pairs: spark.createDataFrame(pairs, "id string, day date")
+    """Rows in one partition, so that their shard does not depend on the number of cores."""
+    return lambda *pairs: spark.createDataFrame(pairs, "id string, day date").coalesce(1)
 
 
 def ids_on_disk(spark, tmp_path):
