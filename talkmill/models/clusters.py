@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.text import terms
-from talkmill.models.vocabulary import UNTIL_CONVERGED
 from talkmill.operators.messages import opening_questions
 from talkmill.sources.scratch import materialize
 
@@ -14,6 +13,8 @@ from talkmill.sources.scratch import materialize
 _TERM_BUCKETS = 1 << 13
 # The fit ends once no centre moves by more than this cosine distance.
 _TOLERANCE = 0.01
+# A guard against centres that never settle.
+_MOST_ITERATIONS = 100
 
 
 def cluster_questions(conversations: DataFrame, clusters: int = 40, seed: int = 0) -> DataFrame:
@@ -39,7 +40,7 @@ def cluster_questions(conversations: DataFrame, clusters: int = 40, seed: int =
         k=clusters,
         distanceMeasure="cosine",
         weightCol="count",
-        maxIter=UNTIL_CONVERGED,
+        maxIter=_MOST_ITERATIONS,
         tol=_TOLERANCE,
         seed=seed,
     ).fit(rarity.transform(hashing.transform(points)))
