@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmill.functions.text import is_blank, quoted
+from talkmill.functions.text import is_blank, literal, quoted
 from talkmill.functions.times import utc_date
 from talkmill.operators.messages import with_activities
 from talkmill.operators.ranking import histogram, percentile, top_per_group
@@ -83,6 +83,24 @@ def messageless_transcripts(transcripts: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").drop("readable", "activities")
 
 
+def time_values(records: DataFrame) -> DataFrame:
+    """One row per record and time or date attribute, nulls included, to see what a format reads.
+
+    A date is given as its UTC midnight.
+    """
+    instants = {"timestamp": "{}", "date": "timestamp_seconds(unix_date({}) * 86400L)"}
+    pairs = (
+        f"struct({literal(name)}, {instants[kind].format(quoted(name))})"
+        for name, kind in records.dtypes
+        if kind in instants and name != "_ingested_at"
+    )
+    pair = "struct<attribute_name: string, time_value: timestamp>"
+    values = ", ".join(f"CAST({value} AS {pair})" for value in pairs)
+    return records.selectExpr(
+        "_source_file AS source_file", "id AS id", f"inline(CAST(array({values}) AS array<{pair}>))"
+    )
+
+
 def _per_table(
     tables: Mapping[str, DataFrame], describe: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -7,6 +7,7 @@ number. Here a value must first have the right shape, and anything else becomes
 import re
 
 from talkmill.functions.text import literal
+from talkmill.functions.times import FIRST_SECOND, LAST_SECOND
 
 _WHOLE = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(\d++\.?\d*+|\.\d++)"
@@ -49,12 +50,17 @@ def typed(text: str, sql_type: str) -> str:
 
 
 def formatted(text: str, sql_type: str, pattern: str) -> str:
-    """A date or timestamp by a Spark datetime pattern, or null. Without a zone it is in UTC."""
+    """A date or timestamp of the years 1 to 9999 by a Spark datetime pattern, or null.
+
+    A timestamp without a zone is in UTC.
+    """
     if sql_type == "date":
-        return f"try_to_date({text}, {literal(pattern)})"
+        day = f"try_to_date({text}, {literal(pattern)})"
+        return f"IF(year({day}) BETWEEN 1 AND 9999, {day}, NULL)"
     if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
         text, pattern = f"concat({text}, '|Z')", f"{pattern}|X"
-    return f"try_to_timestamp({text}, {literal(pattern)})"
+    instant = f"try_to_timestamp({text}, {literal(pattern)})"
+    return f"IF(unix_seconds({instant}) BETWEEN {FIRST_SECOND} AND {LAST_SECOND}, {instant}, NULL)"
 
 
 def is_valid(text: str, sql_type: str) -> str:

@@ -9,6 +9,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,12 @@ class GoldTable(Table):
         names = (move.removeprefix(LAST_MOVE).replace("`", "") for move in moves)
         return [GoldTable(self.spark, *name.rsplit(".", 1)) for name in names]
 
+    def replace_conversations(self, ids: DataFrame, messages: DataFrame, **properties: Any) -> None:
+        """Remove all rows of the ids, archived ones first, and add the messages to this table."""
+        for archive in self.archives():
+            replace_keys(archive, ids)
+        replace_keys(self, ids, messages, **properties)
+
 
 def initial_load(
     spark: SparkSession,
@@ -163,10 +170,7 @@ def merge_changes(
         with cached(net_changes(changes)) as decided:
             written = decided.where("_change_type <> 'delete'")
             messages = transform(written, silver.users(), hour_offset)
-            ids = decided.selectExpr("id AS id")
-            for archive in gold.archives():
-                replace_keys(archive, ids)
-            replace_keys(gold, ids, messages, **reached)
+            gold.replace_conversations(decided.selectExpr("id AS id"), messages, **reached)
     elif changes is not None:
         gold.append(gold.read(partitions=[]), **reached)
     return report

@@ -6,11 +6,14 @@ Typing happens afterwards, field by field, so that a bad value never costs a rec
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from talkmill.functions import quoting
 from talkmill.functions.text import decoded_path, literal, quoted
+from talkmill.functions.times import FIRST_SECOND
 from talkmill.functions.values import formatted, matches, typed
 from talkmill.operators.columns import computed_once
 from talkmill.sources import files
@@ -21,7 +24,10 @@ from talkmill.sources.tables import empty_frame
 DATA_FILE_NAME = r"[^/_.][^/]*\.csv"
 LINEAGE_COLUMNS = {"_ingested_at": "timestamp", "_source_file": "string"}
 
-# The option that names the format of each type, where the export does not use ISO 8601.
+_PATH, _NAME = "_metadata.file_path", "_metadata.file_name"
+_EVER = FIRST_SECOND * 1_000_000
+
+# The option that names a further format of each type, for the fields that are not ISO 8601.
 _FORMAT_OPTIONS = {"timestamp": "timestampFormat", "date": "dateFormat"}
 _STREAM_OPTIONS = {*FILE_STREAM_OPTIONS, "maxFilesPerTrigger", "maxBytesPerTrigger"}
 # Without the first, a subfolder named like a partition would hide the files beside it.
@@ -43,18 +49,64 @@ _CSV_OPTIONS = {
 }
 
 
-def scan_entity(spark: SparkSession, export_root: str, entity: str, **options: str) -> DataFrame:
+def scan_entity(
+    spark: SparkSession,
+    export_root: str,
+    entity: str,
+    columns: dict[str, str] | None = None,
+    since: int | None = _EVER,
+    **options: str,
+) -> DataFrame:
     """Every record of an entity's data files, typed by the manifest, with ``_source_file``.
 
-    The ``options`` ``timestampFormat`` and ``dateFormat`` replace ISO 8601 by a Spark datetime
-    pattern. Any option of Spark's CSV reader, such as ``sep`` or just ``multiLine``, has that
-    reader split the files. It serves other dialects, and files too large for a task to hold at
-    several times their size. But it cannot tell every quoted final CR from that of a line end.
+    The ``columns`` are looked up in the manifest unless the caller has done so. Files modified
+    before ``since``, in epoch microseconds, are not opened; with ``None``, no file is.
+
+    The ``options`` ``timestampFormat`` and ``dateFormat`` name a Spark datetime pattern for fields
+    that are not ISO 8601, so they only turn nulls into values. Any option of Spark's CSV reader,
+    such as ``sep`` or just ``multiLine``, has that reader split the files. It serves other
+    dialects, and files too large for a task to hold at several times their size. But it cannot
+    tell every quoted final CR from that of a line end.
     """
-    columns = entity_columns(spark, export_root, [entity])[entity]
-    if not files.exists(spark, f"{export_root}/{entity}"):
+    if columns is None:
+        columns = entity_columns(spark, export_root, [entity])[entity]
+    if since is None or not files.exists(spark, f"{export_root}/{entity}"):
         return empty_frame(spark, {**columns, "_source_file": "string"})
-    return _typed_records(spark, spark.read, export_root, entity, columns, options)
+    return _typed_records(spark, spark.read, export_root, entity, columns, options, since)
+
+
+def list_files(spark: SparkSession, export_root: str, entity: str) -> DataFrame:
+    """Each data file's ``_source_file``, ``size`` and, unless it is empty, ``modified`` time.
+
+    The time is in epoch microseconds. No file is opened.
+    """
+    folder = f"{export_root}/{entity}"
+    if not files.exists(spark, folder):
+        return empty_frame(spark, {"_source_file": "string", "size": "long", "modified": "long"})
+    whole = _whole_files(spark, folder)
+    stamps = whole.selectExpr(f"{_PATH} AS path", "length", "unix_micros(modificationTime) AS time")
+    # A scan passes over empty files. Only the listing that Spark made for it knows them.
+    paths = spark.createDataFrame(pa.table({"path": pa.array(whole.inputFiles(), pa.string())}))
+    name = "substring_index(path, '/', -1)"
+    return (
+        stamps.unionByName(paths, allowMissingColumns=True)
+        .where(_is_data_file(spark, folder, "path", name))
+        .groupBy(F.expr(_source_file(entity, name)))
+        .agg(F.expr("coalesce(max(length), 0) AS size"), F.expr("max(time) AS modified"))
+    )
+
+
+def digest_files(
+    spark: SparkSession, export_root: str, entity: str, since: int | None
+) -> DataFrame:
+    """The SHA-256 ``digest`` of each file that :func:`scan_entity` opens for the same ``since``."""
+    folder = f"{export_root}/{entity}"
+    if since is None:
+        return empty_frame(spark, {"_source_file": "string", "digest": "string"})
+    recent = _whole_files(spark, folder).where(_modified_since(since))
+    return recent.where(_is_data_file(spark, folder)).selectExpr(
+        _source_file(entity), "sha2(content, 256) AS digest"
+    )
 
 
 def stream_entity(
@@ -102,10 +154,9 @@ def _typed_records(
     entity: str,
     columns: dict[str, str],
     options: dict[str, str],
+    since: int = _EVER,
 ) -> DataFrame:
-    folder, name = f"{export_root}/{entity}", "_metadata.file_name"
-    own_path = f"concat({literal(files.encoded_path(spark, folder))}, '/', {name})"
-    is_data_file = f"endswith(_metadata.file_path, {own_path}) AND {matches(name, DATA_FILE_NAME)}"
+    folder = f"{export_root}/{entity}"
     csv_options = options.keys() - _STREAM_OPTIONS - set(_FORMAT_OPTIONS.values())
     split = _split_by_csv_reader if csv_options else _split_by_quoting
     records = split(reader, files.escape_glob(folder), len(columns), _LISTING_OPTIONS | options)
@@ -113,10 +164,29 @@ def _typed_records(
     values = []
     for place, (column, sql_type) in enumerate(columns.items()):
         text, pattern = f"get(fields, {place})", options.get(_FORMAT_OPTIONS.get(sql_type))
-        value = formatted(text, sql_type, pattern) if pattern else typed(text, sql_type)
+        value = typed(text, sql_type)
+        if pattern:
+            value = f"coalesce({value}, {formatted(text, sql_type, pattern)})"
         values.append(f"{value} AS {quoted(column)}")
-    source_file = f"concat({literal(entity)}, '/', {decoded_path(name)})"
-    return records.where(is_data_file).selectExpr(*values, f"{source_file} AS _source_file")
+    wanted = records.where(_is_data_file(spark, folder)).where(_modified_since(since))
+    return wanted.selectExpr(*values, _source_file(entity))
+
+
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(files.escape_glob(folder), "binaryFile", **_LISTING_OPTIONS)
+
+
+def _is_data_file(spark: SparkSession, folder: str, path: str = _PATH, name: str = _NAME) -> str:
+    own_path = f"concat({literal(files.encoded_path(spark, folder))}, '/', {name})"
+    return f"endswith({path}, {own_path}) AND {matches(name, DATA_FILE_NAME)}"
+
+
+def _modified_since(micros: int) -> str:
+    return f"_metadata.file_modification_time >= timestamp_micros({micros:d})"
+
+
+def _source_file(entity: str, name: str = _NAME) -> str:
+    return f"concat({literal(entity)}, '/', {decoded_path(name)}) AS _source_file"
 
 
 def _split_by_quoting(

@@ -27,6 +27,10 @@ from talkmill.sources.tables import MissingTableError, Table
 DELIVERY_COLUMNS = (*LINEAGE_COLUMNS, "_commit_version")
 
 
+class UnversionedSourceError(RuntimeError):
+    """An increment is asked of a table that does not say which rows are new."""
+
+
 class SilverTable(Table):
     """One entity's ingested records. Each commit is a partition, readable by its version."""
 
@@ -45,6 +49,13 @@ class SilverTable(Table):
         generation = uuid.uuid4().hex
         self.truncate(columns | LINEAGE_COLUMNS, entity=self.entity, generation=generation, rows=0)
 
+    @property
+    def generation(self) -> str:
+        """The current generation's id. A table that sync rewrites in place has none."""
+        if "generation" not in self.properties:
+            raise UnversionedSourceError(f"{self.name} is kept by sync, so it is not append-only")
+        return self.properties["generation"]
+
     @property
     def row_count(self) -> int:
         """The number of rows, which the last commit knows unless it predates such totals."""
@@ -89,7 +100,7 @@ class IngestedSilver:
         self._commit = self._transcripts.last_commit
         if self._commit.number < 0:
             raise MissingTableError(f"Ingest {TRANSCRIPTS} into {namespace} first")
-        self.identity = self._commit.properties["generation"]
+        self.identity = self._commit.properties.get("generation") or self._transcripts.generation
         self.table_version = self.latest_version = self._commit.number
 
     def transcripts(self) -> DataFrame:
@@ -102,10 +113,6 @@ class IngestedSilver:
         return self._users.read()
 
 
-class UnversionedSourceError(RuntimeError):
-    """An increment is asked of a table that does not say which rows are new."""
-
-
 class CatalogSilver:
     """Silver kept by another system as ordinary tables of a namespace.
 

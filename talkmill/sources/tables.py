@@ -125,6 +125,10 @@ class Table:
         """The committed rows as they were written, without the partition columns."""
         return self.read().drop(*self.partition_columns)
 
+    def rows_or_empty(self, columns: dict[str, str]) -> DataFrame:
+        """The same rows, or none with the given columns if the table is not written yet."""
+        return self.rows() if self.exists else empty_frame(self.spark, columns)
+
     def history(self) -> DataFrame:
         """One row per commit: its version, time and kind, and the properties it left, as text."""
         schema = "number bigint, committed_at timestamp, kind string, properties map<string,string>"

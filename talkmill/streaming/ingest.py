@@ -68,11 +68,11 @@ def start_ingest(
 ) -> StreamingQuery | None:
     """Start one entity's stream. An entity that has no folder yet only gets its empty table."""
     spark, entity = table.spark, table.entity
-    if table.exists:
-        table.register()
-        table.add_columns(columns)
-    else:
+    if not table.exists:
         table.start_generation(columns)
+    checkpoint = f"{checkpoints}/{entity}/{table.generation}"
+    table.register()
+    table.add_columns(columns)
     if not files.exists(spark, f"{export_root}/{entity}"):
         return None
 
@@ -80,7 +80,6 @@ def start_ingest(
         table.append(batch, **progress)
 
     records = with_lineage(stream_entity(spark, export_root, entity, columns, **csv_options))
-    checkpoint = f"{checkpoints}/{entity}/{table.properties['generation']}"
     return start_stream(records, table, checkpoint, write, interval).query
 
 

@@ -82,12 +82,29 @@ def test_a_quoted_field_keeps_its_final_carriage_return(export, read_notes, line
 )
 def test_the_exports_time_formats_can_be_named(export, read_notes, pattern, written):
     export.declare(note={"at": "dateTime", "day": "date"})
-    export.write("note/a.csv", f"{written},03/31/2025\nnever,2025-03-31")
+    export.write("note/a.csv", f"{written},03/31/2025\nnever,2025/03/31")
     typed = read_notes(timestampFormat=pattern, dateFormat="MM/dd/yyyy")
     seconds = typed.selectExpr("unix_seconds(at) AS at", "day")
     assert values(seconds, "at", "day") == [(EPOCH, date(2025, 3, 31)), (None, None)]
 
 
+def test_a_named_format_only_turns_nulls_into_values(export, read_notes):
+    export.declare(note={"at": "dateTime", "day": "date"})
+    valid = ["01/01/2025 02:00,03/31/2025", "2025-01-01T03:00+01:00,2025-03-31"]
+    invalid = [
+        "1/1/2025 2:00,3/31/2025",
+        " 01/01/2025 02:00,03/31/2025 ",
+        "01/01/2025 24:00,02/29/2025",
+        "01/01/2025,03/31/2025 02:00",
+        "01/01/25 02:00,03/31/20250",
+        "01/01/-2025 02:00,03/31/+12025",
+    ]
+    export.write("note/a.csv", "\n".join(valid + invalid))
+    typed = read_notes(timestampFormat="MM/dd/yyyy HH:mm", dateFormat="MM/dd/yyyy")
+    found = values(typed.selectExpr("unix_seconds(at) AS at", "day"), "at", "day")
+    assert found == [(EPOCH, date(2025, 3, 31))] * len(valid) + [(None, None)] * len(invalid)
+
+
 def test_another_dialect_goes_to_the_csv_reader(export, read_notes):
     export.write("note/a.csv", '1;"a;b"\r\n2;c,d\r\n')
     assert values(read_notes(sep=";"), "text") == ["a;b", "c,d"]
