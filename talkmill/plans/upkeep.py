@@ -1,6 +1,8 @@
 """Upkeep of a stored gold table. None of these jobs moves its baseline."""
 
+import logging
 import uuid
+from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import reduce
 
@@ -22,6 +24,8 @@ from talkmill.sources.tables import Table
 
 BACKFILLED = "sender_backfilled"
 
+_log = logging.getLogger(__name__)
+
 
 def backfill_senders(gold: GoldTable, users: DataFrame) -> None:
     """Name the senders who were still unknown when their messages were loaded.
@@ -95,6 +99,14 @@ def erase_leavers(gold: GoldTable, users: DataFrame, archive: GoldTable | None =
     gold has moved rows to. The ids are stored before anything is erased, since the message that
     gave one away may be gone by the time that a stopped run starts again.
     """
+    for table in erasure_steps(gold, users, archive):
+        _log.info("Erased the leavers' conversations from %s", table.name)
+
+
+def erasure_steps(
+    gold: GoldTable, users: DataFrame, archive: GoldTable | None = None
+) -> Iterator[GoldTable]:
+    """Do the work of :func:`erase_leavers` a table at a time, and yield each when it is done."""
     known = [gold, *gold.archives(), *([archive] if archive and archive.exists else [])]
     tables = {table.name.lower(): table for table in known}.values()
     # Written out, both lists have a true size, so gold's keys are shuffled only if they are long.
@@ -106,4 +118,5 @@ def erase_leavers(gold: GoldTable, users: DataFrame, archive: GoldTable | None =
     pending.append(theirs.select("id").distinct())
     for table in tables:
         replace_keys(table, pending.rows())
+        yield table
     pending.truncate({"id": "string"})

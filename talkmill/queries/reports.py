@@ -23,6 +23,9 @@ from talkmill.sources.folder import (
 )
 from talkmill.sources.scratch import scratch_folder, scratch_namespace
 
+# How the agents' replies begin when they have no answer.
+FALLBACK_PHRASES = ("sorry, i did not follow", "i have no answer")
+
 PAGE_FILTER = {
     "first_date": date(2025, 1, 15),
     "last_date": date(2025, 3, 15),
@@ -138,6 +141,12 @@ def top_opening_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialogue.top_questions(_conversations(spark, data_dir))
 
 
+def fallback_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users said when an agent had no answer, to show its makers what to teach it next."""
+    spoken = _outlines(spark, data_dir, "role", "text")
+    return dialogue.unanswered_questions(spoken, FALLBACK_PHRASES)
+
+
 def agent_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users go from one agent to another within an hour."""
     return dialogue.switches(_outlines(spark, data_dir, *_SENDER))

@@ -1,8 +1,11 @@
 """How conversations go. Each function takes one row per conversation."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkmill.functions.text import literal, normalized
 from talkmill.operators.columns import computed_once
 from talkmill.operators.messages import (
     AGENT_ROLE,
@@ -69,6 +72,36 @@ def top_questions(conversations: DataFrame, size: int = 10) -> DataFrame:
     return top.select("agent_id", "place", "question", "conversations")
 
 
+def unanswered_questions(conversations: DataFrame, fallback_phrases: Sequence[str]) -> DataFrame:
+    """What users said, anywhere in a conversation, when an agent had no answer.
+
+    An exchange is a user's message and the agent's right after it, blank messages aside. It is a
+    fallback if the reply starts with one of the phrases. Case and spacing matter in neither. Each
+    agent and question with a fallback gets its ``exchanges`` and ``fallbacks``, the number of
+    ``conversations`` with such a fallback, and the smallest of their ids as an example.
+    """
+    phrased = f"transform({_TURNS}, m -> struct(m.role AS role, {normalized('m.text')} AS said))"
+    openings = (f"startswith(turn.said, {normalized(literal(p))})" for p in fallback_phrases)
+    exchanges = f"""transform(turns, (turn, i) -> IF(
+        turn.role = {AGENT_ROLE} AND get(turns, i - 1).role = {USER_ROLE},
+        struct(get(turns, i - 1).said AS question, {" OR ".join(openings) or "false"} AS failed),
+        NULL))"""
+    spoken = f"filter({phrased}, turn -> turn.said <> '')"
+    return (
+        computed_once(with_messages(conversations, "role", "text"), "turns", spoken)
+        .selectExpr("agent_id", "id", f"inline({exchanges})")
+        .where("question IS NOT NULL")
+        .groupBy("agent_id", "question")
+        .agg(
+            F.expr("count(*) AS exchanges"),
+            F.expr("count_if(failed) AS fallbacks"),
+            F.expr("count(DISTINCT IF(failed, id, NULL)) AS conversations"),
+            F.expr("min(id) FILTER (WHERE failed) AS example_id"),
+        )
+        .where("fallbacks > 0")
+    )
+
+
 def switches(conversations: DataFrame, within_seconds: int = 3600) -> DataFrame:
     """How often users start with one agent and, next and soon after, with another.
 

@@ -124,6 +124,24 @@ def conversation_lines(gold: DataFrame, transcript_id: str | None = None) -> Dat
         return numbered(conversation).orderBy("line_number")
 
 
+def page_totals(summary: DataFrame, drillthrough: DataFrame, detail: DataFrame) -> DataFrame:
+    """What the three pages hold for each agent name, to confirm that they were published whole.
+
+    A conversation with copies under two names counts all its ``detail_rows`` for both.
+    """
+    lines = detail.groupBy(F.expr("id AS _id")).agg(F.expr("count(*) AS lines"))
+    listed = drillthrough.drop("messages").join(lines, F.expr("id <=> _id"), "left")
+    both = summary.select("agent_name", "messages").unionByName(listed, allowMissingColumns=True)
+    return both.groupBy("agent_name").agg(
+        F.expr("count(messages) AS summary_rows"),
+        F.expr("sum(messages) AS messages"),
+        F.expr("count_if(messages IS NULL) AS conversations"),
+        F.expr("min(first_time) AS first_time"),
+        F.expr("max(last_time) AS last_time"),
+        F.expr("coalesce(sum(lines), 0) AS detail_rows"),
+    )
+
+
 def _members(gold: DataFrame, *group: str) -> DataFrame:
     """One row per group and conversation or user in it, with the number of its ``gold_rows``.
 
