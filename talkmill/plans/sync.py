@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from talkmill.operators.gold import gold_messages
 from talkmill.plans.baselines import BaselineError
 from talkmill.plans.edits import with_keys
 from talkmill.plans.gold import DEFAULT_TABLE, GoldTable
+from talkmill.session import side_by_side
 from talkmill.sources.folder import TRANSCRIPTS, USERS
 from talkmill.sources.manifest import entity_columns
 from talkmill.sources.mirror import MirrorTable
@@ -40,10 +42,11 @@ def sync_export(
     declared = entity_columns(spark, export_root, [TRANSCRIPTS, USERS])
     users = MirrorTable(spark, silver, USERS)
     transcripts = MirrorTable(spark, silver, TRANSCRIPTS, key="id")
-    loaded = {
-        mirror.entity: mirror.sync(export_root, declared[mirror.entity], **csv_options)
+    syncs = (
+        partial(mirror.sync, export_root, declared[mirror.entity], **csv_options)
         for mirror in (users, transcripts)
-    }
+    )
+    loaded = dict(zip((USERS, TRANSCRIPTS), side_by_side(spark, *syncs)))
     _log.info("Files loaded into %s: %s", silver, loaded)
     _catch_up(GoldTable(spark, target, table), transcripts, users, hour_offset)
     return loaded

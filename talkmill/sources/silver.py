@@ -21,7 +21,7 @@ from talkmill.sources.folder import (
     read_table,
     read_transcripts,
 )
-from talkmill.sources.tables import MissingTableError, Table
+from talkmill.sources.tables import Commit, MissingTableError, Table
 
 # The columns that say how and when a record reached silver, and nothing about the record.
 DELIVERY_COLUMNS = (*LINEAGE_COLUMNS, "_commit_version")
@@ -49,12 +49,11 @@ class SilverTable(Table):
         generation = uuid.uuid4().hex
         self.truncate(columns | LINEAGE_COLUMNS, entity=self.entity, generation=generation, rows=0)
 
-    @property
-    def generation(self) -> str:
-        """The current generation's id. A table that sync rewrites in place has none."""
-        if "generation" not in self.properties:
+    def generation_at(self, commit: Commit) -> str:
+        """The id of a commit's generation. A table that sync rewrites in place has none."""
+        if "generation" not in commit.properties:
             raise UnversionedSourceError(f"{self.name} is kept by sync, so it is not append-only")
-        return self.properties["generation"]
+        return commit.properties["generation"]
 
     @property
     def row_count(self) -> int:
@@ -100,7 +99,7 @@ class IngestedSilver:
         self._commit = self._transcripts.last_commit
         if self._commit.number < 0:
             raise MissingTableError(f"Ingest {TRANSCRIPTS} into {namespace} first")
-        self.identity = self._commit.properties.get("generation") or self._transcripts.generation
+        self.identity = self._transcripts.generation_at(self._commit)
         self.table_version = self.latest_version = self._commit.number
 
     def transcripts(self) -> DataFrame:

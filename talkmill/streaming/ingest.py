@@ -70,7 +70,7 @@ def start_ingest(
     spark, entity = table.spark, table.entity
     if not table.exists:
         table.start_generation(columns)
-    checkpoint = f"{checkpoints}/{entity}/{table.generation}"
+    checkpoint = f"{checkpoints}/{entity}/{table.generation_at(table.last_commit)}"
     table.register()
     table.add_columns(columns)
     if not files.exists(spark, f"{export_root}/{entity}"):
