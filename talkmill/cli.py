@@ -21,6 +21,9 @@ from talkmill.plans.gold import (
     merge_changes,
 )
 from talkmill.plans.refresh import refresh
+from talkmill.plans.report import publish_report
+from talkmill.plans.star import load_star
+from talkmill.plans.sync import sync_export
 from talkmill.reports import pages
 from talkmill.session import build_session
 from talkmill.sources.deliveries import folder_deliveries
@@ -49,6 +52,10 @@ _OPTIONS = {
     "silver": {"required": True, "help": "silver namespace"},
     "source": {"required": True, "help": "silver namespace to read"},
     "target": {"required": True, "help": "namespace to write"},
+    "source_catalog": {"default": "spark_catalog"},
+    "source_schema": {"required": True, "help": "schema with the transcript and user tables"},
+    "target_catalog": {"default": "spark_catalog"},
+    "target_schema": {"required": True, "help": "schema to write, created if absent"},
     "gold": {"required": True, "help": "gold namespace"},
     "table": {"default": DEFAULT_TABLE, "help": "name of the gold table"},
     "archive": {"default": f"{DEFAULT_TABLE}_archive", "help": "name of the archive table"},
@@ -143,6 +150,12 @@ _COMMANDS = {
         refresh,
         "export_root entities silver checkpoints target table hour_offset csv_option",
     ),
+    "sync": (sync_export, "export_root silver target table hour_offset csv_option"),
+    "publish": (
+        publish_report,
+        "source_catalog source_schema target_catalog target_schema table hour_offset",
+    ),
+    "star": (load_star, "source target"),
     "quarantine": (_quarantine, "export_root silver target"),
     "backfill": (_backfill, "silver gold table"),
     "archive": (_archive, "gold table archive keep_days as_of"),

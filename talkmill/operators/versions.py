@@ -21,11 +21,11 @@ def current_rows(rows: DataFrame, *keys: str, first: Sequence[str] = ()) -> Data
     return _greatest(rows, keys, [*first, *RECENCY, *others])
 
 
-def current_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """Some narrow columns of each id's current row, without shuffling the wide ones.
+def current_values(rows: DataFrame, *columns: str, key: str = "id") -> DataFrame:
+    """Some narrow columns of each key's current row, without shuffling the wide ones.
 
-    The other columns matter only as tie-breakers, for ids whose most recent copies disagree on
-    ``columns``. One pass over the narrow columns settles all other ids, and just the rows of the
+    The other columns matter only as tie-breakers, for keys whose most recent copies disagree on
+    ``columns``. One pass over the narrow columns settles all other keys, and just the rows of the
     contested ones are read whole. Normally there are none, and Spark drops that scan.
     """
     narrow = [*RECENCY, *columns]
@@ -35,12 +35,12 @@ def current_values(rows: DataFrame, *columns: str) -> DataFrame:
     lowest = F.max(F.struct(*RECENCY, F.expr("~_digest AS _inverted")))
     disagree = highest["_digest"] != F.bitwise_not(lowest["_inverted"])
     values = (highest[name].alias(name) for name in narrow)
-    by_id = rows.withColumn("_digest", digest).groupBy("id")
-    latest = materialize(by_id.agg(*values, disagree.alias("_contested")), "latest")
+    by_key = rows.withColumn("_digest", digest).groupBy(key)
+    latest = materialize(by_key.agg(*values, disagree.alias("_contested")), "latest")
     # Stored, so that Spark knows how few they are before it would shuffle the wide rows.
-    contested = materialize(latest.where("_contested").selectExpr("id AS _id"), "contested")
-    decided = current_rows(rows.join(contested, F.expr("id <=> _id"), "left_semi"), "id")
-    return latest.where("NOT _contested").drop("_contested").union(decided.select("id", *narrow))
+    contested = materialize(latest.where("_contested").selectExpr(f"{key} AS _key"), "contested")
+    decided = current_rows(rows.join(contested, F.expr(f"{key} <=> _key"), "left_semi"), key)
+    return latest.where("NOT _contested").drop("_contested").union(decided.select(key, *narrow))
 
 
 def _greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

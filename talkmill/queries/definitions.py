@@ -18,6 +18,7 @@ _SHARED = (
     "conversation_messages",
     "ranked_users",
     "gold_rows",
+    "described_facts",
     "declared_entities",
     "declared_attributes",
     "csv_fields",

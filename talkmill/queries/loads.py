@@ -17,8 +17,9 @@ from talkmill.plans.gold import (
     stage_increment,
 )
 from talkmill.plans.publish import store_user_history
+from talkmill.plans.star import Star, load_star
 from talkmill.plans.summary import SUMMARY_COLUMNS, build_summary, update_summary
-from talkmill.plans.upkeep import archive_expired, erase_leavers
+from talkmill.plans.upkeep import archive_expired, erase_leavers, erasure_steps
 from talkmill.sources.folder import CHANGES, HISTORY, TRANSCRIPTS, USERS, read_table
 from talkmill.sources.scratch import materialize, scratch_namespace
 from talkmill.sources.silver import FolderSilver, Silver, UnloggedFolderSilver
@@ -26,6 +27,7 @@ from talkmill.sources.silver import FolderSilver, Silver, UnloggedFolderSilver
 FIRST_INCREMENT = datetime(2025, 4, 8, tzinfo=UTC)
 LOOK_BACK_TO = datetime(2025, 4, 20, tzinfo=UTC)
 RETENTION_DATE, RETENTION_DAYS = date(2025, 4, 1), 60
+NEXT_RETENTION_DATE = date(2025, 5, 1)
 
 
 def gold_initial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +112,7 @@ def gold_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = new_gold(spark, FolderSilver(spark, data_dir))
     archive = GoldTable(spark, gold.namespace, "archive")
     archive_expired(gold, archive, RETENTION_DATE, RETENTION_DAYS)
-    stored = gold.messages().withColumn("stored_in", F.lit("gold"))
-    if archive.exists:
-        stored = stored.unionByName(archive.messages().withColumn("stored_in", F.lit("archive")))
+    stored = _stored_messages(gold, archive)
     return stored.groupBy("stored_in", "conversation_startdate").agg(
         F.expr("count(*) AS gold_rows"), F.expr("count(DISTINCT id) AS conversations")
     )
@@ -129,6 +129,31 @@ def gold_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "id", "left").fillna(0, ["rows_after"])
 
 
+def gold_archive_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of gold and its archive after a merge, an erasure and another month's retention.
+
+    As a restart drill, the erasure is abandoned once it has changed one table, and run again.
+    """
+    silver = UnloggedFolderSilver(spark, data_dir)
+    gold = new_gold(spark, silver)
+    archive = GoldTable(spark, gold.namespace, "archive")
+    archive_expired(gold, archive, RETENTION_DATE, RETENTION_DAYS)
+    merge_changes(spark, silver, gold.namespace)
+    next(erasure_steps(gold, silver.users()))
+    erase_leavers(gold, silver.users())
+    archive_expired(gold, archive, NEXT_RETENTION_DATE, RETENTION_DAYS)
+    shown = ("id", "_commit_version", "conversation_startdate", "message_index", "text", "userid")
+    return _stored_messages(gold, archive).select("stored_in", *shown)
+
+
+def report_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message facts with their dimensions' values, after a first load and an increment."""
+    silver, target = UnloggedFolderSilver(spark, data_dir), scratch_namespace(spark, "star")
+    load_star(spark, silver, target)
+    load_star(spark, silver, target)
+    return Star(spark, target).messages()
+
+
 def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and conversations per month in gold, after two increments have been compacted."""
     gold = _incremented_gold(spark, data_dir, LOOK_BACK_TO, None)
@@ -207,6 +232,14 @@ def _incremented_gold(spark: SparkSession, data_dir: str, *moments: datetime | N
     return gold
 
 
+def _stored_messages(gold: GoldTable, archive: GoldTable) -> DataFrame:
+    """The rows of both tables, with the one that each is ``stored_in``."""
+    stored = gold.messages().withColumn("stored_in", F.lit("gold"))
+    if archive.exists:
+        stored = stored.unionByName(archive.messages().withColumn("stored_in", F.lit("archive")))
+    return stored
+
+
 def _stored_state(gold: GoldTable, run: int) -> str:
     """A SQL row of what storage holds right now."""
     rows, ids = gold.read().selectExpr("count(*)", "count(DISTINCT id)").collect()[0]

@@ -57,6 +57,24 @@ def test_a_long_result_is_printed_or_written_whole(spark, namespace, tmp_path, r
     assert spark.read.parquet(f"{tmp_path}/lines").count() == 1500
 
 
+def test_a_synced_export_can_be_published(spark, namespace, tmp_path, run):
+    export = Export(tmp_path / "export")
+    export.add_transcript("t1", message("good morning"))
+    run(f"sync --export-root {export.root} --silver {namespace} --target {namespace}")
+    run(f"publish --source-schema {namespace} --target-schema {namespace} --table report")
+    assert values(spark.table(f"{namespace}.report_detail"), "text") == ["good morning"]
+
+
+def test_the_star_follows_ingest(spark, namespace, tmp_path, run):
+    export = Export(tmp_path / "export")
+    for transcript_id in ("t1", "t2"):
+        export.add_transcript(transcript_id, message())
+        run(f"ingest --export-root {export.root} --target {namespace} --checkpoints {tmp_path}/at")
+        run(f"star --source {namespace} --target {namespace}")
+    facts = spark.table(f"{namespace}.message_facts")
+    assert values(facts, "id", "agent_key", "user_key") == [("t1", 1, 0), ("t2", 1, 0)]
+
+
 def test_every_command_runs(namespace, tmp_path, run):
     export = Export(tmp_path / "export")
     export.add_transcript("t1", message("good morning", 1, "d1"))
