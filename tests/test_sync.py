@@ -8,6 +8,7 @@ import pytest
 from talkmill import GoldTable, incremental_load, ingest_entities, sync_export
 from talkmill.plans.baselines import BaselineError
 from talkmill.plans.upkeep import archive_expired
+from talkmill.sources.export import scan_entity
 from talkmill.sources.mirror import MirrorTable
 from talkmill.sources.silver import UnversionedSourceError
 from tests.builders import EPOCH, START, Export, content, csv_text, message, values
@@ -71,12 +72,20 @@ def test_an_equal_body_changes_nothing(spark, namespace, export, sync, gold):
     silver = MirrorTable(spark, namespace, "conversationtranscript")
     before = gold.last_commit, silver.last_commit
     deliver(export, "b", ("t2", "copy"), ("t3", "three"), modified=EPOCH + 60)
-    # Size and time are as noted, so this file's new text would show only if it were opened.
-    deliver(export, "a +%é", ("t1", "ONE"), ("t2", "two"), ("", "no id"), modified=EPOCH)
     assert sync() == NOTHING
     assert (gold.last_commit, silver.last_commit) == before
 
 
+def test_files_older_than_the_changed_ones_are_not_opened(spark, export, sync, gold):
+    # A checksum that is made up to be wrong, so that opening the old file fails.
+    export.write("conversationtranscript/.b.csv.crc", "crc\0\0\0\2\0" + "\0" * 8)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_entity(spark, export.root, "conversationtranscript").collect()
+    deliver(export, "c", ("t5", "five"))
+    assert sync()["conversationtranscript"] == 1
+    assert values(gold.messages().where("id > 't2'"), "text") == ["five", "three"]
+
+
 @pytest.mark.parametrize(
     ("when", "table"),
     [
