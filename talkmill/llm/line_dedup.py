@@ -9,17 +9,20 @@ Its first place stays and the others are deleted. Texts move only in the final j
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talkmill.functions.text import literal
 from talkmill.llm.documents import document_key, with_findings
 from talkmill.llm.skew import with_group_totals, with_sum_before
 from talkmill.llm.suffix_array import SuffixArray, common_prefixes, sort_suffixes
 from talkmill.sources.scratch import materialize
 
-# About a short sentence. Shorter runs, such as a blank line or a heading, recur by chance.
-MIN_RUN_CHARS = 30
+_NON_BLANK = r"\S"
 
 
-def remove_repeated_lines(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """Delete each line in a run of lines that also starts earlier and has ``min_chars`` or more.
+def remove_repeated_lines(documents: DataFrame, min_chars: int | None = None) -> DataFrame:
+    """Delete each line in a run of lines that also starts earlier and holds a non-blank line.
+
+    A blank line has only ASCII white space. It is layout, and goes only as part of such a run.
+    If ``min_chars`` is given, a run counts by having that many characters instead, blank or not.
 
     Lines end at LF, which counts as one character of each, and are compared unchanged. Earlier
     means in a smaller ``doc_id`` or further up in the same text. A null id comes last, and equal
@@ -61,13 +64,13 @@ def _without_runs(found: Column) -> Column:
     return F.transform(F.array(F.split("text", "\n")), result)[0]
 
 
-def repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def repeated_runs(documents: DataFrame, min_chars: int | None = None) -> DataFrame:
     """The later copies of maximal repeated runs, without those that lie inside another.
 
     Returns the ``document`` key, the half-open range of line numbers ``start`` to ``stop``, and
     as ``source`` the document and line where the run first occurs.
     """
-    if min_chars < 1:
+    if min_chars is not None and min_chars < 1:
         raise ValueError("A run needs at least one character")
     lines = materialize(_sequences(_repeated_lines(documents), min_chars), "line-sequences")
     array = sort_suffixes(lines)
@@ -94,8 +97,9 @@ def repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataF
 
 def _repeated_lines(documents: DataFrame) -> DataFrame:
     """The lines that occur more than once. Their id, ``rank``, stands for 128 bits of SHA-256."""
-    digested = """transform(split(text, '\\n'), line -> struct(
-        unhex(left(sha2(line, 256), 32)) AS digest, length(line) + 1 AS chars))"""
+    digested = f"""transform(split(text, '\\n'), line -> struct(
+        unhex(left(sha2(line, 256), 32)) AS digest, length(line) + 1 AS chars,
+        line NOT RLIKE {literal(_NON_BLANK)} AS blank))"""
     lines = (
         documents.where("text IS NOT NULL")
         .select(document_key().alias("document"), F.expr(f"{digested} AS lines"))
@@ -110,15 +114,19 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
     return lines.join(ids.select("digest", "rank"), "digest").drop("digest")
 
 
-def _sequences(lines: DataFrame, min_chars: int) -> DataFrame:
+def _sequences(lines: DataFrame, min_chars: int | None) -> DataFrame:
     """Chain adjacent repeated lines, and find the run lengths that each one has to be tried with.
 
-    A run from a line is long enough from ``least_depth`` lines on. Beyond ``most_depth`` it would
-    be so without that line, and the next line's runs cover the rest.
+    A run from a line counts from ``least_depth`` lines on. Beyond ``most_depth`` it would count
+    without that line, and the next line's runs cover the rest.
     """
     whole = "PARTITION BY document, chain"
     in_order = f"{whole} ORDER BY line"
-    in_reach = f"{whole} ORDER BY offset RANGE BETWEEN CURRENT ROW AND {min_chars - 1:d} FOLLOWING"
+    if min_chars is None:
+        depth = f"min(IF(blank, NULL, line)) OVER ({in_order} DESC) - line + 1"
+    else:
+        in_reach = f"ORDER BY offset RANGE BETWEEN CURRENT ROW AND {min_chars - 1:d} FOLLOWING"
+        depth = f"IF(all_chars - offset < {min_chars:d}, NULL, count(*) OVER ({whole} {in_reach}))"
     return (
         lines.selectExpr(
             "*", "line - row_number() OVER (PARTITION BY document ORDER BY line) AS chain"
@@ -133,7 +141,7 @@ def _sequences(lines: DataFrame, min_chars: int) -> DataFrame:
         .selectExpr(
             "*",
             "monotonically_increasing_id() AS number",
-            f"IF(all_chars - offset < {min_chars:d}, NULL, count(*) OVER ({in_reach})) AS depth",
+            f"{depth} AS depth",
         )
         .selectExpr(
             f"min(number) OVER ({whole}) AS sequence",

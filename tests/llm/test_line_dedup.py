@@ -27,7 +27,8 @@ def brute_force(texts, min_chars):
         for start in range(len(lines)):
             runs = (commonprefix([lines[start:], other]) for other in earlier)
             longest = max(runs, key=len, default=[])
-            if sum(len(line) + 1 for line in longest) >= min_chars:
+            chars = sum(len(line) + 1 for line in longest)
+            if any(map(str.strip, longest)) if min_chars is None else chars >= min_chars:
                 gone.update(range(start, start + len(longest)))
             earlier.append(lines[start:])
         kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
@@ -75,6 +76,33 @@ def test_deletions_match_brute_force_and_name_an_earlier_source(spark, min_chars
             assert source == row.text.split("\n")[start:stop]
 
 
+def test_a_short_header_and_footer_stay_only_in_the_first_of_many_documents(spark):
+    # The documents are made up for the test.
+    bodies = [f"opening {number}\n\nclosing {number}" for number in range(40)]
+    texts = [f"Home\n{body}\nAll rights reserved." for body in bodies]
+    first, *later = remove_repeated_lines(frame(spark, enumerate(texts))).sort("doc_id").collect()
+    assert (first.kept_text, first.removed_runs) == (texts[0], [])
+    assert [row.kept_text for row in later] == bodies[1:]
+    assert all(row.removed_runs == [(0, 1, 0, 0), (4, 5, 0, 4)] for row in later)
+
+
+def test_by_default_every_repeated_run_with_a_non_blank_line_goes(spark):
+    rng = random.Random(2)
+    stock = ["", "", "", " \t", "\r", "a", "b", "é", SENTENCE]
+    texts = [
+        "\n".join(rng.choice([*stock, str(rng.random())]) for _ in range(rng.randrange(1, 15)))
+        for _ in range(80)
+    ]
+    texts += [texts[3], "\n" * 15, "\n" * 15, "x", "\n\nx\n\n", "\nx\n\n\n"]
+    rows = remove_repeated_lines(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [(r.n_lines, r.n_removed, r.kept_text) for r in rows] == brute_force(texts, None)
+    for row in rows:
+        for start, stop, source_id, source_start in row.removed_runs:
+            assert (source_id, source_start) < (row.doc_id, start)
+            source = texts[source_id].split("\n")[source_start:][: stop - start]
+            assert source == row.text.split("\n")[start:stop]
+
+
 def test_a_long_copy_is_one_maximal_run(spark):
     lines = [f"line {number} " + "x" * (1_200_000 if number == 7 else 9) for number in range(70)]
     texts = ["\n".join(lines), "\n".join(["mine", *lines[2:], "mine too"])]
