@@ -1,30 +1,35 @@
 """Tell a document's language by interpolated Kneser-Ney character models, one per language.
 
 Spark counts the character n-grams of all labelled text and estimates the models from them (Chen
-and Goodman, 1998). Each model is kept as sorted arrays of hashes, which tasks search to find the
-language with the lowest cross-entropy per character. A tenth of the labelled texts is first held
-back, to calibrate the confidence and the entropy beyond which a text is rejected.
+and Goodman, 1998). Every n-gram is stored, as a factor of the probabilities that it has a part in.
+Cross-entropy is then a sum over the stored n-grams, so models of any size are applied one bounded
+block after another. A block is sorted arrays of hashes, which tasks search. The language with the
+lowest cross-entropy per character wins. A tenth of the labelled texts is first held back, to
+calibrate the confidence and the entropy beyond which a text is rejected.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkmill.llm.documents import with_fields
+from talkmill.llm.documents import unused_name, with_fields
 from talkmill.llm.tasks import over_texts, share, sliced, utf8_texts
 from talkmill.llm.words import SPACE, letter_table, letter_words, mixed
 from talkmill.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
+# An n-gram takes 16 bytes of a broadcast, and so does a context.
+BLOCK_GRAMS = 1 << 20
+
 _IS_HELD_BACK = "pmod(xxhash64(text), 10) = 0"
 _SHARPNESS_GRID = tuple(2.0 ** (step / 2) for step in range(-8, 5))
 _SLICE_BYTES = 2 << 20
@@ -44,31 +49,33 @@ class HashArray(NamedTuple):
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The value of each hash."""
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
 
 @dataclass(frozen=True)
-class CharacterModels:
-    """For each language, the discounted share of each n-gram and what each context leaves over."""
+class ModelBlock:
+    """For each language, what some contexts leave over and the gain of the n-grams after them."""
 
     order: int
     letters: np.ndarray
     tables: dict[str, tuple[HashArray, HashArray]]
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """By language and n-gram, the probability of its last character after the others."""
-        found = np.full((len(self.tables), len(grams)), 1 / len(self.letters))
+        """By language and n-gram, this block's factor in the probability of its last character."""
+        found = np.ones((len(self.tables), len(grams)))
         for start in reversed(range(self.order)):
             endings, by_ending = np.unique_inverse(_gram_hashes(grams[:, start:]))
             contexts, by_context = np.unique_inverse(_gram_hashes(grams[:, start:-1]))
-            for shorter, (shares, leftovers) in zip(found, self.tables.values()):
+            for shorter, (gains, leftovers) in zip(found, self.tables.values()):
                 shorter *= leftovers.get(contexts, 1)[by_context]
-                shorter += shares.get(endings, 0)[by_ending]
+                shorter *= gains.get(endings, 1)[by_ending]
         return found
 
     def cross_entropies(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The bits per character of each text under each language, and each text's characters."""
+        """This block's bits per character by text and language, and each text's characters."""
         grams, occurrences, lengths = _character_grams(texts, self.letters, self.order)
         bits = np.zeros((len(self.tables), len(texts)))
         starts = (np.cumsum(lengths) - lengths)[lengths > 0]
@@ -77,6 +84,33 @@ class CharacterModels:
         return bits.T / np.maximum(lengths, 1)[:, None], lengths
 
 
+@dataclass(frozen=True)
+class CharacterModels:
+    """The ``estimates`` of all n-grams, in a scratch table that goes when the application ends."""
+
+    order: int
+    letters: np.ndarray
+    languages: list[str]
+    estimates: DataFrame
+    n_blocks: int
+
+    def block(self, number: int) -> ModelBlock:
+        """Fetch one block. Each context lies in just one, with all of its n-grams."""
+        block = f"pmod(xxhash64(lang, left(gram, length(gram) - 1)), {self.n_blocks:d})"
+        chosen = self.estimates.where(f"{block} = {number:d}")
+        table = chosen.withColumn("gram", F.lpad("gram", self.order, "\0")).toArrow().to_pandas()
+        places, tables = table.groupby("lang").indices, {}
+        for lang in self.languages:
+            rows = table.iloc[places.get(lang, [])]
+            codes = np.frombuffer("".join(rows["gram"]).encode("utf-32-le"), "<u4")
+            grams = codes.reshape(-1, self.order)
+            tables[lang] = (
+                HashArray.of(_gram_hashes(grams), rows["gain"].to_numpy()),
+                HashArray.of(_gram_hashes(grams[:, :-1]), rows["leftover"].to_numpy()),
+            )
+        return ModelBlock(self.order, self.letters, tables)
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Character models and their calibration."""
@@ -87,15 +121,19 @@ class LanguageIdentifier:
 
 
 def train_language_identifier(
-    documents: DataFrame, order: int = 4, rejection_rate: float = 0.01, slots: int = 1 << 22
+    documents: DataFrame,
+    order: int = 4,
+    rejection_rate: float = 0.01,
+    block_grams: int = BLOCK_GRAMS,
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row with a ``lang``. Rows with a null are ignored.
 
     Texts are read as lower-case words of letters. About ``rejection_rate`` of the texts in a
-    learned language will be rejected. The n-grams of all languages are hashed into ``slots``,
-    which bounds the broadcast: of those in one slot the most frequent is stored, and the others
-    hand their probability to the next shorter context, so each model still sums to one.
+    learned language will be rejected. About ``block_grams`` n-grams are broadcast at a time. Each
+    further block costs a pass over the texts, and changes results only by rounding.
     """
+    if block_grams < 1:
+        raise ValueError("A block needs at least one n-gram")
     spark, letters = documents.sparkSession, letter_table()
     labelled = documents.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
     count = partial(_count_grams, share(spark, letters), order)
@@ -108,7 +146,7 @@ def train_language_identifier(
     counts = materialize(counts, "character-grams")
     early = counts.selectExpr("lang", "gram", "early AS count").where("count > 0")
     trial, models = (
-        _as_arrays(_kneser_ney(some, order, slots), order, letters)
+        _stored(_as_factors(_kneser_ney(some, order), order, letters), order, letters, block_grams)
         for some in (early, counts.drop("early"))
     )
     limits, sharpness = _calibrate(trial, labelled.where(_IS_HELD_BACK), rejection_rate)
@@ -123,9 +161,10 @@ def identify_language(documents: DataFrame, identifier: LanguageIdentifier) -> D
     with ``und`` as its best language and confidence 0. Ties go to the language that sorts first.
     Each row is judged by its whole text alone, and no rows give no rows.
     """
-    identify = partial(_identify, share(documents.sparkSession, identifier))
+    models = identifier.models
+    identify = partial(_identify, models.languages, identifier.entropy_limits, identifier.sharpness)
     fields = "best_lang string, cross_entropy double, confidence double, rejected boolean"
-    judged = with_fields(documents, over_texts(identify, fields, slice_bytes=_SLICE_BYTES))
+    judged = _judged(documents, models, identify, fields)
     return judged.withColumn("language", F.expr(f"IF(rejected, '{UNDETERMINED}', best_lang)"))
 
 
@@ -175,8 +214,8 @@ def _count_grams(
             )
 
 
-def _kneser_ney(counts: DataFrame, order: int, slots: int) -> DataFrame:
-    """The ``share`` of each stored n-gram of any length, and the ``leftover`` of its context.
+def _kneser_ney(counts: DataFrame, order: int) -> DataFrame:
+    """The ``share`` of each n-gram of any length, and the ``leftover`` of its context.
 
     An n-gram below the top order counts the different characters that it was seen after.
     """
@@ -195,28 +234,81 @@ def _kneser_ney(counts: DataFrame, order: int, slots: int) -> DataFrame:
     discounts = grams.groupBy("lang", "length").agg(
         F.expr(f"{once} / ({once} + 2 * {twice}) AS discount")
     )
-    slot = f"PARTITION BY pmod(xxhash64(lang, gram), {slots:d}) ORDER BY count DESC, lang, gram"
     context = "PARTITION BY lang, left(gram, length - 1)"
     return (
         # There is one discount per language and length, and too few such keys to shuffle on.
         grams.join(F.broadcast(discounts), ["lang", "length"])
-        .selectExpr("*", f"row_number() OVER ({slot}) = 1 AS stored")
-        .selectExpr("*", f"IF(stored, count - discount, 0) / sum(count) OVER ({context}) AS share")
+        .selectExpr("*", f"(count - discount) / sum(count) OVER ({context}) AS share")
         .selectExpr("lang", "gram", "share", f"1 - sum(share) OVER ({context}) AS leftover")
-        .where("share > 0")
     )
 
 
-def _as_arrays(estimates: DataFrame, order: int, letters: np.ndarray) -> CharacterModels:
-    table = estimates.withColumn("gram", F.lpad("gram", order, "\0")).toArrow().to_pandas()
-    tables = {}
-    for lang, rows in table.groupby("lang"):
-        grams = np.frombuffer("".join(rows["gram"]).encode("utf-32-le"), "<u4").reshape(-1, order)
-        tables[lang] = (
-            HashArray.of(_gram_hashes(grams), rows["share"].to_numpy()),
-            HashArray.of(_gram_hashes(grams[:, :-1]), rows["leftover"].to_numpy()),
-        )
-    return CharacterModels(order, letters, tables)
+def _as_factors(estimates: DataFrame, order: int, letters: np.ndarray) -> DataFrame:
+    """Restate ``share + leftover * lower`` as ``gain * leftover * lower``.
+
+    Here ``lower`` is the probability after the next shorter context. Below the empty context all
+    characters are equally likely, and that probability becomes part of its ``leftover``.
+    """
+    estimates, levels = materialize(estimates, "shares"), []
+    for length in range(1, order + 1):
+        level = estimates.where(F.length("gram") == length)
+        level = level.withColumn("ending", F.expr("substring(gram, 2)"))
+        if levels:
+            lower = "share + leftover * lower AS lower"
+            shorter = levels[-1].selectExpr("lang", "gram AS ending", lower)
+            levels.append(level.join(shorter, ["lang", "ending"]))
+        else:
+            evenly = {"leftover": F.col("leftover") / len(letters), "lower": F.lit(1.0)}
+            levels.append(level.withColumns(evenly))
+    gain = "1 + share / (leftover * lower) AS gain"
+    return reduce(DataFrame.unionByName, levels).selectExpr("lang", "gram", gain, "leftover")
+
+
+def _stored(
+    estimates: DataFrame, order: int, letters: np.ndarray, block_grams: int
+) -> CharacterModels:
+    estimates = materialize(estimates, "character-models")
+    sizes = dict(estimates.groupBy("lang").count().collect())
+    n_blocks = max(-(-sum(sizes.values()) // block_grams), 1)
+    return CharacterModels(order, letters, sorted(sizes), estimates, n_blocks)
+
+
+def _judged(
+    documents: DataFrame, models: CharacterModels, judge: Callable, fields: str, *others: Column
+) -> DataFrame:
+    """Add the ``fields`` of ``judge(texts, entropies, lengths, *others)`` under the whole models.
+
+    All blocks but the last store a running sum per distinct text, which one join hands back.
+    """
+    spark, name = documents.sparkSession, unused_name(documents)
+    key, digest = f"{name}_key", F.expr("unhex(sha2(coalesce(string(text), ''), 256))")
+    sums = None
+    for number in range(models.n_blocks - 1):
+        block = share(spark, models.block(number))
+        part = over_texts(partial(_score, block), "part array<double>", slice_bytes=_SLICE_BYTES)
+        parts = documents.select(digest, part["part"]).toDF(key, "part").dropDuplicates([key])
+        if sums is not None:
+            parts = parts.join(sums, key).select(key, F.zip_with(name, "part", lambda a, b: a + b))
+        sums = materialize(parts.toDF(key, name), "entropies")
+        block.destroy()
+    if sums is None:
+        rows = documents.withColumn(name, F.array_repeat(F.lit(0.0), len(models.languages)))
+    else:
+        rows = documents.join(sums, digest == F.col(key), "left")
+    finish = partial(_finish, share(spark, models.block(models.n_blocks - 1)), judge)
+    judged = over_texts(finish, fields, F.col(name), *others, slice_bytes=_SLICE_BYTES)
+    return with_fields(rows, judged).drop(key, name)
+
+
+def _score(block: Broadcast, texts: list[bytes]) -> list:
+    return [block.value.cross_entropies(texts)[0].tolist()]
+
+
+def _finish(
+    block: Broadcast, judge: Callable, texts: list[bytes], earlier: list, *others: list
+) -> Iterable:
+    entropies, lengths = block.value.cross_entropies(texts)
+    return judge(texts, entropies + np.array(earlier), lengths, *others)
 
 
 def _calibrate(
@@ -227,9 +319,9 @@ def _calibrate(
     A limit is the language's mean entropy plus the margin that all but ``rejection_rate`` of the
     texts stay within. The sharpness is the one that gives the true languages the least log loss.
     """
-    measure = partial(_measure, share(held_back.sparkSession, models))
+    measure = partial(_measure, models.languages)
     fields = "own double, entropies array<double>, characters bigint"
-    measured = with_fields(held_back, over_texts(measure, fields, F.col("lang")))
+    measured = _judged(held_back, models, measure, fields, F.col("lang"))
     measured = measured.where("own IS NOT NULL AND characters > 0").drop("text")
     measured = materialize(measured, "calibration")
     means = measured.groupBy("lang").agg(F.expr("round(avg(own), 6) AS mean"))
@@ -251,22 +343,29 @@ def _log_loss(sharpness: float) -> str:
     return f"sum(ln({all_odds}) - {log_odds('own')})"
 
 
-def _measure(models: Broadcast, texts: list[bytes], langs: list[str]) -> list:
-    entropies, lengths = models.value.cross_entropies(texts)
-    entropies = entropies.tolist()
-    own = [dict(zip(models.value.tables, row)).get(lang) for row, lang in zip(entropies, langs)]
+def _measure(
+    languages: list[str], texts: list[bytes], scores: np.ndarray, lengths: np.ndarray, langs: list
+) -> list:
+    entropies = scores.tolist()
+    own = [dict(zip(languages, row)).get(lang) for row, lang in zip(entropies, langs)]
     return [own, entropies, lengths]
 
 
-def _identify(shared: Broadcast, texts: list[bytes]) -> Iterable[tuple]:
-    identifier, results = shared.value, []
-    languages = list(identifier.models.tables)
-    for text, entropies, length in zip(texts, *identifier.models.cross_entropies(texts)):
+def _identify(
+    languages: list[str],
+    limits: dict[str, float],
+    sharpness: float,
+    texts: list[bytes],
+    scores: np.ndarray,
+    lengths: np.ndarray,
+) -> Iterable[tuple]:
+    results = []
+    for text, entropies, length in zip(texts, scores, lengths):
         if not languages or not any(map(str.isalpha, text.decode(errors="replace"))):
             results.append((UNDETERMINED, None, 0.0, True))
             continue
         best, lowest = languages[entropies.argmin()], entropies.min()
-        odds = np.exp(identifier.sharpness * np.sqrt(length) * (lowest - entropies))
-        rejected = lowest > identifier.entropy_limits.get(best, np.inf)
+        odds = np.exp(sharpness * np.sqrt(length) * (lowest - entropies))
+        rejected = lowest > limits.get(best, np.inf)
         results.append((best, lowest, 1 / odds.sum(), bool(rejected)))
     return zip(*results)

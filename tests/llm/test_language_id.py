@@ -61,7 +61,7 @@ def identifier(spark):
 def test_cross_entropies_match_the_textbook_recursion(spark, order):
     rows = labelled_texts(seed=3, count=12)
     training = spark.createDataFrame(rows, LABELLED)
-    models = train_language_identifier(training, order, slots=1 << 60).models
+    models = train_language_identifier(training, order).models.block(0)
     texts = ["kaki lomu", "akik z 山川", "q"]
     entropies, _ = models.cross_entropies([text.encode() for text in texts])
     for lang, found in zip(models.tables, entropies.T, strict=True):
@@ -69,12 +69,41 @@ def test_cross_entropies_match_the_textbook_recursion(spark, order):
         assert found == pytest.approx([textbook_entropy(own, text, order) for text in texts])
 
 
-def test_a_model_squeezed_into_few_slots_still_sums_to_one(spark):
+def test_every_n_gram_is_stored(spark):
+    # Random letters, made up for the test, give many different n-grams.
+    text = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
+    training = spark.createDataFrame([(1, text, "aa")], LABELLED)
+    gains, _ = train_language_identifier(training).models.block(0).tables["aa"]
+    padded = f"   {text} "
+    grams = {padded[at + skip : at + 4] for at in range(len(text) + 1) for skip in range(4)}
+    assert len(gains.hashes) == len(grams)
+
+
+def test_a_model_cut_into_small_blocks_still_sums_to_one(spark):
     training = spark.createDataFrame(labelled_texts(seed=3, count=12), LABELLED)
-    models = train_language_identifier(training, order=2, slots=40).models
-    assert sum(len(shares.hashes) for shares, _ in models.tables.values()) <= 40
+    models = train_language_identifier(training, order=2, block_grams=40).models
+    assert models.n_blocks > 1
     grams = np.column_stack([np.full(0x110000, ord("k")), np.arange(0x110000)]).astype(np.uint32)
-    assert models.probabilities(grams).sum(axis=1) == pytest.approx(1)
+    factors = (models.block(number).probabilities(grams) for number in range(models.n_blocks))
+    assert math.prod(factors).sum(axis=1) == pytest.approx(1)
+
+
+def test_several_blocks_give_the_results_of_the_whole_model(spark):
+    rows = [*labelled_texts(seed=3, count=40), (40, "q", "dd")]
+    training = spark.createDataFrame(rows, LABELLED)
+    whole, cut = (train_language_identifier(training, block_grams=n) for n in (1 << 20, 500))
+    assert whole.models.n_blocks == 1 and cut.models.n_blocks > 2
+    assert cut.entropy_limits and cut.entropy_limits == pytest.approx(whole.entropy_limits)
+    texts = ["kaki lomu", "akik z 山川", "q", "q"]
+    documents = with_clashing_columns(frame(spark, [*ODD_ROWS, *enumerate(texts)]), "part")
+    expected, found = (
+        identify_language(documents, one).sort("doc_id", "text").collect() for one in (whole, cut)
+    )
+    for row, other in zip(found, expected, strict=True):
+        assert row.asDict() == pytest.approx(other.asDict(), abs=1e-9)
+        if row.text in texts:
+            own = [text for _, text, label in rows if label == row.best_lang]
+            assert row.cross_entropy == pytest.approx(textbook_entropy(own, row.text, 4))
 
 
 def test_unseen_texts_are_identified_and_few_rejected(spark, identifier):
