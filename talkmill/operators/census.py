@@ -1,8 +1,9 @@
 """Count every field that occurs anywhere in transcript content.
 
 Each document is taken apart level by level within its own row, in the JVM, until no object or
-array is left. It stays text throughout, so no number is too long and no nesting too deep. Only
-one tally per task, path and kind is shuffled.
+array is left. Spark's variant parser reads it. A readable document which that parser rejects, for
+a repeated key, a long number or deep nesting, is walked as text instead. Only one tally per task,
+path and kind is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from talkmill.operators.columns import computed_once
 # The characters that each kind of JSON value starts with. Any other starts a number.
 JSON_KINDS = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n"}
 
+# The variant types of JSON's scalars. Any other is that of a number.
+_VARIANT_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
 _OPENING, _CLOSING = r"{\[", r"}\]"
@@ -33,9 +37,11 @@ def field_census(transcripts: DataFrame) -> DataFrame:
     """
     documents = computed_once(transcripts, "document", unwrapped("content"))
     readable = documents.where(f"{parsed_object('document', '')} IS NOT NULL")
-    skeletons = computed_once(readable, "skeleton", _skeleton("document"))
+    parsed = computed_once(readable, "tree", "try_parse_json(document)")
+    from_text = f"transform(array({_skeleton('document')}), skeleton -> {_fields('skeleton')})[0]"
+    fields = f"IF(tree IS NULL, {from_text}, {_variant_fields('tree', _depth('document'))})"
     return (
-        computed_once(skeletons, "fields", _fields("skeleton"))
+        computed_once(parsed, "fields", fields)
         .selectExpr(
             "_commit_version",
             "stack(2, false, fields, true, array_distinct(fields)) AS (once_per_row, listed)",
@@ -54,6 +60,36 @@ def field_census(transcripts: DataFrame) -> DataFrame:
     )
 
 
+def _variant_fields(tree: str, depth: str) -> str:
+    """For every value below the top of a variant, its kind followed by its path."""
+    scalars = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, kind in _VARIANT_KINDS.items())
+    field = f"""CASE
+        WHEN child.members IS NOT NULL THEN 'object'
+        WHEN child.elements IS NOT NULL THEN 'array'
+        ELSE CASE schema_of_variant(child.value) {scalars} ELSE 'number' END END || child.path"""
+    member = _variant_node("node.path || '.' || member.key", "member.value")
+    element = _variant_node("node.path || '[]'", "element")
+    children = f"""flatten(transform(walk.unopened, node -> coalesce(
+        transform(node.members, member -> {member}),
+        transform(node.elements, element -> {element}))))"""
+    deeper = f"""transform(array({children}), level -> named_struct(
+        'unopened', filter(level, child -> child.members IS NOT NULL OR child.elements IS NOT NULL),
+        'seen', concat(walk.seen, transform(level, child -> {field}))))[0]"""
+    return f"""aggregate(
+        sequence({depth}, 1),
+        named_struct('unopened', array({_variant_node("'$'", tree)}), 'seen', {_NO_TEXTS}),
+        (walk, levels_left) -> {deeper}).seen"""
+
+
+def _variant_node(path: str, value: str) -> str:
+    """A ``value`` at its ``path``, with an object's ``members`` or an array's ``elements``."""
+    return f"""named_struct(
+        'path', {path},
+        'value', {value},
+        'members', map_entries(try_variant_get({value}, '$', 'map<string, variant>')),
+        'elements', try_variant_get({value}, '$', 'array<variant>'))"""
+
+
 def _skeleton(document: str) -> str:
     """Valid JSON without white space, and with every string but the keys emptied."""
     pattern = literal(rf'({_STRING})(?=\s*+:)|("){_STRING_BODY}(")|\s++')

@@ -191,6 +191,17 @@ def test_the_census_skips_no_readable_document(spark):
     assert found == {("$.n", "number", 2, 2), *((path, kind, 1, 1) for path, kind in once)}
 
 
+def test_the_census_reads_variants_and_text_alike(spark):
+    members = '"a.b": [1e999, -0.0, "[1]", "{}", null, true, [], {"": {"\\u00e9": [[2]]}}], "A": {}'
+    # The repeated key is more than the variant parser accepts.
+    as_variant, as_text = (
+        field_census(contents(spark, f"{{{members}{more}}}")) for more in ("", ', "z": 1, "z": 2')
+    )
+    assert "variant_get" in as_variant._jdf.queryExecution().optimizedPlan().toString()
+    found = set(as_variant.collect())
+    assert len(found) == 12 and found == set(as_text.where("json_path <> '$.z'").collect())
+
+
 def test_content_cannot_fake_the_end_of_its_document(spark):
     forged = '{"locale": "en"},{"_end_of_document":true}]} junk'
     assert values(flatten_known(contents(spark, forged)), "locale") == [None]
