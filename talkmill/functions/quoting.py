@@ -3,9 +3,10 @@
 from talkmill.functions.text import literal
 
 # A quoted stretch hides line breaks and commas. Possessive loops keep matching linear and off
-# the stack however long a field is.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-_FIELD = r'((?:"[^"]*+"|[^",]++|")*+),'
+# the stack however long a field is. Loops over one character class take no stack as they are,
+# and Java runs them faster when they are greedy.
+_RECORD = r'(?:"[^"]*"|[^"\r\n]+|\r(?!\n)|")++'
+_FIELD = r'((?:"[^"]*"|[^",]+|")*+),'
 
 
 def is_wrapped(text: str) -> str:
@@ -18,7 +19,9 @@ def is_wrapped(text: str) -> str:
 
 def unwrapped(text: str) -> str:
     """Wrapped text without its outer quotes and with ``""`` as ``"``; other text unchanged."""
-    inner = f"""replace(substring({text}, 2, length({text}) - 2), '""', '"')"""
+    # A quote is one byte, and cutting bytes saves two walks over the characters.
+    between = f"string(substring(binary({text}), 2, octet_length({text}) - 2))"
+    inner = f"""replace({between}, '""', '"')"""
     return f"IF({is_wrapped(text)}, {inner}, {text})"
 
 

@@ -12,7 +12,7 @@ from talkmill.operators.gold import gold_messages
 from talkmill.plans.baselines import BaselineError
 from talkmill.plans.edits import with_keys
 from talkmill.plans.gold import DEFAULT_TABLE, GoldTable
-from talkmill.session import side_by_side
+from talkmill.session import even_scans, side_by_side
 from talkmill.sources.folder import TRANSCRIPTS, USERS
 from talkmill.sources.manifest import entity_columns
 from talkmill.sources.mirror import MirrorTable
@@ -46,9 +46,10 @@ def sync_export(
         partial(mirror.sync, export_root, declared[mirror.entity], **csv_options)
         for mirror in (users, transcripts)
     )
-    loaded = dict(zip((USERS, TRANSCRIPTS), side_by_side(spark, *syncs)))
-    _log.info("Files loaded into %s: %s", silver, loaded)
-    _catch_up(GoldTable(spark, target, table), transcripts, users, hour_offset)
+    with even_scans(spark):
+        loaded = dict(zip((USERS, TRANSCRIPTS), side_by_side(spark, *syncs)))
+        _log.info("Files loaded into %s: %s", silver, loaded)
+        _catch_up(GoldTable(spark, target, table), transcripts, users, hour_offset)
     return loaded
 
 
@@ -73,6 +74,27 @@ def _catch_up(
         gold.register()
         return
     ids = materialize(transcripts.keys_changed_after(stored["baseline"]), "changed-ids")
-    holding = transcripts.partitions_holding(with_keys(transcripts.read(), ids))
-    messages = messages_of(with_keys(transcripts.read(holding), ids))
-    gold.replace_conversations(ids, messages, baseline=version)
+    messages = messages_of(_rows_to_rebuild(transcripts, ids, stored["baseline"]))
+    gold.replace_conversations(_stored_ids(gold, ids), messages, baseline=version)
+
+
+def _stored_ids(gold: GoldTable, ids: DataFrame) -> DataFrame:
+    """Those of the ids that have rows to remove. The messages that stay are joined to no others."""
+    stored = gold.read().select("id")
+    for archive in gold.archives():
+        stored = stored.union(archive.read().select("id"))
+    return materialize(with_keys(stored.distinct(), ids), "stored-ids")
+
+
+def _rows_to_rebuild(transcripts: MirrorTable, ids: DataFrame, baseline: int) -> DataFrame:
+    """All silver rows of the ``ids`` that have changed since the baseline.
+
+    Every row loaded since then has such an id, and needs no join. Older content is joined only
+    to the ids that occur in it, so that a large delivery of new ids does not get it shuffled.
+    """
+    is_new = F.col("_commit_version") > baseline
+    new = transcripts.read(transcripts.last_commit.partitions_after(baseline)).where(is_new)
+    places = transcripts.read().where(~is_new).select("id", *transcripts.partition_columns)
+    copies = materialize(with_keys(places, ids), "older-copies")
+    older = transcripts.read(transcripts.partitions_holding(copies)).where(~is_new)
+    return new.unionByName(with_keys(older, copies.select("id")))

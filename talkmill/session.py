@@ -5,7 +5,7 @@ The jobs run on any session: none of them depends on its time zone or on ANSI mo
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -43,15 +43,36 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """For a while, apply those of the settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
+    """For a while, apply those of the settings that the session has not chosen itself.
+
+    A value that the library gives every session is no such choice.
+    """
+    before = {key: spark.conf.get(key, None) for key in settings}
+    unchosen = [key for key in settings if before[key] in (None, DEFAULT_SETTINGS.get(key))]
+    for key in unchosen:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in unchosen:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
+
+
+def even_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a while, deal files to tasks by their bytes, for jobs that parse many small ones.
+
+    Spark deals the largest files first and charges megabytes for opening each. Small files then
+    go by their number: the first task gets most of the bytes, and hundreds get next to none.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism),
+    }
+    return default_settings(spark, settings)
 
 
 def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -25,6 +25,7 @@ DATA_FILE_NAME = r"[^/_.][^/]*\.csv"
 LINEAGE_COLUMNS = {"_ingested_at": "timestamp", "_source_file": "string"}
 
 _PATH, _NAME = "_metadata.file_path", "_metadata.file_name"
+_MODIFIED = "_metadata.file_modification_time"
 _EVER = FIRST_SECOND * 1_000_000
 
 # The option that names a further format of each type, for the fields that are not ISO 8601.
@@ -32,6 +33,7 @@ _FORMAT_OPTIONS = {"timestamp": "timestampFormat", "date": "dateFormat"}
 _STREAM_OPTIONS = {*FILE_STREAM_OPTIONS, "maxFilesPerTrigger", "maxBytesPerTrigger"}
 # Without the first, a subfolder named like a partition would hide the files beside it.
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 _CSV_OPTIONS = {
     # The dialect: no header, quoted fields may span lines, and inner quotes are doubled.
@@ -55,12 +57,14 @@ def scan_entity(
     entity: str,
     columns: dict[str, str] | None = None,
     since: int | None = _EVER,
+    listing: DataFrame | None = None,
     **options: str,
 ) -> DataFrame:
     """Every record of an entity's data files, typed by the manifest, with ``_source_file``.
 
     The ``columns`` are looked up in the manifest unless the caller has done so. Files modified
-    before ``since``, in epoch microseconds, are not opened; with ``None``, no file is.
+    before ``since``, in epoch microseconds, are not opened; with ``None``, no file is. The folder
+    is listed unless the caller has its ``listing`` from :func:`entity_listing`.
 
     The ``options`` ``timestampFormat`` and ``dateFormat`` name a Spark datetime pattern for fields
     that are not ISO 8601, so they only turn nulls into values. Any option of Spark's CSV reader,
@@ -72,10 +76,18 @@ def scan_entity(
         columns = entity_columns(spark, export_root, [entity])[entity]
     if since is None or not files.exists(spark, f"{export_root}/{entity}"):
         return empty_frame(spark, {**columns, "_source_file": "string"})
-    return _typed_records(spark, spark.read, export_root, entity, columns, options, since)
+    return _typed_records(spark, spark.read, export_root, entity, columns, options, since, listing)
 
 
-def list_files(spark: SparkSession, export_root: str, entity: str) -> DataFrame:
+def entity_listing(spark: SparkSession, export_root: str, entity: str) -> DataFrame | None:
+    """The files now in an entity's folder, for several scans to share. None without a folder."""
+    folder = f"{export_root}/{entity}"
+    return _whole_files(spark.read, folder) if files.exists(spark, folder) else None
+
+
+def list_files(
+    spark: SparkSession, export_root: str, entity: str, listing: DataFrame | None = None
+) -> DataFrame:
     """Each data file's ``_source_file``, ``size`` and, unless it is empty, ``modified`` time.
 
     The time is in epoch microseconds. No file is opened.
@@ -83,10 +95,14 @@ def list_files(spark: SparkSession, export_root: str, entity: str) -> DataFrame:
     folder = f"{export_root}/{entity}"
     if not files.exists(spark, folder):
         return empty_frame(spark, {"_source_file": "string", "size": "long", "modified": "long"})
-    whole = _whole_files(spark, folder)
-    stamps = whole.selectExpr(f"{_PATH} AS path", "length", "unix_micros(modificationTime) AS time")
+    whole = _whole_files(spark.read, folder) if listing is None else listing
+    # As listed, because scans choose their files by the listed time even after a rewrite.
+    stamps = whole.selectExpr(
+        f"{_PATH} AS path", "_metadata.file_size AS length", f"unix_micros({_MODIFIED}) AS time"
+    )
     # A scan passes over empty files. Only the listing that Spark made for it knows them.
-    paths = spark.createDataFrame(pa.table({"path": pa.array(whole.inputFiles(), pa.string())}))
+    listed = pa.array(files.input_files(whole), pa.string())
+    paths = spark.createDataFrame(pa.table({"path": listed}))
     name = "substring_index(path, '/', -1)"
     return (
         stamps.unionByName(paths, allowMissingColumns=True)
@@ -97,13 +113,18 @@ def list_files(spark: SparkSession, export_root: str, entity: str) -> DataFrame:
 
 
 def digest_files(
-    spark: SparkSession, export_root: str, entity: str, since: int | None
+    spark: SparkSession,
+    export_root: str,
+    entity: str,
+    since: int | None,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """The SHA-256 ``digest`` of each file that :func:`scan_entity` opens for the same ``since``."""
     folder = f"{export_root}/{entity}"
     if since is None:
         return empty_frame(spark, {"_source_file": "string", "digest": "string"})
-    recent = _whole_files(spark, folder).where(_modified_since(since))
+    whole = _whole_files(spark.read, folder) if listing is None else listing
+    recent = whole.where(_modified_since(since))
     return recent.where(_is_data_file(spark, folder)).selectExpr(
         _source_file(entity), "sha2(content, 256) AS digest"
     )
@@ -155,11 +176,16 @@ def _typed_records(
     columns: dict[str, str],
     options: dict[str, str],
     since: int = _EVER,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     folder = f"{export_root}/{entity}"
     csv_options = options.keys() - _STREAM_OPTIONS - set(_FORMAT_OPTIONS.values())
-    split = _split_by_csv_reader if csv_options else _split_by_quoting
-    records = split(reader, files.escape_glob(folder), len(columns), _LISTING_OPTIONS | options)
+    if csv_options:
+        literal_folder, all_options = files.escape_glob(folder), _LISTING_OPTIONS | options
+        records = _split_by_csv_reader(reader, literal_folder, len(columns), all_options)
+    else:
+        whole = _whole_files(reader.options(**options), folder) if listing is None else listing
+        records = _split_by_quoting(whole, len(columns))
 
     values = []
     for place, (column, sql_type) in enumerate(columns.items()):
@@ -172,8 +198,9 @@ def _typed_records(
     return wanted.selectExpr(*values, _source_file(entity))
 
 
-def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(files.escape_glob(folder), "binaryFile", **_LISTING_OPTIONS)
+def _whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """One row per file. The text reader takes longer to set up for a small file than to read it."""
+    return reader.load(files.escape_glob(folder), "binaryFile", _WHOLE_FILE, **_LISTING_OPTIONS)
 
 
 def _is_data_file(spark: SparkSession, folder: str, path: str = _PATH, name: str = _NAME) -> str:
@@ -182,18 +209,16 @@ def _is_data_file(spark: SparkSession, folder: str, path: str = _PATH, name: str
 
 
 def _modified_since(micros: int) -> str:
-    return f"_metadata.file_modification_time >= timestamp_micros({micros:d})"
+    return f"{_MODIFIED} >= timestamp_micros({micros:d})"
 
 
 def _source_file(entity: str, name: str = _NAME) -> str:
     return f"concat({literal(entity)}, '/', {decoded_path(name)}) AS _source_file"
 
 
-def _split_by_quoting(
-    reader: DataFrameReader | DataStreamReader, folder: str, width: int, options: dict[str, str]
-) -> DataFrame:
+def _split_by_quoting(whole: DataFrame, width: int) -> DataFrame:
     """Each record's first ``fields``, empty ones as null, and the ``_metadata`` of its file."""
-    bodies = reader.options(**options).text(folder, wholetext=True)
+    bodies = whole.selectExpr("_metadata", "string(content) AS value")
     records = bodies.selectExpr("_metadata", f"explode({quoting.records('value')}) AS record")
     fields = f"transform({quoting.fields('record', width)}, field -> IF(field = '', NULL, field))"
     return computed_once(records, "fields", fields)

@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -38,6 +38,13 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(location.split("/")[-steps:]) for location in found]
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """A scan's URL-encoded paths, fetched together where ``inputFiles`` asks the JVM for each."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    lines = strings.join("\n", scan._jdf.inputFiles())
+    return lines.split("\n") if lines else []
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _open(spark, location)

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmill.functions.times import storage_month, utc_date
-from talkmill.sources.export import digest_files, list_files, scan_entity, with_lineage
+from talkmill.sources.export import (
+    digest_files,
+    entity_listing,
+    list_files,
+    scan_entity,
+    with_lineage,
+)
 from talkmill.sources.scratch import cached, materialize
 from talkmill.sources.silver import UnversionedSourceError
 from talkmill.sources.tables import Commit, Split, Table
@@ -49,7 +55,8 @@ class MirrorTable(Table):
         """
         self._resume()
         known = self._ledger.rows_or_empty(_LEDGER)
-        checked = self._check_files(export_root, known)
+        listing = entity_listing(self.spark, export_root, self.entity)
+        checked = self._check_files(export_root, listing, known)
         changed = checked.where("changed")
         figures = "count(*)", "count_if(changed)", "min(modified) FILTER (WHERE changed)"
         opened, loaded, since = checked.selectExpr(*figures).first()
@@ -59,7 +66,9 @@ class MirrorTable(Table):
         entries = known.join(checked, "_source_file", "left_anti").union(noted)
         ledger = self._ledger.stage("overwrite", entries, self._ledger.last_commit.partitions)
         if loaded or not self.exists:
-            scan = scan_entity(self.spark, export_root, self.entity, columns, since, **csv_options)
+            scan = scan_entity(
+                self.spark, export_root, self.entity, columns, since, listing, **csv_options
+            )
             self._replace_files(changed.select("_source_file"), scan, ledger=asdict(ledger))
         self._ledger.publish(ledger)
         return loaded
@@ -75,17 +84,19 @@ class MirrorTable(Table):
         if ledger.number > self._ledger.last_commit.number:
             self._ledger.publish(ledger)
 
-    def _check_files(self, export_root: str, known: DataFrame) -> DataFrame:
+    def _check_files(
+        self, export_root: str, listing: DataFrame | None, known: DataFrame
+    ) -> DataFrame:
         """The files whose size or time is news, with their digest and whether that ``changed``."""
         is_settled = f"modified < unix_micros(current_timestamp()) - {_SETTLING_MICROS}"
         before = known.selectExpr("_source_file", "struct(size, modified, digest) AS before")
-        listed = list_files(self.spark, export_root, self.entity)
+        listed = list_files(self.spark, export_root, self.entity, listing)
         suspects = listed.join(before, "_source_file", "left").where(
             "(size = before.size AND (size = 0 OR modified = before.modified)) IS NOT TRUE"
         )
         with cached(suspects):
             since = suspects.selectExpr("min(modified)").first()[0]
-            digests = digest_files(self.spark, export_root, self.entity, since)
+            digests = digest_files(self.spark, export_root, self.entity, since, listing)
             checked = suspects.join(digests, "_source_file", "left").selectExpr(
                 *_LEDGER, f"{is_settled} AS settled", "NOT digest <=> before.digest AS changed"
             )

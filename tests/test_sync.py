@@ -2,13 +2,15 @@
 
 import os
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from talkmill import GoldTable, incremental_load, ingest_entities, sync_export
 from talkmill.plans.baselines import BaselineError
 from talkmill.plans.upkeep import archive_expired
-from talkmill.sources.export import scan_entity
+from talkmill.session import default_settings
+from talkmill.sources.export import list_files, scan_entity
 from talkmill.sources.mirror import MirrorTable
 from talkmill.sources.silver import UnversionedSourceError
 from tests.builders import EPOCH, START, Export, content, csv_text, message, values
@@ -86,6 +88,59 @@ def test_files_older_than_the_changed_ones_are_not_opened(spark, export, sync, g
     assert values(gold.messages().where("id > 't2'"), "text") == ["five", "three"]
 
 
+def test_large_files_among_many_small_ones_spread_over_the_tasks(spark, namespace, export, sync):
+    for file in range(8):
+        deliver(export, f"large{file}", *((f"l{file}-{n}", "word " * 200) for n in range(500)))
+    for file in range(120):
+        deliver(export, f"small{file}", (f"s{file}", "word"))
+    settings = spark.conf.getAll
+    sync()
+    silver = MirrorTable(spark, namespace, "conversationtranscript").read()
+    rows_per_task = values(silver.groupBy("_metadata.file_path").count(), "count")
+    assert sum(rows_per_task) == 4125 and max(rows_per_task) <= 2000
+    assert spark.conf.getAll == settings
+
+
+def test_a_run_lists_the_export_once(spark, export, sync):
+    for file in range(200):
+        deliver(export, f"empty{file}")
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    before = metrics.METRIC_FILES_DISCOVERED().getCount()
+    sync()
+    assert 200 < metrics.METRIC_FILES_DISCOVERED().getCount() - before < 400
+
+
+def test_a_file_rewritten_just_after_the_listing_is_not_lost(export, sync, gold):
+    def rewrite_and_list(spark, root, entity, *listing):
+        if entity == "conversationtranscript":
+            deliver(export, "b", ("t3", "last"), modified=EPOCH + 120)
+        return list_files(spark, root, entity, *listing)
+
+    deliver(export, "b", ("t3", "next"), modified=EPOCH + 60)
+    with patch("talkmill.sources.mirror.list_files", rewrite_and_list):
+        sync()
+    assert values(gold.messages(), "text") == ["last", "no id", "one", "two"]
+    assert sync() == NOTHING
+
+
+@pytest.mark.parametrize("broadcast_limit", ["64m", "-1"])
+def test_new_copies_are_rebuilt_with_the_older_ones(spark, export, sync, gold, broadcast_limit):
+    export.add_user("u1", "d1", "Ada King")
+    deliver(export, "c", ("t2", "copy"), ("", "no id"), ("t5", "five"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        sync()
+    assert values(gold.messages(), "id", "text", "from") == [
+        ("t1", "one", "Ada"),
+        ("t2", "copy", "Ada King"),
+        ("t2", "copy", "Ada King"),
+        ("t2", "two", "Ada King"),
+        ("t3", "three", "Ada"),
+        ("t5", "five", "Ada King"),
+        (None, "no id", "Ada King"),
+        (None, "no id", "Ada King"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("when", "table"),
     [
