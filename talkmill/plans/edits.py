@@ -27,13 +27,20 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def replace_keys(
-    table: Table, keys: DataFrame, replacement: DataFrame | None = None, **properties: Any
+    table: Table,
+    keys: DataFrame,
+    replacement: DataFrame | None = None,
+    *,
+    touched: Sequence[str] | None = None,
+    **properties: Any,
 ) -> None:
     """Remove every stored row with one of the keys, and add the replacement, in one commit.
 
-    The rows are found by reading the key columns alone. ``keys`` is read twice.
+    The rows are found by reading the key columns alone, and ``keys`` is read twice. A caller that
+    knows all partitions with such rows names them as ``touched``, which saves the search.
     """
-    touched = table.partitions_holding(with_keys(table.read(), keys))
+    if touched is None:
+        touched = table.partitions_holding(with_keys(table.read(), keys))
     if not touched and replacement is None and not properties:
         table.register()
         return

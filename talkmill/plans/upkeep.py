@@ -2,14 +2,14 @@
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmill.functions.times import storage_month
+from talkmill.functions.times import storage_month, stored_under
 from talkmill.operators.gold import label_senders, match_users
 from talkmill.operators.users import (
     DIRECTORY_ID,
@@ -17,10 +17,10 @@ from talkmill.operators.users import (
     leaver_directory_ids,
     one_per_directory_id,
 )
-from talkmill.plans.edits import replace_keys
+from talkmill.plans.edits import replace_keys, with_keys
 from talkmill.plans.gold import LAST_MOVE, GoldTable
 from talkmill.sources.scratch import materialize
-from talkmill.sources.tables import Table
+from talkmill.sources.tables import Table, split_of
 
 BACKFILLED = "sender_backfilled"
 
@@ -55,10 +55,15 @@ def archive_expired(gold: GoldTable, archive: GoldTable, as_of: date, keep_days:
     """
     build, last_move = gold.properties.get("build", ""), LAST_MOVE + archive.name
     _take_back_unfinished_move(archive, build, gold.properties.get(last_move))
-    cutoff = f"DATE '{(as_of - timedelta(days=keep_days)).isoformat()}'"
+    first_kept = as_of - timedelta(days=keep_days)
+    cutoff = f"DATE '{first_kept.isoformat()}'"
     expired = f"start_month <= {storage_month(cutoff)} AND conversation_startdate < {cutoff}"
     kept = f"start_month >= {storage_month(cutoff)} AND conversation_startdate >= {cutoff}"
-    touched = gold.partitions_holding(gold.read().where(expired))
+    # Earlier months expire as a whole, so only the cutoff's own month has to be searched.
+    month, live = f"start_month={stored_under(first_kept)}", gold.last_commit.partitions
+    touched = [partition for partition in live if split_of(partition) < month]
+    undecided = gold.read([partition for partition in live if split_of(partition) == month])
+    touched += gold.partitions_holding(undecided.where(expired))
     if not touched:
         gold.register()
         return
@@ -109,14 +114,41 @@ def erasure_steps(
     """Do the work of :func:`erase_leavers` a table at a time, and yield each when it is done."""
     known = [gold, *gold.archives(), *([archive] if archive and archive.exists else [])]
     tables = {table.name.lower(): table for table in known}.values()
-    # Written out, both lists have a true size, so gold's keys are shuffled only if they are long.
+    # Written out, the lists have a true size, so gold's keys are shuffled only if they are long.
     leavers = materialize(leaver_directory_ids(users), "leavers")
-    senders = (table.read().select("id", "from_aadObjectId") for table in tables)
-    messages = reduce(DataFrame.union, senders)
-    theirs = messages.join(leavers, F.expr("from_aadObjectId = directory_id"), "left_semi")
     pending = Table(gold.spark, gold.namespace, f"{gold.short_name}_pending_erasures")
-    pending.append(theirs.select("id").distinct())
+    traces = materialize(_traces(tables, leavers, pending), "traces")
+    earlier = pending.last_commit.number
+    pending.append(traces.where("is_new").select("id"))
+    new_ids = pending.read(pending.last_commit.partitions_after(earlier)).select("id")
     for table in tables:
-        replace_keys(table, pending.rows())
+        touched = table.partitions_holding(traces.where(F.col("stored_in") == table.name))
+        # The agent's side and other copies of a conversation may lie where no leaver has written.
+        if others := sorted(set(table.last_commit.partitions) - set(touched)):
+            touched += table.partitions_holding(with_keys(table.read(others), new_ids))
+        replace_keys(table, pending.rows(), touched=touched)
         yield table
     pending.truncate({"id": "string"})
+
+
+def _traces(tables: Iterable[GoldTable], leavers: DataFrame, pending: Table) -> DataFrame:
+    """Find in one scan the leavers' messages, and all rows of the ids that a stopped run has left.
+
+    The result has each ``id`` once per partition with such a row, with the table that it is
+    ``stored_in``. An id ``is_new`` unless it is pending already.
+    """
+    senders = (
+        table.read()
+        .select("id", "from_aadObjectId", *table.partition_columns)
+        .withColumn("stored_in", F.lit(table.name))
+        for table in tables
+    )
+    messages = reduce(DataFrame.union, senders)
+    place = messages.drop("from_aadObjectId").columns
+    clue = ["true AS is_sender", "from_aadObjectId AS clue"]
+    wanted = leavers.selectExpr("true AS is_sender", "directory_id AS clue")
+    if pending.last_commit.partitions:
+        clue = ["stack(2, true, from_aadObjectId, false, id) AS (is_sender, clue)"]
+        wanted = wanted.union(pending.rows().selectExpr("false", "id"))
+    clues = messages.selectExpr(*place, *clue).where("clue IS NOT NULL OR NOT is_sender")
+    return with_keys(clues, wanted).groupBy(*place).agg(F.expr("bool_and(is_sender) AS is_new"))

@@ -1,12 +1,13 @@
 """Backfill, retention and erasure. All people and chat turns are made up for the tests."""
 
+import re
 from datetime import UTC, date, datetime
 
 import duckdb
 import pytest
 
 from talkmill import GoldTable, initial_load, merge_changes
-from talkmill.plans.upkeep import archive_expired, backfill_senders, erase_leavers
+from talkmill.plans.upkeep import archive_expired, backfill_senders, erase_leavers, erasure_steps
 from talkmill.sources.silver import FolderSilver, UnloggedFolderSilver
 from tests.builders import frame, message, transcript, user, values, write_tables
 from tests.stops import Stop, stopping
@@ -45,6 +46,38 @@ def archive(spark, namespace):
     return GoldTable(spark, namespace, "archive")
 
 
+@pytest.fixture
+def load(spark, namespace, tmp_path):
+    """Builds gold from the given chats."""
+
+    def loaded(*chats):
+        data_dir = write_tables(tmp_path / "silver", conversationtranscript=chats, systemuser=[])
+        initial_load(spark, FolderSilver(spark, data_dir), namespace)
+        return GoldTable(spark, namespace)
+
+    return loaded
+
+
+@pytest.fixture
+def searched_months(monkeypatch):
+    """Collects the stored months that are scanned just to learn which partitions to rewrite."""
+    months, search = set(), GoldTable.partitions_holding
+
+    def recorded(table, rows):
+        rows.collect()
+        final_plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        if re.search(r"FileScan parquet \[[^]]*start_month", final_plan):
+            months.update(re.findall(r"start_month=([^/]+)", " ".join(rows.inputFiles())))
+        return search(table, rows)
+
+    monkeypatch.setattr(GoldTable, "partitions_holding", recorded)
+    return months
+
+
+def leavers(spark, *directory_ids):
+    return frame(spark, "systemuser", [user(d, d, d, isdisabled=True) for d in directory_ids])
+
+
 def conversations_in(table):
     return values(table.messages().where("message_index = 0"), "id")
 
@@ -98,6 +131,23 @@ def test_retention_survives_a_stop_around_either_commit(gold, archive, when, vic
     assert gold.properties["baseline"] == 0
 
 
+def test_retention_searches_only_the_month_of_its_cutoff(gold, archive, searched_months):
+    archive_expired(gold, archive, TODAY, 30)
+    assert searched_months == {"2025-02-01"}
+    assert conversations_in(archive) == ["expired", "january"]
+
+
+def test_retention_judges_odd_dates_and_leaves_unexpired_partitions_alone(load, archive):
+    far = (transcript(str(y), message(), start=datetime(y, 6, 1, tzinfo=UTC)) for y in (1970, 2200))
+    gold = load(*far, chat("boundary", 2, 15, "ada"), chat("undated", None, None, None))
+    archive_expired(gold, archive, date(1970, 6, 1), 0)
+    assert not archive.exists
+    archive_expired(gold, archive, TODAY, 30)
+    assert conversations_in(archive) == ["1970"]
+    assert conversations_in(gold) == ["2200", "boundary", "undated"]
+    assert gold.last_commit.partitions_after(0) == []
+
+
 def test_a_rebuild_does_not_double_the_archive(spark, namespace, silver, gold, archive):
     archive_expired(gold, archive, TODAY, 30)
     initial_load(spark, silver, namespace)
@@ -142,6 +192,36 @@ def test_erasure_survives_a_stop_around_any_commit(
     assert set(values(spark.read.schema("id string").parquet(*files), "id")) == {"other"}
 
 
+def test_erasure_searches_again_only_where_no_leaver_has_written(spark, load, searched_months):
+    gold = load(chat("split", 1, 5, None), chat("other", 2, 6, "bo"), chat("split", 3, 5, "ada"))
+    erase_leavers(gold, leavers(spark, "ada"))
+    assert searched_months == {"2025-01-01", "2025-02-01"}
+    assert values(gold.read(), "id", "_load") == [("other", 0)] * 2
+
+
+def test_a_restarted_erasure_searches_each_table_once(spark, gold, archive, searched_months):
+    archive_expired(gold, archive, TODAY, 30)
+    next(erasure_steps(gold, leavers(spark, "ada")))
+    searched_months.clear()
+    erase_leavers(gold, leavers(spark, "ada"))
+    assert not searched_months
+    assert (conversations_in(gold), conversations_in(archive)) == (["undated"], ["expired"])
+
+
+def test_a_restarted_erasure_takes_null_ids_repeats_and_new_leavers(spark, load, archive):
+    gold = load(
+        *[chat(None, 1, 5, None), chat(None, 3, 5, "ada")] * 2,
+        *[chat("later", 2, 5, "bo"), chat("later", 4, 5, None)] * 2,
+        # A transcript id is no directory id, nor the other way round, and an empty id is not null.
+        *[chat("ada", 3, 6, None), chat("", 3, 6, "first"), chat("first", 3, 7, "ada")] * 2,
+    )
+    archive_expired(gold, archive, TODAY, 30)
+    next(erasure_steps(gold, leavers(spark, "ada")))
+    erase_leavers(gold, leavers(spark, "ada", "bo"))
+    assert conversations_in(gold) == ["", "", "ada", "ada"]
+    assert archive.messages().isEmpty()
+
+
 @pytest.mark.parametrize("when", ["before", "after"])
 def test_a_merge_leaves_no_stale_version_in_the_archive(spark, gold, archive, tmp_path, when):
     archive_expired(gold, archive, TODAY, 30)
