@@ -14,6 +14,7 @@ def number_rows(
     name: str,
     within: Sequence[str] = (),
     slices: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows 1, 2, 3 in the given order, over the whole table or ``within`` groups.
 
@@ -21,10 +22,36 @@ def number_rows(
     earlier slices shift those numbers into place. The slices are written out first: their
     bounds come from a sample, so computing them twice could give two different numberings.
     There are as many ``slices`` as shuffle partitions unless a number is given.
+
+    A caller that has counted the groups passes their ``sizes``: the ``within`` columns and a
+    ``size``, in one or more rows per group. Only groups larger than a slice are then sliced, and
+    the others take a single window. The sizes spread the work, and never change a number.
     """
+    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if sizes is None:
+        return _number_in_slices(rows, order, name, within, slices)
+    # Fewer groups than there are slices can be larger than one, however many rows there are.
+    large = F.broadcast(materialize(_large_groups(sizes, within, slices), "large-groups"))
+    is_large = F.struct(*within) == F.col("_group")
+    number = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    windowed = rows.join(large, is_large, "left_anti").withColumn(name, number.cast("bigint"))
+    # Normally no group is large, and Spark drops this scan.
+    sliced = _number_in_slices(rows.join(large, is_large, "left_semi"), order, name, within, slices)
+    return windowed.unionByName(sliced)
+
+
+def _large_groups(sizes: DataFrame, within: Sequence[str], slices: int) -> DataFrame:
+    """Each ``_group`` that has more than one slice's share of all rows."""
+    share = sizes.select(F.sum("size") / slices).scalar()
+    groups = sizes.groupBy(*within).agg(F.expr("sum(size) AS size"))
+    return groups.where(F.col("size") > share).select(F.struct(*within).alias("_group"))
+
+
+def _number_in_slices(
+    rows: DataFrame, order: Sequence[Column], name: str, within: Sequence[str], slices: int
+) -> DataFrame:
     # Equal rows are told apart by their input partition, so that they too can fill many slices.
     # They compress to nearly nothing, so the number of slices must not be left to their bytes.
-    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(slices, *within, *order, "_origin")

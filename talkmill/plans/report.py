@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.functions.times import DEFAULT_HOUR_OFFSET
 from talkmill.plans.gold import DEFAULT_TABLE, GoldTable, initial_load
@@ -11,12 +11,6 @@ from talkmill.sources.catalog import create_namespace
 from talkmill.sources.silver import CatalogSilver
 from talkmill.sources.tables import Table
 
-_PAGES = {
-    "summary": pages.daily_summary,
-    "drillthrough": pages.agent_conversations,
-    "detail": pages.conversation_lines,
-}
-
 
 class ReportTables(NamedTuple):
     """The qualified names of gold and of the pages published from it."""
@@ -53,9 +47,15 @@ def publish_pages(gold: GoldTable) -> ReportTables:
 
     Each keeps its old rows until its new ones are complete.
     """
-    messages, names = gold.messages(), {}
-    for page, rows_of in _PAGES.items():
-        table = Table(gold.spark, gold.namespace, f"{gold.short_name}_{page}")
-        table.overwrite(rows_of(messages))
-        names[page] = table.name
-    return ReportTables(gold.name, **names)
+    messages = gold.messages()
+    summary = _publish_page(gold, "summary", pages.daily_summary(messages))
+    drillthrough = _publish_page(gold, "drillthrough", pages.agent_conversations(messages))
+    lines = pages.conversation_lines(messages, drillthrough=drillthrough.rows())
+    detail = _publish_page(gold, "detail", lines)
+    return ReportTables(gold.name, summary.name, drillthrough.name, detail.name)
+
+
+def _publish_page(gold: GoldTable, page: str, rows: DataFrame) -> Table:
+    table = Table(gold.spark, gold.namespace, f"{gold.short_name}_{page}")
+    table.overwrite(rows)
+    return table

@@ -105,20 +105,25 @@ def agent_conversations(gold: DataFrame, agent: str | None = None) -> DataFrame:
     )
 
 
-def conversation_lines(gold: DataFrame, transcript_id: str | None = None) -> DataFrame:
+def conversation_lines(
+    gold: DataFrame, transcript_id: str | None = None, drillthrough: DataFrame | None = None
+) -> DataFrame:
     """The messages of one conversation, or of all, numbered in the order they are shown.
 
     They are numbered in range slices, so an id that was exported very often fills many tasks.
+    Given gold's stored :func:`agent_conversations` as ``drillthrough``, only such ids are sliced,
+    and all other conversations are numbered in one pass.
     """
     shown = ("conversation_part_starttime", "message_index", "from", "from_icon", "text")
     order = [F.asc_nulls_last(name) for name in (*shown[:2], "text", "from", "from_icon")]
 
-    def numbered(messages: DataFrame) -> DataFrame:
-        lines = number_rows(messages, order, "line_number", within=["id"])
+    def numbered(messages: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+        lines = number_rows(messages, order, "line_number", within=["id"], sizes=sizes)
         return lines.select("id", F.expr("int(line_number) AS line_number"), *shown)
 
     if transcript_id is None:
-        return numbered(gold.select("id", *shown))
+        sizes = None if drillthrough is None else drillthrough.selectExpr("id", "messages AS size")
+        return numbered(gold.select("id", *shown), sizes)
     # Slicing reads its input twice, and one search through gold is enough.
     with cached(gold.where(F.col("id") == transcript_id).select("id", *shown)) as conversation:
         return numbered(conversation).orderBy("line_number")

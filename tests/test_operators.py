@@ -48,6 +48,16 @@ def test_oversized_groups_are_numbered_like_any_other(lopsided):
     assert values(sliced, "key", "place", "rank") == values(windowed, "key", "place", "rank")
 
 
+@pytest.mark.parametrize("counted", ["true", "key = 'a'", "false"])
+def test_group_sizes_change_no_number_even_if_they_are_wrong(lopsided, counted):
+    order = [F.asc_nulls_last("rank")]
+    sizes = lopsided.where(counted).selectExpr("key", "1 AS size")
+    numbered = number_rows(lopsided, order, "place", within=["key"], slices=4, sizes=sizes)
+    number = F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    windowed = lopsided.withColumn("place", number)
+    assert values(numbered, "key", "place", "rank") == values(windowed, "key", "place", "rank")
+
+
 @pytest.mark.parametrize("contested_ids", [0, 3, 1100])
 def test_narrow_current_values_break_ties_by_the_wide_columns(spark, contested_ids):
     rows = [transcript("plain", agent="Old"), transcript("plain", agent="New", versionnumber=2)]

@@ -2,12 +2,16 @@
 
 import pytest
 
-from talkmill import Star, load_star, publish_report
+from talkmill import GoldTable, Star, initial_load, load_star, publish_report
+from talkmill.operators import ranking
 from talkmill.operators.gold import GOLD_COLUMNS
 from talkmill.operators.transcripts import conversations
+from talkmill.plans.report import publish_pages
 from talkmill.queries.definitions import with_shared_relations
 from talkmill.queries.loads import report_star_schema
 from talkmill.reports.dialogue import unanswered_questions
+from talkmill.reports.pages import conversation_lines
+from talkmill.sources.scratch import materialize
 from talkmill.sources.silver import UnloggedFolderSilver
 from tests.builders import frame, message, transcript, user, values, write_tables
 from tests.comparison import assert_matches_sql
@@ -95,6 +99,30 @@ def test_publishing_creates_the_schema_and_can_be_repeated(spark, namespace, tmp
     assert gold.first().conversation_starttime.hour == 4
 
 
+@pytest.mark.parametrize("hot_ids", [[], ["hot"], ["hot", None]])
+def test_publishing_slices_only_conversations_too_large_for_one_task(
+    spark, namespace, tmp_path, monkeypatch, hot_ids
+):
+    turns = message("second"), message(None, at=None), message("first", 0, at=1)
+    ids = [*map(str, range(30)), "", None, "twice", "twice"]
+    chats = [transcript(key, *turns) for key in ids] + [transcript("silent")]
+    # No single agent name has many copies of a hot id.
+    chats += [transcript(key, *turns, agent=f"Agent {n}") for key in hot_ids for n in range(20)]
+    data_dir = write_tables(tmp_path / "silver", conversationtranscript=chats, systemuser=[])
+    initial_load(spark, UnloggedFolderSilver(spark, data_dir), namespace)
+    gold, scratch = GoldTable(spark, namespace), {}
+    expected = conversation_lines(gold.messages())
+
+    def recorded(rows, label):
+        return scratch.setdefault(label, materialize(rows, label))
+
+    monkeypatch.setattr(ranking, "materialize", recorded)
+    detail = spark.table(publish_pages(gold).detail).drop("_load")
+    assert values(scratch["slices"].select("id").distinct(), "id") == hot_ids
+    assert detail.dtypes == expected.dtypes
+    assert values(detail, *detail.columns) == values(expected, *detail.columns)
+
+
 def test_fallbacks_are_found_by_the_given_phrases(spark):
     asked, failed = message(" ÜBER\tuns? "), message("It's  NOT known, sorry", 0)
     between = message(" "), message("system note", 2), {"type": "typing"}
