@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.text import quoted
-from talkmill.sources.scratch import cached
+from talkmill.sources.scratch import cached, materialize
 from talkmill.sources.tables import Table, split_of
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -26,6 +26,18 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return with_keys(rows, keys, "left_anti")
 
 
+def locate_keys(table: Table, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Those of the keys that the table holds, and the partitions that hold them, from one scan.
+
+    Written out, these keys have a true size. If they are few, Spark joins whole rows to them
+    without a shuffle, however many other keys were asked for.
+    """
+    names = [quoted(column) for column in keys.columns]
+    places = with_keys(table.read(), keys).select(*names, *table.partition_columns).distinct()
+    found = materialize(places, "found-keys")
+    return found.select(*names), table.partitions_holding(found)
+
+
 def replace_keys(
     table: Table,
     keys: DataFrame,

@@ -17,7 +17,8 @@ from talkmill.functions.times import DEFAULT_HOUR_OFFSET, storage_month, stored_
 from talkmill.operators.changes import count_changes, inserts, net_changes
 from talkmill.operators.gold import GOLD_COLUMNS, gold_messages, unique_gold_messages
 from talkmill.plans.baselines import BaselineError, baseline_properties, load_baseline
-from talkmill.plans.edits import replace_keys
+from talkmill.plans.edits import locate_keys, replace_keys
+from talkmill.session import default_settings
 from talkmill.sources.scratch import cached
 from talkmill.sources.silver import Silver, open_silver
 from talkmill.sources.tables import Commit, Split, Table, split_of
@@ -33,6 +34,9 @@ BY_START_MONTH = Split(
     "start_month", storage_month("conversation_startdate"), order=("conversation_startdate",)
 )
 
+# A task that copies stored rows sorts all that it reads, at many times their size in Parquet.
+COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -80,10 +84,16 @@ class GoldTable(Table):
         return [GoldTable(self.spark, *name.rsplit(".", 1)) for name in names]
 
     def replace_conversations(self, ids: DataFrame, messages: DataFrame, **properties: Any) -> None:
-        """Remove all rows of the ids, archived ones first, and add the messages to this table."""
-        for archive in self.archives():
-            replace_keys(archive, ids)
-        replace_keys(self, ids, messages, **properties)
+        """Remove all rows of the ids, archived ones first, and add the messages to this table.
+
+        New ids remove nothing, so each table's rows are joined only to the ids that it holds.
+        """
+        with default_settings(self.spark, COPY_SETTINGS):
+            for archive in self.archives():
+                held, touched = locate_keys(archive, ids)
+                replace_keys(archive, held, touched=touched)
+            held, touched = locate_keys(self, ids)
+            replace_keys(self, held, messages, touched=touched, **properties)
 
 
 def initial_load(

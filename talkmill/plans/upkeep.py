@@ -18,7 +18,8 @@ from talkmill.operators.users import (
     one_per_directory_id,
 )
 from talkmill.plans.edits import replace_keys, with_keys
-from talkmill.plans.gold import LAST_MOVE, GoldTable
+from talkmill.plans.gold import COPY_SETTINGS, LAST_MOVE, GoldTable
+from talkmill.session import default_settings
 from talkmill.sources.scratch import materialize
 from talkmill.sources.tables import Table, split_of
 
@@ -68,8 +69,9 @@ def archive_expired(gold: GoldTable, archive: GoldTable, as_of: date, keep_days:
         gold.register()
         return
     stored, move = gold.read(touched), uuid.uuid4().hex
-    _add_to_archive(archive, stored.where(expired), build, move)
-    gold.rewrite(touched, stored.where(kept), **{last_move: move})
+    with default_settings(gold.spark, COPY_SETTINGS):
+        _add_to_archive(archive, stored.where(expired), build, move)
+        gold.rewrite(touched, stored.where(kept), **{last_move: move})
 
 
 def _add_to_archive(archive: GoldTable, expired: DataFrame, build: str, move: str) -> None:
@@ -126,7 +128,8 @@ def erasure_steps(
         # The agent's side and other copies of a conversation may lie where no leaver has written.
         if others := sorted(set(table.last_commit.partitions) - set(touched)):
             touched += table.partitions_holding(with_keys(table.read(others), new_ids))
-        replace_keys(table, pending.rows(), touched=touched)
+        with default_settings(gold.spark, COPY_SETTINGS):
+            replace_keys(table, pending.rows(), touched=touched)
         yield table
     pending.truncate({"id": "string"})
 

@@ -8,6 +8,7 @@ import pytest
 
 from talkmill import GoldTable, initial_load, merge_changes
 from talkmill.plans.upkeep import archive_expired, backfill_senders, erase_leavers, erasure_steps
+from talkmill.session import default_settings
 from talkmill.sources.silver import FolderSilver, UnloggedFolderSilver
 from tests.builders import frame, message, transcript, user, values, write_tables
 from tests.stops import Stop, stopping
@@ -238,3 +239,49 @@ def test_a_merge_leaves_no_stale_version_in_the_archive(spark, gold, archive, tm
     archive_expired(gold, archive, TODAY, 30)
     assert values(archive.messages(), "id", "text") == [("january", "newer")]
     assert conversations_in(gold) == ["boundary", "undated"]
+
+
+def merge(gold, tmp_path, **rows_by_change_type):
+    changes = [
+        row | {"_change_type": change_type, "_commit_version": 1}
+        for change_type, rows in rows_by_change_type.items()
+        for row in rows
+    ]
+    data_dir = write_tables(tmp_path / "silver", transcript_changes=changes)
+    merge_changes(gold.spark, UnloggedFolderSilver(gold.spark, data_dir), gold.namespace)
+
+
+def test_many_inserts_do_not_get_the_stored_messages_shuffled(
+    spark, gold, archive, tmp_path, monkeypatch
+):
+    archive_expired(gold, archive, TODAY, 30)
+    joins, rewrite = [], GoldTable.rewrite
+
+    def recorded(table, partitions, rows, **properties):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        joins.extend(re.findall(r"(\w+Join) .*LeftAnti", plan))
+        rewrite(table, partitions, rows, **properties)
+
+    monkeypatch.setattr(GoldTable, "rewrite", recorded)
+    added = [transcript(f"new {n}") for n in range(5000)]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        merge(gold, tmp_path, insert=added, delete=[transcript("january"), transcript("boundary")])
+    assert joins == ["BroadcastHashJoin"] * 2
+    assert (conversations_in(gold), conversations_in(archive)) == (["undated"], ["expired"])
+
+
+def test_a_merge_replaces_null_repeated_and_reinserted_ids(load, archive, tmp_path):
+    ids = None, "", "again", "emptied", "deleted"
+    gold = load(*(chat(key, month, 5, "ada") for key in ids for month in (1, 3, 3)))
+    archive_expired(gold, archive, TODAY, 30)
+    merge(
+        gold,
+        tmp_path,
+        insert=[transcript("again", message(None))] * 2,
+        update_postimage=[transcript(None, message("newer")), transcript("emptied")],
+        delete=[transcript("deleted"), transcript("unknown")],
+    )
+    opening = values(gold.messages().where("message_index = 0"), "id", "text")
+    assert opening == [("", "hi"), ("", "hi"), ("again", None), (None, "newer")]
+    assert conversations_in(archive) == [""]
+    assert gold.properties["baseline"] == 1
